@@ -44,12 +44,9 @@ def plan_text(table: DataFrame, mode: str = "formatted") -> str:
 
 
 def _physical_nodes(table: DataFrame) -> Iterator[Any]:
-    pending, seen = [table._jdf.queryExecution().executedPlan()], set()
+    pending = [table._jdf.queryExecution().executedPlan()]
     while pending:
         node = pending.pop()
-        if node.id() in seen:
-            continue
-        seen.add(node.id())
         yield node
         kind = node.getClass().getSimpleName()
         if kind == "AdaptiveSparkPlanExec":

@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from farelake.operators.aggregates import count_rows
 from farelake.operators.layout import kept
 from farelake.plans.trips import rides, totals
 from farelake.plans.trips.rides import RUN_DATE, SERVICE
@@ -54,6 +55,13 @@ def append_service_totals(parts: DataFrame, lake: Lake, run_date: date) -> DataF
     return lake.add_partitions("service_totals", by_service, [SERVICE, RUN_DATE])
 
 
+def loads_overview(tables: TripTables) -> DataFrame:
+    """Per run date and service, the rides in the ride table and the miles in the service totals."""
+    ride_counts = count_rows(tables.rides, RUN_DATE, SERVICE, alias="ride_count")
+    miles = tables.service_totals.select(RUN_DATE, SERVICE, "total_trip_miles")
+    return ride_counts.join(miles, [RUN_DATE, SERVICE], "outer")
+
+
 def rebuild_zone_table(trips: DataFrame, zones: DataFrame, lake: Lake) -> DataFrame:
     """Replace the table of trips with zone names, leaving licence codes as they are."""
     with labelled_run(trips.sparkSession, "rebuild-zone-table"):

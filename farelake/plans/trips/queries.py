@@ -59,8 +59,9 @@ def service_totals_by_rule(
 
 
 def zone_table(spark: SparkSession, data_dir: str, table_format: str = "parquet") -> DataFrame:
-    """Rebuild and return the table of trips with zone names."""
+    """Build the table of trips with zone names, rebuild it over itself, and return it."""
     lake = Lake(fresh_folder(spark, "zone-table"), table_format)
+    load.rebuild_zone_table(*trips_and_zones(spark, data_dir), lake)
     return load.rebuild_zone_table(*trips_and_zones(spark, data_dir), lake)
 
 

@@ -1,10 +1,12 @@
 """Creating a Spark session, and changing its settings for a block of work."""
 
 import os
+import sys
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 # Applied only where neither the cluster nor the caller has chosen a value.
@@ -101,3 +103,8 @@ def shuffle_width(spark: SparkSession) -> int:
         int(spark.conf.get("spark.sql.shuffle.partitions")),
         int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "1")),
     )
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions along with the tasks, so executors need not have this package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
