@@ -16,12 +16,12 @@ from farelake.plans.trips import extracts, gate, load
 from farelake.plans.trips.rides import read_zones
 from farelake.quality.report import profile_report
 from farelake.session import create_session
-from farelake.sources import schemas
+from farelake.sources import catalog, schemas
 from farelake.sources.event_log import read_stage_records
 from farelake.sources.formats import read_table, write_table
 from farelake.sources.lake import Lake
 from farelake.sources.landing import read_landing_folder
-from farelake.streaming import fraud, ingest, joins, payloads, windows
+from farelake.streaming import avro_topics, fraud, ingest, joins, payloads, windows
 from farelake.streaming.application import DRAIN, Pace, StreamApplication
 from farelake.streaming.profiles import ProfileTable
 from farelake.streaming.topics import Topics, open_topic
@@ -59,11 +59,14 @@ _TOPIC = {"required": True, "type": open_topic, "help": "kafka://host:port/topic
 OPTIONS = {
     "--trips": {"required": True, "nargs": "+", "help": "Parquet files, folders or globs"},
     "--zones": {"required": True, "help": "Parquet, or a .csv file with header"},
-    "--run-date": {"type": date.fromisoformat, "help": "identifies the load; today (UTC) if absent"},
+    "--run-date": {"type": date.fromisoformat, "help": "names the load; today (UTC) if absent"},
     "--config": {"required": True, "help": "JSON file with the paths and the table format"},
     "--rides": _TOPIC,
     "--customers": _TOPIC,
     "--drivers": _TOPIC,
+    "--messages": _TOPIC,
+    "--topic": {"required": True, "help": "the topic's name; its subject is <name>-value"},
+    "--registry": {"required": True, "help": "Parquet table of the registered schemas"},
     "--every": {"type": Pace.every, "default": DRAIN, "help": "keep running, e.g. '10 seconds'"},
     "--quarantine": {"action": "store_true", "help": "set unusable messages aside"},
     "--low-latency": {"action": "store_true", "help": "continuous processing where possible"},
@@ -72,6 +75,9 @@ OPTIONS = {
     "--output": {"required": True, "help": "the folder to write to"},
     "--format": {"default": "parquet", "help": "format of the written tables"},
     "name": {"choices": named_queries(), "metavar": "name", "help": "one of %(choices)s"},
+    "statement": {"help": "SQL that names the tables as <schema>.<table>"},
+    "--schema": {"default": "lake", "help": "the catalog schema to register the tables in"},
+    "--tables": {"required": True, "nargs": "+", "help": "table folders in the input folder"},
     "--data": {"required": True, "help": "folder with one <table>.parquet per input table"},
     "--save-to": {"help": "write the result there instead of showing its first rows"},
 }
@@ -101,6 +107,13 @@ def _topics(args: Arguments) -> Topics:
     return Topics(args.rides, args.customers, args.drivers)
 
 
+def _present(result: DataFrame, args: Arguments) -> None:
+    if args.save_to:
+        write_table(result, args.save_to, args.format)
+    else:
+        result.show(truncate=40)
+
+
 @command("--trips", "--zones", "--run-date", "--output", "--format")
 def load_trips(spark: SparkSession, args: Arguments) -> None:
     """Append a delivery of trips to the ride table and its two roll-ups."""
@@ -146,6 +159,15 @@ def ingest_topics(spark: SparkSession, args: Arguments) -> None:
         start(application, _topics(args))
 
 
+@command("--messages", "--topic", "--registry", "--output", "--format", "--every")
+def ingest_avro(spark: SparkSession, args: Arguments) -> None:
+    """Stream an Avro topic into a lake table, each message read by the schema that it names."""
+    messages, registry = args.messages.stream(spark), read_table(spark, args.registry)
+    rows = avro_topics.decode_by_version(messages, registry, args.topic)
+    with StreamApplication(spark, _lake(args), args.every) as application:
+        application.append(rows, args.topic.replace("-", "_"))
+
+
 @command("--rides", "--low-latency", "--output", "--every")
 def show_rides(spark: SparkSession, args: Arguments) -> None:
     """Print decoded ride messages as they arrive; the output folder only keeps the progress."""
@@ -193,6 +215,9 @@ def load_landing(spark: SparkSession, args: Arguments) -> None:
     lake.overwrite("discovered_fields", discovery.discover_fields(files))
     lake.overwrite("users", loads.flat_users(files))
     lake.overwrite("payments", loads.payments(files))
+    lake.overwrite("vehicles", loads.inferred_table(files, loads.VEHICLE_FOLDER))
+    lake.overwrite("subscriptions", loads.inferred_table(files, loads.SUBSCRIPTION_FOLDER))
+    lake.overwrite("sign_ins", loads.inferred_table(files, loads.SIGN_IN_FOLDER))
     lake.overwrite("card_tokens_per_user", loads.user_totals(files))
     loads.load_rides(files, lake)
     loads.store_by_source(files, lake, datetime.now(UTC))
@@ -223,11 +248,14 @@ def profile(spark: SparkSession, args: Arguments) -> None:
 @command("name", "--data", "--save-to", "--format")
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query on a data folder."""
-    result = named_queries()[args.name](spark, args.data)
-    if args.save_to:
-        write_table(result, args.save_to, args.format)
-    else:
-        result.show(truncate=40)
+    _present(named_queries()[args.name](spark, args.data), args)
+
+
+@command("statement", "--input", "--input-format", "--schema", "--tables", "--save-to", "--format")
+def sql(spark: SparkSession, args: Arguments) -> None:
+    """Register table folders of a lake in place, and query them by name."""
+    catalog.register_lake(spark, args.schema, Lake(args.input, args.input_format), args.tables)
+    _present(spark.sql(args.statement), args)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -238,23 +266,28 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (job, options) in COMMANDS.items():
         own = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        own.set_defaults(job=job, format="parquet")
+        own.set_defaults(job=job)
         for option in options:
             own.add_argument(option, **OPTIONS[option])
     return parser
 
 
+def _formats_used(args: Arguments) -> set[str]:
+    if "config" in args:
+        config = ratings.RatingsConfig.from_file(args.config)
+        return {config.input_format, config.table_format}
+    return {getattr(args, option) for option in ("input_format", "format") if option in args}
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command in a session of its own."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("farelake").setLevel(logging.INFO)
-    if "config" in args:
-        args.format = ratings.RatingsConfig.from_file(args.config).table_format
     with create_session(
         f"farelake {args.command}",
         master=args.master,
-        table_format=args.format,
+        with_delta="delta" in _formats_used(args),
         settings=dict(setting.split("=", 1) for setting in args.conf),
     ) as spark:
         args.job(spark, args)

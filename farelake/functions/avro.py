@@ -4,9 +4,7 @@ A whole Arrow batch is decoded at once: each field is read for all messages by a
 operations, so Python does no work per row.
 """
 
-import json
 from collections.abc import Mapping
-from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,44 +12,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.types import StructType
 
+from farelake.functions.avro_schema import AvroType, record_type
 from farelake.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-PRIMITIVE_TYPES = {
-    "null": pa.null(),
-    "boolean": pa.bool_(),
-    "int": pa.int32(),
-    "long": pa.int64(),
-    "float": pa.float32(),
-    "double": pa.float64(),
-    "bytes": pa.binary(),
-    "string": pa.string(),
-}
-
-
-class UnsupportedAvroTypeError(ValueError):
-    """A schema uses a type that has no column type here."""
-
-
-class _Node(NamedTuple):
-    """A resolved Avro type: its kind, its column type, and its parts or enum symbols."""
-
-    kind: str
-    column_type: pa.DataType
-    parts: tuple = ()
-
-
-def avro_to_struct(schema_text: str) -> StructType:
-    """The columns of an Avro record schema.
-
-    Supported are primitives, enums, arrays, nested and reused records, and unions. A union of
-    null and one type is that type; a wider one is a struct of ``member0``, ``member1`` and so on.
-    """
-    return from_arrow_type(_resolve_record(schema_text).column_type)
-
 
 def decode_avro(payload: Column, schema_text: str) -> Column:
     """The record at the start of ``payload``; null if there is no complete valid one."""
@@ -65,8 +31,8 @@ def decode_avro_versions(
 
     A field that a version lacks is null, and so is the whole record for an unlisted version.
     """
-    reader = _resolve_record(reader_schema).column_type
-    writers = {number: _resolve_record(text) for number, text in writer_schemas.items()}
+    reader = record_type(reader_schema).column_type
+    writers = {number: record_type(text) for number, text in writer_schemas.items()}
 
     @F.arrow_udf(from_arrow_type(reader))
     def decode(payloads: pa.Array, versions: pa.Array) -> pa.Array:
@@ -81,41 +47,6 @@ def decode_avro_versions(
     return decode(payload, version)
 
 
-def _resolve_record(schema_text: str) -> _Node:
-    node = _resolve(json.loads(schema_text), {}, "")
-    if node.kind != "record":
-        raise UnsupportedAvroTypeError(f"a message must be a record, not {node.kind!r}")
-    return node
-
-
-def _resolve(schema: Any, defined: dict[str, _Node], namespace: str) -> _Node:
-    if isinstance(schema, list):
-        branches = tuple(_resolve(branch, defined, namespace) for branch in schema)
-        types = [branch.column_type for branch in branches if branch.kind != "null"]
-        members = pa.struct([(f"member{place}", kind) for place, kind in enumerate(types)])
-        return _Node("union", types[0] if len(types) == 1 else members, branches)
-    kind = schema["type"] if isinstance(schema, dict) else schema
-    if kind in PRIMITIVE_TYPES:
-        return _Node(kind, PRIMITIVE_TYPES[kind])
-    if kind == "array":
-        items = _resolve(schema["items"], defined, namespace)
-        return _Node(kind, pa.list_(items.column_type), (items,))
-    if kind in ("record", "enum"):
-        prefix, _, name = schema["name"].rpartition(".")
-        namespace = prefix or schema.get("namespace", namespace)
-        if kind == "enum":
-            node = _Node(kind, pa.string(), tuple(schema["symbols"]))
-        else:
-            fields = {f["name"]: _resolve(f["type"], defined, namespace) for f in schema["fields"]}
-            columns = pa.struct([(field, part.column_type) for field, part in fields.items()])
-            node = _Node(kind, columns, tuple(fields.values()))
-        defined[f"{namespace}.{name}"] = node
-        return node
-    if reused := defined.get(kind if "." in kind else f"{namespace}.{kind}"):
-        return reused
-    raise UnsupportedAvroTypeError(f"unsupported Avro type {kind!r}")
-
-
 class _Batch:
     """One read position per message. A message that breaks reads as zeros from then on."""
 
@@ -127,13 +58,13 @@ class _Batch:
         self.position, self.end = bounds[:-1].copy(), bounds[1:]
         self.valid = np.ones(len(payloads), bool)
 
-    def read_all(self, node: _Node) -> pa.Array:
+    def read_all(self, node: AvroType) -> pa.Array:
         """One value per message; null for the broken ones."""
         rows = np.arange(len(self.valid))
         values = self._read(node, rows)
         return values.take(pa.array(rows, mask=~self.valid))
 
-    def _read(self, node: _Node, rows: np.ndarray) -> pa.Array:
+    def _read(self, node: AvroType, rows: np.ndarray) -> pa.Array:
         if node.kind == "record":
             fields = [self._read(part, rows) for part in node.parts]
             return pa.StructArray.from_arrays(fields, type=node.column_type)
@@ -174,7 +105,8 @@ class _Batch:
             unfinished = unfinished[byte >= 0x80]
             if not len(unfinished):
                 break
-        return np.where(self.valid[rows], (coded >> 1).view(np.int64) ^ -(coded & 1).view(np.int64), 0)
+        signed = (coded >> 1).view(np.int64) ^ -(coded & 1).view(np.int64)
+        return np.where(self.valid[rows], signed, 0)
 
     def _choices(self, rows: np.ndarray, count: int) -> np.ndarray:
         chosen = self._integers(rows)
@@ -200,8 +132,9 @@ class _Batch:
             self.valid[rows] &= is_utf8
             return pc.if_else(is_utf8, raw, b"").cast(pa.string())
 
-    def _unions(self, node: _Node, rows: np.ndarray) -> pa.Array:
-        chosen, members, is_null = self._choices(rows, len(node.parts)), [], np.zeros(len(rows), bool)
+    def _unions(self, node: AvroType, rows: np.ndarray) -> pa.Array:
+        chosen = self._choices(rows, len(node.parts))
+        members, is_null = [], np.zeros(len(rows), bool)
         for number, branch in enumerate(node.parts):
             taken = chosen == number
             if branch.kind == "null":
@@ -213,7 +146,7 @@ class _Batch:
             return members[0]
         return pa.StructArray.from_arrays(members, type=node.column_type, mask=pa.array(is_null))
 
-    def _arrays(self, node: _Node, rows: np.ndarray) -> pa.Array:
+    def _arrays(self, node: AvroType, rows: np.ndarray) -> pa.Array:
         """Arrays come in counted blocks, the last one empty; each turn reads one item of each."""
         left, unfinished = np.zeros(len(rows), np.int64), np.arange(len(rows))
         items, owners = [], []

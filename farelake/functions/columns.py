@@ -1,51 +1,22 @@
-"""Expressions about missing values, sizes and row identity."""
+"""Column expressions about names, blank text and row identity."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-FLOATING_TYPES = (T.FloatType, T.DoubleType)
-
-# Bytes per value of the fixed-width types.
-VALUE_WIDTHS = {
-    T.NullType: 0,
-    T.BooleanType: 1,
-    T.ByteType: 1,
-    T.ShortType: 2,
-    T.IntegerType: 4,
-    T.FloatType: 4,
-    T.DateType: 4,
-    T.LongType: 8,
-    T.DoubleType: 8,
-    T.TimestampType: 8,
-    T.TimestampNTZType: 8,
-    T.DecimalType: 16,
-}
-
-
-def quoted(name: str) -> str:
-    """``name`` as one SQL identifier, whatever dots, spaces or backticks it holds."""
-    return "`" + name.replace("`", "``") + "`"
+from farelake.functions.sql_text import Figures, quoted
 
 
 def named(name: str) -> Column:
     """The top-level column with exactly this name."""
-    return F.col(quoted(name))
-
+    return F.expr(quoted(name))
 
-def present(field: T.StructField) -> Column:
-    """The column's value, with NaN turned into null so that both count as missing."""
-    column = named(field.name)
-    return F.when(~F.isnan(column), column) if isinstance(field.dataType, FLOATING_TYPES) else column
 
-
-def is_missing(field: T.StructField) -> Column:
-    """True for null, and for NaN in a floating-point column. Text is never NaN."""
-    return F.isnull(present(field))
+def as_columns(figures: Figures) -> list[Column]:
+    """One column per figure, under the figure's name."""
+    return [F.expr(f"{figure} AS {quoted(name)}") for name, figure in figures.items()]
 
 
 def is_blank(text: Column) -> Column:
@@ -58,27 +29,12 @@ def numeric_fields(schema: T.StructType) -> list[T.StructField]:
     return [field for field in schema if isinstance(field.dataType, T.NumericType)]
 
 
-def value_bytes(value: Column, data_type: T.DataType) -> Column:
-    """The uncompressed size of a value without overhead; 0 for null."""
-    if isinstance(data_type, (T.StringType, T.BinaryType)):
-        size = F.octet_length(value)
-    elif isinstance(data_type, T.StructType):
-        parts = (value_bytes(value[field.name], field.dataType) for field in data_type)
-        size = reduce(add, parts, F.lit(0))
-    elif isinstance(data_type, T.ArrayType):
-        size = F.aggregate(
-            value,
-            F.lit(0).cast("bigint"),
-            lambda total, item: total + value_bytes(item, data_type.elementType),
-        )
-    elif isinstance(data_type, T.MapType):
-        keys = value_bytes(F.map_keys(value), T.ArrayType(data_type.keyType))
-        size = keys + value_bytes(F.map_values(value), T.ArrayType(data_type.valueType))
-    elif type(data_type) in VALUE_WIDTHS:
-        size = F.lit(VALUE_WIDTHS[type(data_type)])
-    else:
-        raise TypeError(f"cannot size values of type {data_type.simpleString()}")
-    return F.when(F.isnull(value), 0).otherwise(size).cast("bigint")
+def computed_once(costly: Column) -> Column:
+    """The same value, which Spark will not compute again for every later filter that uses it.
+
+    The optimizer copies only deterministic expressions, and the partition id is none.
+    """
+    return F.when(F.expr("spark_partition_id() >= 0"), costly)
 
 
 def row_hash(names: Sequence[str], seed: int = 0) -> Column:
@@ -86,8 +42,8 @@ def row_hash(names: Sequence[str], seed: int = 0) -> Column:
 
     Spark's hash skips nulls, so a flag per column keeps (null, 1) apart from (1, null).
     """
-    columns = [named(name) for name in names]
-    return F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns))
+    cells = ", ".join(f"{column}, isnull({column})" for column in map(quoted, names))
+    return F.expr(f"xxhash64({seed:d}L, {cells})")
 
 
 def row_scatter(schema: T.StructType) -> Column:
@@ -98,8 +54,8 @@ def row_scatter(schema: T.StructType) -> Column:
     latter also separates the copies of a row that fills many partitions.
     """
     columns = [
-        named(field.name)
+        quoted(field.name)
         for field in schema
         if isinstance(field.dataType, T.AtomicType) and field.dataType != T.VariantType()
     ]
-    return F.xxhash64(F.spark_partition_id(), *columns)
+    return F.expr(f"xxhash64({', '.join(['spark_partition_id()', *columns])})")

@@ -1,18 +1,17 @@
 """Grouped figures, value counts and one-pass summaries of many columns."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from farelake.functions.columns import named
+from farelake.functions.sql_text import Figures, literal, quoted, rows_of
 from farelake.operators.ordering import first_rows_per_group, with_position
 
 AGGREGATES = {"count": F.count, "sum": F.sum, "min": F.min, "max": F.max, "avg": F.avg}
 
-Figures = Mapping[str, Column]
-
 
 def aggregate_by(
     table: DataFrame, group: str, value: str, aggregates: Sequence[str] = tuple(AGGREGATES)
@@ -37,16 +36,11 @@ def value_counts(table: DataFrame, column: str) -> DataFrame:
     return ranked.select(named(column), "row_count", "position")
 
 
-def as_rows(rows: Iterable[Figures]) -> Column:
-    """An array with one struct per mapping, which ``inline`` turns into as many rows."""
-    return F.array(*(F.struct(*(cell.alias(name) for name, cell in row.items())) for row in rows))
-
-
 def aggregate_rows(
     table: DataFrame, rows: Iterable[Figures], groups: Sequence[str] = ()
 ) -> DataFrame:
     """Compute several result rows of aggregates, per group if any, in one pass over the table."""
-    summary = table.groupBy(*groups).agg(as_rows(rows).alias("_rows"))
+    summary = table.groupBy(*groups).agg(F.expr(rows_of(rows)).alias("_rows"))
     return summary.select(*groups, F.inline("_rows"))
 
 
@@ -57,7 +51,7 @@ def per_column(
 ) -> DataFrame:
     """One row of aggregate ``figures`` for each column, or for ``fields``, in one pass."""
     fields = table.schema if fields is None else fields
-    return aggregate_rows(table, ({"column_name": F.lit(f.name), **figures(f)} for f in fields))
+    return aggregate_rows(table, ({"column_name": literal(f.name), **figures(f)} for f in fields))
 
 
 def top_values(
@@ -67,10 +61,8 @@ def top_values(
 
     Ties go to the lower text, null last. All columns are counted in one pass.
     """
-    cells = as_rows(
-        {"column_name": F.lit(name), "value": named(name).cast("string")} for name in columns
-    )
-    values = table.select(F.inline(cells))
+    cells = ({"column_name": literal(name), "value": f"string({quoted(name)})"} for name in columns)
+    values = table.selectExpr(f"inline({rows_of(cells)})")
     if not count_nulls:
         values = values.where(F.col("value").isNotNull())
     order = [F.desc("row_count"), F.asc_nulls_last("value")]

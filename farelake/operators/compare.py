@@ -14,10 +14,11 @@ def table_difference(actual: DataFrame, expected: DataFrame) -> DataFrame:
     if dict(actual.dtypes) != dict(expected.dtypes):
         raise ValueError(f"columns differ: actual {actual.dtypes}, expected {expected.dtypes}")
     columns = [named(name) for name in actual.columns]
-    signed = actual.withColumn("_sign", F.lit(1)).unionByName(expected.withColumn("_sign", F.lit(-1)))
     balance = F.col("_balance")
     return (
-        signed.groupBy(*columns)
+        actual.withColumn("_sign", F.lit(1))
+        .unionByName(expected.withColumn("_sign", F.lit(-1)))
+        .groupBy(*columns)
         .agg(F.sum("_sign").alias("_balance"))
         .where(balance != 0)
         .select(

@@ -6,7 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.columns import named, quoted
+from farelake.functions.columns import named
+from farelake.functions.sql_text import quoted
 from farelake.operators import skew
 from farelake.operators.inspection import broadcast_threshold, estimated_bytes
 

@@ -7,66 +7,75 @@ for a string field, so text that could have been something else gets a second lo
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType
 
+from farelake.functions.columns import computed_once
+from farelake.functions.sql_text import literal, quoted, struct_of
+
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# How arrays, objects, booleans and, for plain text, numbers look once turned into text.
 COULD_BE_OTHER_THAN_ID = r"^(?:[\[{]|(?:true|false)\z)"
 COULD_BE_OTHER_THAN_TEXT = r"^(?:[\[{]|(?:true|false|-?\d++(?:[.eE][\deE+-]++)?)\z)"
 
 
-def _with_parsed(table: DataFrame, text: Column, data_type: DataType, alias: str) -> DataFrame:
-    """Add ``text`` as ``data_type``; null unless it is exactly one complete JSON value."""
-    envelope = StructType().add("values", ArrayType(data_type)).add("_reached_end", BooleanType())
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit(',null],"_reached_end":true}'))
-    # Filters cannot pass a generator, so the optimizer will not copy the parse into them.
-    parsed = table.withColumn(alias, F.explode(F.array(F.from_json(wrapped, envelope, STANDARD_JSON))))
-    values = F.col(alias)["values"]
-    whole = F.col(alias)["_reached_end"] & (F.size(values) == 2) & F.isnull(F.get(values, 1))
-    return parsed.withColumn(alias, F.when(whole, F.get(values, 0)))
-
-
 def with_json_object(
-    table: DataFrame, text: Column, schema: StructType, alias: str, ids: Collection[str] = ()
+    table: DataFrame, source: str, schema: StructType, alias: str, ids: Collection[str] = ()
 ) -> DataFrame:
-    """Add ``text`` as a struct, which is null unless the text is one complete JSON object.
+    """Add the text or bytes in column ``source`` as a struct: null unless one complete object.
 
     A missing or mistyped field is null and spoils no other. The top-level string fields named in
     ``ids`` also accept numbers, as their digits.
     """
+    text = f"string({quoted(source)})"
 
-    def checked(value: Column, data_type: DataType, path: tuple[str, ...]) -> Column:
+    def checked(path: tuple[str, ...], data_type: DataType) -> str:
+        value = ".".join(map(quoted, (alias, *path)))
         if isinstance(data_type, StructType):
-            fields = (
-                checked(value[f.name], f.dataType, (*path, f.name)).alias(f.name) for f in data_type
-            )
-            return F.when(value.isNotNull(), F.struct(*fields))
+            fields = {f.name: checked((*path, f.name), f.dataType) for f in data_type}
+            return f"if(isnull({value}), NULL, {struct_of(fields)})"
         if not isinstance(data_type, StringType):
             return value
         is_id = len(path) == 1 and path[0] in ids
-        doubtful = value.rlike(COULD_BE_OTHER_THAN_ID if is_id else COULD_BE_OTHER_THAN_TEXT)
-        json_path = "$" + "".join(f"['{name}']" for name in path)
-        written = F.try_variant_get(F.try_parse_json(text), json_path, "variant")
-        return F.when(doubtful & (F.schema_of_variant(written) != "STRING"), None).otherwise(value)
+        doubtful = literal(COULD_BE_OTHER_THAN_ID if is_id else COULD_BE_OTHER_THAN_TEXT)
+        json_path = literal("$" + "".join(f"['{name}']" for name in path))
+        written = f"schema_of_variant(try_variant_get(try_parse_json({text}), {json_path}))"
+        return f"if({value} RLIKE {doubtful} AND {written} != 'STRING', NULL, {value})"
 
-    parsed = _with_parsed(table, text, schema, alias)
-    return parsed.withColumn(alias, checked(F.col(alias), schema, ()))
+    parsed = with_json_value(table, text, schema, alias)
+    return parsed.withColumn(alias, F.expr(checked((), schema)))
 
 
-def with_json_records(table: DataFrame, body: Column, alias: str) -> DataFrame:
+def with_json_records(table: DataFrame, source: str, alias: str) -> DataFrame:
     """Add the JSON text of each object in a top-level array, or of a single top-level object.
 
-    The array is null for any other body, such as an empty or cut-off one.
+    The array is null for any other text in column ``source``, such as an empty or cut-off one.
+    """
+    body, elements = quoted(source), quoted(alias)
+    is_object = f"{body} RLIKE " + literal(r"^[ \t\r\n]*\{")
+    as_array = f"if({is_object}, concat('[', {body}, ']'), {body})"
+    parsed = with_json_value(table, as_array, ArrayType(StringType()), alias)
+
+    # As text, an element that is a string starting with a brace looks like an object.
+    doubtful = " OR ".join(f"contains({body}, {literal(start)})" for start in ('"{', '"\\u007'))
+    objects = f"try_variant_get(try_parse_json({as_array}), '$', 'array<struct< >>')"
+    confirmed = f"zip_with({elements}, {objects}, (text, found) -> nvl2(found, text, NULL))"
+    candidates = f"coalesce(if({doubtful}, {confirmed}, NULL), {elements})"
+    records = f"filter({candidates}, text -> startswith(text, '{{'))"
+    is_single_value = f"NOT {is_object} OR size({elements}) = 1"
+    return parsed.withColumn(alias, F.expr(f"if({is_single_value}, {records}, NULL)"))
+
+
+def with_json_value(table: DataFrame, text: str, data_type: DataType, alias: str) -> DataFrame:
+    """Add the SQL expression ``text`` as ``data_type``: null unless one complete JSON value.
+
+    String fields take any value here, as its JSON text.
     """
-    is_object = body.rlike(r"^[ \t\r\n]*\{")
-    as_array = F.when(is_object, F.concat(F.lit("["), body, F.lit("]"))).otherwise(body)
-    parsed = _with_parsed(table, as_array, ArrayType(StringType()), alias)
-
-    elements = F.col(alias)
-    doubtful = body.contains('"{') | body.contains('"\\u007')
-    objects = F.try_variant_get(F.try_parse_json(as_array), "$", "array<struct<>>")
-    confirmed = F.zip_with(elements, objects, lambda text, found: F.when(found.isNotNull(), text))
-    records = F.filter(F.coalesce(F.when(doubtful, confirmed), elements), lambda e: e.startswith("{"))
-    return parsed.withColumn(alias, F.when(~is_object | (F.size(elements) == 1), records))
+    envelope = StructType().add("values", ArrayType(data_type)).add("_reached_end", BooleanType())
+    wrapped = F.expr(f"""concat('{{"values":[', {text}, ',null],"_reached_end":true}}')""")
+    parsed = table.withColumn(alias, computed_once(F.from_json(wrapped, envelope, STANDARD_JSON)))
+    values = f"{quoted(alias)}.values"
+    whole = f"{quoted(alias)}._reached_end AND size({values}) = 2 AND isnull(get({values}, 1))"
+    return parsed.withColumn(alias, F.expr(f"if({whole}, get({values}, 0), NULL)"))

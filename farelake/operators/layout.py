@@ -12,6 +12,9 @@ from farelake.operators.inspection import estimated_bytes
 
 PIECE_BYTES = 128 * 1024 * 1024
 
+# Below this, one task is done with a table before a shuffle would be.
+SMALL_TABLE_BYTES = 1024 * 1024
+
 STORAGE_LEVELS = {"memory": StorageLevel.MEMORY_AND_DISK_DESER, "disk": StorageLevel.DISK_ONLY}
 
 
@@ -23,6 +26,17 @@ def planned_pieces(
     return max(cores * pieces_per_core, math.ceil(estimated_bytes(table) / piece_bytes))
 
 
+def on_all_cores(table: DataFrame) -> DataFrame:
+    """Deal the rows of a few files to all cores, ahead of work that is costly per row.
+
+    A Parquet row group is read by one task. A table with a file or a piece of ``PIECE_BYTES`` for
+    each core keeps them all busy by itself, and is not shuffled.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    is_modest = SMALL_TABLE_BYTES < estimated_bytes(table) < cores * PIECE_BYTES
+    return table.repartition(cores) if is_modest and len(table.inputFiles()) < cores else table
+
+
 def piece_sizes(table: DataFrame) -> DataFrame:
     """The row count of each partition that holds rows."""
     pieces = table.select(F.spark_partition_id().alias("piece_no"))

@@ -1,17 +1,18 @@
 """Changing the shape of tables: stacking, flattening, renaming and filling."""
 
 import re
-from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from datetime import datetime
 from functools import reduce
+from itertools import chain, count
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StructType
 
-from farelake.functions.columns import named, present
+from farelake.functions.columns import row_hash
+from farelake.functions.sql_text import present, quoted
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -25,25 +26,31 @@ def stack_tables(tables: Mapping[str, DataFrame], label: str = "table_name") ->
 
 
 def flatten(table: DataFrame) -> DataFrame:
-    """One column per leaf of every struct, named by its nesting joined with underscores."""
-
-    def leaves(name: str, value: Column, data_type: DataType) -> Iterator[tuple[str, Column]]:
-        if not isinstance(data_type, StructType):
-            yield name, value
-            return
-        for field in data_type:
-            yield from leaves(f"{name}_{field.name}", value[field.name], field.dataType)
-
-    found = [leaf for f in table.schema for leaf in leaves(f.name, named(f.name), f.dataType)]
-    _require_distinct([name for name, _ in found])
-    return table.select(*(value.alias(name) for name, value in found))
+    """One column per leaf of every struct, named by its nesting joined with underscores.
+
+    A name that is already taken, in whichever case, gets a number.
+    """
+    table = table.toDF(*_distinct(table.columns))
+    if not any(isinstance(field.dataType, StructType) for field in table.schema):
+        return table
+    selected, names = [], []
+    for field in table.schema:
+        if isinstance(field.dataType, StructType):
+            selected.append(f"{quoted(field.name)}.*")
+            names += [f"{field.name}_{inner}" for inner in field.dataType.names]
+        else:
+            selected.append(quoted(field.name))
+            names.append(field.name)
+    return flatten(table.selectExpr(*selected).toDF(*names))
 
 
 def normalize_column_names(table: DataFrame) -> DataFrame:
-    """Trim and lower-case the names, turn spaces into underscores and drop parentheses."""
+    """Trim and lower-case the names, turn spaces into underscores and drop parentheses.
+
+    A name that is already taken gets a number.
+    """
     names = [re.sub("[()]", "", name.strip().lower().replace(" ", "_")) for name in table.columns]
-    _require_distinct(names)
-    return table.toDF(*names)
+    return table.toDF(*_distinct(names))
 
 
 def clean_missing(table: DataFrame, defaults: Mapping[str, Any] | None = None) -> DataFrame:
@@ -53,7 +60,7 @@ def clean_missing(table: DataFrame, defaults: Mapping[str, Any] | None = None) -
         raise ValueError(f"defaults for unknown columns: {', '.join(unknown)}")
     cleaned = []
     for field in table.schema:
-        value = present(field)
+        value = F.expr(present(field))
         if field.name in defaults:
             value = F.coalesce(value, F.lit(defaults[field.name]).cast(field.dataType))
         cleaned.append(value.alias(field.name))
@@ -67,6 +74,18 @@ def with_load_time(table: DataFrame, loaded_at: datetime) -> DataFrame:
     return table.withColumn("loaded_at", F.lit(loaded_at.isoformat()).cast("timestamp"))
 
 
-def _require_distinct(names: Sequence[str]) -> None:
-    if repeated := sorted(name for name, count in Counter(names).items() if count > 1):
-        raise ValueError(f"several columns would be named {', '.join(repeated)}")
+def with_random_key(table: DataFrame, name: str, highest: int, seed: int = 0) -> DataFrame:
+    """Add a made-up key from 1 to ``highest``, to link unrelated tables for a load test.
+
+    It follows from the row and the seed, so a repeated or retried load gives the same keys.
+    """
+    return table.withColumn(name, F.pmod(row_hash(table.columns, seed), F.lit(highest)) + 1)
+
+
+def _distinct(names: Iterable[str]) -> Iterator[str]:
+    taken = set()
+    for name in names:
+        choices = chain([name], (f"{name}_{number}" for number in count(2)))
+        free = next(choice for choice in choices if choice.lower() not in taken)
+        taken.add(free.lower())
+        yield free

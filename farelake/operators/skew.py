@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farelake.functions.columns import named, row_scatter
+from farelake.functions.columns import as_columns, named, row_scatter
 from farelake.session import shuffle_width
 from farelake.sources.inline import inline_table
 
@@ -35,6 +35,15 @@ class Split(NamedTuple):
     right_ways: int = 1
 
 
+def count_keys(left_keys: DataFrame, right_keys: DataFrame | None = None) -> DataFrame:
+    """Each ``key`` of two one-column tables, null too, with its rows: ``lefts`` and ``rights``."""
+    keys = left_keys.toDF("key").withColumn("is_left", F.lit(True))
+    if right_keys is not None:
+        keys = keys.union(right_keys.toDF("key").withColumn("is_left", F.lit(False)))
+    sides = {"lefts": "count_if(is_left)", "rights": "count_if(NOT is_left)"}
+    return keys.groupBy("key").agg(*as_columns(sides))
+
+
 def find_splits(
     left_keys: DataFrame, right_keys: DataFrame | None = None, spread: int | None = None
 ) -> list[Split]:
@@ -47,20 +56,15 @@ def find_splits(
     if spread is not None and spread < 1:
         raise ValueError(f"spread must be at least 1, not {spread}")
     pieces = min(PIECES_PER_TASK * shuffle_width(left_keys.sparkSession), MAX_PIECES)
-    keys = left_keys.toDF("key").withColumn("is_left", F.lit(True))
-    if right_keys is not None:
-        keys = keys.union(right_keys.toDF("key").withColumn("is_left", F.lit(False)))
-    piece_rows = keys.agg(F.greatest(F.ceil(F.count("*") / pieces), F.lit(1))).scalar()
-    hot = (
-        keys.where(F.col("key").isNotNull())
-        .groupBy("key")
-        .agg(F.count_if("is_left").alias("lefts"), F.count_if(~F.col("is_left")).alias("rights"))
-        .select("key", *(F.ceil(F.col(n) / piece_rows).alias(n) for n in ("lefts", "rights")))
-        .where(F.greatest("lefts", "rights") > 1)
-    )
+    counts = count_keys(left_keys, right_keys)
+    # Taken from the counts, so that the keys are read and shuffled only once.
+    piece_rows = counts.agg(F.expr(f"ceil(sum(lefts + rights) / {pieces})")).scalar()
+    ways = [F.ceil(F.col(side) / piece_rows).alias(side) for side in ("lefts", "rights")]
+    hot = counts.select("key", *ways).where("greatest(lefts, rights) > 1")
     return [
         Split(key, *_fit_grid(max(lefts, 1), max(rights, 1), spread or pieces))
         for key, lefts, rights in hot.collect()
+        if key is not None
     ]
 
 

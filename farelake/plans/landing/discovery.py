@@ -7,9 +7,11 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farelake.functions.csv_text import csv_records
 from farelake.operators.json_text import with_json_records
+from farelake.operators.layout import on_all_cores
 from farelake.session import ship_with_tasks
 from farelake.sources.landing import SOURCE_COLUMNS, files_matching, with_source
 
@@ -28,12 +30,25 @@ VALUE_TYPES = {
 
 SIGHTING_KEYS = ("store", "object_name", "field_path", "data_type")
 
+# Arrays are not entered, so their items are kept as text.
+LEAF_TYPES = {
+    "bigint": T.LongType(),
+    "double": T.DoubleType(),
+    "boolean": T.BooleanType(),
+    "array": T.ArrayType(T.StringType()),
+    "string": T.StringType(),
+}
+
+# A source with more fields uses its keys as data, and is no table.
+MAX_FIELDS = 2_000
+
 
 def file_inventory(files: DataFrame, pattern: str = "**") -> DataFrame:
     """Source, size and record count of each matching file; a broken JSON file has no count."""
     body, file_format = F.col("body"), F.col("file_format")
-    sourced = with_source(files_matching(files, pattern))
-    parsed = with_json_records(sourced, F.when(file_format == "json", body), "records")
+    sourced = with_source(on_all_cores(files_matching(files, pattern)))
+    json_body = F.when(file_format == "json", body)
+    parsed = with_json_records(sourced.withColumn("json", json_body), "json", "records")
     below_header = F.greatest(F.array_size(csv_records(body)) - 1, F.lit(0))
     record_count = F.when(file_format == "csv", below_header).otherwise(F.array_size("records"))
     return parsed.select(
@@ -57,7 +72,7 @@ def discover_fields(files: DataFrame) -> DataFrame:
         .select("store", "object_name", F.make_valid_utf8("body").alias("body"))
     )
     columns = ", ".join(f"{key} string" for key in SIGHTING_KEYS) + ", records bigint"
-    sightings = bodies.mapInArrow(_count_fields, columns)
+    sightings = on_all_cores(bodies).mapInArrow(_count_fields, columns)
 
     types = F.sort_array(F.collect_set("data_type"))
     data_type = (
@@ -71,6 +86,24 @@ def discover_fields(files: DataFrame) -> DataFrame:
     )
 
 
+def inferred_schema(files: DataFrame) -> T.StructType:
+    """A schema that fits every record in the files of one JSON source, its fields by name."""
+    fields = discover_fields(files).orderBy("field_path").take(MAX_FIELDS + 1)
+    if len(fields) > MAX_FIELDS:
+        raise ValueError(f"the records have more than {MAX_FIELDS} different fields")
+    if len({(field.store, field.object_name) for field in fields}) > 1:
+        raise ValueError("the files belong to several sources")
+    structs = {"": T.StructType()}
+    for field in fields:
+        parent = max(filter(field.field_path.startswith, structs), key=len)
+        if field.data_type == "struct":
+            data_type = structs[f"{field.field_path}."] = T.StructType()
+        else:
+            data_type = LEAF_TYPES[field.data_type]
+        structs[parent].add(field.field_path.removeprefix(parent), data_type)
+    return structs[""]
+
+
 def _count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([*((key, pa.string()) for key in SIGHTING_KEYS), ("records", pa.int64())])
     for batch in batches:
@@ -102,8 +135,10 @@ def _records(body: str) -> list[dict]:
 def _layout(record: dict) -> tuple:
     """An object's names, the types of its values and the layouts of its nested objects."""
     kinds = tuple(map(type, record.values()))
-    nested = [_layout(value) for value in record.values() if type(value) is dict] if dict in kinds else ()
-    return tuple(record), kinds, tuple(nested)
+    if dict not in kinds:
+        return tuple(record), kinds, ()
+    nested = tuple(_layout(value) for value in record.values() if isinstance(value, dict))
+    return tuple(record), kinds, nested
 
 
 def _fields(layout: tuple, prefix: str = "") -> Iterator[tuple[str, str | None]]:

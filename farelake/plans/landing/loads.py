@@ -8,8 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.csv_text import csv_cells, csv_records, normalized_header, unquoted
-from farelake.operators.json_text import with_json_object, with_json_records
+from farelake.operators.json_text import with_json_object, with_json_records, with_json_value
+from farelake.operators.layout import on_all_cores
 from farelake.operators.reshape import flatten, with_load_time
+from farelake.plans.landing.discovery import inferred_schema
+from farelake.runs import side_by_side
 from farelake.sources.formats import write_partitioned
 from farelake.sources.inline import as_struct
 from farelake.sources.lake import Lake
@@ -21,6 +24,9 @@ RIDE_FOLDER = "landing/mongodb/rides/json/"
 USER_FOLDER = "landing/mongodb/users/json/"
 CARD_TOKEN_FOLDER = "landing/mongodb/stripe/json/"
 PAYMENT_FOLDER = "landing/postgres/payments/csv/"
+VEHICLE_FOLDER = "landing/postgres/vehicle/json/"
+SUBSCRIPTION_FOLDER = "landing/postgres/subscription/json/"
+SIGN_IN_FOLDER = "landing/redis/auth/json/"
 
 RIDE = """
     id string, user_id bigint, vehicle_id bigint, time_stamp bigint, source string,
@@ -58,16 +64,32 @@ PAYMENT_COLUMNS = (
 )
 
 
-def _documents(files: DataFrame, schema: str) -> DataFrame:
-    """One row per record: its file's columns, ``place`` from 0, ``document`` and ``record``."""
-    split = with_json_records(files, F.col("body"), "documents")
-    documents = split.select(*files.columns, F.posexplode("documents").alias("place", "document"))
-    return with_json_object(documents.drop("body"), F.col("document"), as_struct(schema), "record")
+def _documents(files: DataFrame) -> DataFrame:
+    """One row per record: its file's columns, its ``place`` from 0 and its text as ``document``."""
+    split = with_json_records(on_all_cores(files), "body", "documents")
+    each = F.posexplode("documents").alias("place", "document")
+    return split.select(*files.columns, each).drop("body")
+
+
+def _records(files: DataFrame, schema: str) -> DataFrame:
+    return with_json_object(_documents(files), "document", as_struct(schema), "record")
 
 
 def json_table(files: DataFrame, schema: str) -> DataFrame:
     """The records of JSON files under a declared schema, each with its file's path."""
-    return _documents(files, schema).select("path", "record.*")
+    return _records(files, schema).select("path", "record.*")
+
+
+def inferred_table(files: DataFrame, folder: str) -> DataFrame:
+    """The records of a JSON source that declares no schema, with one column per leaf field.
+
+    The schema comes from all records rather than a sample, so a rare field gets its column too.
+    A field of mixed types holds each value as text.
+    """
+    source_files = files_at(files, [folder])
+    schema = inferred_schema(source_files)
+    records = with_json_value(_documents(source_files), "document", schema, "record")
+    return flatten(records.select("path", "record.*"))
 
 
 def csv_table(files: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -75,7 +97,7 @@ def csv_table(files: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     An absent column, an empty cell and the cell ``NaN`` are null.
     """
-    split = files.select("path", csv_records(F.col("body")).alias("records"))
+    split = on_all_cores(files).select("path", csv_records(F.col("body")).alias("records"))
     headed = split.withColumn("header", normalized_header(F.get("records", 0)))
     places = F.array(*((F.array_position("header", name) - 1).cast("int") for name in columns))
     rows = (
@@ -107,14 +129,18 @@ def payments(files: DataFrame) -> DataFrame:
     """The payment exports in one table; a ``user_id`` that is no integer is null."""
     user_id = F.col("user_id")
     whole = F.when(user_id.rlike(r"^[+-]?\d+\z"), user_id.try_cast("bigint"))
-    return csv_table(files_at(files, [PAYMENT_FOLDER]), PAYMENT_COLUMNS).withColumn("user_id", whole)
+    exports = csv_table(files_at(files, [PAYMENT_FOLDER]), PAYMENT_COLUMNS)
+    return exports.withColumn("user_id", whole)
 
 
 def load_rides(files: DataFrame, lake: Lake) -> DataFrame:
     """Overwrite the table of landed rides, with 0 for a missing price; logs what was read."""
     ride_files = files_at(files, [RIDE_FOLDER])
-    stored = lake.overwrite("landed_rides", json_table(ride_files, RIDE).fillna({"price": 0.0}))
-    logger.info("read %d ride records from %d files", stored.count(), ride_files.count())
+    rides = json_table(ride_files, RIDE).fillna({"price": 0.0})
+    stored, file_count = side_by_side(
+        files.sparkSession, lambda: lake.overwrite("landed_rides", rides), ride_files.count
+    )
+    logger.info("read %d ride records from %d files", stored.count(), file_count)
     return stored
 
 
@@ -124,7 +150,7 @@ def store_by_source(files: DataFrame, lake: Lake, loaded_at: datetime) -> DataFr
     Each record keeps its whole text, and notes its file, its place there and the load time.
     """
     json_files = with_source(files).where(F.col("file_format") == "json")
-    records = with_load_time(_documents(json_files, "user_id bigint"), loaded_at).select(
+    records = with_load_time(_records(json_files, "user_id bigint"), loaded_at).select(
         "store",
         "object_name",
         "path",

@@ -39,6 +39,21 @@ def payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.payments(_files(spark, data_dir))
 
 
+def sign_ins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nested sign-in documents under their inferred schema, one column per leaf field."""
+    return loads.inferred_table(_files(spark, data_dir), loads.SIGN_IN_FOLDER)
+
+
+def vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed vehicle records under their inferred schema."""
+    return loads.inferred_table(_files(spark, data_dir), loads.VEHICLE_FOLDER)
+
+
+def subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed subscription records under their inferred schema."""
+    return loads.inferred_table(_files(spark, data_dir), loads.SUBSCRIPTION_FOLDER)
+
+
 def records_by_source(
     spark: SparkSession, data_dir: str, loaded_at: datetime = DEFAULT_LOAD_TIME
 ) -> DataFrame:

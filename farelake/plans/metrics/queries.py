@@ -19,6 +19,11 @@ def run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.compare_runs(load_table(spark, data_dir, "stage_metrics"))
 
 
+def costliest_stages(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
+    """The stages on which each application spends most of its executor time."""
+    return stages.costliest_stages(load_table(spark, data_dir, "stage_metrics"), count)
+
+
 def exported_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the stage records in order and return each written line's place in its run."""
     records = load_table(spark, data_dir, "stage_metrics")

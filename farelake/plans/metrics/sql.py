@@ -29,3 +29,18 @@ FROM (
 )
 WINDOW history AS (PARTITION BY app_name ORDER BY started NULLS LAST, run_id)
 """
+
+COSTLIEST_STAGES = """
+SELECT app_name,
+       (row_number() OVER (own ORDER BY executor_ms DESC NULLS LAST, name NULLS LAST))::INT
+           AS position,
+       * EXCLUDE (app_name), executor_ms / nullif(sum(executor_ms) OVER own, 0) AS time_share
+FROM (
+    SELECT app_name, name, count(*) AS executions, sum(executorruntime)::BIGINT AS executor_ms,
+           sum(jvmgctime)::BIGINT AS gc_ms, sum(shufflefetchwaittime)::BIGINT AS shuffle_wait_ms,
+           sum(shufflebyteswritten)::BIGINT AS shuffle_bytes,
+           sum(diskbytesspilled)::BIGINT AS spilled_bytes
+    FROM stage_metrics GROUP BY 1, 2
+)
+WINDOW own AS (PARTITION BY app_name) QUALIFY position <= 3
+"""

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.operators.ordering import with_position
+from farelake.functions.columns import as_columns
+from farelake.operators.ordering import first_rows_per_group, with_position
 from farelake.sources.formats import write_table
 from farelake.sources.schemas import STAGE_FIGURES
 
@@ -17,6 +18,16 @@ CHANGES = {
     "spilled_bytes": "spilled_change_bytes",
 }
 
+# What is totalled over all executions of one stage of an application.
+STAGE_COSTS = {
+    "executions": "count(*)",
+    "executor_ms": "sum(executorruntime)",
+    "gc_ms": "sum(jvmgctime)",
+    "shuffle_wait_ms": "sum(shufflefetchwaittime)",
+    "shuffle_bytes": "sum(shufflebyteswritten)",
+    "spilled_bytes": "sum(diskbytesspilled)",
+}
+
 
 def _elapsed() -> Column:
     """Wall-clock time of a run, in which overlapping stages count once."""
@@ -54,6 +65,20 @@ def compare_runs(stages: DataFrame) -> DataFrame:
     return paired.select("app_name", "run_id", *CHANGES, "previous_run_id", *changes)
 
 
+def costliest_stages(stages: DataFrame, count: int = 3) -> DataFrame:
+    """Where tuning pays: the stages, by name, that took most executor time in each application.
+
+    ``time_share`` is their part of the application's time. The other figures tell whether memory,
+    the shuffle or spill is to blame.
+    """
+    costs = stages.groupBy("app_name", "name").agg(*as_columns(STAGE_COSTS))
+    totals = costs.groupBy("app_name").agg(F.sum("executor_ms").alias("total_ms"))
+    order = [F.desc_nulls_last("executor_ms"), F.asc_nulls_last("name")]
+    costliest = first_rows_per_group(costs, ["app_name"], order, count).join(totals, "app_name")
+    share = F.try_divide("executor_ms", "total_ms").alias("time_share")
+    return costliest.select("app_name", "position", "name", *STAGE_COSTS, share)
+
+
 def export_stages(stages: DataFrame, path: str) -> DataFrame:
     """Write JSON lines with each run together in one file, in job and stage order."""
     ordered = stages.repartition("run_id").sortWithinPartitions("run_id", "jobid", "stageid")

@@ -23,9 +23,8 @@ def pair_totals(reviews: DataFrame, businesses: DataFrame, attribute: str) -> Da
     listings = count_rows(businesses, "business_id", attribute, alias="listings")
     figures = {"pairs": F.count("*"), "rated_pairs": F.count("stars"), "stars": F.sum("stars")}
     reviewed = reviews.groupBy("business_id").agg(*(f.alias(name) for name, f in figures.items()))
-    return listings.join(reviewed, "business_id").select(
-        "business_id", attribute, *((F.col(name) * F.col("listings")).alias(name) for name in figures)
-    )
+    totals = [(F.col(name) * F.col("listings")).alias(name) for name in figures]
+    return listings.join(reviewed, "business_id").select("business_id", attribute, *totals)
 
 
 def city_average(reviews: DataFrame, businesses: DataFrame, city: str) -> DataFrame:

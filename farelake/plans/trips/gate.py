@@ -1,13 +1,11 @@
 """Setting aside trips that the load would drop silently or that would distort its totals."""
 
-from functools import reduce
-from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.functions.columns import is_missing
+from farelake.functions.sql_text import missing, present
 from farelake.operators.joins import join_lookups
 from farelake.plans.trips.rides import FARE_PARTS, ZONE_IDS
 from farelake.runs import labelled_run, side_by_side
@@ -27,7 +25,7 @@ def with_rejection_reason(trips: DataFrame, zones: DataFrame) -> DataFrame:
         (zones.select(F.col("locationid").alias(key), F.lit(True).alias(f"known_{key}")), key)
         for key in ZONE_IDS
     ]
-    fare_missing = reduce(or_, (is_missing(trips.schema[part]) for part in FARE_PARTS))
+    fare_missing = F.expr(" OR ".join(missing(trips.schema[part]) for part in FARE_PARTS))
     in_order = (F.col("pickup_datetime") <= F.col("dropoff_datetime")).eqNullSafe(True)
     reason = (
         F.when(F.isnull("known_pulocationid"), "pickup_zone")
@@ -44,9 +42,31 @@ def gate_trips(trips: DataFrame, zones: DataFrame, lake: Lake) -> GatedTrips:
     spark = trips.sparkSession
     with labelled_run(spark, "gate-trips"):
         judged = with_rejection_reason(trips, zones)
-        sound = F.isnull("reason")
-        writes = [
-            lambda: lake.overwrite("accepted_trips", judged.where(sound).drop("reason")),
-            lambda: lake.overwrite("quarantined_trips", judged.where(~sound).hint("rebalance")),
-        ]
-        return GatedTrips(*side_by_side(spark, writes))
+        accepted = judged.where(F.isnull("reason")).drop("reason")
+        # Rejects are few and scattered, and would otherwise leave a tiny file per task.
+        rejected = judged.where(F.isnotnull("reason")).hint("rebalance")
+        stored = side_by_side(
+            spark,
+            lambda: lake.overwrite("accepted_trips", accepted),
+            lambda: lake.overwrite("quarantined_trips", rejected),
+        )
+        return GatedTrips(*stored)
+
+
+def losses_by_month(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips and money per pickup month and ``outcome`` of the gate, with the month's trip share.
+
+    ``known_fare`` adds up whichever fare parts a trip has, so it also shows the money that the
+    load's totals leave out because one part is missing.
+    """
+    known_parts = " + ".join(f"zeroifnull({present(trips.schema[part])})" for part in FARE_PARTS)
+    outcomes = (
+        with_rejection_reason(trips, zones)
+        .groupBy(
+            F.trunc(F.to_date("pickup_datetime"), "month").alias("pickup_month"),
+            F.coalesce("reason", F.lit("accepted")).alias("outcome"),
+        )
+        .agg(F.count("*").alias("trip_count"), F.sum(F.expr(known_parts)).alias("known_fare"))
+    )
+    trips_of_month = F.sum("trip_count").over(Window.partitionBy("pickup_month"))
+    return outcomes.withColumn("trip_share", F.col("trip_count") / trips_of_month)

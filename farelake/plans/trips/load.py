@@ -5,12 +5,13 @@ from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from farelake.operators.aggregates import count_rows
 from farelake.operators.layout import kept
 from farelake.plans.trips import rides, totals
 from farelake.plans.trips.rides import RUN_DATE, SERVICE
-from farelake.runs import labelled_run
+from farelake.runs import labelled_run, side_by_side
 from farelake.sources.lake import Lake
 from farelake.sources.tables import log_input_files
 
@@ -31,17 +32,28 @@ def load_trips(trips: DataFrame, zones: DataFrame, lake: Lake, run_date: date) -
     The run date identifies a load and is part of every table's partitioning. A load that
     stopped anywhere is simply run again: it replaces its own partitions and no others.
     """
-    with labelled_run(trips.sparkSession, "load-trips"):
+    spark = trips.sparkSession
+    with labelled_run(spark, "load-trips"), kept(totals.sums_by_zone_ids(trips)) as sums:
         log_input_files(trips, "trips")
         log_input_files(zones, "zones")
-        logger.info("loading %d trips for %s", trips.count(), run_date)
-        stored = lake.add_partitions("rides", rides.ride_table(trips, zones, run_date), [RUN_DATE])
-        with kept(totals.subtotals(trips, zones)) as parts:
-            return TripTables(
-                stored,
-                append_route_totals(parts, lake, run_date),
-                append_service_totals(parts, lake, run_date),
-            )
+        stored, trip_count = side_by_side(
+            spark,
+            lambda: append_rides(trips, zones, lake, run_date),
+            lambda: sums.agg(F.sum("trip_count")).first()[0] or 0,
+        )
+        logger.info("read %d trips for %s", trip_count, run_date)
+        parts = rides.attach_zones(sums, zones)
+        roll_ups = side_by_side(
+            spark,
+            lambda: append_route_totals(parts, lake, run_date),
+            lambda: append_service_totals(parts, lake, run_date),
+        )
+        return TripTables(stored, *roll_ups)
+
+
+def append_rides(trips: DataFrame, zones: DataFrame, lake: Lake, run_date: date) -> DataFrame:
+    """Append one load's rides, in a folder for its run date."""
+    return lake.add_partitions("rides", rides.ride_table(trips, zones, run_date), [RUN_DATE])
 
 
 def append_route_totals(parts: DataFrame, lake: Lake, run_date: date) -> DataFrame:

@@ -83,6 +83,11 @@ def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return gate.gate_trips(*trips_and_zones(spark, data_dir), lake).rejected
 
 
+def gate_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trips and how much money the quality gate sets aside in each month, and why."""
+    return gate.losses_by_month(*trips_and_zones(spark, data_dir))
+
+
 def random_sample(spark: SparkSession, data_dir: str, size: int = 100, seed: int = 0) -> DataFrame:
     """Route and time columns of a repeatable random sample of trips."""
     trips = load_table(spark, data_dir, "trips").select(*extracts.ROUTE_AND_TIME_COLUMNS)

@@ -60,15 +60,29 @@ SELECT hvfhs_license_num, pulocationid, dolocationid, request_datetime, pickup_d
 FROM trips WHERE date_trunc('month', pickup_datetime) = DATE '2022-01-01'
 """
 
-REJECTED_TRIPS = """
-SELECT * FROM (
-    SELECT CASE
-        WHEN NOT EXISTS (FROM zones WHERE locationid = pulocationid) THEN 'pickup_zone'
-        WHEN NOT EXISTS (FROM zones WHERE locationid = dolocationid) THEN 'dropoff_zone'
-        WHEN (isnan(base_passenger_fare) OR isnan(tolls) OR isnan(bcf) OR isnan(sales_tax)
-              OR isnan(congestion_surcharge) OR isnan(tips)) IS NOT FALSE THEN 'fare'
-        WHEN (dropoff_datetime < pickup_datetime) IS NOT FALSE THEN 'duration'
-    END AS reason, *
-    FROM trips
-) WHERE reason IS NOT NULL
+_JUDGED_TRIPS = """
+SELECT CASE
+    WHEN NOT EXISTS (FROM zones WHERE locationid = pulocationid) THEN 'pickup_zone'
+    WHEN NOT EXISTS (FROM zones WHERE locationid = dolocationid) THEN 'dropoff_zone'
+    WHEN (isnan(base_passenger_fare) OR isnan(tolls) OR isnan(bcf) OR isnan(sales_tax)
+          OR isnan(congestion_surcharge) OR isnan(tips)) IS NOT FALSE THEN 'fare'
+    WHEN (dropoff_datetime < pickup_datetime) IS NOT FALSE THEN 'duration'
+END AS reason, *
+FROM trips
+"""
+
+REJECTED_TRIPS = f"SELECT * FROM ({_JUDGED_TRIPS}) WHERE reason IS NOT NULL"
+
+GATE_LOSSES = f"""
+SELECT *, trip_count / sum(trip_count) OVER (PARTITION BY pickup_month) AS trip_share FROM (
+    SELECT date_trunc('month', pickup_datetime)::DATE AS pickup_month,
+           coalesce(reason, 'accepted') AS outcome, count(*) AS trip_count,
+           sum(list_sum([
+               part
+               FOR part IN [0, base_passenger_fare, tolls, bcf, sales_tax, congestion_surcharge,
+                            tips]
+               IF NOT isnan(part)
+           ])) AS known_fare
+    FROM ({_JUDGED_TRIPS}) GROUP BY 1, 2
+)
 """

@@ -6,8 +6,6 @@ with the number of trips. Names are attached to that table, and every report is
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
-from operator import add
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,15 +18,23 @@ METERED_TOTALS = ("total_fare", "total_trip_miles", "total_trip_time")
 ALL_TOTALS = (*METERED_TOTALS, "total_time_taken_seconds")
 
 
-def subtotals(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Sums per licence code and pair of known zones. A fare with a null part adds nothing."""
-    summed = trips.groupBy(SERVICE, *ZONE_IDS).agg(
-        F.sum(reduce(add, map(F.col, rides.FARE_PARTS))).alias("total_fare"),
+def sums_by_zone_ids(trips: DataFrame) -> DataFrame:
+    """Trips and sums per licence code and pair of zone ids.
+
+    A fare with a null part adds nothing.
+    """
+    return trips.groupBy(SERVICE, *ZONE_IDS).agg(
+        F.count("*").alias("trip_count"),
+        F.sum(F.expr(" + ".join(rides.FARE_PARTS))).alias("total_fare"),
         F.sum("trip_miles").alias("total_trip_miles"),
         F.sum("trip_time").alias("total_trip_time"),
         F.sum(rides.seconds_taken()).alias("total_time_taken_seconds"),
     )
-    return rides.attach_zones(summed, zones)
+
+
+def subtotals(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """The ``sums_by_zone_ids`` between known zones, with the names of those."""
+    return rides.attach_zones(sums_by_zone_ids(trips), zones)
 
 
 def _roll_up(parts: DataFrame, groups: Sequence[str], totals: Sequence[str]) -> DataFrame:

@@ -1,7 +1,6 @@
 """Weighing ways to store a table: folder layouts and file formats."""
 
 from collections.abc import Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from farelake.functions.columns import named
 from farelake.operators.aggregates import count_rows
 from farelake.operators.compare import checksum, table_difference
 from farelake.operators.reshape import stack_tables
-from farelake.runs import side_by_side
+from farelake.runs import for_each, side_by_side
 from farelake.sources.formats import require_format, write_partitioned, write_table
 from farelake.sources.inline import inline_table
 from farelake.sources.tables import rows_per_file
@@ -28,12 +27,12 @@ def compare_layouts(table: DataFrame, key: str, folder: str) -> DataFrame:
         commonest = counts.orderBy(F.desc("row_count"), named(key)).first()
         return commonest and commonest[0]
 
-    steps = [
+    partitioned, flat, wanted = side_by_side(
+        table.sparkSession,
         lambda: write_partitioned(table, f"{folder}/partitioned", [key]),
         lambda: write_table(table, f"{folder}/flat"),
         commonest_key,
-    ]
-    partitioned, flat, wanted = side_by_side(table.sparkSession, steps)
+    )
 
     def describe(stored: DataFrame) -> DataFrame:
         return rows_per_file(stored).agg(
@@ -69,5 +68,4 @@ def compare_formats(
         report = inline_table(spark, [found], stored.agg(*columns).schema)
         return report.withColumn("differing_rows", differing)
 
-    reports = side_by_side(spark, [partial(write_and_verify, name) for name in formats])
-    return stack_tables(dict(zip(formats, reports)), "file_format")
+    return stack_tables(for_each(spark, formats, write_and_verify), "file_format")

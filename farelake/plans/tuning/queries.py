@@ -10,7 +10,7 @@ from farelake.operators.aggregates import count_rows, top_values
 from farelake.operators.layout import rebalance_report
 from farelake.operators.reshape import stack_tables
 from farelake.plans.reviews.queries import BUSIEST_DATE, reviews_and_businesses
-from farelake.plans.tuning import layouts, synthetic, variants
+from farelake.plans.tuning import forecast, layouts, synthetic, variants
 from farelake.sources import catalog, storage
 from farelake.sources.formats import write_table
 from farelake.sources.lake import Lake
@@ -27,6 +27,14 @@ JOIN_KEYS = {
     "businesses": ["business_id"],
 }
 
+# The joins that the jobs make, by name: the table and the key on either side.
+JOINS = {
+    "reviews_to_businesses": (("reviews", "business_id"), ("businesses", "business_id")),
+    "reviews_to_reviewers": (("reviews", "user_id"), ("reviewers", "user_id")),
+    "trips_to_pickup_zones": (("trips", "pulocationid"), ("zones", "locationid")),
+    "trips_to_dropoff_zones": (("trips", "dolocationid"), ("zones", "locationid")),
+}
+
 
 def hot_keys(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
     """The most frequent values, null included, of each column that the jobs shuffle on."""
@@ -44,13 +52,27 @@ def input_schema_name(spark: SparkSession, data_dir: str) -> str:
 
 def join_key_statistics(spark: SparkSession, data_dir: str, schema: str | None = None) -> DataFrame:
     """Register the joined tables in a catalog schema, and store and return their key statistics."""
-    schema = schema or input_schema_name(spark, data_dir)
+    if schema is None:
+        schema = input_schema_name(spark, data_dir)
+        catalog.create_schema(spark, schema, fresh_folder(spark, "schema"))
+    names = {
+        table: catalog.register_folder(spark, schema, table, table_path(data_dir, table))
+        for table in JOIN_KEYS
+    }
+    catalog.collect_statistics(spark, {names[table]: keys for table, keys in JOIN_KEYS.items()})
+    return stack_tables(
+        {table: catalog.stored_statistics(spark, names[table], JOIN_KEYS[table]) for table in names}
+    )
 
-    def analyzed(table: str) -> DataFrame:
-        name = catalog.register_folder(spark, schema, table, table_path(data_dir, table))
-        return catalog.collect_statistics(spark, name, JOIN_KEYS[table])
 
-    return stack_tables({table: analyzed(table) for table in JOIN_KEYS})
+def join_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows each of the jobs' joins would give, lose and multiply."""
+
+    def forecast_of(name: str) -> DataFrame:
+        sides = (load_table(spark, data_dir, table).select(key) for table, key in JOINS[name])
+        return forecast.forecast_join(*sides)
+
+    return stack_tables({name: forecast_of(name) for name in JOINS}, "join_name")
 
 
 def join_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +112,8 @@ def skewed_review_dates(
     spark: SparkSession, data_dir: str, copies: int = 5, date_text: str = BUSIEST_DATE
 ) -> DataFrame:
     """Write the reviews with extra copies on one date, and count the written rows per date."""
-    skewed = synthetic.skewed_copy(load_table(spark, data_dir, "reviews"), "date", date_text, copies)
+    reviews = load_table(spark, data_dir, "reviews")
+    skewed = synthetic.skewed_copy(reviews, "date", date_text, copies)
     return count_rows(write_table(skewed, fresh_folder(spark, "skewed-reviews")), "date")
 
 

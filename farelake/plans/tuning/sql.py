@@ -26,3 +26,25 @@ SELECT date, sum(copies)::BIGINT AS row_count
 FROM (SELECT date, 1 AS copies FROM reviews UNION ALL SELECT '2024-07-02', 5 FROM reviews)
 GROUP BY date
 """
+
+JOIN_FORECASTS = " UNION ALL ".join(
+    f"""(
+    WITH l AS (SELECT {left_key} AS key FROM {left}), r AS (SELECT {right_key} AS key FROM {right}),
+         pairs AS (SELECT key FROM l JOIN r USING (key))
+    SELECT '{name}' AS join_name,
+           (SELECT count(*) FROM l) AS left_rows, (SELECT count(*) FROM r) AS right_rows,
+           (SELECT count(*) FROM pairs) AS pair_count,
+           (SELECT count(*) FROM l ANTI JOIN r USING (key)) AS unmatched_left_rows,
+           (SELECT count(*) FROM r ANTI JOIN l USING (key)) AS unmatched_right_rows,
+           (SELECT count(*) FROM l WHERE 1 < (SELECT count(*) FROM r WHERE r.key = l.key))
+               AS multiplied_left_rows,
+           (SELECT coalesce(max(n), 0) FROM (SELECT count(*) AS n FROM pairs GROUP BY key))
+               AS largest_key_pairs
+    )"""
+    for name, left, left_key, right, right_key in [
+        ("reviews_to_businesses", "reviews", "business_id", "businesses", "business_id"),
+        ("reviews_to_reviewers", "reviews", "user_id", "reviewers", "user_id"),
+        ("trips_to_pickup_zones", "trips", "pulocationid", "zones", "locationid"),
+        ("trips_to_dropoff_zones", "trips", "dolocationid", "zones", "locationid"),
+    ]
+)

@@ -15,7 +15,8 @@ from farelake.sources.lake import Lake
 
 logger = logging.getLogger(__name__)
 
-ROWS_PER_FILE = 5_000_000
+FEWEST_ROWS_PER_FILE = 25_000
+MOST_ROWS_PER_FILE = 5_000_000
 
 # The country lookup, numbered from 0.
 COUNTRIES = (
@@ -42,11 +43,15 @@ FIRST_READING_SECOND = 1_701_692_381
 
 
 def _numbers(spark: SparkSession, size: int) -> DataFrame:
-    return spark.range(size, numPartitions=max(1, math.ceil(size / ROWS_PER_FILE)))
+    """``size`` ids in a partition per core, as far as that gives files of a reasonable size."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, size // FEWEST_ROWS_PER_FILE)
+    return spark.range(size, numPartitions=max(1, busy_cores, math.ceil(size / MOST_ROWS_PER_FILE)))
 
 
 def skewed_copy(table: DataFrame, column: str, value: str, copies: int) -> DataFrame:
     """Every row once as it is and ``copies`` times with ``value`` in ``column``, from one scan."""
+    if copies < 0:
+        raise ValueError(f"the number of copies cannot be {copies}")
     numbered = table.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(copies), F.lit(1))))
     hot = F.lit(value).cast(table.schema[column].dataType)
     changed = F.when(F.col("_copy") > 0, hot).otherwise(F.col(column))
@@ -70,15 +75,15 @@ def build_transaction_star(spark: SparkSession, size: int, lake: Lake, seed: int
         number, F.rint(F.rand(~seed) * 100).alias("employees"), country_id, F.uuid().alias("name")
     )
     countries = inline_table(spark, enumerate(COUNTRIES), "id bigint, name string")
-    writes = [
+    facts, stored_stores, stored_countries = side_by_side(
+        spark,
         lambda: lake.overwrite("transactions", transactions),
         lambda: lake.overwrite("stores", stores),
         lambda: lake.overwrite("countries", countries.hint("rebalance")),
-    ]
-    facts, stores, countries = side_by_side(spark, writes)
+    )
     lookups = [
-        (stores.selectExpr("id AS store_id", "employees", "name AS store_name"), "store_id"),
-        (countries.selectExpr("id AS country_id", "name AS country_name"), "country_id"),
+        (stored_stores.selectExpr("id AS store_id", "employees", "name AS store_name"), "store_id"),
+        (stored_countries.selectExpr("id AS country_id", "name AS country_name"), "country_id"),
     ]
     joined = join_lookups(facts, lookups, strategy="broadcast")
     details = joined.select("id", "amount", "country_name", "employees", "store_name")

@@ -9,8 +9,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.columns import named, present
-from farelake.operators.aggregates import as_rows, count_rows
+from farelake.functions.columns import named
+from farelake.functions.sql_text import present
+from farelake.operators.aggregates import count_rows
 
 logger = logging.getLogger(__name__)
 
@@ -70,17 +71,19 @@ def run_checks(
     ``check_status`` is ``Success`` if all constraints hold, else ``level``. A constraint that
     does not fit the table fails with a null value and does not stop the others.
     """
-    results = as_rows(
-        {
-            "constraint_name": F.lit(constraint.name),
-            "column_name": F.lit(constraint.column),
-            "value": _measure_if_possible(table, constraint),
-        }
+    if not constraints:
+        raise ValueError("declare at least one constraint")
+    results = [
+        F.struct(
+            F.lit(constraint.name).alias("constraint_name"),
+            F.lit(constraint.column).alias("column_name"),
+            _measure_if_possible(table, constraint).alias("value"),
+        )
         for constraint in constraints
-    )
+    ]
     all_hold = F.forall("results", lambda result: result["value"] == 1)
     return (
-        table.agg(results.alias("results"))
+        table.agg(F.array(*results).alias("results"))
         .select(F.inline("results"), F.when(all_hold, "Success").otherwise(level).alias("overall"))
         .select(
             "constraint_name",
@@ -108,5 +111,5 @@ def analyze(table: DataFrame, key: str, measure: str) -> DataFrame:
         F.count("*").alias("size"),
         share_of(named(key).isNotNull()).alias("completeness"),
         F.approx_count_distinct(named(key), DISTINCT_ERROR).alias("approx_distinct"),
-        F.avg(present(table.schema[measure])).alias(f"mean_{measure}"),
+        F.avg(F.expr(present(table.schema[measure]))).alias(f"mean_{measure}"),
     )

@@ -1,13 +1,14 @@
 """Quantiles, histograms and correlations of all numeric columns. NaN counts as missing."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from farelake.functions.columns import numeric_fields, present
-from farelake.operators.aggregates import Figures, count_rows, per_column
+from farelake.functions.columns import computed_once, numeric_fields
+from farelake.functions.sql_text import Figures, array_of, finite, literal, present, quoted, rows_of
+from farelake.operators.aggregates import count_rows, per_column
 from farelake.sources.inline import empty_table
 
 PERCENTS = (5, 25, 50, 75, 95)
@@ -15,27 +16,30 @@ PERCENTS = (5, 25, 50, 75, 95)
 # A quantile's rank is off by at most the number of values divided by this.
 QUANTILE_ACCURACY = 10_000
 
+QUANTILES = "column_name string, percent int, value_count bigint, value double"
+HISTOGRAMS = "column_name string, bin int, lower_edge double, upper_edge double, row_count bigint"
+CORRELATIONS = "column_a string, column_b string, pair_count bigint, correlation double"
 
-def _number(field: StructField) -> Column:
-    return present(field).cast("double")
 
+def _number(field: StructField) -> str:
+    return f"double({present(field)})"
 
-def finite(number: Column) -> Column:
-    """The number, or null in place of NaN and the infinities."""
-    return F.when(F.abs(number) < float("inf"), number)
+
+def quantile_sketch(number: str, percents: Sequence[int]) -> str:
+    """The SQL aggregate that gives an array with one of the numbers close to every percent."""
+    fractions = array_of(f"{percent} / 100" for percent in percents)
+    return f"percentile_approx({number}, {fractions}, {QUANTILE_ACCURACY})"
 
 
 def quantiles(table: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
     """One of each column's values close to every percent, from one mergeable sketch per column."""
     fields = numeric_fields(table.schema)
     if not fields:
-        columns = "column_name string, percent int, value_count bigint, value double"
-        return empty_table(table.sparkSession, columns)
+        return empty_table(table.sparkSession, QUANTILES)
 
     def figures(field: StructField) -> Figures:
-        fractions = [percent / 100 for percent in percents]
-        values = F.percentile_approx(_number(field), fractions, QUANTILE_ACCURACY)
-        return {"value_count": F.count(_number(field)), "values": values}
+        number = _number(field)
+        return {"value_count": f"count({number})", "values": quantile_sketch(number, percents)}
 
     each = F.posexplode(F.lit(list(percents))).alias("place", "percent")
     return (
@@ -54,16 +58,16 @@ def histograms(table: DataFrame, bins: int = 50) -> DataFrame:
         raise ValueError(f"a histogram needs at least one bin, not {bins}")
     fields = numeric_fields(table.schema)
     if not fields:
-        columns = "column_name string, bin int, lower_edge double, upper_edge double, row_count long"
-        return empty_table(table.sparkSession, columns)
-    numbers = [finite(_number(field)) for field in fields]
-    extremes = table.agg(F.array(*map(F.min, numbers)), F.array(*map(F.max, numbers))).first()
-    low, high = (F.get(F.lit(ends).cast("array<double>"), "place") for ends in extremes)
+        return empty_table(table.sparkSession, HISTOGRAMS)
+    numbers = [finite(quoted(field.name)) for field in fields]
+    ends = [array_of(f"{end}({number})" for number in numbers) for end in ("min", "max")]
+    extremes = table.selectExpr(*ends).first()
+    low, high = (F.get(F.lit(found).cast("array<double>"), "place") for found in extremes)
 
     scaled = F.floor((F.col("number") - low) * bins / (high - low))
     bin_no = F.when(high > low, F.least(scaled, F.lit(bins - 1))).otherwise(0)
     binned = (
-        table.select(F.posexplode(F.array(*numbers)).alias("place", "number"))
+        table.selectExpr(f"posexplode({array_of(numbers)}) AS (place, number)")
         .where(F.isnotnull("number"))
         .withColumn("bin", bin_no.cast("int"))
     )
@@ -76,6 +80,26 @@ def histograms(table: DataFrame, bins: int = 50) -> DataFrame:
     )
 
 
+def joint_counts(
+    table: DataFrame, pairs: Sequence[tuple[str, str]], cuts: Mapping[str, Sequence[float]]
+) -> DataFrame:
+    """For each pair of numeric columns, the rows in every combination of their parts.
+
+    A column is divided at its ascending ``cuts`` into parts 1, 2 and so on; a value equal to a cut
+    belongs to the part below it. Rows without a finite value in both columns are not counted.
+    """
+
+    def part(name: str) -> str:
+        return " + ".join(["1", *(f"int({finite(quoted(name))} > {cut}D)" for cut in cuts[name])])
+
+    places = rows_of(
+        {"column_a": literal(a), "column_b": literal(b), "part_a": part(a), "part_b": part(b)}
+        for a, b in pairs
+    )
+    placed = table.selectExpr(f"inline({places})").dropna()
+    return count_rows(placed, *placed.columns)
+
+
 def correlations(table: DataFrame) -> DataFrame:
     """Pearson's coefficient of every two columns, over the rows in which both have a value.
 
@@ -86,15 +110,13 @@ def correlations(table: DataFrame) -> DataFrame:
     fields = sorted(numeric_fields(table.schema), key=lambda field: field.name)
     width = len(fields)
     if width < 2:
-        columns = "column_a string, column_b string, pair_count bigint, correlation double"
-        return empty_table(table.sparkSession, columns)
+        return empty_table(table.sparkSession, CORRELATIONS)
 
     pair_numbers = [a * width + b for a in range(width) for b in range(a + 1, width)]
-    each_pair = F.explode(F.expr(f"array({', '.join(map(str, pair_numbers))})")).alias("pair")
+    each_pair = F.explode(F.expr(array_of(map(str, pair_numbers)))).alias("pair")
     first, second = (F.col("pair") / width).cast("int"), F.col("pair") % width
     points = (
-        table.select(F.array(*map(_number, fields)).alias("numbers"))
-        .select(F.explode(F.array("numbers")).alias("numbers"))
+        table.select(computed_once(F.expr(array_of(map(_number, fields)))).alias("numbers"))
         .select("numbers", each_pair)
         .select("pair", F.get("numbers", first).alias("x"), F.get("numbers", second).alias("y"))
         .where(F.isnotnull("x") & F.isnotnull("y"))

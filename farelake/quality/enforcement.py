@@ -3,10 +3,9 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farelake.functions.columns import named
+from farelake.functions.sql_text import literal, quoted
 from farelake.operators.aggregates import per_column
 from farelake.runs import timed
 from farelake.sources.formats import read_table
@@ -27,8 +26,8 @@ def audit_enforced_load(spark: SparkSession, path: str, schema: StructType | str
     return per_column(
         enforced,
         lambda field: {
-            "declared_type": F.lit(field.dataType.simpleString()),
-            "row_count": F.count("*"),
-            "non_null_count": F.count(named(field.name)),
+            "declared_type": literal(field.dataType.simpleString()),
+            "row_count": "count(*)",
+            "non_null_count": f"count({quoted(field.name)})",
         },
     )

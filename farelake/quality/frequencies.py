@@ -1,11 +1,10 @@
 """All columns of a table as one long table of cells, and how often each value occurs."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farelake.functions.columns import FLOATING_TYPES, present
-from farelake.operators.aggregates import Figures, as_rows, count_rows
+from farelake.functions.sql_text import FLOATING_TYPES, Figures, literal, present, rows_of
+from farelake.operators.aggregates import count_rows
 
 
 def cells(table: DataFrame) -> DataFrame:
@@ -16,16 +15,18 @@ def cells(table: DataFrame) -> DataFrame:
     """
 
     def cell(field: T.StructField) -> Figures:
-        kind, value = field.dataType, present(field)
-        slots = {
-            "text": ("string", not isinstance(kind, (T.IntegralType, *FLOATING_TYPES))),
-            "whole": ("bigint", isinstance(kind, T.IntegralType)),
-            "number": ("double", isinstance(kind, T.NumericType)),
+        def slot(fits: bool) -> str:
+            return present(field) if fits else "NULL"
+
+        kind = field.dataType
+        return {
+            "column_name": literal(field.name),
+            "text": f"string({slot(not isinstance(kind, (T.IntegralType, *FLOATING_TYPES)))})",
+            "whole": f"bigint({slot(isinstance(kind, T.IntegralType))})",
+            "number": f"double({slot(isinstance(kind, T.NumericType))})",
         }
-        filled = {n: (value if fits else F.lit(None)).cast(to) for n, (to, fits) in slots.items()}
-        return {"column_name": F.lit(field.name), **filled}
 
-    return table.select(F.inline(as_rows(map(cell, table.schema))))
+    return table.selectExpr(f"inline({rows_of(map(cell, table.schema))})")
 
 
 def value_frequencies(table: DataFrame) -> DataFrame:
@@ -35,5 +36,5 @@ def value_frequencies(table: DataFrame) -> DataFrame:
     the single shuffle, so a dominant value costs one row per task.
     """
     counts = count_rows(cells(table), "column_name", "text", "whole", "number")
-    value = F.coalesce("text", F.col("whole").cast("string"), F.col("number").cast("string"))
-    return counts.select("column_name", value.alias("value"), "number", "row_count")
+    value = "coalesce(text, string(whole), string(number)) AS value"
+    return counts.selectExpr("column_name", value, "number", "row_count")

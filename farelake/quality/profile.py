@@ -1,14 +1,20 @@
 """Descriptions of a table and its columns, each from a single scan."""
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farelake.functions.columns import is_missing, named, present, row_hash, value_bytes
-from farelake.operators.aggregates import Figures, as_rows, per_column
+from farelake.functions.columns import as_columns, row_hash
+from farelake.functions.sql_text import (
+    Figures,
+    literal,
+    missing,
+    present,
+    quoted,
+    rows_of,
+    value_bytes,
+)
+from farelake.operators.aggregates import per_column
 from farelake.quality.frequencies import value_frequencies
 from farelake.sources.inline import inline_table
 
@@ -24,17 +30,17 @@ def describe_columns(table: DataFrame) -> DataFrame:
     """Type, present and missing values, mean, deviation and range of each column; no shuffle."""
 
     def figures(field: T.StructField) -> Figures:
-        value, absent = present(field), F.lit(None)
-        number = (value if isinstance(field.dataType, T.NumericType) else absent).cast("double")
-        ordered = value if isinstance(field.dataType, T.AtomicType) else absent
+        value = present(field)
+        number = value if isinstance(field.dataType, T.NumericType) else "NULL"
+        ordered = value if isinstance(field.dataType, T.AtomicType) else "NULL"
         return {
-            "data_type": F.lit(field.dataType.simpleString()),
-            "value_count": F.count(value),
-            "missing_count": F.count("*") - F.count(value),
-            "mean": F.avg(number),
-            "stddev": F.stddev_samp(number),
-            "min_value": F.min(ordered).cast("string"),
-            "max_value": F.max(ordered).cast("string"),
+            "data_type": literal(field.dataType.simpleString()),
+            "value_count": f"count({value})",
+            "missing_count": f"count(*) - count({value})",
+            "mean": f"avg(double({number}))",
+            "stddev": f"stddev_samp(double({number}))",
+            "min_value": f"string(min({ordered}))",
+            "max_value": f"string(max({ordered}))",
         }
 
     return per_column(table, figures)
@@ -46,17 +52,17 @@ def profile_columns(table: DataFrame) -> DataFrame:
     Deciding uniqueness takes the exact value frequencies, so the other figures are read off
     those too, and ``approx_distinct`` happens to be exact.
     """
-    rows = F.col("row_count")
-    filled = F.when(F.isnotnull("value"), rows).otherwise(0)
-    figures = value_frequencies(table).groupBy("column_name").agg(
-        (F.sum(filled) / F.sum(rows)).alias("completeness"),
-        F.count("value").alias("approx_distinct"),
-        (F.max(filled) <= 1).alias("is_unique"),
-        F.try_divide(F.sum(F.col("number") * rows), F.sum(filled)).alias("mean"),
-        F.min("number").alias("minimum"),
-        F.max("number").alias("maximum"),
-    )
-    typed = column_types(table).join(F.broadcast(figures), "column_name", "left")
+    filled = "nvl2(value, row_count, 0)"
+    figures = {
+        "completeness": f"sum({filled}) / sum(row_count)",
+        "approx_distinct": "count(value)",
+        "is_unique": f"max({filled}) <= 1",
+        "mean": f"try_divide(sum(number * row_count), sum({filled}))",
+        "minimum": "min(number)",
+        "maximum": "max(number)",
+    }
+    by_column = value_frequencies(table).groupBy("column_name").agg(*as_columns(figures))
+    typed = column_types(table).join(F.broadcast(by_column), "column_name", "left")
     return typed.fillna({"approx_distinct": 0, "is_unique": True})
 
 
@@ -66,10 +72,10 @@ def table_overview(table: DataFrame) -> DataFrame:
     Rows are shuffled as 128-bit fingerprints rather than whole. Among a trillion different rows,
     the chance that any two share one is about 1e-15.
     """
-    missing = reduce(add, (is_missing(field).cast("int") for field in table.schema))
+    gaps = F.expr(" + ".join(f"int({missing(field)})" for field in table.schema))
     fingerprint = [row_hash(table.columns, seed).alias(f"hash_{seed}") for seed in (1, 2)]
     distinct = table.groupBy(*fingerprint).agg(
-        F.count("*").alias("copies"), F.sum(missing).alias("missing")
+        F.count("*").alias("copies"), F.sum(gaps).alias("missing")
     )
     return distinct.agg(
         F.zeroifnull(F.sum("copies")).alias("row_count"),
@@ -81,13 +87,14 @@ def table_overview(table: DataFrame) -> DataFrame:
 
 def column_sizes(table: DataFrame) -> DataFrame:
     """The bytes of each column's values and the megabytes of all, without overhead."""
-    sizes = as_rows(
+    sizes = rows_of(
         {
-            "column_name": F.lit(field.name),
-            "data_bytes": F.zeroifnull(F.sum(value_bytes(named(field.name), field.dataType))),
+            "column_name": literal(field.name),
+            "data_bytes": f"zeroifnull(sum({value_bytes(quoted(field.name), field.dataType)}))",
         }
         for field in table.schema
     )
-    total = F.aggregate("sizes.data_bytes", F.lit(0).cast("bigint"), lambda sum_, size: sum_ + size)
-    megabytes = (total / MEGABYTE).alias("table_megabytes")
-    return table.agg(sizes.alias("sizes")).select(F.inline("sizes"), megabytes)
+    total = "aggregate(sizes.data_bytes, 0L, (total, size) -> total + size)"
+    return table.selectExpr(f"{sizes} AS sizes").selectExpr(
+        "inline(sizes)", f"{total} / {MEGABYTE} AS table_megabytes"
+    )

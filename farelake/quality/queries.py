@@ -1,6 +1,6 @@
 """The quality reports on the tables of a data folder."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from farelake.quality import checks, distributions, profile, rules, suggestions
 from farelake.quality.enforcement import audit_enforced_load
 from farelake.quality.report import profile_report
 from farelake.quality.rules import REVIEW_TABLE_RULES
+from farelake.runs import for_each
 from farelake.sources import schemas
 from farelake.sources.tables import load_as_stored, table_path
 
@@ -27,15 +28,18 @@ DESCRIPTIVE_BUSINESS_COLUMNS = ("name", "city", "state", "postal_code", "categor
 def _for_each_table(
     spark: SparkSession,
     data_dir: str,
-    names: Iterable[str],
+    names: Collection[str],
     report: Callable[[str, DataFrame], DataFrame],
 ) -> DataFrame:
-    return stack_tables({name: report(name, load_as_stored(spark, data_dir, name)) for name in names})
+    def report_on(name: str) -> DataFrame:
+        return report(name, load_as_stored(spark, data_dir, name))
+
+    return stack_tables(for_each(spark, names, report_on))
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values, repeated keys and invalid ratings in the three review tables."""
-    tables = {name: load_as_stored(spark, data_dir, name) for name in REVIEW_TABLE_RULES}
+    tables = for_each(spark, REVIEW_TABLE_RULES, lambda name: load_as_stored(spark, data_dir, name))
     return rules.validate_tables(tables)
 
 
@@ -82,12 +86,11 @@ def business_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enforced_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and values of the three review tables when read under their declared schemas."""
-    return stack_tables(
-        {
-            name: audit_enforced_load(spark, table_path(data_dir, name), schema)
-            for name, schema in DECLARED_SCHEMAS.items()
-        }
-    )
+
+    def audit(name: str) -> DataFrame:
+        return audit_enforced_load(spark, table_path(data_dir, name), DECLARED_SCHEMAS[name])
+
+    return stack_tables(for_each(spark, DECLARED_SCHEMAS, audit))
 
 
 def review_description(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,35 +3,46 @@
 Every row has a ``section``, the ``column_name`` it concerns, an ``item``, a numeric ``value`` and
 a text ``detail``:
 
-===========  ==================================  ===================  =================
-section      item                                value                detail
-===========  ==================================  ===================  =================
-overview     a figure of the whole table         the figure
-meaning      what the column seems to hold                            its stored type
-statistic    a figure of the column              the figure
-text         a figure of a text column           the figure
-top_value    rank among the most frequent        rows                 the value
-histogram    bin number                          rows                 the bin's edges
-interaction  the other column                    Pearson coefficient
-alert        what deserves a look                the share or figure  the other column
-===========  ==================================  ===================  =================
+===========  =============================  ===================  ==============================
+section      item                           value                detail
+===========  =============================  ===================  ==============================
+overview     a figure of the whole table    the figure
+meaning      what the column seems to hold                       its stored type
+statistic    a figure of the column         the figure
+text         a figure of a text column      the figure
+top_value    rank among the most frequent   rows                 the value
+histogram    bin number                     rows                 the bin's edges
+correlation  the other column               Pearson coefficient
+interaction  the other column               rows                 the quarters of the two values
+alert        what deserves a look           the share or figure  the other column, if any
+===========  =============================  ===================  ==============================
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.aggregates import as_rows
+from farelake.functions.columns import as_columns
+from farelake.functions.sql_text import Figures, finite, literal, rows_of
 from farelake.operators.ordering import first_rows_per_group
 from farelake.operators.reshape import union_all
 from farelake.quality import distributions
+from farelake.quality.distributions import PERCENTS
 from farelake.quality.frequencies import cells, value_frequencies
 from farelake.quality.profile import column_types, table_overview
 from farelake.runs import side_by_side
 from farelake.sources.workspace import materialize
 
-# What a text is taken to be if it matches as a whole; the first to fit a column wins.
+NEARLY_ALL = 0.9
+HARDLY_ANY = 0.1
+MOST_CATEGORIES = 20
+FREE_TEXT_WORDS = 5
+MANY_ZEROS = 0.5
+HIGH_SKEWNESS = 5
+HIGH_CORRELATION = 0.9
+
+# What a text is taken to be if it matches as a whole.
 TEXT_SHAPES = {
     "date_time": r"^\d{4}-(0[1-9]|1[0-2])-(0[1-9]|[12]\d|3[01])([ T]\d\d:\d\d(:\d\d(\.\d+)?)?)?\z",
     "number": r"^[+-]?\d+(\.\d+)?\z",
@@ -39,82 +50,104 @@ TEXT_SHAPES = {
     "url": r"^https?://\S+\z",
 }
 
-NEARLY_ALL = 0.9
-MOST_CATEGORIES = 20
-FREE_TEXT_WORDS = 5
-MANY_ZEROS = 0.5
-HIGH_SKEWNESS = 5
-HIGH_CORRELATION = 0.9
+# Aggregates over the cells of one column, in which ``finite`` is the number unless infinite.
+STATISTICS = {
+    "value_count": "count_if(isnotnull(text) OR isnotnull(number))",
+    "missing_share": "avg(int(isnull(text) AND isnull(number)))",
+    "infinite_share": "avg(int(abs(number) = double('infinity')))",
+    "zero_share": "avg(int(finite = 0))",
+    "negative_share": "avg(int(finite < 0))",
+    "whole_share": "avg(int(finite = rint(finite)))",
+    "mean": "avg(finite)",
+    "stddev": "stddev_samp(finite)",
+    "skewness": "if(min(finite) < max(finite), skewness(finite), NULL)",
+    "minimum": "min(finite)",
+    **{
+        f"percent_{percent}": f"{distributions.quantile_sketch('finite', PERCENTS)}[{place}]"
+        for place, percent in enumerate(PERCENTS)
+    },
+    "maximum": "max(finite)",
+}
+
+TEXT_STATISTICS = {
+    "min_length": "min(length(text))",
+    "mean_length": "avg(length(text))",
+    "max_length": "max(length(text))",
+    "mean_words": r"avg(regexp_count(text, r'\S+'))",
+    "blank_share": "avg(int(trim(text) = ''))",
+    "padded_share": "avg(int(trim(text) != text))",
+    "non_ascii_share": "avg(int(length(text) < octet_length(text)))",
+    **{
+        f"{shape}_share": f"avg(int(text RLIKE {literal(pattern)}))"
+        for shape, pattern in TEXT_SHAPES.items()
+    },
+}
+
+# Guesses at what a column holds, by its type and statistics. The first that fits is taken.
+MEANINGS = {
+    "empty": "value_count = 0",
+    "date_time": "data_type IN ('date', 'timestamp', 'timestamp_ntz')",
+    **{f"{shape}_text": f"is_text AND {shape}_share >= {NEARLY_ALL}" for shape in TEXT_SHAPES},
+    "constant": "distinct_count = 1",
+    "flag": "distinct_count = 2",
+    "free_text": f"is_text AND mean_words >= {FREE_TEXT_WORDS}",
+    "identifier": "mostly_distinct AND (whole_share = 1 OR is_text AND mean_words <= 1)",
+    "count": f"whole_share = 1 AND negative_share < {HARDLY_ANY}",
+    "measure": "isnotnull(infinite_share)",
+    "category": f"distinct_count <= {MOST_CATEGORIES}",
+    "label": "is_text",
+}
+
+# Each alert on a column: the figure that it shows, and when it is raised.
+ALERTS = {
+    "constant": ("distinct_count", "distinct_count = 1"),
+    "nearly_unique": ("distinct_count", "mostly_distinct AND distinct_count < value_count"),
+    "mostly_zero": ("zero_share", f"zero_share > {MANY_ZEROS}"),
+    "skewed": ("skewness", f"abs(skewness) > {HIGH_SKEWNESS}"),
+    "rare_negatives": ("negative_share", f"negative_share > 0 AND negative_share < {HARDLY_ANY}"),
+    **{
+        f"{fault}_values": (f"{fault}_share", f"{fault}_share > 0")
+        for fault in ("missing", "infinite", "blank", "padded")
+    },
+    **{
+        f"malformed_{shape}": (f"{shape}_share", f"meaning = '{shape}_text' AND {shape}_share < 1")
+        for shape in TEXT_SHAPES
+    },
+}
+
 
+def profile_report(
+    table: DataFrame, top_values: int = 5, bins: int = 10, interactions: int = 3
+) -> DataFrame:
+    """Profile all rows of a table.
 
-def profile_report(table: DataFrame, top_values: int = 5, bins: int = 10) -> DataFrame:
-    """Profile all rows of a table. The five summaries behind the report run side by side."""
-    summaries = [
+    ``interactions`` is the number of column pairs, most strongly correlated first, whose joint
+    distribution is shown. Every summary behind the report has a few rows per column or pair.
+    """
+    overview, statistics, commonest, binned, paired = side_by_side(
+        table.sparkSession,
         lambda: materialize(table_overview(table), "overview"),
         lambda: materialize(_cell_statistics(table), "statistics"),
         lambda: materialize(_commonest_values(table, top_values), "top-values"),
         lambda: materialize(distributions.histograms(table, bins), "histograms"),
         lambda: materialize(distributions.correlations(table), "correlations"),
-    ]
-    overview, statistics, commonest, binned, paired = side_by_side(table.sparkSession, summaries)
-    distinct = commonest.where("position = 1").select("column_name", "distinct_count")
-    columns = (
-        column_types(table)
-        .join(statistics, "column_name", "left")
-        .join(distinct, "column_name", "left")
-        .fillna(0, ["value_count", "distinct_count"])
     )
-    edges = F.format_string("%s to %s", "lower_edge", "upper_edge")
-    return union_all(
-        [
-            _findings(overview.withColumn("column_name", F.lit(None)), *_of_table(overview)),
-            _findings(columns, *_of_columns(statistics)),
-            _findings(commonest, _finding("top_value", F.col("position"), "row_count", "value")),
-            _findings(binned, _finding("histogram", F.col("bin"), "row_count", edges)),
-            _findings(paired.withColumnRenamed("column_a", "column_name"), *_of_pairs()),
-        ]
-    )
-
-
-def _text_figures() -> dict[str, Column]:
-    text = F.col("text")
-
-    def share(condition: Column) -> Column:
-        return F.avg(condition.cast("double"))
-
-    return {
-        "min_length": F.min(F.length(text)),
-        "mean_length": F.avg(F.length(text)),
-        "max_length": F.max(F.length(text)),
-        "mean_words": F.avg(F.regexp_count(text, F.lit(r"\S+"))),
-        "blank_share": share(F.trim(text) == ""),
-        "padded_share": share(F.trim(text) != text),
-        "non_ascii_share": share(F.length(text) < F.octet_length(text)),
-        **{f"{shape}_share": share(text.rlike(pattern)) for shape, pattern in TEXT_SHAPES.items()},
-    }
+    edges = "format_string('%s to %s', lower_edge, upper_edge)"
+    sections = [
+        _findings(overview, _of_table(overview)),
+        _findings(_column_facts(table, statistics, commonest), _of_columns()),
+        _findings(commonest, [_finding("top_value", "position", "row_count", "value")]),
+        _findings(binned, [_finding("histogram", "bin", "row_count", edges)]),
+        _findings(paired, _of_pairs()),
+    ]
+    if pairs := _strongest_pairs(paired, interactions):
+        sections.append(_interactions(table, pairs, statistics))
+    return union_all(sections)
 
 
 def _cell_statistics(table: DataFrame) -> DataFrame:
-    number = distributions.finite(F.col("number"))
-    filled = F.isnotnull("text") | F.isnotnull("number")
-    fractions = [percent / 100 for percent in distributions.PERCENTS]
-    sketch = F.percentile_approx(number, fractions, distributions.QUANTILE_ACCURACY)
-    figures = {
-        "value_count": F.count_if(filled),
-        "missing_share": F.avg((~filled).cast("double")),
-        "infinite_share": F.avg((F.abs("number") == float("inf")).cast("double")),
-        "zero_share": F.avg((number == 0).cast("double")),
-        "negative_share": F.avg((number < 0).cast("double")),
-        "whole_share": F.avg((number % 1 == 0).cast("double")),
-        "mean": F.avg(number),
-        "stddev": F.stddev_samp(number),
-        "skewness": F.when(F.min(number) < F.max(number), F.skewness(number)),
-        "minimum": F.min(number),
-        **{f"percent_{p}": sketch[place] for place, p in enumerate(distributions.PERCENTS)},
-        "maximum": F.max(number),
-        **_text_figures(),
-    }
-    return cells(table).groupBy("column_name").agg(*(f.alias(n) for n, f in figures.items()))
+    by_column = cells(table).withColumn("finite", F.expr(finite("number"))).groupBy("column_name")
+    return by_column.agg(*as_columns(STATISTICS | TEXT_STATISTICS))
 
 
 def _commonest_values(table: DataFrame, count: int) -> DataFrame:
@@ -128,91 +161,75 @@ def _commonest_values(table: DataFrame, count: int) -> DataFrame:
     return commonest.join(F.broadcast(distinct), "column_name")
 
 
-def _finding(
-    section: str,
-    item: Column,
-    value: Column | str | None = None,
-    detail: Column | str | None = None,
-    when: Column | None = None,
-) -> dict[str, Column]:
-    """One report row; by default it is shown if it has a value."""
+def _column_facts(table: DataFrame, statistics: DataFrame, commonest: DataFrame) -> DataFrame:
+    distinct = commonest.where("position = 1").select("column_name", "distinct_count")
+    guesses = " ".join(f"WHEN {fits} THEN {literal(guess)}" for guess, fits in MEANINGS.items())
+    return (
+        column_types(table)
+        .join(statistics, "column_name", "left")
+        .join(distinct, "column_name", "left")
+        .fillna(0, ["value_count", "distinct_count"])
+        .withColumn("is_text", F.expr("data_type = 'string'"))
+        .withColumn("mostly_distinct", F.expr(f"distinct_count >= {NEARLY_ALL} * value_count"))
+        .withColumn("meaning", F.expr(f"CASE {guesses} ELSE 'other' END"))
+    )
 
-    def cell(source: Column | str | None, kind: str) -> Column:
-        return (F.col(source) if isinstance(source, str) else F.lit(source)).cast(kind)
 
-    return {
-        "section": F.lit(section),
-        "column_name": cell("column_name", "string"),
-        "item": cell(item, "string"),
-        "value": cell(value, "double"),
-        "detail": cell(detail, "string"),
-        "shown": cell(value, "double").isNotNull() if when is None else when,
-    }
+def _strongest_pairs(correlations: DataFrame, count: int) -> list[tuple[str, str]]:
+    ranked = correlations.dropna().orderBy(F.abs("correlation").desc(), "column_a", "column_b")
+    return [(pair.column_a, pair.column_b) for pair in ranked.take(count)]
 
 
-def _findings(summary: DataFrame, *findings: Mapping[str, Column]) -> DataFrame:
-    return summary.select(F.inline(as_rows(findings))).where("shown").drop("shown")
+def _interactions(
+    table: DataFrame, pairs: list[tuple[str, str]], statistics: DataFrame
+) -> DataFrame:
+    cuts = F.array("percent_25", "percent_50", "percent_75")
+    quartiles = dict(statistics.select("column_name", cuts).collect())
+    quarters = "format_string('quarter %d with quarter %d', part_a, part_b)"
+    finding = _finding("interaction", "column_b", "row_count", quarters, column="column_a")
+    return _findings(distributions.joint_counts(table, pairs, quartiles), [finding])
 
 
-def _alert(name: str, figure: str, raised: Column, detail: str | None = None) -> dict[str, Column]:
-    return _finding("alert", F.lit(name), figure, detail, raised)
+def _of_table(overview: DataFrame) -> Iterator[Figures]:
+    for figure in overview.columns:
+        yield _finding("overview", literal(figure), figure, column="NULL")
+    yield _finding("alert", "'duplicate_rows'", "nullif(duplicate_rows, 0)", column="NULL")
 
 
-def _of_table(overview: DataFrame) -> Iterator[dict[str, Column]]:
-    for figure in overview.columns:
-        yield _finding("overview", F.lit(figure), figure)
-    yield _alert("duplicate_rows", "duplicate_rows", F.col("duplicate_rows") > 0)
-
-
-def _of_pairs() -> Iterator[dict[str, Column]]:
-    yield _finding("interaction", F.col("column_b"), "correlation")
-    strong = F.abs("correlation") >= HIGH_CORRELATION
-    yield _alert("high_correlation", "correlation", strong, "column_b")
-
-
-def _of_columns(statistics: DataFrame) -> Iterator[dict[str, Column]]:
-    is_text, text_figures = F.col("data_type") == "string", _text_figures()
-    yield _finding("meaning", _meaning(), detail="data_type", when=F.lit(True))
-    for figure in ["distinct_count", *statistics.columns[1:]]:
-        if figure in text_figures:
-            yield _finding("text", F.lit(figure), F.when(is_text, F.col(figure)))
-        else:
-            yield _finding("statistic", F.lit(figure), figure)
-
-    distinct, values = F.col("distinct_count"), F.col("value_count")
-    yield _alert("constant", "distinct_count", distinct == 1)
-    yield _alert("nearly_unique", "distinct_count", distinct.between(NEARLY_ALL * values, values - 1))
-    yield _alert("mostly_zero", "zero_share", F.col("zero_share") > MANY_ZEROS)
-    yield _alert("skewed", "skewness", F.abs("skewness") > HIGH_SKEWNESS)
-    negatives = F.col("negative_share")
-    yield _alert("rare_negatives", "negative_share", (negatives > 0) & (negatives < 1 - NEARLY_ALL))
-    for fault in ("missing", "infinite", "blank", "padded"):
-        yield _alert(f"{fault}_values", f"{fault}_share", F.col(f"{fault}_share") > 0)
-    for shape in TEXT_SHAPES:
-        share = F.col(f"{shape}_share")
-        yield _alert(f"malformed_{shape}", f"{shape}_share", (share >= NEARLY_ALL) & (share < 1))
-
-
-def _meaning() -> Column:
-    """A guess at what a column holds, from its type and its statistics."""
-    kind, distinct = F.col("data_type"), F.col("distinct_count")
-    is_number, is_text = F.isnotnull("infinite_share"), kind == "string"
-    is_whole = F.col("whole_share") == 1
-    guesses = [
-        ("empty", F.col("value_count") == 0),
-        ("date_time", kind.isin("date", "timestamp", "timestamp_ntz")),
-        *((f"{s}_text", is_text & (F.col(f"{s}_share") >= NEARLY_ALL)) for s in TEXT_SHAPES),
-        ("constant", distinct == 1),
-        ("flag", distinct == 2),
-        ("free_text", is_text & (F.col("mean_words") >= FREE_TEXT_WORDS)),
-        (
-            "identifier",
-            (is_whole | (is_text & (F.col("mean_words") <= 1)))
-            & (distinct >= NEARLY_ALL * F.col("value_count")),
-        ),
-        ("count", is_whole & (F.col("negative_share") < 1 - NEARLY_ALL)),
-        ("measure", is_number),
-        ("category", distinct <= MOST_CATEGORIES),
-        ("label", is_text),
-    ]
-    return F.coalesce(*(F.when(fits, guess) for guess, fits in guesses), F.lit("other"))
+def _of_columns() -> Iterator[Figures]:
+    yield _finding("meaning", "meaning", detail="data_type", when="true")
+    for figure in ("distinct_count", *STATISTICS):
+        yield _finding("statistic", literal(figure), figure)
+    for figure in TEXT_STATISTICS:
+        yield _finding("text", literal(figure), f"if(is_text, {figure}, NULL)")
+    for name, (figure, raised) in ALERTS.items():
+        yield _finding("alert", literal(name), figure, when=raised)
+
+
+def _of_pairs() -> Iterator[Figures]:
+    strong = f"abs(correlation) >= {HIGH_CORRELATION}"
+    yield _finding("correlation", "column_b", "correlation", column="column_a")
+    yield _finding("alert", "'high_correlation'", "correlation", "column_b", strong, "column_a")
+
+
+def _finding(
+    section: str,
+    item: str,
+    value: str = "NULL",
+    detail: str = "NULL",
+    when: str | None = None,
+    column: str = "column_name",
+) -> Figures:
+    """One report row, from SQL over a summary; by default it is shown if it has a value."""
+    return {
+        "section": literal(section),
+        "column_name": f"string({column})",
+        "item": f"string({item})",
+        "value": f"double({value})",
+        "detail": f"string({detail})",
+        "shown": when or f"isnotnull({value})",
+    }
+
+
+def _findings(summary: DataFrame, findings: Iterable[Figures]) -> DataFrame:
+    return summary.selectExpr(f"inline({rows_of(findings)})").where("shown").drop("shown")

@@ -4,11 +4,11 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.columns import is_missing, named
-from farelake.operators.aggregates import Figures, aggregate_rows, count_rows
+from farelake.functions.sql_text import Figures, literal, missing, quoted
+from farelake.operators.aggregates import aggregate_rows, count_rows
 from farelake.operators.reshape import stack_tables
 from farelake.sources.workspace import materialize
 
@@ -23,10 +23,11 @@ class Scale:
     highest: float
     step: float | None = None
 
-    def rejects(self, rating: Column) -> Column:
-        """True for a rating off the scale, NaN included; null for a null rating."""
-        outside = ~rating.between(self.lowest, self.highest) | F.isnan(rating)
-        return outside if self.step is None else outside | (rating % self.step != 0)
+    def rejects(self, column: str) -> str:
+        """The SQL condition for a rating off the scale, NaN included; null for a null rating."""
+        rating = quoted(column)
+        outside = f"isnan({rating}) OR {rating} NOT BETWEEN {self.lowest} AND {self.highest}"
+        return outside if self.step is None else f"{outside} OR {rating} % {self.step} != 0"
 
 
 @dataclass(frozen=True)
@@ -52,19 +53,22 @@ def duplicate_keys(table: DataFrame, *keys: str) -> DataFrame:
 
 def invalid_ratings(table: DataFrame, rules: TableRules) -> DataFrame:
     """The rows whose rating is off the scale."""
-    return table.where(rules.scale.rejects(named(rules.rating)))
+    return table.where(rules.scale.rejects(rules.rating))
 
 
 def count_violations(table: DataFrame, rules: TableRules) -> DataFrame:
     """One row per rule and column: one pass over all columns and one over the key alone."""
 
-    def finding(rule: str, column: str, violations: Column) -> Figures:
-        return {"rule": F.lit(rule), "column_name": F.lit(column), "violations": violations}
+    def finding(rule: str, column: str, violated: str) -> Figures:
+        return {
+            "rule": literal(rule),
+            "column_name": literal(column),
+            "violations": f"count_if({violated})",
+        }
 
-    off_scale = F.count_if(rules.scale.rejects(named(rules.rating)))
-    by_row = [finding("missing", f.name, F.count_if(is_missing(f))) for f in table.schema]
-    by_row.append(finding("invalid_stars", rules.rating, off_scale))
-    by_key = [finding("duplicate_key", rules.key, F.count("*"))]
+    by_row = [finding("missing", field.name, missing(field)) for field in table.schema]
+    by_row.append(finding("invalid_stars", rules.rating, rules.scale.rejects(rules.rating)))
+    by_key = [finding("duplicate_key", rules.key, "true")]
     repeated = duplicate_keys(table, rules.key)
     return aggregate_rows(table, by_row).union(aggregate_rows(repeated, by_key))
 

@@ -2,16 +2,19 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farelake.functions.columns import is_missing, named, numeric_fields, present
+from farelake.functions.columns import named, numeric_fields
+from farelake.functions.sql_text import Figures, literal, missing, present, quoted
 from farelake.functions.times import clock_time
-from farelake.operators.aggregates import Figures, aggregate_rows
+from farelake.operators.aggregates import aggregate_rows
 from farelake.operators.ordering import first_rows_per_group
 from farelake.quality.frequencies import value_frequencies
 
+LISTABLE_TYPES = (T.StringType, T.IntegralType)
+
 
 def suggest_constraints(table: DataFrame, most_allowed_values: int = 10) -> DataFrame:
     """One row per column and constraint that holds; a column without values gets none.
@@ -33,7 +36,7 @@ def suggest_constraints(table: DataFrame, most_allowed_values: int = 10) -> Data
         .agg(F.sort_array(F.collect_list("value")).alias("values"))
     )
 
-    listable = [f.name for f in table.schema if isinstance(f.dataType, (T.StringType, T.IntegralType))]
+    listable = [f.name for f in table.schema if isinstance(f.dataType, LISTABLE_TYPES)]
     few_values = F.col("distinct_values") <= most_allowed_values
     holds = {
         "complete": F.col("filled"),
@@ -58,18 +61,18 @@ def violations_by_month(table: DataFrame, time_column: str, baseline_end: date)
     so learning and checking share a single scan. Rows without a time are ignored.
     """
 
-    def candidate(field: T.StructField, name: str, violated: Column) -> Figures:
+    def candidate(field: T.StructField, name: str, violated: str) -> Figures:
         return {
-            "column_name": F.lit(field.name),
-            "constraint_name": F.lit(name),
-            "row_count": F.count("*"),
-            "violations": F.count_if(violated),
-            "value_count": F.count(present(field)),
+            "column_name": literal(field.name),
+            "constraint_name": literal(name),
+            "row_count": "count(*)",
+            "violations": f"count_if({violated})",
+            "value_count": f"count({present(field)})",
         }
 
-    candidates = [candidate(f, "complete", is_missing(f)) for f in table.schema] + [
-        candidate(f, "non_negative", named(f.name) < 0) for f in numeric_fields(table.schema)
-    ]
+    candidates = [candidate(field, "complete", missing(field)) for field in table.schema]
+    for field in numeric_fields(table.schema):
+        candidates.append(candidate(field, "non_negative", f"{quoted(field.name)} < 0"))
     moment = named(time_column)
     month = F.when(moment >= clock_time(baseline_end), F.trunc(moment.cast("date"), "month"))
     dated = table.where(moment.isNotNull()).withColumn("_month", month)

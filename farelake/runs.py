@@ -2,9 +2,10 @@
 
 import logging
 import time
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -54,7 +55,7 @@ def with_retries(action: Callable[[], T], retries: int, wait_seconds: float) ->
     return action()
 
 
-def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit a few independent actions together, so one fills the cores another leaves idle.
 
     All of them have ended when this returns or raises, and they keep the caller's job label.
@@ -62,3 +63,11 @@ def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def for_each(
+    spark: SparkSession, names: Collection[str], action: Callable[[str], T]
+) -> dict[str, T]:
+    """Run ``action`` for a few named things side by side, and return its results by name."""
+    results = side_by_side(spark, *(partial(action, name) for name in names))
+    return dict(zip(names, results, strict=True))

@@ -58,14 +58,16 @@ def create_session(
     *,
     master: str | None = None,
     store: ObjectStore | None = None,
-    table_format: str = "parquet",
+    with_delta: bool = False,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Start a session. Without ``master`` it runs wherever ``spark-submit`` points it."""
     chosen = {
         "spark.ui.enabled": "false",
+        # Noting the Python line behind every column takes a dozen calls to the JVM each time.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         **(store or ObjectStore.from_environment()).settings(),
-        **(DELTA_SETTINGS if table_format == "delta" else {}),
+        **(DELTA_SETTINGS if with_delta else {}),
         **({"spark.master": master} if master else {}),
         **(settings or {}),
     }

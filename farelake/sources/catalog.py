@@ -1,15 +1,17 @@
 """Naming lake folders in the catalog, and keeping statistics with those names."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.functions.columns import quoted
+from farelake.functions.sql_text import literal, quoted
+from farelake.runs import for_each
 from farelake.session import session_settings
 from farelake.sources import storage
 from farelake.sources.formats import require_format
 from farelake.sources.inline import inline_table
+from farelake.sources.lake import Lake
 
 INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 
@@ -27,6 +29,12 @@ def full_name(schema: str, table: str) -> str:
     return f"{quoted(schema)}.{quoted(table)}"
 
 
+def create_schema(spark: SparkSession, schema: str, location: str | None = None) -> None:
+    """Create a catalog schema unless it exists: at ``location``, or else in the warehouse."""
+    place = f" LOCATION {literal(storage.qualified(spark, location))}" if location else ""
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)}{place}")
+
+
 def register_folder(
     spark: SparkSession, schema: str, table: str, path: str, table_format: str = "parquet"
 ) -> str:
@@ -37,7 +45,7 @@ def register_folder(
     """
     require_format(spark, table_format)
     name, location = full_name(schema, table), storage.qualified(spark, path)
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)}")
+    create_schema(spark, schema)
     if not spark.catalog.tableExists(name):
         spark.catalog.createTable(name, location, table_format)
     details = _details(spark, name)
@@ -50,12 +58,25 @@ def register_folder(
     return name
 
 
-def collect_statistics(spark: SparkSession, name: str, columns: Sequence[str]) -> DataFrame:
-    """Scan a named table once, store column statistics for the optimizer, and return them."""
-    with session_settings(spark, {"spark.sql.statistics.ndv.maxError": DISTINCT_ERROR}):
-        listed = ", ".join(map(quoted, columns))
+def register_lake(
+    spark: SparkSession, schema: str, lake: Lake, tables: Iterable[str]
+) -> dict[str, str]:
+    """Register some tables of a lake in one schema, and return the SQL name of each."""
+    return {
+        table: register_folder(spark, schema, table, lake.path(table), lake.table_format)
+        for table in tables
+    }
+
+
+def collect_statistics(spark: SparkSession, columns: Mapping[str, Sequence[str]]) -> None:
+    """Scan each named table once, and store statistics of its ``columns`` for the optimizer."""
+
+    def analyze(name: str) -> None:
+        listed = ", ".join(map(quoted, columns[name]))
         spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR COLUMNS {listed}")
-    return stored_statistics(spark, name, columns)
+
+    with session_settings(spark, {"spark.sql.statistics.ndv.maxError": DISTINCT_ERROR}):
+        for_each(spark, columns, analyze)
 
 
 def stored_statistics(spark: SparkSession, name: str, columns: Sequence[str]) -> DataFrame:

@@ -85,9 +85,9 @@ def read_stage_records(spark: SparkSession, log_folder: str) -> DataFrame:
         *(figures[figure].alias(figure) for figure in STAGE_FIGURES),
     )
     jobs = (
-        events("JobStart", F.col("`Job ID`").alias("job"), F.explode("`Stage IDs`").alias("stageid"))
+        events("JobStart", F.col("`Job ID`"), F.explode("`Stage IDs`").alias("stageid"))
         .groupBy("run_id", "stageid")
-        .agg(F.min("job").alias("jobid"))
+        .agg(F.min("`Job ID`").alias("jobid"))
     )
     applications = (
         events("ApplicationStart", F.col("`App Name`").alias("app_name"))

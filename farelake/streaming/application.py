@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from farelake.operators.layout import kept
 from farelake.session import session_settings, unset_settings
+from farelake.sources import storage
 from farelake.sources.formats import WRITE_OPTIONS, require_format
 from farelake.sources.lake import Lake
 
@@ -25,6 +26,14 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# Spark's usual way to write progress starts several processes per file on a mounted disk.
+MOUNTED_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 POLL_SECONDS = 0.1
 
 
@@ -98,10 +107,14 @@ class StreamApplication:
         return self.lake.read(self.spark, table, schema or self._schemas.get(table))
 
     def _start(self, writer: DataStreamWriter, name: str) -> None:
+        progress = self.lake.progress_path(name)
         # State is never coalesced, so Spark's default of 200 partitions fits hardly any cluster.
-        cores = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        with session_settings(self.spark, unset_settings(self.spark, STATE_DEFAULTS | cores)):
-            resumable = writer.option("checkpointLocation", self.lake.progress_path(name))
+        cores = self.spark.sparkContext.defaultParallelism
+        defaults = STATE_DEFAULTS | {"spark.sql.shuffle.partitions": str(cores)}
+        if storage.qualified(self.spark, progress).startswith("file:"):
+            defaults |= MOUNTED_DISK_DEFAULTS
+        with session_settings(self.spark, unset_settings(self.spark, defaults)):
+            resumable = writer.option("checkpointLocation", progress)
             self.queries.append(resumable.trigger(**self.pace.trigger).start())
 
     def _wait(self) -> None:

@@ -105,7 +105,9 @@ def _ride_minutes(messages: DataFrame, *ids: str) -> DataFrame:
     return per_window(rides, F.window(EVENT_TIME, MINUTE), [*ids], **figures)
 
 
-def _count_profile_messages(application: StreamApplication, topics: Mapping[Payload, Topic]) -> None:
+def _count_profile_messages(
+    application: StreamApplication, topics: Mapping[Payload, Topic]
+) -> None:
     """Keep tables of profile messages per id and batch.
 
     What is waiting is counted first, so that no minute closes ahead of profiles already sent.

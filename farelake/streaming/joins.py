@@ -12,7 +12,15 @@ from farelake.runs import side_by_side
 from farelake.sources import storage
 from farelake.sources.workspace import materialize
 from farelake.streaming.application import StreamApplication
-from farelake.streaming.payloads import CUSTOMER, DRIVER, EVENT_TIME, ID_FIELDS, PLACE, RIDE, Payload
+from farelake.streaming.payloads import (
+    CUSTOMER,
+    DRIVER,
+    EVENT_TIME,
+    ID_FIELDS,
+    PLACE,
+    RIDE,
+    Payload,
+)
 from farelake.streaming.profiles import latest_per_id
 from farelake.streaming.topics import Topic, Topics
 from farelake.streaming.windows import LATENESS
@@ -46,7 +54,8 @@ def join_customers(
     times = ("start_time", "end_time")
     left = RIDE.decode(rides.stream(spark), *ID_FIELDS, "fare", *times).drop(*PLACE)
     right = CUSTOMER.decode(customers.stream(spark)).drop(*PLACE, EVENT_TIME)
-    pairs = skew.salt_left(left, key, splits).join(skew.salt_right(right, key, splits), [key, skew.CELL])
+    left, right = skew.salt_left(left, key, splits), skew.salt_right(right, key, splits)
+    pairs = left.join(right, [key, skew.CELL])
     contact = (F.col("name").alias("customer_name"), "email", "phone_number", "address")
     application.append(pairs.select(*RIDE_COLUMNS, *times, *contact), WITH_CUSTOMERS)
 
@@ -86,8 +95,9 @@ def join_recent_drivers(
     earliest = F.col(EVENT_TIME) - F.expr(f"INTERVAL {span_minutes:d} MINUTES")
     matches = [left[name] == right[name] for name in (key, "period", skew.CELL)]
     pairs = left.join(right, [*matches, F.col("driver_time").between(earliest, F.col(EVENT_TIME))])
+    ride = [left[name] for name in RIDE_COLUMNS]
     profile = ("driver_time", "driver_name", "license_number", "rating")
-    application.append(pairs.select(*(left[c] for c in RIDE_COLUMNS), *profile), WITH_RECENT_DRIVERS)
+    application.append(pairs.select(*ride, *profile), WITH_RECENT_DRIVERS)
 
 
 def join_current_profiles(application: StreamApplication, topics: Topics) -> None:
@@ -106,10 +116,8 @@ def join_current_profiles(application: StreamApplication, topics: Topics) -> Non
 
     lookups = side_by_side(
         spark,
-        [
-            lambda: current(CUSTOMER, topics.customers, "email"),
-            lambda: current(DRIVER, topics.drivers, "license_number", "rating"),
-        ],
+        lambda: current(CUSTOMER, topics.customers, "email"),
+        lambda: current(DRIVER, topics.drivers, "license_number", "rating"),
     )
     rides = RIDE.decode(topics.rides.stream(spark), *ID_FIELDS, "fare")
     application.append_derived(

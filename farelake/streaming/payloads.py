@@ -37,7 +37,7 @@ class Payload:
         """Add the struct ``payload`` of all or the given fields; null for a broken value."""
         declared = as_struct(self.schema)
         wanted = StructType([declared[name] for name in fields]) if fields else declared
-        return with_json_object(messages, F.col("value").cast("string"), wanted, "payload", ID_FIELDS)
+        return with_json_object(messages, "value", wanted, "payload", ID_FIELDS)
 
     def decode(self, messages: DataFrame, *fields: str, lateness: str | None = None) -> DataFrame:
         """One row per message: its place, its ``event_time`` and all or the given fields.

@@ -52,7 +52,8 @@ class ProfileTable:
         spark, key = updates.sparkSession, self.payload.id_field
         layout = self.lake.progress_path(f"{self.name}.buckets.json")
         buckets = storage.decide_once(spark, layout, lambda: self.buckets)
-        newest = latest_per_id(updates, key).withColumn("bucket", F.pmod(F.hash(key), F.lit(buckets)))
+        bucket = F.pmod(F.hash(key), F.lit(buckets))
+        newest = latest_per_id(updates, key).withColumn("bucket", bucket)
         self._publish_staged(spark, newest.schema)
         with kept(newest):
             touched = [row.bucket for row in newest.select("bucket").distinct().collect()]

@@ -4,18 +4,17 @@ Each drains its streams into a fresh lake and returns what they have written.
 """
 
 import uuid
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.operators.reshape import flatten, stack_tables
-from farelake.runs import side_by_side
-from farelake.sources.catalog import register_folder
+from farelake.operators.reshape import flatten, stack_tables, union_all
+from farelake.runs import for_each
+from farelake.sources import catalog
 from farelake.sources.lake import Lake
 from farelake.sources.tables import load_as_stored, load_table, table_path
 from farelake.sources.workspace import fresh_folder
-from farelake.streaming import avro_topics, fraud, ingest, joins, payloads, windows
+from farelake.streaming import avro_topics, fraud, ingest, joins, lateness, payloads, windows
 from farelake.streaming.application import DRAIN, Pace, StreamApplication
 from farelake.streaming.payloads import PAYLOADS
 from farelake.streaming.topics import ArchivedTopic, Topics
@@ -78,27 +77,43 @@ def quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def registered_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the topics and the businesses to a lake, register its folders, count them by name."""
-    lake, suffix = Lake(fresh_folder(spark, "lake")), uuid.uuid4().hex[:12]
+    lake = Lake(fresh_folder(spark, "lake"))
+    tables = {
+        payload.table: payload.parse(topic.backlog(spark)).select("payload.*")
+        for payload, topic in zip(PAYLOADS, archived_topics(data_dir))
+    }
+    by_subject = {"rides": list(tables), "reviews": ["business"]}
+    tables["business"] = load_as_stored(spark, data_dir, "businesses")
+    for_each(spark, tables, lambda table: lake.overwrite(table, tables[table]))
+
+    names = {}
+    for subject, members in by_subject.items():
+        # Like the lake, its schemas are new on every call.
+        schema = f"{subject}_{uuid.uuid4().hex[:12]}"
+        catalog.create_schema(spark, schema, fresh_folder(spark, "schema"))
+        names |= catalog.register_lake(spark, schema, lake, members)
+
+    def counted(name: str) -> DataFrame:
+        columns = spark.table(name).columns
+        return spark.sql(f"""
+            SELECT count(*) AS row_count, {len(columns)} AS column_count,
+                   count({columns[0]}) AS id_count
+            FROM {name}
+        """)
 
-    def counted(schema: str, table: str, rows: DataFrame, id_field: str) -> tuple[str, DataFrame]:
-        lake.overwrite(table, rows)
-        name = register_folder(spark, f"{schema}_{suffix}", table, lake.path(table))
-        width = len(spark.table(name).columns)
-        figures = f"count(*) AS row_count, {width} AS column_count, count({id_field}) AS id_count"
-        return table, spark.sql(f"SELECT {figures} FROM {name}")
+    return stack_tables({table: counted(name) for table, name in names.items()})
 
-    contents = [
-        ("rides", p.table, p.parse(topic.backlog(spark)).select("payload.*"), p.id_field)
-        for p, topic in zip(PAYLOADS, archived_topics(data_dir))
-    ]
-    businesses = load_as_stored(spark, data_dir, "businesses")
-    contents.append(("reviews", "business", businesses, "business_id"))
-    return stack_tables(dict(side_by_side(spark, [partial(counted, *one) for one in contents])))
+
+def message_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each JSON topic, how many messages are later than some usual waiting times."""
+    messages = union_all(topic.backlog(spark) for topic in archived_topics(data_dir))
+    return lateness.lateness_report(messages)
 
 
 def _avro_stream(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
     messages = ArchivedTopic(table_path(data_dir, "avro_messages")).stream(spark)
-    return avro_topics.decode_by_latest(messages, load_table(spark, data_dir, "avro_schemas"), topic)
+    registry = load_table(spark, data_dir, "avro_schemas")
+    return avro_topics.decode_by_latest(messages, registry, topic)
 
 
 def avro_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,11 +172,20 @@ def customer_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return fraud.read_alerts(application, "customer_alerts")
 
 
-def driver_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The minutes in which a known driver has more than one ride with known customers."""
+def _three_topic_alerts(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     with _application(spark) as application:
         fraud.watch_drivers(application, archived_topics(data_dir))
-    return fraud.read_alerts(application, "driver_alerts")
+    return fraud.read_alerts(application, table)
+
+
+def driver_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minutes in which a known driver has more than one ride with known customers."""
+    return _three_topic_alerts(spark, data_dir, "driver_alerts")
+
+
+def customer_alerts_with_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minutes in which a known customer has more than five rides with known drivers."""
+    return _three_topic_alerts(spark, data_dir, "customer_alerts")
 
 
 def distinct_ride_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

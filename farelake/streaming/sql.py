@@ -52,7 +52,8 @@ FROM {_messages("customer")}
 
 DECODED_DRIVERS = f"""
 SELECT {_PLACE_AND_TIME}, {_ids("driver_id")},
-       {_typed("VARCHAR", ["VARCHAR"], "name license_number")}, {_typed("DOUBLE", _NUMBERS, "rating")}
+       {_typed("VARCHAR", ["VARCHAR"], "name license_number")},
+       {_typed("DOUBLE", _NUMBERS, "rating")}
 FROM {_messages("driver")}
 """
 
@@ -154,6 +155,13 @@ JOIN ({DECODED_CUSTOMERS}) USING (customer_id) JOIN ({DECODED_DRIVERS}) USING (d
 GROUP BY 1, 2, 3 HAVING ride_count > 1
 """
 
+CUSTOMER_ALERTS_WITH_DRIVERS = f"""
+SELECT window_start, window_end, customer_id, sum(fare) AS total_fare, count(ride_id) AS ride_count
+FROM {_RIDES_IN_CLOSED_MINUTES}
+JOIN ({DECODED_CUSTOMERS}) USING (customer_id) JOIN ({DECODED_DRIVERS}) USING (driver_id)
+GROUP BY 1, 2, 3 HAVING ride_count > 5
+"""
+
 DISTINCT_RIDE_ALERTS = " UNION ALL ".join(
     f"""
     SELECT window_start, window_end, '{kind}' AS kind, {kind}_id AS subject_id,
@@ -184,3 +192,16 @@ FROM ({DECODED_RIDES}) r
 LEFT JOIN ({_latest(DECODED_CUSTOMERS, "customer_id")}) c USING (customer_id)
 LEFT JOIN ({_latest(DECODED_DRIVERS, "driver_id")}) d USING (driver_id)
 """
+
+MESSAGE_LATENESS = """
+WITH delays AS (
+    SELECT topic,
+           epoch_ms(max(timestamp) OVER (PARTITION BY topic, partition_no ORDER BY offset_no))
+               - epoch_ms(timestamp) AS delay_ms
+    FROM (FROM ride_messages UNION ALL FROM customer_messages UNION ALL FROM driver_messages)
+)
+SELECT topic, wait_seconds, count(*) AS message_count,
+       count(*) FILTER (delay_ms > 1000 * wait_seconds) AS late_count,
+       late_count / message_count AS late_share, max(delay_ms) AS longest_delay_ms
+FROM (SELECT *, unnest([0, 10, 60, 300, 3600]) AS wait_seconds FROM delays) GROUP BY 1, 2
+"""

@@ -93,4 +93,5 @@ def emitted_groups(application: StreamApplication) -> DataFrame:
         "sliding": ("activity_count", "window_end"),
         "session": ("session_count", "session_end"),
     }
-    return stack_tables({name: summary(name, *used) for name, used in columns.items()}, "query_name")
+    summaries = {name: summary(name, *used) for name, used in columns.items()}
+    return stack_tables(summaries, "query_name")

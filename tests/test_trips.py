@@ -130,7 +130,7 @@ def test_load_reports_its_input(spark, data_dir, caplog):
     with caplog.at_level(logging.INFO, "farelake"):
         queries.loaded_rides(spark, data_dir)
     count = pq.read_metadata(f"{data_dir}/trips.parquet").num_rows
-    assert "trips.parquet" in caplog.text and f"loading {count} trips" in caplog.text
+    assert "trips.parquet" in caplog.text and f"read {count} trips" in caplog.text
 
 
 def test_ride_table_needs_no_shuffle(spark, data_dir):
