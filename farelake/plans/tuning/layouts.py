@@ -1,11 +1,12 @@
 """Weighing ways to store a table: folder layouts and file formats."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.columns import named
+from farelake.functions.columns import as_columns, named
+from farelake.functions.sql_text import Figures
 from farelake.operators.aggregates import count_rows
 from farelake.operators.compare import checksum, table_difference
 from farelake.operators.reshape import stack_tables
@@ -46,7 +47,7 @@ def compare_layouts(table: DataFrame, key: str, folder: str) -> DataFrame:
 
 
 def compare_formats(
-    table: DataFrame, formats: Sequence[str], folder: str, figures: Mapping[str, Column]
+    table: DataFrame, formats: Sequence[str], folder: str, figures: Figures
 ) -> DataFrame:
     """Write a table in each format, and give ``figures`` and ``differing_rows`` of what is read.
 
@@ -60,7 +61,7 @@ def compare_formats(
 
     def write_and_verify(table_format: str) -> DataFrame:
         stored = write_table(table, f"{folder}/{table_format}", table_format)
-        columns = [figure.alias(name) for name, figure in figures.items()]
+        columns = as_columns(figures)
         *found, actual = stored.agg(*columns, checksum(stored)).first()
         differing = F.lit(0).cast("bigint")
         if actual != expected:

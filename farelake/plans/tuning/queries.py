@@ -4,7 +4,6 @@ import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from farelake.operators.aggregates import count_rows, top_values
 from farelake.operators.layout import rebalance_report
@@ -35,6 +34,14 @@ JOINS = {
     "trips_to_dropoff_zones": (("trips", "dolocationid"), ("zones", "locationid")),
 }
 
+# What a file format is most likely to get wrong about a column named ``text``.
+TEXT_FIGURES = {
+    "row_count": "count(*)",
+    "null_texts": "count_if(isnull(text))",
+    "empty_texts": "count_if(text = '')",
+    "text_bytes": "zeroifnull(sum(octet_length(text)))",
+}
+
 
 def hot_keys(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
     """The most frequent values, null included, of each column that the jobs shuffle on."""
@@ -97,13 +104,7 @@ def review_formats(
     spark: SparkSession, data_dir: str, formats: Sequence[str] = ("parquet", "csv", "json")
 ) -> DataFrame:
     """What is read back after writing the reviews in each format."""
-    figures = {
-        "row_count": F.count("*"),
-        "null_texts": F.count_if(F.isnull("text")),
-        "empty_texts": F.count_if(F.col("text") == ""),
-        "text_bytes": F.zeroifnull(F.sum(F.octet_length("text"))),
-        "stars_sum": F.zeroifnull(F.sum("stars")),
-    }
+    figures = TEXT_FIGURES | {"stars_sum": "zeroifnull(sum(stars))"}
     reviews = load_table(spark, data_dir, "reviews")
     return layouts.compare_formats(reviews, formats, fresh_folder(spark, "formats"), figures)
 

@@ -96,7 +96,8 @@ FROM ({_cells("businesses")}) GROUP BY 1, 2
 
 BUSINESS_TOP_VALUES = f"""
 SELECT column_name,
-       (row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, value))::INT AS position,
+       (row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, value))::INT
+           AS position,
        value, count(*) AS row_count, count(*) / (SELECT count(*) FROM businesses) AS share
 FROM ({_cells("businesses")})
 WHERE value IS NOT NULL AND column_name IN ('name', 'city', 'state', 'postal_code', 'category')

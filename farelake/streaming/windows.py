@@ -59,14 +59,19 @@ def driver_sessions(
 
 def active_ids_per_hour(ride_messages: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Messages and estimated distinct customers and drivers per hour, in a few kB of state."""
+
+    def distinct(ids: str) -> Column:
+        # The sketch skips empty text, which is an id like any other.
+        return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("#"), ids)))
+
     rides = RIDE.decode(ride_messages, "customer_id", "driver_id", lateness=lateness)
     return per_window(
         rides,
         F.window(EVENT_TIME, "1 hour"),
         [],
         message_count=F.count("*"),
-        approx_customers=F.hll_sketch_estimate(F.hll_sketch_agg("customer_id")),
-        approx_drivers=F.hll_sketch_estimate(F.hll_sketch_agg("driver_id")),
+        approx_customers=distinct("customer_id"),
+        approx_drivers=distinct("driver_id"),
     )
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from farelake.session import create_session
 from farelake.sources.lake import Lake
-from tests.support import SampleData
+from tests.support import NAN, SampleData, odd_records
 
 
 @pytest.fixture(scope="session")
@@ -38,6 +38,46 @@ def data_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def odd_reviews(spark, tmp_path_factory):
+    """Small review tables full of nulls, NaN, blanks, repeated keys and repeated rows."""
+    ids = [None, "", " ", "\t", "a", "A", "a ", "b", "c"]
+    texts = [None, "", "NaN", "é", "e\N{COMBINING ACUTE ACCENT}", "😀", "\uffee", "Z"]
+    counts = [None, -1, 0, 31, 500]
+    return SampleData.of(
+        tmp_path_factory.mktemp("odd"),
+        businesses=odd_records(
+            24,
+            business_id=[*ids, "unreviewed"],
+            name=texts,
+            category=texts,
+            city=[None, "Las Vegas", "las vegas"],
+            stars=[None, NAN, 0.0, 0.5, 3.5, 4.3, 5.0, 5.5],
+            latitude=[None, NAN, 36.25],
+            review_count=counts,
+        ),
+        reviews=odd_records(
+            60,
+            review_id=[*ids, *"defgh"],
+            user_id=ids,
+            business_id=[*ids, "unlisted"],
+            stars=[None, -1, 1, 3, 4, 5, 6],
+            date=[None, "", "2023-02-30", "2023-12-31 23:59:59", "2024-07-02", "2024-07-02 "],
+            text=texts,
+        ),
+        reviewers=odd_records(
+            30,
+            user_id=ids,
+            name=texts,
+            review_count=counts,
+            fans=counts,
+            cool=[7],
+            average_stars=[None, NAN, -0.5, 0.0, 4.25, 5.5],
+        ),
+        zones=[{"locationid": 1, "zone": ""}, {"locationid": 2}],
+    )
+
+
 @pytest.fixture
 def lake(tmp_path):
     return Lake(str(tmp_path / "lake"))

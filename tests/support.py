@@ -1,18 +1,25 @@
 """Building small tables and comparing results in tests."""
 
+import json
 import math
+import random
 from collections import Counter
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from farelake.sources import schemas
 from farelake.sources.inline import as_struct, inline_table
 from farelake.sources.lake import Lake
 from farelake.sources.tables import table_path
 
+NAN, INFINITY = float("nan"), float("inf")
+
 
 class SampleData:
     """A data folder, with its tables as DuckDB views."""
@@ -27,9 +34,20 @@ class SampleData:
                 files = path / "*.parquet" if path.is_dir() else path
                 self.database.read_parquet(str(files)).create_view(name)
 
+    @classmethod
+    def of(cls, folder, **tables):
+        """Write lists of dictionaries as a data folder; columns that one leaves out are null."""
+        for name, records in tables.items():
+            schema = to_arrow_schema(as_struct(schemas.BY_TABLE[name]))
+            pq.write_table(pa.Table.from_pylist(records, schema), table_path(folder, name))
+        return cls(folder)
+
     def query(self, sql):
         return self.database.sql(sql).to_arrow_table()
 
+    def records(self, table_name):
+        return self.query(f"FROM {table_name}").to_pylist()
+
     def check(self, table, sql):
         """Assert that a Spark table has the columns and rows of a DuckDB query."""
         actual, expected = table.toArrow(), self.query(sql)
@@ -50,6 +68,30 @@ class FailingLake(Lake):
         return super().path(name)
 
 
+def odd_records(count, **choices):
+    """Records whose fields are drawn from the given awkward values, the first few repeated."""
+    chance = random.Random(count)
+    drawn = [{name: chance.choice(each) for name, each in choices.items()} for _ in range(count)]
+    return drawn + drawn[:3]
+
+
+def query_name(parameter):
+    """The id of a test parameter that is a query function or its SQL."""
+    return getattr(parameter, "__name__", "sql")
+
+
+def strict_json(text):
+    """The value of a complete standard JSON text, else ``None``."""
+
+    def refuse(constant):
+        raise ValueError(constant)
+
+    try:
+        return json.loads(text, parse_constant=refuse)
+    except (TypeError, ValueError):
+        return None
+
+
 def table_of(spark, schema, *records):
     """A table from dictionaries; the columns that one leaves out are null."""
     names = as_struct(schema).names

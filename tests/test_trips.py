@@ -12,7 +12,7 @@ from farelake.sources import schemas
 from farelake.sources.formats import FormatUnavailableError
 from farelake.sources.inline import inline_table
 from farelake.sources.lake import Lake
-from tests.support import FailingLake, arrow_rows, assert_same_rows, rows, table_of
+from tests.support import FailingLake, arrow_rows, assert_same_rows, query_name, rows, table_of
 
 MONDAY, TUESDAY = date(2024, 7, 1), date(2024, 7, 2)
 
@@ -49,8 +49,9 @@ def zones(spark):
         (queries.zone_table, sql.ZONE_TABLE),
         (queries.month_extract, sql.MONTH_EXTRACT),
         (queries.rejected_trips, sql.REJECTED_TRIPS),
+        (queries.gate_losses, sql.GATE_LOSSES),
     ],
-    ids=lambda value: getattr(value, "__name__", "sql"),
+    ids=query_name,
 )
 def test_query_matches_sql(spark, sample, query, expected):
     sample.check(query(spark, sample.folder), expected)
@@ -150,8 +151,8 @@ def test_zone_table_names_a_missing_format(spark, zones, lake):
 
 
 def test_month_bounds_are_half_open(spark):
-    pickups = [datetime(2022, 12, 1), datetime(2022, 12, 31, 23, 59, 59), datetime(2023, 1, 1), None]
-    trips = trips_of(spark, *({"pickup_datetime": pickup} for pickup in pickups))
+    pickups = [datetime(2022, 12, 1), datetime(2022, 12, 31, 23, 59, 59), datetime(2023, 1, 1)]
+    trips = trips_of(spark, *({"pickup_datetime": pickup} for pickup in [*pickups, None]))
     december = extracts.extract_month(trips, date(2022, 12, 15))
     assert rows(december.select("pickup_datetime")) == [(pickups[0],), (pickups[1],)]
 
@@ -183,6 +184,14 @@ def test_gate_gives_the_first_reason_and_loses_nothing(spark, zones, lake):
     assert_same_rows(rows(accepted) + rows(rejected.drop("reason")), rows(trips))
 
 
+def test_gate_losses_show_the_money_of_incomplete_fares(spark, zones):
+    trips = trips_of(spark, {}, {}, {"tips": None}, {"tips": float("nan"), "tolls": None})
+    assert rows(gate.losses_by_month(trips, zones)) == [
+        (date(2022, 1, 1), "accepted", 2, 12.0, 0.5),
+        (date(2022, 1, 1), "fare", 2, 9.0, 0.5),
+    ]
+
+
 def test_sorted_export_numbers_every_trip_newest_first(spark, sample):
     exported = rows(queries.sorted_export(spark, sample.folder))
     columns = ", ".join(extracts.ROUTE_AND_TIME_COLUMNS)
