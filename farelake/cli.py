@@ -54,6 +54,13 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
+def key_and_value(text: str) -> tuple[str, str]:
+    """Split ``KEY=VALUE`` at the first equals sign."""
+    key, value = text.split("=", 1)
+    return key, value
+
+
+_SETTINGS = {"action": "append", "type": key_and_value, "default": [], "metavar": "KEY=VALUE"}
 _TOPIC = {"required": True, "type": open_topic, "help": "kafka://host:port/topic or an archive"}
 
 OPTIONS = {
@@ -69,6 +76,9 @@ OPTIONS = {
     "--registry": {"required": True, "help": "Parquet table of the registered schemas"},
     "--every": {"type": Pace.every, "default": DRAIN, "help": "keep running, e.g. '10 seconds'"},
     "--quarantine": {"action": "store_true", "help": "set unusable messages aside"},
+    "--sink": {"default": "console", "help": "any Spark streaming sink"},
+    "--sink-option": _SETTINGS,
+    "--span-minutes": {"type": int, "default": 60, "help": "how old a driver message may be"},
     "--low-latency": {"action": "store_true", "help": "continuous processing where possible"},
     "--input": {"required": True, "help": "the file or folder to read"},
     "--input-format": {"default": "parquet"},
@@ -168,13 +178,12 @@ def ingest_avro(spark: SparkSession, args: Arguments) -> None:
         application.append(rows, args.topic.replace("-", "_"))
 
 
-@command("--rides", "--low-latency", "--output", "--every")
-def show_rides(spark: SparkSession, args: Arguments) -> None:
-    """Print decoded ride messages as they arrive; the output folder only keeps the progress."""
-    pace = ingest.lowest_latency(args.rides, "console") if args.low_latency else args.every
+@command("--rides", "--sink", "--sink-option", "--low-latency", "--output", "--every")
+def deliver_rides(spark: SparkSession, args: Arguments) -> None:
+    """Send decoded ride messages to a sink; the output folder only keeps the progress."""
+    pace = ingest.lowest_latency(args.rides, args.sink) if args.low_latency else args.every
     with StreamApplication(spark, Lake(args.output), pace) as application:
-        rides = payloads.flat_rides(args.rides.stream(spark))
-        application.deliver(rides, "shown_rides", "console", truncate="false")
+        ingest.deliver_rides(application, args.rides, args.sink, **dict(args.sink_option))
 
 
 @command("--rides", "--customers", "--drivers", "--output", "--format", "--every")
@@ -199,6 +208,20 @@ def enrich_rides(spark: SparkSession, args: Arguments) -> None:
         joins.join_current_profiles(application, _topics(args))
 
 
+@command("--rides", "--customers", "--output", "--format", "--every")
+def join_customers(spark: SparkSession, args: Arguments) -> None:
+    """Append every pair of a ride and a message of its customer, whichever arrives first."""
+    with StreamApplication(spark, _lake(args), args.every) as application:
+        joins.join_customers(application, args.rides, args.customers)
+
+
+@command("--rides", "--drivers", "--span-minutes", "--output", "--format", "--every")
+def join_drivers(spark: SparkSession, args: Arguments) -> None:
+    """Append every pair of a ride and a recent message of its driver, in bounded state."""
+    with StreamApplication(spark, _lake(args), args.every) as application:
+        joins.join_recent_drivers(application, args.rides, args.drivers, args.span_minutes)
+
+
 @command("--customers", "--output", "--format", "--every")
 def track_customers(spark: SparkSession, args: Arguments) -> None:
     """Keep the table of current customer profiles up to date."""
@@ -262,7 +285,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="farelake")
     parser.add_argument("--master", help="leave out under spark-submit")
-    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
+    parser.add_argument("--conf", **_SETTINGS)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (job, options) in COMMANDS.items():
         own = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
@@ -288,6 +311,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         f"farelake {args.command}",
         master=args.master,
         with_delta="delta" in _formats_used(args),
-        settings=dict(setting.split("=", 1) for setting in args.conf),
+        settings=dict(args.conf),
     ) as spark:
         args.job(spark, args)

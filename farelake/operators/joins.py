@@ -39,10 +39,13 @@ def join_tables(
 
     * ``auto`` broadcasts a side within the session's threshold and is ``salted`` beyond it.
     * ``broadcast`` does the same with ``BROADCAST_CEILING_BYTES`` as the limit.
-    * ``sort_merge`` and ``shuffle_hash`` are Spark's shuffle joins, hashing the right side.
     * ``salted`` first counts the keys, then divides each hot one up to ``spread`` ways.
+    * ``sort_merge`` and ``shuffle_hash`` are ``salted`` with that kind of shuffle join, hashing
+      the right side.
 
-    Two promises make that count cheaper when a side is costly to compute: ``right_is_unique``
+    With a ``spread`` of 1 nothing is counted, and hot keys are left to adaptive execution.
+
+    Two promises make the count cheaper when a side is costly to compute: ``right_is_unique``
     skips the right side, and ``left_keys`` is a one-column table to count in place of the left.
     """
     if kind not in KINDS:
@@ -52,10 +55,7 @@ def join_tables(
     right_key = right_key or left_key
     keys = [(left_key, right_key)]
 
-    if strategy in SHUFFLE_HINTS:
-        return _join(left, right.hint(SHUFFLE_HINTS[strategy]), keys, kind)
-
-    if strategy != "salted":
+    if strategy in ("auto", "broadcast"):
         requested = strategy == "broadcast"
         limit = BROADCAST_CEILING_BYTES if requested else broadcast_threshold(left.sparkSession)
         if kind in ("inner", "left") and estimated_bytes(right) <= limit:
@@ -71,10 +71,11 @@ def join_tables(
         spread,
     )
     logger.info("dividing %d hot values of %s", len(splits), left_key)
+    hint = SHUFFLE_HINTS.get(strategy)
     if kind == "inner" and not splits:
-        return _join(left, right, keys, kind)
+        return _join(left, right, keys, kind, hint)
     left, right = skew.salt_left(left, left_key, splits), skew.salt_right(right, right_key, splits)
-    return skew.unsalt(_join(left, right, [*keys, (skew.CELL, skew.CELL)], kind))
+    return skew.unsalt(_join(left, right, [*keys, (skew.CELL, skew.CELL)], kind, hint))
 
 
 def join_lookups(
@@ -96,8 +97,14 @@ def join_lookups(
 
 
 def _join(
-    left: DataFrame, right: DataFrame, keys: Sequence[tuple[str, str]], kind: str
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[tuple[str, str]],
+    kind: str,
+    hint: str | None = None,
 ) -> DataFrame:
+    if hint:
+        right = right.hint(hint)
     if all(left_key == right_key for left_key, right_key in keys):
         return left.join(right, [key for key, _ in keys], kind)
     matches = [F.col(f"l.{quoted(ours)}") == F.col(f"r.{quoted(theirs)}") for ours, theirs in keys]

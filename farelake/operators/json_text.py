@@ -11,14 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType
 
-from farelake.functions.columns import computed_once
+from farelake.functions.columns import computed_once, named
 from farelake.functions.sql_text import literal, quoted, struct_of
 
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# How arrays, objects, booleans and, for plain text, numbers look once turned into text.
-COULD_BE_OTHER_THAN_ID = r"^(?:[\[{]|(?:true|false)\z)"
-COULD_BE_OTHER_THAN_TEXT = r"^(?:[\[{]|(?:true|false|-?\d++(?:[.eE][\deE+-]++)?)\z)"
+JSON_NUMBER = r"^-?\d++(?:[.eE][\deE+-]++)?\z"
 
 
 def with_json_object(
@@ -38,13 +36,14 @@ def with_json_object(
             return f"if(isnull({value}), NULL, {struct_of(fields)})"
         if not isinstance(data_type, StringType):
             return value
-        is_id = len(path) == 1 and path[0] in ids
-        doubtful = literal(COULD_BE_OTHER_THAN_ID if is_id else COULD_BE_OTHER_THAN_TEXT)
+        doubtful = f"ascii({value}) IN (ascii('['), ascii('{{')) OR {value} IN ('true', 'false')"
+        if len(path) > 1 or path[0] not in ids:
+            doubtful += f" OR {value} < 'A' AND {value} RLIKE {literal(JSON_NUMBER)}"
         json_path = literal("$" + "".join(f"['{name}']" for name in path))
         written = f"schema_of_variant(try_variant_get(try_parse_json({text}), {json_path}))"
-        return f"if({value} RLIKE {doubtful} AND {written} != 'STRING', NULL, {value})"
+        return f"if(({doubtful}) AND {written} != 'STRING', NULL, {value})"
 
-    parsed = with_json_value(table, text, schema, alias)
+    parsed = _with_value(table, text, schema, alias)
     return parsed.withColumn(alias, F.expr(checked((), schema)))
 
 
@@ -53,26 +52,46 @@ def with_json_records(table: DataFrame, source: str, alias: str) -> DataFrame:
 
     The array is null for any other text in column ``source``, such as an empty or cut-off one.
     """
-    body, elements = quoted(source), quoted(alias)
-    is_object = f"{body} RLIKE " + literal(r"^[ \t\r\n]*\{")
-    as_array = f"if({is_object}, concat('[', {body}, ']'), {body})"
-    parsed = with_json_value(table, as_array, ArrayType(StringType()), alias)
-
+    body, elements, as_array = quoted(source), quoted(alias), _as_array(source)
+    parsed = _with_elements(table, source, StringType(), alias)
     # As text, an element that is a string starting with a brace looks like an object.
     doubtful = " OR ".join(f"contains({body}, {literal(start)})" for start in ('"{', '"\\u007'))
     objects = f"try_variant_get(try_parse_json({as_array}), '$', 'array<struct< >>')"
     confirmed = f"zip_with({elements}, {objects}, (text, found) -> nvl2(found, text, NULL))"
     candidates = f"coalesce(if({doubtful}, {confirmed}, NULL), {elements})"
-    records = f"filter({candidates}, text -> startswith(text, '{{'))"
-    is_single_value = f"NOT {is_object} OR size({elements}) = 1"
-    return parsed.withColumn(alias, F.expr(f"if({is_single_value}, {records}, NULL)"))
+    return parsed.withColumn(alias, F.expr(f"filter({candidates}, text -> startswith(text, '{{'))"))
 
 
-def with_json_value(table: DataFrame, text: str, data_type: DataType, alias: str) -> DataFrame:
-    """Add the SQL expression ``text`` as ``data_type``: null unless one complete JSON value.
+def with_typed_records(table: DataFrame, source: str, schema: StructType, alias: str) -> DataFrame:
+    """``with_json_records`` as structs, in which string fields take any value as its JSON text.
 
-    String fields take any value here, as its JSON text.
+    A text is parsed once, and again only if it is broken or has other elements among its objects.
     """
+    parsed = _with_elements(table, source, schema, alias)
+    unread = parsed.withColumn("_unread", F.when(F.isnull(quoted(alias)), named(source)))
+    sifted = F.transform("_texts", lambda text: F.from_json(text, schema, STANDARD_JSON))
+    records = F.coalesce(F.array_compact(quoted(alias)), sifted)
+    second_try = with_json_records(unread, "_unread", "_texts")
+    return second_try.withColumn(alias, records).drop("_unread", "_texts")
+
+
+def _is_object(source: str) -> str:
+    return f"{quoted(source)} RLIKE " + literal(r"^[ \t\r\n]*\{")
+
+
+def _as_array(source: str) -> str:
+    return f"if({_is_object(source)}, concat('[', {quoted(source)}, ']'), {quoted(source)})"
+
+
+def _with_elements(table: DataFrame, source: str, element_type: DataType, alias: str) -> DataFrame:
+    """Add the elements of a top-level array; a single top-level object is an array of one."""
+    parsed = _with_value(table, _as_array(source), ArrayType(element_type), alias)
+    is_single_value = f"NOT {_is_object(source)} OR size({quoted(alias)}) = 1"
+    return parsed.withColumn(alias, F.when(F.expr(is_single_value), named(alias)))
+
+
+def _with_value(table: DataFrame, text: str, data_type: DataType, alias: str) -> DataFrame:
+    """Add the SQL expression ``text`` as ``data_type``: null unless one complete JSON value."""
     envelope = StructType().add("values", ArrayType(data_type)).add("_reached_end", BooleanType())
     wrapped = F.expr(f"""concat('{{"values":[', {text}, ',null],"_reached_end":true}}')""")
     parsed = table.withColumn(alias, computed_once(F.from_json(wrapped, envelope, STANDARD_JSON)))

@@ -17,7 +17,7 @@ from farelake.sources.workspace import fresh_folder
 # Spark pads part numbers to five digits; with more files, name order would not be row order.
 MAX_SORTED_FILES = 100_000
 
-SINGLE_SORT_BYTES = 8 * 1024 * 1024
+SINGLE_SORT_BYTES = 1024 * 1024
 
 
 def first_rows(table: DataFrame, order: Sequence[Column], count: int) -> DataFrame:

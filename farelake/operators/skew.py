@@ -55,6 +55,8 @@ def find_splits(
     """
     if spread is not None and spread < 1:
         raise ValueError(f"spread must be at least 1, not {spread}")
+    if spread == 1:
+        return []
     pieces = min(PIECES_PER_TASK * shuffle_width(left_keys.sparkSession), MAX_PIECES)
     counts = count_keys(left_keys, right_keys)
     # Taken from the counts, so that the keys are read and shuffled only once.

@@ -6,14 +6,14 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from farelake.functions.csv_text import csv_cells, csv_records, normalized_header, unquoted
-from farelake.operators.json_text import with_json_object, with_json_records, with_json_value
+from farelake.operators.json_text import with_json_object, with_json_records, with_typed_records
 from farelake.operators.layout import on_all_cores
 from farelake.operators.reshape import flatten, with_load_time
 from farelake.plans.landing.discovery import inferred_schema
 from farelake.runs import side_by_side
-from farelake.sources.formats import write_partitioned
 from farelake.sources.inline import as_struct
 from farelake.sources.lake import Lake
 from farelake.sources.landing import files_at, with_source
@@ -64,20 +64,13 @@ PAYMENT_COLUMNS = (
 )
 
 
-def _documents(files: DataFrame) -> DataFrame:
-    """One row per record: its file's columns, its ``place`` from 0 and its text as ``document``."""
-    split = with_json_records(on_all_cores(files), "body", "documents")
-    each = F.posexplode("documents").alias("place", "document")
-    return split.select(*files.columns, each).drop("body")
+def json_table(files: DataFrame, schema: StructType | str) -> DataFrame:
+    """The records of JSON files under a schema, each with its file's path.
 
-
-def _records(files: DataFrame, schema: str) -> DataFrame:
-    return with_json_object(_documents(files), "document", as_struct(schema), "record")
-
-
-def json_table(files: DataFrame, schema: str) -> DataFrame:
-    """The records of JSON files under a declared schema, each with its file's path."""
-    return _records(files, schema).select("path", "record.*")
+    A missing field is null, and so is text in a numeric one.
+    """
+    parsed = with_typed_records(on_all_cores(files), "body", as_struct(schema), "records")
+    return parsed.select("path", F.explode("records").alias("record")).select("path", "record.*")
 
 
 def inferred_table(files: DataFrame, folder: str) -> DataFrame:
@@ -87,9 +80,7 @@ def inferred_table(files: DataFrame, folder: str) -> DataFrame:
     A field of mixed types holds each value as text.
     """
     source_files = files_at(files, [folder])
-    schema = inferred_schema(source_files)
-    records = with_json_value(_documents(source_files), "document", schema, "record")
-    return flatten(records.select("path", "record.*"))
+    return flatten(json_table(source_files, inferred_schema(source_files)))
 
 
 def csv_table(files: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -150,7 +141,10 @@ def store_by_source(files: DataFrame, lake: Lake, loaded_at: datetime) -> DataFr
     Each record keeps its whole text, and notes its file, its place there and the load time.
     """
     json_files = with_source(files).where(F.col("file_format") == "json")
-    records = with_load_time(_records(json_files, "user_id bigint"), loaded_at).select(
+    split = with_json_records(on_all_cores(json_files), "body", "documents")
+    documents = split.select("*", F.posexplode("documents").alias("place", "document"))
+    keyed = with_json_object(documents, "document", as_struct("user_id bigint"), "record")
+    records = with_load_time(keyed, loaded_at).select(
         "store",
         "object_name",
         "path",
@@ -159,5 +153,5 @@ def store_by_source(files: DataFrame, lake: Lake, loaded_at: datetime) -> DataFr
         "loaded_at",
         "document",
     )
-    path = lake.path("landed_records")
-    return write_partitioned(records, path, ["store", "object_name"], lake.table_format)
+    # Sources are few, so each task writes its own share of every one and nothing is shuffled.
+    return lake.overwrite("landed_records", records, ["store", "object_name"])

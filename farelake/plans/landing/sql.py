@@ -21,7 +21,7 @@ def _typed(sql_type: str, json_types: tuple[str, ...], paths: str) -> str:
 
 
 def _text(paths: str) -> str:
-    return _typed("VARCHAR", ("VARCHAR",), paths)
+    return ", ".join(f"record ->> '$.{path}' AS {path.replace('.', '_')}" for path in paths.split())
 
 
 def _whole(paths: str) -> str:

@@ -27,5 +27,7 @@ def costliest_stages(spark: SparkSession, data_dir: str, count: int = 3) -> Data
 def exported_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the stage records in order and return each written line's place in its run."""
     records = load_table(spark, data_dir, "stage_metrics")
-    lines = stages.with_line_numbers(stages.export_stages(records, fresh_folder(spark, "stages")))
-    return lines.select("run_id", "line_no", "jobid", "stageid", "name", "stageduration")
+    exported = stages.export_stages(records, fresh_folder(spark, "stages"))
+    shown = ("jobid", "stageid", "name", "stageduration")
+    lines = stages.with_line_numbers(exported.select("run_id", *shown))
+    return lines.select("run_id", "line_no", *shown)

@@ -7,6 +7,7 @@ from farelake.functions.columns import as_columns
 from farelake.operators.ordering import first_rows_per_group, with_position
 from farelake.sources.formats import write_table
 from farelake.sources.schemas import STAGE_FIGURES
+from farelake.sources.workspace import materialize
 
 # High-water marks, of which a run has the greatest rather than the sum.
 PEAK_FIGURES = ("resultsize", "peakexecutionmemory")
@@ -91,11 +92,13 @@ def with_line_numbers(exported: DataFrame) -> DataFrame:
     A long file is read in many splits. Only one row per run and split passes through a window,
     and the lines take their numbers from it wherever they are read.
     """
-    lines = exported.select(
+    as_read = exported.select(
         "*",
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_line"),
     )
+    # Stored, since a second reading might split the files differently.
+    lines = materialize(as_read, "lines")
     so_far = Window.partitionBy("run_id").orderBy("_split")
     splits = (
         lines.groupBy("run_id", "_split")

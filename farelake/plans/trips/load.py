@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from farelake.operators.aggregates import count_rows
 from farelake.operators.layout import kept
 from farelake.plans.trips import rides, totals
-from farelake.plans.trips.rides import RUN_DATE, SERVICE
+from farelake.plans.trips.rides import RUN_DATE, SERVICE, ZONE_IDS
 from farelake.runs import labelled_run, side_by_side
 from farelake.sources.lake import Lake
 from farelake.sources.tables import log_input_files
@@ -33,7 +33,7 @@ def load_trips(trips: DataFrame, zones: DataFrame, lake: Lake, run_date: date) -
     stopped anywhere is simply run again: it replaces its own partitions and no others.
     """
     spark = trips.sparkSession
-    with labelled_run(spark, "load-trips"), kept(totals.sums_by_zone_ids(trips)) as sums:
+    with labelled_run(spark, "load-trips"), kept(totals.sums_by(trips, SERVICE, *ZONE_IDS)) as sums:
         log_input_files(trips, "trips")
         log_input_files(zones, "zones")
         stored, trip_count = side_by_side(

@@ -32,7 +32,7 @@ def route_totals(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Write and return the load's totals per pickup and drop-off zone."""
-    parts = totals.subtotals(*trips_and_zones(spark, data_dir))
+    parts = totals.route_parts(*trips_and_zones(spark, data_dir))
     return load.append_route_totals(parts, Lake(fresh_folder(spark, "route-totals")), run_date)
 
 
@@ -40,13 +40,13 @@ def service_totals(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Write and return the load's totals per service."""
-    parts = totals.subtotals(*trips_and_zones(spark, data_dir))
+    parts = totals.service_parts(*trips_and_zones(spark, data_dir))
     return load.append_service_totals(parts, Lake(fresh_folder(spark, "service-totals")), run_date)
 
 
 def service_totals_keeping_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per service in which unlisted licence codes stay visible."""
-    return totals.totals_keeping_codes(totals.subtotals(*trips_and_zones(spark, data_dir)))
+    return totals.totals_keeping_codes(totals.service_parts(*trips_and_zones(spark, data_dir)))
 
 
 def service_totals_by_rule(
@@ -54,7 +54,7 @@ def service_totals_by_rule(
 ) -> DataFrame:
     """Totals per name that a Python rule gives the codes; by default the load's own names."""
     names, unknown = rides.SERVICE_NAMES, rides.UNKNOWN_SERVICE
-    parts = totals.subtotals(*trips_and_zones(spark, data_dir))
+    parts = totals.service_parts(*trips_and_zones(spark, data_dir))
     return totals.totals_by_rule(parts, rule or (lambda code: names.get(code, unknown)))
 
 

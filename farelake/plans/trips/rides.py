@@ -46,8 +46,9 @@ def attach_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
         return names.toDF(key, f"{end}_borough", f"{end}_zone"), key
 
     located = join_lookups(trips, [lookup("pu"), lookup("do")], kind="inner", strategy="broadcast")
-    others = [name for name in trips.columns if name not in (SERVICE, *ZONE_IDS)]
-    return located.select(SERVICE, *ZONE_NAMES, *others)
+    others = [name for name in trips.columns if name not in ZONE_IDS]
+    place = min(map(trips.columns.index, ZONE_IDS))
+    return located.select(*others[:place], *ZONE_NAMES, *others[place:])
 
 
 def seconds_taken() -> Column:

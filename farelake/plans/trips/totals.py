@@ -1,7 +1,7 @@
 """Fares, miles and times per route and per service.
 
-Trips are first summed by licence code and zone ids, which leaves a table that no longer grows
-with the number of trips. Names are attached to that table, and every report is rolled up from it.
+Trips are first summed by licence code, zone ids or both, which leaves a table of ``parts`` that no
+longer grows with the number of trips. Names are given to that table, and reports rolled up from it.
 """
 
 from collections.abc import Sequence
@@ -18,12 +18,9 @@ METERED_TOTALS = ("total_fare", "total_trip_miles", "total_trip_time")
 ALL_TOTALS = (*METERED_TOTALS, "total_time_taken_seconds")
 
 
-def sums_by_zone_ids(trips: DataFrame) -> DataFrame:
-    """Trips and sums per licence code and pair of zone ids.
-
-    A fare with a null part adds nothing.
-    """
-    return trips.groupBy(SERVICE, *ZONE_IDS).agg(
+def sums_by(trips: DataFrame, *keys: str) -> DataFrame:
+    """The number of trips and their sums per group. A fare with a null part adds nothing."""
+    return trips.groupBy(*keys).agg(
         F.count("*").alias("trip_count"),
         F.sum(F.expr(" + ".join(rides.FARE_PARTS))).alias("total_fare"),
         F.sum("trip_miles").alias("total_trip_miles"),
@@ -32,9 +29,14 @@ def sums_by_zone_ids(trips: DataFrame) -> DataFrame:
     )
 
 
-def subtotals(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """The ``sums_by_zone_ids`` between known zones, with the names of those."""
-    return rides.attach_zones(sums_by_zone_ids(trips), zones)
+def route_parts(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Sums per pair of known zones, with the names of those."""
+    return rides.attach_zones(sums_by(trips, *ZONE_IDS), zones)
+
+
+def service_parts(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Sums per licence code of the trips between known zones."""
+    return sums_by(rides.attach_zones(trips, zones), SERVICE)
 
 
 def _roll_up(parts: DataFrame, groups: Sequence[str], totals: Sequence[str]) -> DataFrame:
@@ -47,25 +49,24 @@ def _load_totals(parts: DataFrame, groups: Sequence[str], run_date: date) -> Dat
 
 
 def route_totals(parts: DataFrame, run_date: date) -> DataFrame:
-    """Roll ``subtotals`` up to pickup and drop-off names; zones of one name fall together."""
+    """Roll ``parts`` up to pickup and drop-off names; zones of one name fall together."""
     return _load_totals(parts, ZONE_NAMES, run_date)
 
 
 def service_totals(parts: DataFrame, run_date: date) -> DataFrame:
-    """Roll ``subtotals`` up to service names, with one row for all unlisted codes."""
+    """Roll ``parts`` up to service names, with one row for all unlisted codes."""
     return _load_totals(rides.name_services(parts), [SERVICE], run_date)
 
 
 def totals_keeping_codes(parts: DataFrame) -> DataFrame:
-    """Roll ``subtotals`` up to service names, with a row of its own for each unlisted code."""
+    """Roll ``parts`` up to service names, with a row of its own for each unlisted code."""
     return _roll_up(rides.name_services(parts, unlisted=None), [SERVICE], METERED_TOTALS)
 
 
 def totals_by_rule(parts: DataFrame, rule: TextRule, sql_name: str = "service_name") -> DataFrame:
-    """Roll ``subtotals`` up to the names that the caller's Python rule gives the codes.
+    """Roll ``parts`` up to the names that the caller's Python rule gives the codes.
 
-    The rule sees one row per distinct code, and stays callable in SQL as ``sql_name``.
+    The rule runs on the sums rather than on every trip, and stays callable in SQL as ``sql_name``.
     """
     name_of = register_text_rule(parts.sparkSession, sql_name, rule)
-    per_code = _roll_up(parts, [SERVICE], METERED_TOTALS)
-    return _roll_up(per_code.withColumn(SERVICE, name_of(SERVICE)), [SERVICE], METERED_TOTALS)
+    return _roll_up(parts.withColumn(SERVICE, name_of(SERVICE)), [SERVICE], METERED_TOTALS)

@@ -9,6 +9,7 @@ from farelake.functions.columns import as_columns, named
 from farelake.functions.sql_text import Figures
 from farelake.operators.aggregates import count_rows
 from farelake.operators.compare import checksum, table_difference
+from farelake.operators.layout import PIECE_BYTES
 from farelake.operators.reshape import stack_tables
 from farelake.runs import for_each, side_by_side
 from farelake.sources.formats import require_format, write_partitioned, write_table
@@ -16,6 +17,19 @@ from farelake.sources.inline import inline_table
 from farelake.sources.tables import rows_per_file
 
 
+def describe_files(table: DataFrame, small_bytes: int = PIECE_BYTES // 8) -> DataFrame:
+    """One row on the files that hold a table's rows, to tell whether it needs compacting."""
+    figures = {
+        "file_count": "count(*)",
+        "small_files": f"count_if(size_bytes < {small_bytes:d})",
+        "total_bytes": "sum(size_bytes)",
+        "largest_file_bytes": "max(size_bytes)",
+        "row_count": "sum(row_count)",
+        "largest_file_rows": "max(row_count)",
+    }
+    return rows_per_file(table).agg(*as_columns(figures)).fillna(0)
+
+
 def compare_layouts(table: DataFrame, key: str, folder: str) -> DataFrame:
     """Write a table with a folder per ``key`` and flat, and describe what each layout stores.
 
@@ -36,12 +50,16 @@ def compare_layouts(table: DataFrame, key: str, folder: str) -> DataFrame:
     )
 
     def describe(stored: DataFrame) -> DataFrame:
-        return rows_per_file(stored).agg(
-            F.count_distinct(F.regexp_replace("path", "/[^/]*$", "")).alias("folder_count"),
-            F.lit(len(stored.inputFiles())).cast("bigint").alias("file_count"),
-            F.zeroifnull(F.sum("row_count")).alias("row_count"),
-            count_rows(stored.where(named(key) == wanted)).scalar().alias("lookup_rows"),
-        )
+        files = stored.inputFiles()
+        folders = {path.rpartition("/")[0] for path in files}
+        sizes = {
+            # Even an empty table leaves one file.
+            "folder_count": f"least(count(*), {len(folders)})",
+            "file_count": f"bigint({len(files)})",
+            "row_count": "count(*)",
+        }
+        found = count_rows(stored.where(named(key) == wanted))
+        return stored.agg(*as_columns(sizes)).withColumn("lookup_rows", found.scalar())
 
     return stack_tables({"partitioned": describe(partitioned), "flat": describe(flat)}, "layout")
 

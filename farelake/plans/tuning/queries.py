@@ -16,6 +16,8 @@ from farelake.sources.lake import Lake
 from farelake.sources.tables import load_table, table_path
 from farelake.sources.workspace import fresh_folder
 
+BATCH_TABLES = ("trips", "reviews", "businesses", "reviewers")
+
 # The columns that the jobs join, filter and group on.
 SHUFFLE_KEYS = {"reviews": ["date", "business_id", "user_id"], "trips": ["pulocationid"]}
 
@@ -94,6 +96,15 @@ def review_pieces(
     return rebalance_report(load_table(spark, data_dir, "reviews"), spread, merged)
 
 
+def table_files(
+    spark: SparkSession, data_dir: str, tables: Sequence[str] = BATCH_TABLES
+) -> DataFrame:
+    """The number, bytes and rows of the files behind each table."""
+    return stack_tables(
+        {name: layouts.describe_files(load_table(spark, data_dir, name)) for name in tables}
+    )
+
+
 def trip_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Folders, files, rows and a lookup of the trips, stored per pickup zone and stored flat."""
     trips = load_table(spark, data_dir, "trips")

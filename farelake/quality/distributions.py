@@ -1,4 +1,4 @@
-"""Quantiles, histograms and correlations of all numeric columns. NaN counts as missing."""
+"""Quantiles, histograms and joint distributions of numeric columns. NaN counts as missing."""
 
 from collections.abc import Mapping, Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from farelake.functions.columns import computed_once, numeric_fields
+from farelake.functions.columns import numeric_fields
 from farelake.functions.sql_text import Figures, array_of, finite, literal, present, quoted, rows_of
 from farelake.operators.aggregates import count_rows, per_column
 from farelake.sources.inline import empty_table
@@ -18,11 +18,6 @@ QUANTILE_ACCURACY = 10_000
 
 QUANTILES = "column_name string, percent int, value_count bigint, value double"
 HISTOGRAMS = "column_name string, bin int, lower_edge double, upper_edge double, row_count bigint"
-CORRELATIONS = "column_a string, column_b string, pair_count bigint, correlation double"
-
-
-def _number(field: StructField) -> str:
-    return f"double({present(field)})"
 
 
 def quantile_sketch(number: str, percents: Sequence[int]) -> str:
@@ -38,7 +33,7 @@ def quantiles(table: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame
         return empty_table(table.sparkSession, QUANTILES)
 
     def figures(field: StructField) -> Figures:
-        number = _number(field)
+        number = f"double({present(field)})"
         return {"value_count": f"count({number})", "values": quantile_sketch(number, percents)}
 
     each = F.posexplode(F.lit(list(percents))).alias("place", "percent")
@@ -98,40 +93,3 @@ def joint_counts(
     )
     placed = table.selectExpr(f"inline({places})").dropna()
     return count_rows(placed, *placed.columns)
-
-
-def correlations(table: DataFrame) -> DataFrame:
-    """Pearson's coefficient of every two columns, over the rows in which both have a value.
-
-    It is null if either column is constant in those rows. The column pair is a grouping key
-    rather than an aggregate of its own, which keeps the generated code small enough to compile;
-    only one partial result per pair and task is shuffled.
-    """
-    fields = sorted(numeric_fields(table.schema), key=lambda field: field.name)
-    width = len(fields)
-    if width < 2:
-        return empty_table(table.sparkSession, CORRELATIONS)
-
-    pair_numbers = [a * width + b for a in range(width) for b in range(a + 1, width)]
-    each_pair = F.explode(F.expr(array_of(map(str, pair_numbers)))).alias("pair")
-    first, second = (F.col("pair") / width).cast("int"), F.col("pair") % width
-    points = (
-        table.select(computed_once(F.expr(array_of(map(_number, fields)))).alias("numbers"))
-        .select("numbers", each_pair)
-        .select("pair", F.get("numbers", first).alias("x"), F.get("numbers", second).alias("y"))
-        .where(F.isnotnull("x") & F.isnotnull("y"))
-    )
-    # Rounding can leave a constant column a tiny variance, so its extremes decide.
-    both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    measured = points.groupBy("pair").agg(
-        F.count("*").alias("pair_count"), F.when(both_vary, pearson).alias("correlation")
-    )
-    names = F.lit([field.name for field in fields])
-    all_pairs = table.sparkSession.range(1, numPartitions=1).select(each_pair)
-    return all_pairs.join(F.broadcast(measured), "pair", "left").select(
-        F.get(names, first).alias("column_a"),
-        F.get(names, second).alias("column_b"),
-        F.zeroifnull("pair_count").alias("pair_count"),
-        "correlation",
-    )

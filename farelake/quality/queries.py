@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from farelake.operators.aggregates import top_values
 from farelake.operators.reshape import stack_tables
 from farelake.quality import checks, distributions, profile, rules, suggestions
+from farelake.quality.correlations import correlations
 from farelake.quality.enforcement import audit_enforced_load
 from farelake.quality.report import profile_report
 from farelake.quality.rules import REVIEW_TABLE_RULES
@@ -154,7 +155,7 @@ def reviewer_histograms(spark: SparkSession, data_dir: str, bins: int = 50) -> D
 
 def reviewer_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly every two numeric user columns move together."""
-    return distributions.correlations(load_as_stored(spark, data_dir, "reviewers"))
+    return correlations(load_as_stored(spark, data_dir, "reviewers"))
 
 
 def reviewer_column_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

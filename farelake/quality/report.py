@@ -22,15 +22,18 @@ from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField
 
 from farelake.functions.columns import as_columns
-from farelake.functions.sql_text import Figures, finite, literal, rows_of
+from farelake.functions.sql_text import Figures, finite, literal, quoted, rows_of
+from farelake.operators.aggregates import per_column
 from farelake.operators.ordering import first_rows_per_group
 from farelake.operators.reshape import union_all
 from farelake.quality import distributions
+from farelake.quality.correlations import correlations
 from farelake.quality.distributions import PERCENTS
-from farelake.quality.frequencies import cells, value_frequencies
-from farelake.quality.profile import column_types, table_overview
+from farelake.quality.frequencies import value_frequencies
+from farelake.quality.profile import table_overview
 from farelake.runs import side_by_side
 from farelake.sources.workspace import materialize
 
@@ -50,39 +53,50 @@ TEXT_SHAPES = {
     "url": r"^https?://\S+\z",
 }
 
-# Aggregates over the cells of one column, in which ``finite`` is the number unless infinite.
-STATISTICS = {
-    "value_count": "count_if(isnotnull(text) OR isnotnull(number))",
-    "missing_share": "avg(int(isnull(text) AND isnull(number)))",
-    "infinite_share": "avg(int(abs(number) = double('infinity')))",
-    "zero_share": "avg(int(finite = 0))",
-    "negative_share": "avg(int(finite < 0))",
-    "whole_share": "avg(int(finite = rint(finite)))",
-    "mean": "avg(finite)",
-    "stddev": "stddev_samp(finite)",
-    "skewness": "if(min(finite) < max(finite), skewness(finite), NULL)",
-    "minimum": "min(finite)",
-    **{
-        f"percent_{percent}": f"{distributions.quantile_sketch('finite', PERCENTS)}[{place}]"
-        for place, percent in enumerate(PERCENTS)
-    },
-    "maximum": "max(finite)",
-}
 
+def _mean(figure: str) -> str:
+    """The aggregate mean over a column's rows, from its distinct values and their counts."""
+    weighted = f"sum(double({figure}) * row_count)"
+    return f"try_divide({weighted}, sum(nvl2({figure}, row_count, 0)))"
+
+
+# Aggregates over the ``value_frequencies`` of one column, so each distinct text is examined once.
+VALUE_STATISTICS = {
+    "value_count": "sum(nvl2(value, row_count, 0))",
+    "distinct_count": "count(value)",
+    "missing_share": _mean("isnull(value)"),
+    "infinite_share": _mean("abs(number) = double('infinity')"),
+    "zero_share": _mean("number = 0"),
+    "negative_share": _mean("number < 0"),
+    "whole_share": _mean("number = rint(number)"),
+}
 TEXT_STATISTICS = {
     "min_length": "min(length(text))",
-    "mean_length": "avg(length(text))",
+    "mean_length": _mean("length(text)"),
     "max_length": "max(length(text))",
-    "mean_words": r"avg(regexp_count(text, r'\S+'))",
-    "blank_share": "avg(int(trim(text) = ''))",
-    "padded_share": "avg(int(trim(text) != text))",
-    "non_ascii_share": "avg(int(length(text) < octet_length(text)))",
+    "mean_words": _mean(r"regexp_count(text, r'\S+')"),
+    "blank_share": _mean("trim(text) = ''"),
+    "padded_share": _mean("trim(text) != text"),
+    "non_ascii_share": _mean("length(text) < octet_length(text)"),
     **{
-        f"{shape}_share": f"avg(int(text RLIKE {literal(pattern)}))"
+        f"{shape}_share": _mean(f"text RLIKE {literal(pattern)}")
         for shape, pattern in TEXT_SHAPES.items()
     },
 }
 
+# Aggregates over the finite numbers ``x`` of one column.
+NUMBER_STATISTICS = {
+    "mean": "avg({x})",
+    "stddev": "stddev_samp({x})",
+    "skewness": "if(min({x}) < max({x}), skewness({x}), NULL)",
+    "minimum": "min({x})",
+    **{
+        f"percent_{percent}": distributions.quantile_sketch("{x}", PERCENTS) + f"[{place}]"
+        for place, percent in enumerate(PERCENTS)
+    },
+    "maximum": "max({x})",
+}
+
 # Guesses at what a column holds, by its type and statistics. The first that fits is taken.
 MEANINGS = {
     "empty": "value_count = 0",
@@ -124,19 +138,22 @@ def profile_report(
     ``interactions`` is the number of column pairs, most strongly correlated first, whose joint
     distribution is shown. Every summary behind the report has a few rows per column or pair.
     """
+    if top_values < 1:
+        raise ValueError(f"a report shows at least one top value, not {top_values}")
     overview, statistics, commonest, binned, paired = side_by_side(
         table.sparkSession,
         lambda: materialize(table_overview(table), "overview"),
-        lambda: materialize(_cell_statistics(table), "statistics"),
+        lambda: materialize(_number_statistics(table), "statistics"),
         lambda: materialize(_commonest_values(table, top_values), "top-values"),
         lambda: materialize(distributions.histograms(table, bins), "histograms"),
-        lambda: materialize(distributions.correlations(table), "correlations"),
+        lambda: materialize(correlations(table), "correlations"),
     )
+    top_value = _finding("top_value", "position", "row_count", "value", when="isnotnull(value)")
     edges = "format_string('%s to %s', lower_edge, upper_edge)"
     sections = [
         _findings(overview, _of_table(overview)),
-        _findings(_column_facts(table, statistics, commonest), _of_columns()),
-        _findings(commonest, [_finding("top_value", "position", "row_count", "value")]),
+        _findings(_column_facts(statistics, commonest), _of_columns()),
+        _findings(commonest, [top_value]),
         _findings(binned, [_finding("histogram", "bin", "row_count", edges)]),
         _findings(paired, _of_pairs()),
     ]
@@ -145,29 +162,34 @@ def profile_report(
     return union_all(sections)
 
 
-def _cell_statistics(table: DataFrame) -> DataFrame:
-    by_column = cells(table).withColumn("finite", F.expr(finite("number"))).groupBy("column_name")
-    return by_column.agg(*as_columns(STATISTICS | TEXT_STATISTICS))
+def _number_statistics(table: DataFrame) -> DataFrame:
+    """Each column's type and ``NUMBER_STATISTICS``, which are null unless it holds numbers."""
+
+    def figures(field: StructField) -> Figures:
+        number = finite(quoted(field.name) if isinstance(field.dataType, NumericType) else "NULL")
+        statistics = {name: figure.format(x=number) for name, figure in NUMBER_STATISTICS.items()}
+        return {"data_type": literal(field.dataType.simpleString()), **statistics}
+
+    return per_column(table, figures)
 
 
 def _commonest_values(table: DataFrame, count: int) -> DataFrame:
-    frequencies = value_frequencies(table).where(F.isnotnull("value"))
-    order = [F.desc("row_count"), F.col("value")]
-    # Using the counts on this branch too lets both branches share one shuffle.
-    distinct = frequencies.groupBy("column_name").agg(
-        F.count_if(F.col("row_count") > 0).alias("distinct_count")
+    """Each column's most frequent values, every one with the statistics of all its values."""
+    frequencies = value_frequencies(table)
+    statistics = (
+        frequencies.withColumn("text", F.expr("if(isnull(number), value, NULL)"))
+        .groupBy("column_name")
+        .agg(*as_columns(VALUE_STATISTICS | TEXT_STATISTICS))
     )
+    order = [F.isnull("value"), F.desc("row_count"), F.col("value")]
     commonest = first_rows_per_group(frequencies, ["column_name"], order, count)
-    return commonest.join(F.broadcast(distinct), "column_name")
+    return commonest.join(F.broadcast(statistics), "column_name")
 
 
-def _column_facts(table: DataFrame, statistics: DataFrame, commonest: DataFrame) -> DataFrame:
-    distinct = commonest.where("position = 1").select("column_name", "distinct_count")
+def _column_facts(statistics: DataFrame, commonest: DataFrame) -> DataFrame:
     guesses = " ".join(f"WHEN {fits} THEN {literal(guess)}" for guess, fits in MEANINGS.items())
     return (
-        column_types(table)
-        .join(statistics, "column_name", "left")
-        .join(distinct, "column_name", "left")
+        statistics.join(commonest.where("position = 1"), "column_name", "left")
         .fillna(0, ["value_count", "distinct_count"])
         .withColumn("is_text", F.expr("data_type = 'string'"))
         .withColumn("mostly_distinct", F.expr(f"distinct_count >= {NEARLY_ALL} * value_count"))
@@ -175,8 +197,8 @@ def _column_facts(table: DataFrame, statistics: DataFrame, commonest: DataFrame)
     )
 
 
-def _strongest_pairs(correlations: DataFrame, count: int) -> list[tuple[str, str]]:
-    ranked = correlations.dropna().orderBy(F.abs("correlation").desc(), "column_a", "column_b")
+def _strongest_pairs(paired: DataFrame, count: int) -> list[tuple[str, str]]:
+    ranked = paired.dropna().orderBy(F.abs("correlation").desc(), "column_a", "column_b")
     return [(pair.column_a, pair.column_b) for pair in ranked.take(count)]
 
 
@@ -198,7 +220,7 @@ def _of_table(overview: DataFrame) -> Iterator[Figures]:
 
 def _of_columns() -> Iterator[Figures]:
     yield _finding("meaning", "meaning", detail="data_type", when="true")
-    for figure in ("distinct_count", *STATISTICS):
+    for figure in (*VALUE_STATISTICS, *NUMBER_STATISTICS):
         yield _finding("statistic", literal(figure), figure)
     for figure in TEXT_STATISTICS:
         yield _finding("text", literal(figure), f"if(is_text, {figure}, NULL)")

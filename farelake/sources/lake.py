@@ -33,9 +33,10 @@ class Lake:
             return empty_table(spark, schema)
         return formats.read_table(spark, self.path(name), self.table_format, schema)
 
-    def overwrite(self, name: str, table: DataFrame) -> DataFrame:
-        """Replace a table's content and return the stored table."""
-        return formats.write_table(table, self.path(name), self.table_format)
+    def overwrite(self, name: str, table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Replace a table's whole content and return the stored table."""
+        path = self.path(name)
+        return formats.write_table(table, path, self.table_format, partition_by=partition_by)
 
     def add_partitions(self, name: str, table: DataFrame, partition_by: Sequence[str]) -> DataFrame:
         """Append whole partitions repeatably and return the stored table."""

@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 from farelake.operators.reshape import union_all
 from farelake.streaming.application import Pace, StreamApplication
-from farelake.streaming.payloads import EVENT_TIME, ID_FIELDS, PAYLOADS, PLACE, RIDE, Payload
+from farelake.streaming.payloads import (
+    EVENT_TIME,
+    ID_FIELDS,
+    PAYLOADS,
+    PLACE,
+    RIDE,
+    Payload,
+    flat_rides,
+)
 from farelake.streaming.topics import KafkaTopic, Topic, Topics
 
 QUARANTINE = "quarantined_messages"
@@ -54,6 +62,14 @@ def ingest_with_quarantine(application: StreamApplication, topics: Topics) -> No
     application.append(union_all(rejects), QUARANTINE)
 
 
+def deliver_rides(application: StreamApplication, rides: Topic, sink: str, **options: str) -> None:
+    """Send decoded ride messages to any Spark sink as they arrive; a broker gets them as JSON."""
+    rows = flat_rides(rides.stream(application.spark))
+    if sink == "kafka":
+        rows = rows.selectExpr("ride_id AS key", "to_json(struct(*)) AS value")
+    application.deliver(rows, f"rides_to_{sink}", sink, **options)
+
+
 def log_rides(application: StreamApplication, rides: Topic, run_no: int) -> None:
     """Append the ride messages not yet stored, each marked with the run that wrote it."""
     rows = RIDE.decode(rides.stream(application.spark), *ID_FIELDS, "fare")

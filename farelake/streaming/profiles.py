@@ -25,6 +25,13 @@ def latest_per_id(rows: DataFrame, key: str) -> DataFrame:
     return rows.dropna(subset=key).groupBy(key).agg(newest.alias("_row")).select(key, "_row.*")
 
 
+def _merged(stored: DataFrame, updates: DataFrame, key: str) -> DataFrame:
+    """Both tables hold each id once. With few updates, the other stored rows are not shuffled."""
+    ids = updates.select(key)
+    updated = latest_per_id(stored.join(ids, key, "semi").unionByName(updates), key)
+    return stored.join(ids, key, "anti").unionByName(updated.hint("rebalance", "bucket"))
+
+
 @dataclass(frozen=True)
 class ProfileTable:
     """A plain lake table in folders by a hash of the id, of which a merge rewrites only some.
@@ -60,8 +67,8 @@ class ProfileTable:
             if not touched:
                 return
             stored = self.lake.read(spark, self.name, newest.schema)
-            merged = latest_per_id(stored.where(F.col("bucket").isin(touched)).union(newest), key)
-            write_table(merged.hint("rebalance", "bucket"), self._staging, partition_by=["bucket"])
+            merged = _merged(stored.where(F.col("bucket").isin(touched)), newest, key)
+            write_table(merged, self._staging, partition_by=["bucket"])
         storage.create_text(spark, f"{self._staging}/_STAGED", "")
         self._publish_staged(spark, newest.schema)
 

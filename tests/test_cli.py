@@ -66,7 +66,9 @@ def written_tables(lake, suffix="parquet"):
         ("rebuild-zone-table", {"trips_with_zones"}),
         ("ingest-topics", {"rides", "customers", "drivers"}),
         ("ingest-avro --topic rides-avro", {"rides_avro"}),
-        ("show-rides --low-latency", set()),
+        ("deliver-rides --low-latency", set()),
+        ("join-customers", {"rides_with_customers"}),
+        ("join-drivers --span-minutes 600", {"rides_with_recent_drivers"}),
         ("window-topics", {"tumbling", "sliding", "session"}),
         ("enrich-rides", {"rides_with_profiles"}),
         ("track-customers", {"current_customers"}),
@@ -77,6 +79,11 @@ def test_command_writes_its_tables(run, lake, line, tables):
     assert written_tables(lake) == tables
 
 
+def test_rides_go_to_the_chosen_sink(run, lake):
+    run("deliver-rides", "--sink", "json", "--sink-option", f"path={lake.path('delivered')}")
+    assert written_tables(lake, "json") == {"delivered"}
+
+
 def test_fraud_alerts_can_be_written_in_another_format(run, lake):
     run("watch-fraud", "--format", "json")
     assert set(ALERT_TABLES) < written_tables(lake, "json")

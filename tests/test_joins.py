@@ -82,7 +82,9 @@ def test_rows_scatter_alike_in_whichever_order_a_task_meets_them(spark):
 
 @pytest.mark.parametrize("strategy", ["broadcast", "sort_merge", "shuffle_hash"])
 def test_the_chosen_strategy_is_planned(sides, strategy):
-    assert join_strategies(join_tables(*sides, "key", "other", strategy=strategy)) == [strategy]
+    undivided = join_tables(*sides, "key", "other", strategy=strategy, spread=1)
+    assert join_strategies(undivided) == [strategy]
+    assert join_strategies(join_tables(*sides, "key", "other", strategy=strategy))[0] == strategy
 
 
 def test_a_large_side_is_not_broadcast_even_on_request(spark, sides, monkeypatch, caplog):

@@ -26,6 +26,8 @@ ODD_JSON = [
     '\n{\n  "user_id": 1, "price": 2, "Price": 3.5, "address": {"zip_code": "007"}\n}\n',
     '[3, null, {"user_id": "1", "price": "n/a", "address": null}, [{}], {"user_id": 1.0}, {}]',
     '[{"user_id": 9223372036854775808, "address": {"coordinates": {"lat": "x", "lng": 1}}}]',
+    '[{"name": 7, "uid": true, "address": {"zip_code": 12}}, null, {"address": "none", "id": 1}]',
+    '[{"user_id": 2}, "", {"user_id": 3}]',
     '[{"user_id": -5, "tags": [{"a": 1}], "flag": true, "a.b": 1e2, "never": null}]',
 ]
 ODD_CSV = [
@@ -163,13 +165,18 @@ def test_records_by_source(spark, landing):
     ],
 )
 def test_an_inferred_table_loses_no_record_and_no_value(spark, landing, query, folder):
+    def leaves(value):
+        # A field that is not always an object holds its objects as JSON text.
+        inner = value if isinstance(value, dict) else strict_json(value)
+        return sum(map(leaves, inner.values())) if isinstance(inner, dict) else value is not None
+
     expected = Counter(
-        (path, sum(value is not None and type(value) is not dict for _, value in walk(record)))
+        (path, leaves(record))
         for _, _, path, _, record in all_records(landing)
         if path.startswith(folder)
     )
     found = rows(query(spark, landing.folder))
-    assert Counter((path, len(cells) - cells.count(None)) for path, *cells in found) == expected
+    assert Counter((path, sum(map(leaves, cells))) for path, *cells in found) == expected
 
 
 def test_inferred_types_fit_all_values(spark, monkeypatch):

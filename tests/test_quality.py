@@ -1,5 +1,6 @@
 import logging
 import math
+import statistics
 from bisect import bisect_left, bisect_right
 from datetime import date, datetime
 
@@ -8,7 +9,9 @@ from pyspark.sql import functions as F
 
 from farelake.operators.inspection import plan_text
 from farelake.quality import checks, distributions, profile, queries, sql, suggestions
+from farelake.quality.correlations import correlations
 from farelake.quality.report import profile_report
+from farelake.session import session_settings
 from farelake.sources.inline import empty_table, inline_table
 from tests.support import INFINITY, NAN, arrow_rows, assert_same_rows, query_name, rows
 
@@ -138,10 +141,18 @@ def test_correlation_looks_only_at_rows_with_both_values(spark):
     table = spark.range(90, numPartitions=7).selectExpr(
         "1e12 + id AS a", "if(id < 60, -id, NULL) AS b", "if(id < 60, 0.1D, double('NaN')) AS c"
     )
-    found = rows(distributions.correlations(table))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        found = rows(correlations(table))
     assert found == [("a", "b", 60, pytest.approx(-1)), ("a", "c", 60, None), ("b", "c", 60, None)]
 
 
+def test_correlation_does_not_depend_on_how_rows_are_divided(spark):
+    table = spark.range(1_000, numPartitions=6).selectExpr("id AS a", "id * id % 977 + id AS b")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "70"}):
+        [(*_, found)] = rows(correlations(table))
+    assert found == pytest.approx(statistics.correlation(*zip(*rows(table))), rel=1e-12)
+
+
 def test_rows_that_differ_only_in_where_a_null_stands_are_no_repeats(spark):
     pairs = [(1.0, None), (None, 1.0), (NAN, None), (NAN, None), (None, None)]
     table = inline_table(spark, pairs, "a double, b double")

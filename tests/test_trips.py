@@ -81,14 +81,14 @@ def test_unlisted_codes_are_unknown_or_kept(spark):
 
 
 def test_fare_with_a_null_part_adds_nothing(spark, zones):
-    parts = totals.subtotals(trips_of(spark, {}, {"tips": None}, {"dolocationid": 9}), zones)
+    parts = totals.service_parts(trips_of(spark, {}, {"tips": None}, {"dolocationid": 9}), zones)
     assert rows(totals.totals_keeping_codes(parts)) == [("Uber", 6.0, 4.0, 3600)]
 
 
 def test_own_rule_sees_null_and_is_callable_in_sql(spark, zones):
     trips = trips_of(spark, {}, {rides.SERVICE: " hv0003"}, {rides.SERVICE: None})
     report = totals.totals_by_rule(
-        totals.subtotals(trips, zones),
+        totals.service_parts(trips, zones),
         lambda code: "none" if code is None else code.strip().upper(),
         "tidy_code",
     )

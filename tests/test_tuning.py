@@ -7,6 +7,7 @@ import pytest
 from farelake.plans.tuning import layouts, queries, sql, synthetic
 from farelake.sources import formats
 from farelake.sources.inline import inline_table
+from farelake.sources.tables import table_path
 from tests.support import SampleData, arrow_rows, query_name, rows
 
 
@@ -46,6 +47,14 @@ def test_a_format_that_changes_values_is_found_out(spark, tmp_path, monkeypatch)
     assert rows(report.select("file_format", "differing_rows")) == [("csv", 2), ("json", 0)]
 
 
+def test_files_are_described_as_they_lie_on_disk(spark, tmp_path):
+    path = table_path(tmp_path, "trips")
+    formats.write_table(spark.range(10, numPartitions=3).toDF("pulocationid"), path)
+    sizes = [file.stat().st_size for file in Path(path).glob("*.parquet")]
+    found = rows(queries.table_files(spark, str(tmp_path), ["trips"]))
+    assert found == [("trips", 3, 3, sum(sizes), max(sizes), 10, 4)]
+
+
 def test_both_layouts_hold_all_trips_and_answer_the_lookup(spark, tmp_path):
     trips = [{"pulocationid": zone} for zone in (None, None, None, 7, 7, 8)]
     data = SampleData.of(tmp_path, trips=trips)
