@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from farelake.operators.inspection import estimated_bytes
 
 PIECE_BYTES = 128 * 1024 * 1024
+LEAST_PIECE_BYTES = 256 * 1024
 
 # Below this, one task is done with a table before a shuffle would be.
 SMALL_TABLE_BYTES = 1024 * 1024
@@ -26,6 +27,11 @@ def planned_pieces(
     return max(cores * pieces_per_core, math.ceil(estimated_bytes(table) / piece_bytes))
 
 
+def fair_piece_bytes(table: DataFrame) -> int:
+    """The size of each of the ``planned_pieces``, and so the size from which one is too large."""
+    return max(estimated_bytes(table) // planned_pieces(table), LEAST_PIECE_BYTES)
+
+
 def on_all_cores(table: DataFrame) -> DataFrame:
     """Deal the rows of a few files to all cores, ahead of work that is costly per row.
 

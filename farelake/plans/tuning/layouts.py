@@ -9,9 +9,10 @@ from farelake.functions.columns import as_columns, named
 from farelake.functions.sql_text import Figures
 from farelake.operators.aggregates import count_rows
 from farelake.operators.compare import checksum, table_difference
-from farelake.operators.layout import PIECE_BYTES
+from farelake.operators.layout import PIECE_BYTES, fair_piece_bytes
 from farelake.operators.reshape import stack_tables
 from farelake.runs import for_each, side_by_side
+from farelake.session import session_settings
 from farelake.sources.formats import require_format, write_partitioned, write_table
 from farelake.sources.inline import inline_table
 from farelake.sources.tables import rows_per_file
@@ -42,12 +43,15 @@ def compare_layouts(table: DataFrame, key: str, folder: str) -> DataFrame:
         commonest = counts.orderBy(F.desc("row_count"), named(key)).first()
         return commonest and commonest[0]
 
-    partitioned, flat, wanted = side_by_side(
-        table.sparkSession,
-        lambda: write_partitioned(table, f"{folder}/partitioned", [key]),
-        lambda: write_table(table, f"{folder}/flat"),
-        commonest_key,
-    )
+    # A key that holds more than one core's share of the rows is written by several tasks.
+    pieces = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(fair_piece_bytes(table))}
+    with session_settings(table.sparkSession, pieces):
+        partitioned, flat, wanted = side_by_side(
+            table.sparkSession,
+            lambda: write_partitioned(table, f"{folder}/partitioned", [key]),
+            lambda: write_table(table, f"{folder}/flat"),
+            commonest_key,
+        )
 
     def describe(stored: DataFrame) -> DataFrame:
         files = stored.inputFiles()

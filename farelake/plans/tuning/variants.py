@@ -7,9 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.inspection import estimated_bytes, join_strategies, plan_cost
+from farelake.operators.inspection import join_strategies, plan_cost
 from farelake.operators.joins import join_tables
-from farelake.operators.layout import PIECE_BYTES, kept
+from farelake.operators.layout import fair_piece_bytes, kept
 from farelake.runs import labelled_run, timed
 from farelake.session import session_settings, shuffle_width
 from farelake.sources.inline import inline_table
@@ -59,16 +59,15 @@ def measure_variants(
     return inline_table(reviews.sparkSession, measured, MEASUREMENTS)
 
 
-def _settings(variant: Variant, partitions: int, input_bytes: int) -> dict[str, str]:
-    # A partition counts as skewed by its share of the input, not from a fixed size on.
-    fair_bytes = str(min(input_bytes // partitions + 1, PIECE_BYTES))
+def _settings(variant: Variant, partitions: int, piece_bytes: int) -> dict[str, str]:
     return {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.enabled": str(variant.adaptive).lower(),
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": fair_bytes,
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": fair_bytes,
+        # A partition counts as skewed by its share of the input, not from a fixed size on.
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(piece_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(piece_bytes),
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
         # Lets adaptive execution split the hot keys of a join that is being kept.
         "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
@@ -78,7 +77,7 @@ def _settings(variant: Variant, partitions: int, input_bytes: int) -> dict[str,
 def _measure(facts: DataFrame, lookup: DataFrame, variant: Variant) -> tuple:
     spark = facts.sparkSession
     partitions = shuffle_width(spark) * variant.width
-    settings = _settings(variant, partitions, estimated_bytes(facts))
+    settings = _settings(variant, partitions, fair_piece_bytes(facts))
     how = {"strategy": variant.strategy, "spread": 1 if variant.adaptive else None}
     with labelled_run(spark, f"variant {variant.name}"), session_settings(spark, settings):
         joined, planning = timed(lambda: join_tables(facts, lookup, "business_id", **how))
