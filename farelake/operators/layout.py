@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.inspection import estimated_bytes
+from farelake.session import core_count
 
 PIECE_BYTES = 128 * 1024 * 1024
 LEAST_PIECE_BYTES = 256 * 1024
@@ -23,7 +24,7 @@ def planned_pieces(
     table: DataFrame, pieces_per_core: int = 1, piece_bytes: int = PIECE_BYTES
 ) -> int:
     """Enough partitions to occupy every core and to keep each within ``piece_bytes``."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
+    cores = core_count(table.sparkSession)
     return max(cores * pieces_per_core, math.ceil(estimated_bytes(table) / piece_bytes))
 
 
@@ -38,7 +39,7 @@ def on_all_cores(table: DataFrame) -> DataFrame:
     A Parquet row group is read by one task. A table with a file or a piece of ``PIECE_BYTES`` for
     each core keeps them all busy by itself, and is not shuffled.
     """
-    cores = table.sparkSession.sparkContext.defaultParallelism
+    cores = core_count(table.sparkSession)
     is_modest = SMALL_TABLE_BYTES < estimated_bytes(table) < cores * PIECE_BYTES
     return table.repartition(cores) if is_modest and len(table.inputFiles()) < cores else table
 

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from farelake.functions.columns import named, row_scatter
 from farelake.operators.inspection import estimated_bytes
 from farelake.operators.layout import planned_pieces
-from farelake.session import shuffle_width
 from farelake.sources.formats import write_table
 from farelake.sources.inline import inline_table
-from farelake.sources.workspace import fresh_folder
+from farelake.sources.workspace import fresh_folder, materialize
 
 # Spark pads part numbers to five digits; with more files, name order would not be row order.
 MAX_SORTED_FILES = 100_000
@@ -84,9 +83,11 @@ def with_stored_position(stored: DataFrame) -> DataFrame:
 
 def with_position(table: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Number all rows from 1 in ``order``: by one task if they are few, else by sorted files."""
-    if estimated_bytes(table) <= SINGLE_SORT_BYTES:
-        position = F.row_number().over(Window.orderBy(*order))
-        return table.select(position.cast("bigint").alias("position"), "*")
-    spark = table.sparkSession
-    stored = write_sorted(table, fresh_folder(spark, "sorted"), order, shuffle_width(spark))
-    return with_stored_position(stored)
+    if estimated_bytes(table) > SINGLE_SORT_BYTES:
+        # An aggregate is estimated as large as its input; only once stored is its size known.
+        table = materialize(table, "unsorted")
+    if estimated_bytes(table) > SINGLE_SORT_BYTES:
+        folder = fresh_folder(table.sparkSession, "sorted")
+        return with_stored_position(write_sorted(table, folder, order))
+    position = F.row_number().over(Window.orderBy(*order))
+    return table.select(position.cast("bigint").alias("position"), "*")

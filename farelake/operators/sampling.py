@@ -1,17 +1,27 @@
-"""A uniform sample of exact size that does not depend on how the table is stored."""
+"""A uniform sample of exact size that does not depend on how the table is stored.
+
+Rows are thought of as lined up by a hash and then by content, and places in that line are drawn.
+Unlike taking the lowest hashes, this gives each copy of a repeated row a chance of its own. The
+line is never built: counts lead from a place to its bucket, then to its cell, then to its row.
+"""
 
 import random
 from bisect import bisect_right
-from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.functions.columns import named
+from farelake.functions.columns import row_hash
+from farelake.functions.sql_text import quoted
+from farelake.operators.aggregates import count_rows
 from farelake.sources.inline import inline_table
+from farelake.sources.workspace import materialize
 
-BUCKETS = 65_536
+# Even a trillion different rows leave only about 15,000 in a cell.
+BUCKETS = 16_384
+CELLS_PER_BUCKET = 4_096
 
 # The drawn places are sent to every executor, which limits the sample but not the table.
 MAX_SAMPLE_SIZE = 1_000_000
@@ -20,38 +30,47 @@ MAX_SAMPLE_SIZE = 1_000_000
 def sample_rows(table: DataFrame, size: int, seed: int = 0) -> DataFrame:
     """Draw ``size`` rows without replacement, or all if there are fewer.
 
-    Rows are thought of as lined up by a hash bucket and then by content, and places in that line
-    are drawn. Unlike taking the lowest hashes, this gives each copy of a repeated row a chance of
-    its own. One pass counts the buckets; the second shuffles only those with a drawn place.
+    One pass counts the buckets; the second shuffles only those with a drawn place.
     """
     if not 0 <= size <= MAX_SAMPLE_SIZE:
         raise ValueError(f"sample size must be from 0 to {MAX_SAMPLE_SIZE}, not {size}")
-    columns = [named(name) for name in table.columns]
-    rows = table.withColumn("_bucket", F.pmod(F.xxhash64(*columns), F.lit(BUCKETS)))
-    counts = rows.groupBy("_bucket").count().toArrow().sort_by("_bucket").to_pydict()
-    drawn = _draw_places(counts["_bucket"], counts["count"], size, seed)
-    places = inline_table(table.sparkSession, drawn.items(), "_bucket long, _places array<long>")
-
-    copies = (
-        rows.join(F.broadcast(places), "_bucket", "semi")
-        .groupBy("_bucket", *columns)
-        .agg(F.count("*").alias("_copies"))
+    rows = table.withColumns(
+        {
+            "_bucket": F.pmod(row_hash(table.columns, seed=1), F.lit(BUCKETS)),
+            "_cell": F.pmod(row_hash(table.columns, seed=2), F.lit(CELLS_PER_BUCKET)),
+        }
     )
-    line = Window.partitionBy("_bucket").orderBy(*columns).rowsBetween(Window.unboundedPreceding, 0)
-    lined_up = copies.withColumn("_end", F.sum("_copies").over(line))
-    end = F.col("_end")
-    hits = F.filter("_places", lambda place: place.between(end - F.col("_copies"), end - 1))
-    matched = lined_up.join(F.broadcast(places), "_bucket")
-    return matched.withColumn("_hit", F.explode(hits)).select(*columns)
-
-
-def _draw_places(
-    buckets: list[int], sizes: list[int], size: int, seed: int
-) -> dict[int, list[int]]:
-    """Distinct random places in the whole line, as offsets within each bucket."""
-    *starts, total = accumulate(sizes, initial=0)
-    places = defaultdict(list)
+    drawn = _draw_places(dict(sorted(count_rows(rows, "_bucket").collect())), size, seed)
+    in_buckets = inline_table(table.sparkSession, drawn, "_bucket bigint, _place bigint")
+
+    wanted = rows.join(F.broadcast(in_buckets), "_bucket", "semi")
+    copies = materialize(count_rows(wanted, *rows.columns, alias="_rows"), "sample-candidates")
+    cells = copies.groupBy("_bucket", "_cell").agg(F.sum("_rows").alias("_rows"))
+    in_cells = _narrow(in_buckets, cells, ["_cell"]).select("_bucket", "_cell", "_place")
+    columns = [quoted(name) for name in table.columns]
+    return _narrow(in_cells, copies, columns).select(*columns)
+
+
+def _draw_places(bucket_sizes: dict[int, int], size: int, seed: int) -> Iterator[tuple[int, int]]:
+    """Distinct random places in the whole line, each as a bucket and a place within it."""
+    buckets = list(bucket_sizes)
+    *starts, total = accumulate(bucket_sizes.values(), initial=0)
     for place in random.Random(seed).sample(range(total), min(size, total)):
         index = bisect_right(starts, place) - 1
-        places[buckets[index]].append(place - starts[index])
-    return places
+        yield buckets[index], place - starts[index]
+
+
+def _narrow(places: DataFrame, parts: DataFrame, order: Sequence[str]) -> DataFrame:
+    """For each ``_place`` in a group, the one of its ``parts`` that holds it, and the place there.
+
+    The other columns of ``places`` name the group. Its parts have ``_rows`` rows each.
+    """
+    group = [name for name in places.columns if name != "_place"]
+    start = F.sum("_rows").over(Window.partitionBy(*group).orderBy(*order)) - F.col("_rows")
+    return (
+        parts.join(F.broadcast(places), group, "semi")
+        .withColumn("_start", start)
+        .join(F.broadcast(places), group)
+        .withColumn("_place", F.expr("_place - _start"))
+        .where("_place >= 0 AND _place < _rows")
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from farelake.operators.joins import join_tables
 from farelake.operators.layout import PIECE_BYTES
+from farelake.session import core_count
 from farelake.sources.formats import write_table
 from farelake.sources.workspace import materialize
 
@@ -51,7 +52,7 @@ def compact(
     tasks as it has bundles.
     """
     spark = files.sparkSession
-    min_pieces = (cores or spark.sparkContext.defaultParallelism) * pieces_per_core
+    min_pieces = (cores or core_count(spark)) * pieces_per_core
     plan = materialize(plan_bundles(files, min_pieces, piece_bytes), "bundle-plan")
     all_bytes = plan.agg(F.sum("total_bytes")).first()[0] or 0
     tasks = max(min_pieces, math.ceil(all_bytes / piece_bytes))

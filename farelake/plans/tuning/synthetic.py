@@ -10,6 +10,7 @@ from farelake.functions.times import epoch_text
 from farelake.operators.joins import join_lookups
 from farelake.plans.reviews.reports import period_average
 from farelake.runs import side_by_side
+from farelake.session import core_count
 from farelake.sources.inline import inline_table
 from farelake.sources.lake import Lake
 
@@ -44,7 +45,7 @@ FIRST_READING_SECOND = 1_701_692_381
 
 def _numbers(spark: SparkSession, size: int) -> DataFrame:
     """``size`` ids in a partition per core, as far as that gives files of a reasonable size."""
-    busy_cores = min(spark.sparkContext.defaultParallelism, size // FEWEST_ROWS_PER_FILE)
+    busy_cores = min(core_count(spark), size // FEWEST_ROWS_PER_FILE)
     return spark.range(size, numPartitions=max(1, busy_cores, math.ceil(size / MOST_ROWS_PER_FILE)))
 
 

@@ -1,6 +1,7 @@
 """Creating a Spark session, and changing its settings for a block of work."""
 
 import os
+import re
 import sys
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -14,8 +15,15 @@ SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.autoBroadcastJoinThreshold": "32m",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+# A shuffle on a cluster starts this finely divided, and Spark merges what turns out small.
+SHUFFLE_PARTITIONS_PER_CORE = 16
+
+# A cluster that starts small may still grow.
+LEAST_CLUSTER_PARTITIONS = 200
+
 DELTA_SETTINGS = {
     "spark.sql.extensions": "io.delta.sql.DeltaSparkSessionExtension",
     "spark.sql.catalog.spark_catalog": "org.apache.spark.sql.delta.catalog.DeltaCatalog",
@@ -72,11 +80,37 @@ def create_session(
         **(settings or {}),
     }
     spark = SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
-    for key, value in unset_settings(spark, SQL_DEFAULTS).items():
+    for key, value in unset_settings(spark, SQL_DEFAULTS | shuffle_defaults(spark)).items():
         spark.conf.set(key, value)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process rather than on a cluster."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def core_count(spark: SparkSession) -> int:
+    """The cores that the session has, or may grow to under dynamic allocation."""
+    executors = int(spark.conf.get("spark.dynamicAllocation.maxExecutors", "0"))
+    most = executors * int(spark.conf.get("spark.executor.cores", "1"))
+    # A limit beyond any real cluster only says that there is none.
+    return max(spark.sparkContext.defaultParallelism, most if most <= 100_000 else 0)
+
+
+def shuffle_defaults(spark: SparkSession) -> dict[str, str]:
+    """How finely to divide a cluster's shuffles, unless the session names a partition count."""
+    if is_local(spark) or spark.conf.get("spark.sql.shuffle.partitions", None):
+        return {}
+    partitions = max(SHUFFLE_PARTITIONS_PER_CORE * core_count(spark), LEAST_CLUSTER_PARTITIONS)
+    return {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions)}
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """Into how many partitions to divide a stream's state, which can never be changed again."""
+    return max(core_count(spark), 1 if is_local(spark) else LEAST_CLUSTER_PARTITIONS)
+
+
 def unset_settings(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
     """Those of ``settings`` for which the session has no explicit value."""
     return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
@@ -101,7 +135,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks over which this session can spread a shuffle."""
     return max(
-        spark.sparkContext.defaultParallelism,
+        core_count(spark),
         int(spark.conf.get("spark.sql.shuffle.partitions")),
         int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "1")),
     )

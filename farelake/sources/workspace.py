@@ -1,11 +1,11 @@
 """Working folders on the storage that the whole cluster shares."""
 
-import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farelake.session import is_local
 from farelake.sources.formats import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -17,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="farelake-"))
     return context.getCheckpointDir()

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from farelake.operators.layout import kept
-from farelake.session import session_settings, unset_settings
+from farelake.session import session_settings, state_partitions, unset_settings
 from farelake.sources import storage
 from farelake.sources.formats import WRITE_OPTIONS, require_format
 from farelake.sources.lake import Lake
@@ -108,9 +108,8 @@ class StreamApplication:
 
     def _start(self, writer: DataStreamWriter, name: str) -> None:
         progress = self.lake.progress_path(name)
-        # State is never coalesced, so Spark's default of 200 partitions fits hardly any cluster.
-        cores = self.spark.sparkContext.defaultParallelism
-        defaults = STATE_DEFAULTS | {"spark.sql.shuffle.partitions": str(cores)}
+        partitions = str(state_partitions(self.spark))
+        defaults = STATE_DEFAULTS | {"spark.sql.shuffle.partitions": partitions}
         if storage.qualified(self.spark, progress).startswith("file:"):
             defaults |= MOUNTED_DISK_DEFAULTS
         with session_settings(self.spark, unset_settings(self.spark, defaults)):

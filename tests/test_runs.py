@@ -3,7 +3,7 @@ from unittest.mock import Mock
 import pytest
 
 from farelake.runs import for_each, labelled_run, side_by_side, with_retries
-from farelake.session import ObjectStore, session_settings
+from farelake.session import ObjectStore, session_settings, shuffle_defaults, state_partitions
 
 
 def job_group(spark):
@@ -36,6 +36,22 @@ def test_settings_are_restored_after_a_block(spark):
     assert [spark.conf.get(key, None) for key in changed] == ["8", None]
 
 
+@pytest.mark.parametrize(
+    "settings, shuffle, state",
+    [
+        ({}, ["200"], 200),
+        ({"spark.dynamicAllocation.maxExecutors": "1000"}, ["64000"], 4_000),
+        ({"spark.dynamicAllocation.maxExecutors": str(2**31 - 1)}, ["200"], 200),
+        ({"spark.sql.shuffle.partitions": "50"}, [], 200),
+    ],
+)
+def test_partitions_fit_what_a_cluster_may_grow_to(settings, shuffle, state):
+    context = Mock(master="yarn", defaultParallelism=2)
+    cluster = Mock(conf=settings | {"spark.executor.cores": "4"}, sparkContext=context)
+    assert list(shuffle_defaults(cluster).values()) == shuffle
+    assert state_partitions(cluster) == state
+
+
 def test_storage_settings_come_from_the_environment_and_stay_out_of_logs(monkeypatch):
     # The endpoint and the secret are made up for this test.
     monkeypatch.setenv("AWS_ENDPOINT_URL", "https://store.example")
