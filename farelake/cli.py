@@ -1,309 +1,51 @@
-"""The command line: one command per job."""
+"""The command line: parses the arguments and runs one command in a session of its own."""
 
 import argparse
-import importlib
-import inspect
 import logging
-from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-
-from farelake.plans.landing import compaction, discovery, loads
-from farelake.plans.metrics import stages
-from farelake.plans.reviews import ratings
-from farelake.plans.trips import extracts, gate, load
-from farelake.plans.trips.rides import read_zones
-from farelake.quality.report import profile_report
+from farelake.commands import analysis, batch, streams
+from farelake.commands.options import OPTIONS, Arguments, Command
+from farelake.plans.reviews.ratings import RatingsConfig
 from farelake.session import create_session
-from farelake.sources import catalog, schemas
-from farelake.sources.event_log import read_stage_records
-from farelake.sources.formats import read_table, write_table
-from farelake.sources.lake import Lake
-from farelake.sources.landing import read_landing_folder
-from farelake.streaming import avro_topics, fraud, ingest, joins, payloads, windows
-from farelake.streaming.application import DRAIN, Pace, StreamApplication
-from farelake.streaming.profiles import ProfileTable
-from farelake.streaming.topics import Topics, open_topic
-
-Arguments = argparse.Namespace
-Job = Callable[[SparkSession, Arguments], None]
 
-QUERY_MODULES = {
-    "trips": "farelake.plans.trips.queries",
-    "reviews": "farelake.plans.reviews.queries",
-    "landing": "farelake.plans.landing.queries",
-    "metrics": "farelake.plans.metrics.queries",
-    "tuning": "farelake.plans.tuning.queries",
-    "quality": "farelake.quality.queries",
-    "streaming": "farelake.streaming.queries",
+COMMANDS = {
+    member.name: member
+    for module in (batch, streams, analysis)
+    for member in vars(module).values()
+    if isinstance(member, Command)
 }
 
 
-def named_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every function that turns a session and a data folder into a table, as ``area.name``."""
-    found = {}
-    for area, module_name in QUERY_MODULES.items():
-        module = importlib.import_module(module_name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            signature = inspect.signature(function)
-            is_own = function.__module__ == module_name and not name.startswith("_")
-            reads_folder = list(signature.parameters)[:2] == ["spark", "data_dir"]
-            if is_own and reads_folder and signature.return_annotation is DataFrame:
-                found[f"{area}.{name}"] = function
-    return found
-
-
-def key_and_value(text: str) -> tuple[str, str]:
-    """Split ``KEY=VALUE`` at the first equals sign."""
-    key, value = text.split("=", 1)
-    return key, value
-
-
-_SETTINGS = {"action": "append", "type": key_and_value, "default": [], "metavar": "KEY=VALUE"}
-_TOPIC = {"required": True, "type": open_topic, "help": "kafka://host:port/topic or an archive"}
-
-OPTIONS = {
-    "--trips": {"required": True, "nargs": "+", "help": "Parquet files, folders or globs"},
-    "--zones": {"required": True, "help": "Parquet, or a .csv file with header"},
-    "--run-date": {"type": date.fromisoformat, "help": "names the load; today (UTC) if absent"},
-    "--config": {"required": True, "help": "JSON file with the paths and the table format"},
-    "--rides": _TOPIC,
-    "--customers": _TOPIC,
-    "--drivers": _TOPIC,
-    "--messages": _TOPIC,
-    "--topic": {"required": True, "help": "the topic's name; its subject is <name>-value"},
-    "--registry": {"required": True, "help": "Parquet table of the registered schemas"},
-    "--every": {"type": Pace.every, "default": DRAIN, "help": "keep running, e.g. '10 seconds'"},
-    "--quarantine": {"action": "store_true", "help": "set unusable messages aside"},
-    "--sink": {"default": "console", "help": "any Spark streaming sink"},
-    "--sink-option": _SETTINGS,
-    "--span-minutes": {"type": int, "default": 60, "help": "how old a driver message may be"},
-    "--low-latency": {"action": "store_true", "help": "continuous processing where possible"},
-    "--input": {"required": True, "help": "the file or folder to read"},
-    "--input-format": {"default": "parquet"},
-    "--output": {"required": True, "help": "the folder to write to"},
-    "--format": {"default": "parquet", "help": "format of the written tables"},
-    "name": {"choices": named_queries(), "metavar": "name", "help": "one of %(choices)s"},
-    "statement": {"help": "SQL that names the tables as <schema>.<table>"},
-    "--schema": {"default": "lake", "help": "the catalog schema to register the tables in"},
-    "--tables": {"required": True, "nargs": "+", "help": "table folders in the input folder"},
-    "--data": {"required": True, "help": "folder with one <table>.parquet per input table"},
-    "--save-to": {"help": "write the result there instead of showing its first rows"},
-}
-
-COMMANDS: dict[str, tuple[Job, Sequence[str]]] = {}
-
-
-def command(*options: str) -> Callable[[Job], Job]:
-    """Offer a function as the command of its name, with the given ``OPTIONS``."""
-
-    def register(job: Job) -> Job:
-        COMMANDS[job.__name__.replace("_", "-")] = job, options
-        return job
-
-    return register
-
-
-def _lake(args: Arguments) -> Lake:
-    return Lake(args.output, args.format)
-
-
-def _trips(spark: SparkSession, args: Arguments) -> DataFrame:
-    return read_table(spark, args.trips, schema=schemas.TRIPS)
-
-
-def _topics(args: Arguments) -> Topics:
-    return Topics(args.rides, args.customers, args.drivers)
-
-
-def _present(result: DataFrame, args: Arguments) -> None:
-    if args.save_to:
-        write_table(result, args.save_to, args.format)
-    else:
-        result.show(truncate=40)
-
-
-@command("--trips", "--zones", "--run-date", "--output", "--format")
-def load_trips(spark: SparkSession, args: Arguments) -> None:
-    """Append a delivery of trips to the ride table and its two roll-ups."""
-    run_date = args.run_date or datetime.now(UTC).date()
-    load.load_trips(_trips(spark, args), read_zones(spark, args.zones), _lake(args), run_date)
-
-
-@command("--trips", "--zones", "--output", "--format")
-def gate_trips(spark: SparkSession, args: Arguments) -> None:
-    """Split trips into accepted ones and a quarantine."""
-    gate.gate_trips(_trips(spark, args), read_zones(spark, args.zones), _lake(args))
-
-
-@command("--trips", "--zones", "--output", "--format")
-def rebuild_zone_table(spark: SparkSession, args: Arguments) -> None:
-    """Replace the table of trips with zone names."""
-    load.rebuild_zone_table(_trips(spark, args), read_zones(spark, args.zones), _lake(args))
-
-
-@command("--trips", "--output")
-def export_trips(spark: SparkSession, args: Arguments) -> None:
-    """Write all trips in one order, newest request first."""
-    extracts.export_newest_first(_trips(spark, args), args.output)
-
-
-@command("--config")
-def build_ratings(spark: SparkSession, args: Arguments) -> None:
-    """Write the active businesses with their average review rating."""
-    ratings.build_ratings(spark, ratings.RatingsConfig.from_file(args.config))
-
-
-@command("--config")
-def refresh_ratings(spark: SparkSession, args: Arguments) -> None:
-    """Replace the ratings, business and review tables, retrying after a failure."""
-    ratings.refresh_lake(spark, ratings.RatingsConfig.from_file(args.config))
-
-
-@command("--rides", "--customers", "--drivers", "--quarantine", "--output", "--format", "--every")
-def ingest_topics(spark: SparkSession, args: Arguments) -> None:
-    """Stream the three topics into lake tables."""
-    start = ingest.ingest_with_quarantine if args.quarantine else ingest.ingest_topics
-    with StreamApplication(spark, _lake(args), args.every) as application:
-        start(application, _topics(args))
-
-
-@command("--messages", "--topic", "--registry", "--output", "--format", "--every")
-def ingest_avro(spark: SparkSession, args: Arguments) -> None:
-    """Stream an Avro topic into a lake table, each message read by the schema that it names."""
-    messages, registry = args.messages.stream(spark), read_table(spark, args.registry)
-    rows = avro_topics.decode_by_version(messages, registry, args.topic)
-    with StreamApplication(spark, _lake(args), args.every) as application:
-        application.append(rows, args.topic.replace("-", "_"))
-
-
-@command("--rides", "--sink", "--sink-option", "--low-latency", "--output", "--every")
-def deliver_rides(spark: SparkSession, args: Arguments) -> None:
-    """Send decoded ride messages to a sink; the output folder only keeps the progress."""
-    pace = ingest.lowest_latency(args.rides, args.sink) if args.low_latency else args.every
-    with StreamApplication(spark, Lake(args.output), pace) as application:
-        ingest.deliver_rides(application, args.rides, args.sink, **dict(args.sink_option))
-
-
-@command("--rides", "--customers", "--drivers", "--output", "--format", "--every")
-def window_topics(spark: SparkSession, args: Arguments) -> None:
-    """Run the tumbling, sliding and session aggregations together."""
-    with StreamApplication(spark, _lake(args), args.every) as application:
-        windows.start_all_windows(application, _topics(args))
-
-
-@command("--rides", "--customers", "--drivers", "--output", "--format", "--every")
-def watch_fraud(spark: SparkSession, args: Arguments) -> None:
-    """Alert on customers and drivers with too many rides in a minute."""
-    with StreamApplication(spark, _lake(args), args.every) as application:
-        fraud.watch_drivers(application, _topics(args))
-        fraud.watch_distinct_rides(application, args.rides)
-
-
-@command("--rides", "--customers", "--drivers", "--output", "--format", "--every")
-def enrich_rides(spark: SparkSession, args: Arguments) -> None:
-    """Append every ride with its customer's and driver's profile."""
-    with StreamApplication(spark, _lake(args), args.every) as application:
-        joins.join_current_profiles(application, _topics(args))
-
-
-@command("--rides", "--customers", "--output", "--format", "--every")
-def join_customers(spark: SparkSession, args: Arguments) -> None:
-    """Append every pair of a ride and a message of its customer, whichever arrives first."""
-    with StreamApplication(spark, _lake(args), args.every) as application:
-        joins.join_customers(application, args.rides, args.customers)
-
-
-@command("--rides", "--drivers", "--span-minutes", "--output", "--format", "--every")
-def join_drivers(spark: SparkSession, args: Arguments) -> None:
-    """Append every pair of a ride and a recent message of its driver, in bounded state."""
-    with StreamApplication(spark, _lake(args), args.every) as application:
-        joins.join_recent_drivers(application, args.rides, args.drivers, args.span_minutes)
-
-
-@command("--customers", "--output", "--format", "--every")
-def track_customers(spark: SparkSession, args: Arguments) -> None:
-    """Keep the table of current customer profiles up to date."""
-    with StreamApplication(spark, _lake(args), args.every) as application:
-        ProfileTable(_lake(args), payloads.CUSTOMER).follow(application, args.customers)
-
-
-@command("--input", "--output", "--format")
-def load_landing(spark: SparkSession, args: Arguments) -> None:
-    """Open each file of a landing folder once, and build all landing tables from that copy."""
-    lake = _lake(args)
-    files = lake.overwrite("landing_files", read_landing_folder(spark, args.input))
-    lake.overwrite("file_inventory", discovery.file_inventory(files))
-    lake.overwrite("discovered_fields", discovery.discover_fields(files))
-    lake.overwrite("users", loads.flat_users(files))
-    lake.overwrite("payments", loads.payments(files))
-    lake.overwrite("vehicles", loads.inferred_table(files, loads.VEHICLE_FOLDER))
-    lake.overwrite("subscriptions", loads.inferred_table(files, loads.SUBSCRIPTION_FOLDER))
-    lake.overwrite("sign_ins", loads.inferred_table(files, loads.SIGN_IN_FOLDER))
-    lake.overwrite("card_tokens_per_user", loads.user_totals(files))
-    loads.load_rides(files, lake)
-    loads.store_by_source(files, lake, datetime.now(UTC))
-
-
-@command("--input", "--output")
-def compact_landing(spark: SparkSession, args: Arguments) -> None:
-    """Bundle the small files of a landing folder; the originals stay."""
-    compaction.compact(read_landing_folder(spark, args.input), args.output).show(truncate=False)
-
-
-@command("--input", "--output")
-def report_stages(spark: SparkSession, args: Arguments) -> None:
-    """Turn a folder of Spark event logs into stage records, run summaries and comparisons."""
-    lake = Lake(args.output, "json")
-    records = stages.export_stages(read_stage_records(spark, args.input), lake.path("stages"))
-    lake.overwrite("run_summaries", stages.summarize_runs(records))
-    lake.overwrite("run_comparison", stages.compare_runs(records))
-
-
-@command("--input", "--input-format", "--output", "--format")
-def profile(spark: SparkSession, args: Arguments) -> None:
-    """Write the full exploratory profile of any table."""
-    table = read_table(spark, args.input, args.input_format)
-    write_table(profile_report(table), args.output, args.format)
-
-
-@command("name", "--data", "--save-to", "--format")
-def query(spark: SparkSession, args: Arguments) -> None:
-    """Run a ready-made query on a data folder."""
-    _present(named_queries()[args.name](spark, args.data), args)
-
-
-@command("statement", "--input", "--input-format", "--schema", "--tables", "--save-to", "--format")
-def sql(spark: SparkSession, args: Arguments) -> None:
-    """Register table folders of a lake in place, and query them by name."""
-    catalog.register_lake(spark, args.schema, Lake(args.input, args.input_format), args.tables)
-    _present(spark.sql(args.statement), args)
-
-
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="farelake")
-    parser.add_argument("--master", help="leave out under spark-submit")
-    parser.add_argument("--conf", **_SETTINGS)
+    for option in ("--master", "--conf"):
+        parser.add_argument(option, **OPTIONS[option])
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, (job, options) in COMMANDS.items():
-        own = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+    for name, job, options in COMMANDS.values():
+        own = commands.add_parser(
+            name,
+            help=job.__doc__,
+            description=job.__doc__,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         own.set_defaults(job=job)
         for option in options:
             own.add_argument(option, **OPTIONS[option])
+    commands.choices["query"].epilog = analysis.describe_queries()
     return parser
 
 
 def _formats_used(args: Arguments) -> set[str]:
     if "config" in args:
-        config = ratings.RatingsConfig.from_file(args.config)
+        config = RatingsConfig.from_file(args.config)
         return {config.input_format, config.table_format}
     return {getattr(args, option) for option in ("input_format", "format") if option in args}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command in a session of its own."""
+    """Run the command that ``argv``, by default the process's own arguments, names."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("farelake").setLevel(logging.INFO)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.times import in_month
+from farelake.operators.aggregates import count_rows
 from farelake.operators.ordering import write_sorted
 
 logger = logging.getLogger(__name__)
@@ -25,10 +26,11 @@ ROUTE_AND_TIME_COLUMNS = (
 
 def extract_month(trips: DataFrame, month: date) -> DataFrame:
     """Route and time columns of the trips picked up in one month; logs how many those are."""
-    wanted = in_month(F.col("pickup_datetime"), month)
-    matching, total = trips.agg(F.count_if(wanted), F.count("*")).first()
+    extract = trips.where(in_month(F.col("pickup_datetime"), month))
+    # Counted apart, the total needs no column at all and the month skips the other row groups.
+    total, matching = count_rows(trips).select("*", count_rows(extract).scalar()).first()
     logger.info("%d of %d trips were picked up in %s", matching, total, f"{month:%Y-%m}")
-    return trips.where(wanted).select(*ROUTE_AND_TIME_COLUMNS)
+    return extract.select(*ROUTE_AND_TIME_COLUMNS)
 
 
 def export_newest_first(trips: DataFrame, path: str) -> DataFrame:

@@ -44,8 +44,8 @@ def contained_in(column: str, allowed: Iterable[Any]) -> Constraint:
 
 
 def non_negative(column: str) -> Constraint:
-    """No value is below 0."""
-    return satisfies("non_negative", column, named(column) >= 0)
+    """Every value is a number, or the text of one, and not below 0."""
+    return satisfies("non_negative", column, named(column).try_cast("double") >= 0)
 
 
 def complete(column: str) -> Constraint:

@@ -68,7 +68,7 @@ def invalid_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def business_checks(
-    spark: SparkSession, data_dir: str, constraints: Sequence[checks.Constraint] = ()
+    spark: SparkSession, data_dir: str, constraints: Sequence[checks.Constraint] | None = None
 ) -> DataFrame:
     """The verdicts of the caller's constraints on businesses, by default of the standing four."""
     constraints = constraints or [

@@ -1,5 +1,6 @@
 """Running several streams as one application that resumes where it stopped."""
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from types import TracebackType
@@ -15,6 +16,8 @@ from farelake.sources import storage
 from farelake.sources.formats import WRITE_OPTIONS, require_format
 from farelake.sources.lake import Lake
 
+logger = logging.getLogger(__name__)
+
 # Used where the session has no choice of its own: state lives on disk instead of the heap, and
 # each task merges its own share of a session before the shuffle.
 STATE_DEFAULTS = {
@@ -64,7 +67,7 @@ class StreamApplication:
     def __init__(self, spark: SparkSession, lake: Lake, pace: Pace = DRAIN):
         require_format(spark, lake.table_format)
         self.spark, self.lake, self.pace = spark, lake, pace
-        self.queries: list[StreamingQuery] = []
+        self.queries: dict[str, StreamingQuery] = {}
         self._schemas: dict[str, StructType | str] = {}
 
     def deliver(self, rows: DataFrame, name: str, sink: str, **options: str) -> None:
@@ -107,6 +110,8 @@ class StreamApplication:
         return self.lake.read(self.spark, table, schema or self._schemas.get(table))
 
     def _start(self, writer: DataStreamWriter, name: str) -> None:
+        if name in self.queries:
+            raise ValueError(f"the application already has a stream named {name!r}")
         progress = self.lake.progress_path(name)
         partitions = str(state_partitions(self.spark))
         defaults = STATE_DEFAULTS | {"spark.sql.shuffle.partitions": partitions}
@@ -114,17 +119,26 @@ class StreamApplication:
             defaults |= MOUNTED_DISK_DEFAULTS
         with session_settings(self.spark, unset_settings(self.spark, defaults)):
             resumable = writer.option("checkpointLocation", progress)
-            self.queries.append(resumable.trigger(**self.pace.trigger).start())
+            self.queries[name] = resumable.trigger(**self.pace.trigger).start()
 
     def _wait(self) -> None:
         if self.pace.until_caught_up:
-            for query in self.queries:
+            for query in self.queries.values():
                 query.processAllAvailable()
             return
-        running = self.queries
+        running = list(self.queries.values())
         while running:
             running = [query for query in running if not query.awaitTermination(POLL_SECONDS)]
 
+    def _log_progress(self) -> None:
+        for name, query in self.queries.items():
+            batches = query.recentProgress
+            rows = sum(batch.numInputRows for batch in batches)
+            logger.info("%s read %d rows in its last %d batches", name, rows, len(batches))
+            states = [state for batch in batches for state in batch.stateOperators]
+            if late := sum(state.numRowsDroppedByWatermark for state in states):
+                logger.warning("%s dropped at least %d rows that came too late", name, late)
+
     def __enter__(self) -> "StreamApplication":
         return self
 
@@ -134,6 +148,7 @@ class StreamApplication:
         try:
             if error is None:
                 self._wait()
+                self._log_progress()
         finally:
-            for query in self.queries:
+            for query in self.queries.values():
                 query.stop()

@@ -23,8 +23,10 @@ CUSTOMER_LIMIT = 5
 DRIVER_LIMIT = 1
 
 _WINDOW = "window_start timestamp, window_end timestamp"
+_CUSTOMER_ALERT = f"{_WINDOW}, customer_id string, total_fare double, ride_count bigint"
 ALERT_TABLES = {
-    "customer_alerts": f"{_WINDOW}, customer_id string, total_fare double, ride_count bigint",
+    "customer_alerts": _CUSTOMER_ALERT,
+    "customer_alerts_with_drivers": _CUSTOMER_ALERT,
     "driver_alerts": f"{_WINDOW}, driver_id string, ride_count bigint, customer_ids array<string>",
     "distinct_ride_alerts": f"{_WINDOW}, kind string, subject_id string, ride_count bigint",
 }
@@ -68,7 +70,7 @@ def watch_drivers(
         combinations = _times_profile_messages(application, pairs, DRIVER)
         return {
             "driver_alerts": _driver_alerts(combinations, driver_limit),
-            "customer_alerts": _customer_alerts(combinations, customer_limit),
+            "customer_alerts_with_drivers": _customer_alerts(combinations, customer_limit),
         }
 
     minutes = _ride_minutes(topics.rides.stream(application.spark), "driver_id", "customer_id")

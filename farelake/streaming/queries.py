@@ -185,7 +185,7 @@ def driver_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_alerts_with_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes in which a known customer has more than five rides with known drivers."""
-    return _three_topic_alerts(spark, data_dir, "customer_alerts")
+    return _three_topic_alerts(spark, data_dir, "customer_alerts_with_drivers")
 
 
 def distinct_ride_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,12 @@
-"""Message topics, live on a broker or archived as files, in one shape: ``schemas.MESSAGES``."""
+"""Message topics, live on a broker or archived as files, in one shape: ``schemas.MESSAGES``.
+
+A stream takes all waiting messages in its first micro-batch, so none of them counts as late. To
+work off a huge backlog in steps, limit the batches through a topic's reader ``options``.
+"""
 
 import re
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +21,14 @@ class ArchivedTopic:
     """Messages in Parquet files. A file that is added to the folder is a new delivery."""
 
     path: str
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """All messages as a stream."""
         # A file stream wants a folder or a glob, so a single file is given as a glob of one.
         folder, slash, name = self.path.rpartition("/")
         source = f"{folder}{slash}{{{name}}}" if storage.is_file(spark, self.path) else self.path
-        return spark.readStream.schema(schemas.MESSAGES).parquet(source)
+        return spark.readStream.schema(schemas.MESSAGES).options(**self.options).parquet(source)
 
     def backlog(self, spark: SparkSession) -> DataFrame:
         """The messages that are there now."""
@@ -35,26 +41,28 @@ class KafkaTopic:
 
     servers: str
     name: str
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def options(self) -> dict[str, str]:
-        """The connector's options for this topic."""
+    def connector_options(self) -> dict[str, str]:
+        """All options for reading this topic; the caller's own, such as credentials, prevail."""
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
             # One busy broker partition is still read by many tasks.
             "maxRecordsPerPartition": "1000000",
+            **self.options,
         }
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """All messages as a stream."""
         require_connector(spark, "kafka")
-        return from_kafka_records(spark.readStream.format("kafka").load(**self.options()))
+        return from_kafka_records(spark.readStream.format("kafka").load(**self.connector_options()))
 
     def backlog(self, spark: SparkSession) -> DataFrame:
         """The messages that are there now."""
         require_connector(spark, "kafka")
-        return from_kafka_records(spark.read.format("kafka").load(**self.options()))
+        return from_kafka_records(spark.read.format("kafka").load(**self.connector_options()))
 
 
 Topic = ArchivedTopic | KafkaTopic
@@ -80,10 +88,10 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def open_topic(address: str) -> Topic:
+def open_topic(address: str, options: Mapping[str, str] | None = None) -> Topic:
     """``kafka://host:port[,host:port]/name`` is a live topic; any other address is an archive."""
     if not address.startswith("kafka://"):
-        return ArchivedTopic(address)
+        return ArchivedTopic(address, options or {})
     if parts := re.fullmatch("kafka://([^/]+)/([^/]+)", address):
-        return KafkaTopic(*parts.groups())
+        return KafkaTopic(*parts.groups(), options or {})
     raise ValueError(f"expected kafka://host:port/topic, not {address!r}")

@@ -37,7 +37,7 @@ def run(spark, small_data, lake):
     known |= {"--output": lake.root, "--data": small_data}
 
     def run_command(name, *arguments):
-        _, options = cli.COMMANDS[name]
+        options = cli.COMMANDS[name].options
         given = [f"{option}={known[option]}" for option in options if option in known]
         parsed = cli.build_parser().parse_args([name, *given, *map(str, arguments)])
         parsed.job(spark, parsed)
@@ -67,6 +67,7 @@ def written_tables(lake, suffix="parquet"):
         ("ingest-topics", {"rides", "customers", "drivers"}),
         ("ingest-avro --topic rides-avro", {"rides_avro"}),
         ("deliver-rides --low-latency", set()),
+        ("watch-customers", {"customer_alerts", "customer_message_counts"}),
         ("join-customers", {"rides_with_customers"}),
         ("join-drivers --span-minutes 600", {"rides_with_recent_drivers"}),
         ("window-topics", {"tumbling", "sliding", "session"}),
@@ -86,7 +87,7 @@ def test_rides_go_to_the_chosen_sink(run, lake):
 
 def test_fraud_alerts_can_be_written_in_another_format(run, lake):
     run("watch-fraud", "--format", "json")
-    assert set(ALERT_TABLES) < written_tables(lake, "json")
+    assert set(ALERT_TABLES) - {"customer_alerts"} < written_tables(lake, "json")
 
 
 @pytest.mark.parametrize("name, column", [("export-trips", "tips"), ("profile", "section")])
@@ -109,6 +110,22 @@ def test_a_named_query_is_saved(spark, run, lake):
     assert Lake(lake.root, "csv").read(spark, "stars").columns == ["stars", "row_count", "position"]
 
 
+def test_a_query_takes_parameters_and_names_those_it_has(run, capsys):
+    run("query", "trips.month_extract", "--set", "month=2022-03-01")
+    assert "|2022-03-" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match=r"parameters are \['month'\]"):
+        run("query", "trips.month_extract", "--set", "year=2022")
+    with pytest.raises(SystemExit):
+        run("query", "--help")
+    assert "trips.random_sample [size] [seed]" in capsys.readouterr().out
+
+
+def test_a_broken_constraint_fails_the_check_command(run):
+    run("check", "--unique", "locationid", "--non-negative", "locationid")
+    with pytest.raises(SystemExit, match="breaks its constraints"):
+        run("check", "--complete", "locationid", "--satisfies", "locationid=locationid = 1")
+
+
 def test_a_landing_folder_is_loaded_and_compacted(spark, run, lake, tmp_path):
     folder = tmp_path / "incoming" / "postgres" / "vehicle" / "json"
     folder.mkdir(parents=True)

@@ -103,8 +103,8 @@ def deliver(spark):
     offsets = Counter()
 
     def add_file(topic, *sent):
-        records = messages(sent, first_offset=offsets[topic])
-        offsets[topic] += len(records)
+        records = messages(sent, first_offset=offsets[topic.path])
+        offsets[topic.path] += len(records)
         delivery = table_of(spark, schemas.MESSAGES, *records).coalesce(1)
         write_table(delivery, topic.path, mode="append")
 
@@ -198,7 +198,7 @@ def test_one_failed_stream_ends_the_application(spark, lake, topics, deliver):
         application.deliver(payloads.flat_rides(topics.rides.stream(spark)), "shown", "console")
         failure = F.raise_error("disk full").cast("int").alias("never")
         application.append(topics.rides.stream(spark).select(failure), "failing")
-    assert not any(query.isActive for query in application.queries)
+    assert not any(query.isActive for query in application.queries.values())
 
 
 def test_a_late_ride_is_dropped_only_if_its_minute_has_closed(spark, topics, deliver, drain):
@@ -212,6 +212,14 @@ def test_a_late_ride_is_dropped_only_if_its_minute_has_closed(spark, topics, del
     assert rows(emitted.select("window_start", "ride_count")) == [(at(0), 1), (at(120), 2)]
 
 
+def test_a_backlog_taken_in_steps_reports_what_came_too_late(spark, topics, deliver, drain, caplog):
+    for seconds in (600, 610, 0):
+        deliver(topics.rides, (seconds, ride(seconds)))
+    in_steps = open_topic(topics.rides.path, {"maxFilesPerTrigger": "1"})
+    drain(StreamApplication.append, windows.fares_per_minute(in_steps.stream(spark)), "fares")
+    assert "fares dropped at least 1 rows" in caplog.text
+
+
 def test_a_gap_of_exactly_ten_minutes_continues_a_session(spark, topics, deliver, drain):
     def group_sessions(application):
         application.append(windows.driver_sessions(topics.drivers.stream(spark)), "sessions")
@@ -237,7 +245,8 @@ def test_the_recent_driver_join_forgets_what_cannot_match(topics, deliver, drain
     deliver(topics.rides, (3600, ride("a")), (9500, ride("b")))
     first = drain(joins.join_recent_drivers, topics.rides, topics.drivers, splits=[])
     # The early ride, and the early driver message from both of its periods.
-    assert first.queries[0].lastProgress.stateOperators[0].numRowsRemoved == 3
+    [state] = first.queries[joins.WITH_RECENT_DRIVERS].lastProgress.stateOperators
+    assert state.numRowsRemoved == 3
     deliver(topics.rides, (12_600, ride("c")), (12_600.001, ride("d")))
     second = drain(joins.join_recent_drivers, topics.rides, topics.drivers)
     pairs = second.read(joins.WITH_RECENT_DRIVERS).select("ride_id", "driver_time")
@@ -248,7 +257,8 @@ def test_alerts_are_not_doubled_by_a_failure_between_their_tables(spark, lake, t
     deliver(topics.customers, (0, {"customer_id": 1}))
     deliver(topics.drivers, (0, {"driver_id": 1}))
     deliver(topics.rides, *((0, ride(number)) for number in range(6)), (120, None))
-    failing = FailingLake(lake.root, failures=Counter(["customer_alerts"]))
+    second_table = "customer_alerts_with_drivers"
+    failing = FailingLake(lake.root, failures=Counter([second_table]))
     with pytest.raises(StreamingQueryException), StreamApplication(spark, failing) as application:
         fraud.watch_drivers(application, topics)
     assert Path(lake.path("driver_alerts")).exists()
@@ -257,7 +267,7 @@ def test_alerts_are_not_doubled_by_a_failure_between_their_tables(spark, lake, t
         fraud.watch_drivers(application, topics)
     minute = (at(0), at(60), "1")
     assert rows(fraud.read_alerts(application, "driver_alerts")) == [(*minute, 6, ["1"] * 6)]
-    assert rows(fraud.read_alerts(application, "customer_alerts")) == [(*minute, 12.0, 6)]
+    assert rows(fraud.read_alerts(application, second_table)) == [(*minute, 12.0, 6)]
 
 
 def test_a_minute_counts_rides_and_profiles_of_all_runs_until_it_closes(topics, deliver, drain):
@@ -270,6 +280,17 @@ def test_a_minute_counts_rides_and_profiles_of_all_runs_until_it_closes(topics,
     assert rows(fraud.read_alerts(application, "customer_alerts")) == [(at(0), at(60), "1", 12, 6)]
 
 
+def test_running_alerts_pick_up_profiles_that_arrive_meanwhile(spark, lake, topics, deliver):
+    deliver(topics.rides, *((0, ride(number)) for number in range(6)))
+    with StreamApplication(spark, lake, Pace.every("1 second", until_caught_up=True)) as running:
+        fraud.watch_customers(running, topics.rides, topics.customers)
+        deliver(topics.customers, (0, {"customer_id": 1}))
+        wait_until(lambda: not running.read("customer_message_counts", "sent bigint").isEmpty())
+        deliver(topics.rides, (120, None))
+        wait_until(lambda: not fraud.read_alerts(running, "customer_alerts").isEmpty())
+    assert rows(fraud.read_alerts(running, "customer_alerts")) == [(at(0), at(60), "1", 12, 6)]
+
+
 def test_resent_rides_raise_no_false_alarm(topics, deliver, drain):
     resent = [(second, ride("a")) for second in range(9)]
     deliver(topics.rides, *resent, (0, ride("b", 2, 2)), (0, ride("c", 2, 2)), (120, None))

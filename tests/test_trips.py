@@ -150,10 +150,12 @@ def test_zone_table_names_a_missing_format(spark, zones, lake):
         load.rebuild_zone_table(trips_of(spark, {}), zones, Lake(lake.root, "delta"))
 
 
-def test_month_bounds_are_half_open(spark):
+def test_month_bounds_are_half_open(spark, caplog):
     pickups = [datetime(2022, 12, 1), datetime(2022, 12, 31, 23, 59, 59), datetime(2023, 1, 1)]
     trips = trips_of(spark, *({"pickup_datetime": pickup} for pickup in [*pickups, None]))
-    december = extracts.extract_month(trips, date(2022, 12, 15))
+    with caplog.at_level(logging.INFO, "farelake"):
+        december = extracts.extract_month(trips, date(2022, 12, 15))
+    assert "2 of 4 trips" in caplog.text
     assert rows(december.select("pickup_datetime")) == [(pickups[0],), (pickups[1],)]
 
 
