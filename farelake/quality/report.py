@@ -77,6 +77,7 @@ TEXT_STATISTICS = {
     "mean_words": _mean(r"regexp_count(text, r'\S+')"),
     "blank_share": _mean("trim(text) = ''"),
     "padded_share": _mean("trim(text) != text"),
+    "capitalized_share": _mean(r"text RLIKE r'^\p{Lu}[\p{L}\p{M} .-]*+\z'"),
     "non_ascii_share": _mean("length(text) < octet_length(text)"),
     **{
         f"{shape}_share": _mean(f"text RLIKE {literal(pattern)}")
@@ -105,6 +106,7 @@ MEANINGS = {
     "constant": "distinct_count = 1",
     "flag": "distinct_count = 2",
     "free_text": f"is_text AND mean_words >= {FREE_TEXT_WORDS}",
+    "name": f"is_text AND capitalized_share >= {NEARLY_ALL} AND distinct_count > {MOST_CATEGORIES}",
     "identifier": "mostly_distinct AND (whole_share = 1 OR is_text AND mean_words <= 1)",
     "count": f"whole_share = 1 AND negative_share < {HARDLY_ANY}",
     "measure": "isnotnull(infinite_share)",

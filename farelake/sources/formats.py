@@ -108,7 +108,7 @@ def write_table(
         writer = writer.partitionBy(*partition_by)
     settings = {"partitionOverwriteMode": "static"} | WRITE_OPTIONS.get(table_format, {}) | options
     writer.options(**settings).save(path)
-    logger.info("wrote %s as %s (%s)", path, table_format, mode)
+    logger.info("wrote %s to %s", table_format, path)
     return read_table(spark, path, table_format, table.schema)
 
 

@@ -181,6 +181,7 @@ def test_suggestions_shuffle_the_cells_once(spark):
 def test_the_report_finds_what_was_planted(spark):
     table = spark.range(400).selectExpr(
         "concat('u', id) AS user",
+        "concat('É', translate(id, '0123456789', 'aeioulmnrs')) AS surname",
         "if(id = 0, 'soon', string(date_add('2020-01-01', int(id % 50)))) AS joined",
         "concat('m', id % 90, '@mail.example') AS mail",
         "elt(int(id % 3) + 1, 'red', 'green', ' blue') AS team",
@@ -196,6 +197,7 @@ def test_the_report_finds_what_was_planted(spark):
 
     assert {column: guess for column, guess, *_ in section("meaning")} == {
         "user": "identifier",
+        "surname": "name",
         "joined": "date_time_text",
         "mail": "email_text",
         "team": "category",
