@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.commands.options import Arguments, command, output_lake
-from farelake.plans.landing import compaction, discovery, loads
+from farelake.plans.landing import compaction, discovery, loads, uploads
 from farelake.plans.metrics import stages
 from farelake.plans.reviews import ratings
 from farelake.plans.trips import extracts, gate, load
@@ -81,6 +81,14 @@ def compact_landing(spark: SparkSession, args: Arguments) -> None:
     compaction.compact(read_landing_folder(spark, args.input), args.output).show(truncate=False)
 
 
+@command("--input", "--input-format", "--size", "--store", "--object", "--output", "--format")
+def upload_sample(spark: SparkSession, args: Arguments) -> None:
+    """Add a new random sample of any table to a landing folder, as small files of one source."""
+    table, now = read_table(spark, args.input, args.input_format), datetime.now(UTC)
+    records = uploads.prepare_upload(table, args.size, now, seed=int(now.timestamp()))
+    uploads.upload(records, args.output, args.store, args.object, args.format)
+
+
 @command("--input", "--output")
 def report_stages(spark: SparkSession, args: Arguments) -> None:
     """Turn a folder of Spark event logs into stage records and the reports on them."""

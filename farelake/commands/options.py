@@ -64,6 +64,10 @@ OPTIONS = {
     "--zones": {"required": True, "help": "Parquet, or a .csv file with header"},
     "--run-date": {"type": date.fromisoformat, "help": "names the load; today (UTC) if absent"},
     "--config": {"required": True, "help": "JSON file with the paths and the table format"},
+    # Uploads
+    "--size": {"type": int, "default": 100, "help": "the number of records"},
+    "--store": {"required": True, "help": "the system that the records stand for"},
+    "--object": {"required": True, "help": "their collection or table in that system"},
     # Streams
     "--rides": _TOPIC,
     "--customers": _TOPIC,

@@ -28,9 +28,9 @@ def planned_pieces(
     return max(cores * pieces_per_core, math.ceil(estimated_bytes(table) / piece_bytes))
 
 
-def fair_piece_bytes(table: DataFrame) -> int:
+def fair_piece_bytes(table: DataFrame, pieces_per_core: int = 1) -> int:
     """The size of each of the ``planned_pieces``, and so the size from which one is too large."""
-    return max(estimated_bytes(table) // planned_pieces(table), LEAST_PIECE_BYTES)
+    return max(estimated_bytes(table) // planned_pieces(table, pieces_per_core), LEAST_PIECE_BYTES)
 
 
 def on_all_cores(table: DataFrame) -> DataFrame:

@@ -67,11 +67,11 @@ def clean_missing(table: DataFrame, defaults: Mapping[str, Any] | None = None) -
     return table.select(*cleaned)
 
 
-def with_load_time(table: DataFrame, loaded_at: datetime) -> DataFrame:
-    """Add the audit column ``loaded_at``; as a parameter it stays the same in a repeated load."""
+def with_load_time(table: DataFrame, loaded_at: datetime, name: str = "loaded_at") -> DataFrame:
+    """Add the load time as an audit column; as a parameter it stays the same in a repeated load."""
     if loaded_at.tzinfo is None:
         raise ValueError("the load time needs a time zone")
-    return table.withColumn("loaded_at", F.lit(loaded_at.isoformat()).cast("timestamp"))
+    return table.withColumn(name, F.lit(loaded_at.isoformat()).cast("timestamp"))
 
 
 def with_random_key(table: DataFrame, name: str, highest: int, seed: int = 0) -> DataFrame:

@@ -5,8 +5,9 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.plans.landing import compaction, discovery, loads
+from farelake.plans.landing import compaction, discovery, loads, uploads
 from farelake.sources.lake import Lake
+from farelake.sources.landing import read_landing_folder
 from farelake.sources.tables import load_table
 from farelake.sources.workspace import fresh_folder
 
@@ -75,3 +76,13 @@ def discovered_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def compacted_folders(spark: SparkSession, data_dir: str, cores: int = 6) -> DataFrame:
     """Bundle the landed files for a cluster of ``cores``, and report on each folder."""
     return compaction.compact(_files(spark, data_dir), fresh_folder(spark, "bundles"), cores)
+
+
+def uploaded_trips(
+    spark: SparkSession, data_dir: str, size: int = 1_000, loaded_at: datetime = DEFAULT_LOAD_TIME
+) -> DataFrame:
+    """Land a random sample of the trips as small JSON files, and return what those hold."""
+    trips, folder = load_table(spark, data_dir, "trips"), fresh_folder(spark, "landing")
+    records = uploads.prepare_upload(trips, size, loaded_at, {"base_passenger_fare": 0})
+    uploads.upload(records, folder, "warehouse", "trips")
+    return loads.json_table(read_landing_folder(spark, folder), records.schema)

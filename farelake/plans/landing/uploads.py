@@ -1,0 +1,52 @@
+"""Filling a landing folder from a table, to try the landing jobs on realistic files."""
+
+from collections.abc import Mapping
+from datetime import datetime
+from typing import Any
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from farelake.operators import reshape
+from farelake.operators.ordering import with_position
+from farelake.operators.sampling import sample_rows
+from farelake.sources.formats import WRITE_OPTIONS, write_table
+
+RECORDS_PER_FILE = 100
+
+# Uploads of all sources draw their ``user_id`` from this many users, so that they can be joined.
+USERS = 1_000
+
+
+def prepare_upload(
+    table: DataFrame,
+    size: int,
+    loaded_at: datetime,
+    defaults: Mapping[str, Any] | None = None,
+    seed: int = 0,
+) -> DataFrame:
+    """A sample with tidy names and real nulls, a made-up ``user_id`` and the time of the upload."""
+    cleaned = reshape.clean_missing(reshape.normalize_column_names(table), defaults)
+    keyed = reshape.with_random_key(sample_rows(cleaned, size, seed), "user_id", USERS, seed)
+    return reshape.with_load_time(keyed, loaded_at, "dt_current_timestamp")
+
+
+def upload(
+    records: DataFrame, folder: str, store: str, object_name: str, file_format: str = "json"
+) -> None:
+    """Add records to ``<folder>/<store>/<object>/<format>`` in files of ``RECORDS_PER_FILE``.
+
+    A JSON file is one array, as the real sources send it, rather than Spark's line per record.
+    """
+    path = f"{folder}/{store}/{object_name}/{file_format}"
+    if file_format != "json":
+        limit = str(RECORDS_PER_FILE)
+        write_table(records, path, file_format, mode="append", maxRecordsPerFile=limit)
+        return
+    as_json = F.to_json(F.struct("*"), WRITE_OPTIONS["json"] | {"ignoreNullFields": "false"})
+    bodies = (
+        with_position(records.select(as_json.alias("document")), [F.col("document")])
+        .groupBy(F.ceil(F.col("position") / RECORDS_PER_FILE))
+        .agg(F.format_string("[%s]", F.listagg("document", ",")).alias("body"))
+    )
+    bodies.select("body").write.mode("append").option("maxRecordsPerFile", 1).text(path)

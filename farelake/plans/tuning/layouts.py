@@ -1,4 +1,4 @@
-"""Weighing ways to store a table: folder layouts and file formats."""
+"""Weighing ways to store and read a table: split sizes, folder layouts and file formats."""
 
 from collections.abc import Sequence
 
@@ -9,7 +9,7 @@ from farelake.functions.columns import as_columns, named
 from farelake.functions.sql_text import Figures
 from farelake.operators.aggregates import count_rows
 from farelake.operators.compare import checksum, table_difference
-from farelake.operators.layout import PIECE_BYTES, fair_piece_bytes
+from farelake.operators.layout import PIECE_BYTES, fair_piece_bytes, piece_sizes
 from farelake.operators.reshape import stack_tables
 from farelake.runs import for_each, side_by_side
 from farelake.session import session_settings
@@ -17,6 +17,11 @@ from farelake.sources.formats import require_format, write_partitioned, write_ta
 from farelake.sources.inline import inline_table
 from farelake.sources.tables import rows_per_file
 
+SPLIT_FIGURES = """
+    pieces_per_core int, split_bytes bigint, piece_count bigint, row_count bigint,
+    largest_piece_rows bigint
+"""
+
 
 def describe_files(table: DataFrame, small_bytes: int = PIECE_BYTES // 8) -> DataFrame:
     """One row on the files that hold a table's rows, to tell whether it needs compacting."""
@@ -31,6 +36,23 @@ def describe_files(table: DataFrame, small_bytes: int = PIECE_BYTES // 8) -> Dat
     return rows_per_file(table).agg(*as_columns(figures)).fillna(0)
 
 
+def compare_split_sizes(table: DataFrame, pieces_per_core: Sequence[int]) -> DataFrame:
+    """How a scan divides a table's rows when splits are sized for so many pieces per core.
+
+    A Parquet row group is never split, so ``piece_count``, the pieces that hold rows, shows from
+    where on smaller splits only add empty tasks.
+    """
+    spark = table.sparkSession
+
+    def measured(per_core: int) -> tuple:
+        split_bytes = fair_piece_bytes(table, per_core)
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+            figures = piece_sizes(table).selectExpr("count(*)", "sum(row_count)", "max(row_count)")
+            return per_core, split_bytes, *(figure or 0 for figure in figures.first())
+
+    return inline_table(spark, map(measured, pieces_per_core), SPLIT_FIGURES)
+
+
 def compare_layouts(table: DataFrame, key: str, folder: str) -> DataFrame:
     """Write a table with a folder per ``key`` and flat, and describe what each layout stores.
 

@@ -105,6 +105,12 @@ def table_files(
     )
 
 
+def trip_splits(spark: SparkSession, data_dir: str, most_per_core: int = 4) -> DataFrame:
+    """The pieces into which a scan divides the trips, with splits sized for 1 to 4 per core."""
+    trips = load_table(spark, data_dir, "trips")
+    return layouts.compare_split_sizes(trips, range(1, most_per_core + 1))
+
+
 def trip_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Folders, files, rows and a lookup of the trips, stored per pickup zone and stored flat."""
     trips = load_table(spark, data_dir, "trips")

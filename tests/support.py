@@ -92,6 +92,14 @@ def strict_json(text):
         return None
 
 
+def json_records(body):
+    """The objects in a top-level array, or a single top-level object; else ``None``."""
+    top = strict_json(body)
+    if isinstance(top, list):
+        return [item for item in top if isinstance(item, dict)]
+    return [top] if isinstance(top, dict) else None
+
+
 def table_of(spark, schema, *records):
     """A table from dictionaries; the columns that one leaves out are null."""
     names = as_struct(schema).names

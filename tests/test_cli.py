@@ -64,6 +64,7 @@ def written_tables(lake, suffix="parquet"):
         ("load-trips --run-date 2024-07-02", {"rides", "route_totals", "service_totals"}),
         ("gate-trips", {"accepted_trips", "quarantined_trips"}),
         ("rebuild-zone-table", {"trips_with_zones"}),
+        ("upload-sample --store atlas --object zones", {"atlas"}),
         ("ingest-topics", {"rides", "customers", "drivers"}),
         ("ingest-avro --topic rides-avro", {"rides_avro"}),
         ("deliver-rides --low-latency", set()),

@@ -6,10 +6,10 @@ import random
 from pyspark.sql import types as T
 
 from farelake.operators.inspection import plan_text
-from farelake.operators.json_text import with_json_object, with_json_records
+from farelake.operators.json_text import with_json_object, with_json_records, with_typed_records
 from farelake.sources.inline import as_struct, inline_table
 from farelake.sources.tables import load_table
-from tests.support import rows, strict_json
+from tests.support import json_records, rows, strict_json
 
 SCHEMA = "id string, name string, seats bigint, fare double, at struct<lat: double, city: string>"
 
@@ -68,13 +68,26 @@ def test_records_are_the_objects_of_a_wholly_valid_body(spark):
     bodies = [*MALFORMED, "[]", f"\n [{WHOLE},\n{WHOLE}] ", f"[{WHOLE}, {{", f"{WHOLE},{WHOLE}"]
     table = inline_table(spark, enumerate([*bodies, mixed]), "n int, body string")
     for _, body, records in rows(with_json_records(table, "body", "records")):
-        top = strict_json(body)
-        expected = None
-        if isinstance(top, (list, dict)):
-            expected = [top] if isinstance(top, dict) else [r for r in top if isinstance(r, dict)]
+        expected = json_records(body)
         assert (records and [json.loads(record) for record in records]) == expected, body
 
 
+def test_typed_records_skip_other_elements_and_cut_off_files(spark):
+    chance, schema = random.Random(2), as_struct("seats bigint, at struct<lat: double>")
+
+    def some_element():
+        record = f'{{"at": {chance.choice(VALUES)}, "seats": {chance.choice(VALUES)}}}'
+        return chance.choice([record, record, record, chance.choice(VALUES)])
+
+    arrays = [f"[{', '.join(some_element() for _ in range(count % 5))}]" for count in range(600)]
+    cut = [body[: chance.randrange(len(body))] for body in arrays]
+    bodies = [*arrays, *cut, *MALFORMED, *(some_element() for _ in range(50))]
+    table = inline_table(spark, enumerate(bodies), "n int, body string")
+    for _, body, records in rows(with_typed_records(table, "body", schema, "records")):
+        expected = json_records(body)
+        assert records == (expected and [typed(record, schema) for record in expected]), body
+
+
 def test_text_is_parsed_once_however_often_it_is_used(spark, data_dir):
     messages = load_table(spark, data_dir, "ride_messages")
     decoded = with_json_object(messages, "value", as_struct(SCHEMA), "record").select("record.*")

@@ -11,11 +11,22 @@ from pathlib import Path
 
 import pytest
 
-from farelake.plans.landing import compaction, discovery, loads, queries, sql
+from farelake.operators.reshape import clean_missing
+from farelake.plans.landing import compaction, discovery, loads, queries, sql, uploads
 from farelake.sources import schemas
+from farelake.sources.inline import inline_table
 from farelake.sources.landing import files_matching, read_landing_folder
 from farelake.sources.tables import load_table
-from tests.support import SampleData, assert_same_rows, query_name, rows, strict_json, table_of
+from tests.support import (
+    NAN,
+    SampleData,
+    assert_same_rows,
+    json_records,
+    query_name,
+    rows,
+    strict_json,
+    table_of,
+)
 
 ODD_JSON = [
     "",
@@ -67,13 +78,6 @@ def sourced_files(landing):
             yield file["path"], *parts[1:4], file["body"]
 
 
-def json_records(body):
-    top = strict_json(body)
-    if isinstance(top, list):
-        return [item for item in top if isinstance(item, dict)]
-    return [top] if isinstance(top, dict) else None
-
-
 def all_records(landing):
     for path, store, object_name, file_format, body in sourced_files(landing):
         if file_format == "json":
@@ -231,6 +235,26 @@ def test_bundles_hold_every_file_once(spark, landing, tmp_path, cores, piece_byt
     assert rows(spark.read.parquet(str(tmp_path)).select(*files.columns)) == rows(files)
 
 
+def test_uploaded_trips_are_trips_in_files_of_a_hundred(spark, data_dir):
+    landed = rows(queries.uploaded_trips(spark, data_dir, size=250))
+    trips = clean_missing(load_table(spark, data_dir, "trips"), {"base_passenger_fare": 0})
+    assert sorted(Counter(row[0] for row in landed).values()) == [50, 100, 100]
+    assert Counter(row[1:-2] for row in landed) <= Counter(rows(trips))
+    for path, *_, user_id, uploaded_at in landed:
+        assert path.startswith("landing/warehouse/trips/json/")
+        assert 1 <= user_id <= uploads.USERS and uploaded_at == queries.DEFAULT_LOAD_TIME
+
+
+def test_an_upload_tidies_odd_rows_and_survives_the_round_trip(spark, tmp_path):
+    odd = [(NAN, 'é\n"]'), (None, None), (None, None), (1.5, "")]
+    table = inline_table(spark, odd, "` Price (USD)` double, Note string")
+    records = uploads.prepare_upload(table, 9, queries.DEFAULT_LOAD_TIME, {"price_usd": 0})
+    uploads.upload(records, str(tmp_path), "shop", "sales")
+    landed = loads.json_table(read_landing_folder(spark, str(tmp_path)), records.schema)
+    assert rows(landed.drop("path")) == rows(records)
+    assert [row[:2] for row in rows(records)] == [(0, None), (0, None), (0, 'é\n"]'), (1.5, "")]
+
+
 def test_a_real_folder_is_read_with_its_empty_files(spark, tmp_path):
     bodies = {"s/o/json/a b%20é.json": '{"é": 1}', "s/o/json/no bytes": "", "s/p/csv/c": "a\r\n"}
     for name, body in bodies.items():

@@ -2,8 +2,10 @@ import logging
 from datetime import UTC, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from farelake.operators import layout
 from farelake.plans.tuning import layouts, queries, sql, synthetic
 from farelake.sources import formats
 from farelake.sources.inline import inline_table
@@ -55,6 +57,15 @@ def test_files_are_described_as_they_lie_on_disk(spark, tmp_path):
     assert found == [("trips", 3, 3, sum(sizes), max(sizes), 10, 4)]
 
 
+def test_smaller_splits_give_more_pieces_up_to_the_row_groups(spark, sample, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "LEAST_PIECE_BYTES", 1)
+    monkeypatch.setattr(layout, "core_count", lambda _: 2)
+    trips = sample.query("FROM trips LIMIT 6000")
+    pq.write_table(trips, table_path(tmp_path, "trips"), row_group_size=1_000)
+    coarsest, *_, finest = rows(queries.trip_splits(spark, str(tmp_path)))
+    assert coarsest[2:] == (2, 6_000, 3_000) and finest[2:] == (6, 6_000, 1_000)
+
+
 def test_both_layouts_hold_all_trips_and_answer_the_lookup(spark, tmp_path):
     trips = [{"pulocationid": zone} for zone in (None, None, None, 7, 7, 8)]
     data = SampleData.of(tmp_path, trips=trips)
