@@ -84,18 +84,29 @@ def join_lookups(
     *,
     kind: str = "left",
     strategy: str = "auto",
+    unique: bool = False,
 ) -> DataFrame:
-    """Widen facts by several (table, key) lookups, each on a column it shares with the facts."""
+    """Widen facts by several (table, key) lookups, each on a column it shares with the facts.
+
+    ``unique`` promises that no lookup holds a key twice.
+    """
     if kind not in ("inner", "left"):
         raise ValueError(f"lookups are joined 'inner' or 'left', not {kind!r}")
+    how = {"kind": kind, "strategy": strategy, "right_is_unique": unique}
     widened = facts
     for lookup, key in lookups:
-        widened = join_tables(
-            widened, lookup, key, kind=kind, strategy=strategy, left_keys=facts.select(named(key))
-        )
+        keys = facts.select(named(key))
+        widened = join_tables(widened, _asked_for(lookup, keys), key, left_keys=keys, **how)
     return widened
 
 
+def _asked_for(lookup: DataFrame, keys: DataFrame) -> DataFrame:
+    """Spare a large lookup the shuffle if the facts are few, as those of a micro-batch are."""
+    if estimated_bytes(keys) <= broadcast_threshold(keys.sparkSession) < estimated_bytes(lookup):
+        return lookup.join(F.broadcast(keys), keys.columns, "semi")
+    return lookup
+
+
 def _join(
     left: DataFrame,
     right: DataFrame,

@@ -27,6 +27,7 @@ from pyspark.sql.types import NumericType, StructField
 from farelake.functions.columns import as_columns
 from farelake.functions.sql_text import Figures, finite, literal, quoted, rows_of
 from farelake.operators.aggregates import per_column
+from farelake.operators.layout import on_all_cores
 from farelake.operators.ordering import first_rows_per_group
 from farelake.operators.reshape import union_all
 from farelake.quality import distributions
@@ -172,7 +173,7 @@ def _number_statistics(table: DataFrame) -> DataFrame:
         statistics = {name: figure.format(x=number) for name, figure in NUMBER_STATISTICS.items()}
         return {"data_type": literal(field.dataType.simpleString()), **statistics}
 
-    return per_column(table, figures)
+    return per_column(on_all_cores(table), figures)
 
 
 def _commonest_values(table: DataFrame, count: int) -> DataFrame:

@@ -39,6 +39,9 @@ MOUNTED_DISK_DEFAULTS = {
 
 POLL_SECONDS = 0.1
 
+# Adds rows to the lake table of the given name.
+Append = Callable[[DataFrame, str], None]
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -88,20 +91,23 @@ class StreamApplication:
         self._start(rows.writeStream.foreachBatch(handle), name)
 
     def append_derived(
-        self, rows: DataFrame, name: str, derive: Callable[[DataFrame], Mapping[str, DataFrame]]
+        self, rows: DataFrame, name: str, derive: Callable[[DataFrame, Append], None]
     ) -> None:
-        """Start appending the tables that batch code derives from each micro-batch.
+        """Start handing micro-batches to batch code, with a function that appends to lake tables.
 
         Each batch has its own ``batch_id`` partition, so one that is repeated doubles nothing.
+        A table takes one append per batch, and from one stream only.
         """
 
         def handle(batch: DataFrame, batch_id: int) -> None:
+            def append(derived: DataFrame, table: str) -> None:
+                numbered = derived.withColumn("batch_id", F.lit(batch_id))
+                self.lake.add_partitions(table, numbered, ["batch_id"])
+
             with kept(batch):
                 # Counting runs every task, which a stateful stream needs to save its state.
                 if batch.count():
-                    for table, derived in derive(batch).items():
-                        numbered = derived.withColumn("batch_id", F.lit(batch_id))
-                        self.lake.add_partitions(table, numbered, ["batch_id"])
+                    derive(batch, append)
 
         self.for_each_batch(rows, name, handle)
 

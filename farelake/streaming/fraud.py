@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.aggregates import count_rows
-from farelake.operators.joins import join_tables
-from farelake.streaming.application import DRAIN, StreamApplication
+from farelake.operators.joins import join_lookups
+from farelake.operators.layout import kept
+from farelake.streaming.application import DRAIN, Append, StreamApplication
 from farelake.streaming.payloads import CUSTOMER, DRIVER, EVENT_TIME, ID_FIELDS, RIDE, Payload
 from farelake.streaming.topics import Topic, Topics
 from farelake.streaming.windows import LATENESS, MINUTE, WINDOW, per_window
@@ -45,9 +46,9 @@ def watch_customers(
     """Alert on customers with over ``limit`` pairs of a ride and a profile message in a minute."""
     _count_profile_messages(application, {CUSTOMER: customers})
 
-    def alerts(minutes: DataFrame) -> dict[str, DataFrame]:
+    def alerts(minutes: DataFrame, append: Append) -> None:
         pairs = _times_profile_messages(application, minutes, CUSTOMER)
-        return {"customer_alerts": _customer_alerts(pairs, limit)}
+        append(_customer_alerts(pairs, limit), "customer_alerts")
 
     minutes = _ride_minutes(rides.stream(application.spark), "customer_id")
     application.append_derived(minutes, "customer_alerts", alerts)
@@ -65,13 +66,10 @@ def watch_drivers(
     """
     _count_profile_messages(application, {CUSTOMER: topics.customers, DRIVER: topics.drivers})
 
-    def alerts(minutes: DataFrame) -> dict[str, DataFrame]:
-        pairs = _times_profile_messages(application, minutes, CUSTOMER)
-        combinations = _times_profile_messages(application, pairs, DRIVER)
-        return {
-            "driver_alerts": _driver_alerts(combinations, driver_limit),
-            "customer_alerts_with_drivers": _customer_alerts(combinations, customer_limit),
-        }
+    def alerts(minutes: DataFrame, append: Append) -> None:
+        with kept(_times_profile_messages(application, minutes, CUSTOMER, DRIVER)) as combinations:
+            append(_driver_alerts(combinations, driver_limit), "driver_alerts")
+            append(_customer_alerts(combinations, customer_limit), "customer_alerts_with_drivers")
 
     minutes = _ride_minutes(topics.rides.stream(application.spark), "driver_id", "customer_id")
     application.append_derived(minutes, "driver_alerts", alerts)
@@ -85,7 +83,7 @@ def watch_distinct_rides(
 ) -> None:
     """Alert by different ride ids per minute, which resends and profile updates cannot inflate."""
 
-    def alerts(minutes: DataFrame) -> dict[str, DataFrame]:
+    def alerts(minutes: DataFrame, append: Append) -> None:
         ids = [F.col("customer_id").alias("customer"), F.col("driver_id").alias("driver")]
         limit = F.when(F.col("kind") == "customer", customer_limit).otherwise(driver_limit)
         counted = (
@@ -94,7 +92,7 @@ def watch_distinct_rides(
             .groupBy(*WINDOW, "kind", "subject_id")
             .agg(F.count_distinct("ride_id").alias("ride_count"))
         )
-        return {"distinct_ride_alerts": counted.where(F.col("ride_count") > limit)}
+        append(counted.where(F.col("ride_count") > limit), "distinct_ride_alerts")
 
     decoded = RIDE.decode(rides.stream(application.spark), *ID_FIELDS, lateness=LATENESS)
     minutes = per_window(decoded, F.window(EVENT_TIME, MINUTE), [*ID_FIELDS], sent=F.count("*"))
@@ -118,7 +116,7 @@ def _count_profile_messages(
     def start(on: StreamApplication, payload: Payload) -> None:
         key, table = payload.id_field, f"{payload.kind}_message_counts"
         ids = payload.decode(topics[payload].stream(on.spark), key).select(key).dropna()
-        on.append_derived(ids, table, lambda batch: {table: count_rows(batch, key, alias="sent")})
+        on.append_derived(ids, table, lambda batch, append: append(count_rows(batch, key), table))
 
     with StreamApplication(application.spark, application.lake, DRAIN) as catching_up:
         for payload in topics:
@@ -129,14 +127,20 @@ def _count_profile_messages(
 
 
 def _times_profile_messages(
-    application: StreamApplication, counts: DataFrame, payload: Payload
+    application: StreamApplication, counts: DataFrame, *payloads: Payload
 ) -> DataFrame:
-    """The counts as they would be after an inner join with all of a topic's messages so far."""
-    key = payload.id_field
-    per_batch = application.read(f"{payload.kind}_message_counts", f"{key} string, sent bigint")
-    per_id = per_batch.groupBy(key).agg(F.sum("sent").alias("sent"))
-    joined = join_tables(counts, per_id, key, right_is_unique=True)
-    return joined.withColumns({name: F.col(name) * F.col("sent") for name in _COUNTS}).drop("sent")
+    """The counts as they would be after inner joins with all messages of these topics so far."""
+
+    def messages_per_id(payload: Payload) -> tuple[DataFrame, str]:
+        key, table = payload.id_field, f"{payload.kind}_message_counts"
+        per_batch = application.read(table, f"{key} string, row_count bigint")
+        return per_batch.groupBy(key).agg(F.sum("row_count").alias(f"{payload.kind}_messages")), key
+
+    lookups = [messages_per_id(payload) for payload in payloads]
+    copies = F.expr(" * ".join(f"{payload.kind}_messages" for payload in payloads))
+    joined = join_lookups(counts, lookups, kind="inner", unique=True)
+    multiplied = joined.withColumns({name: F.col(name) * copies for name in _COUNTS})
+    return multiplied.select(*counts.columns)
 
 
 def _customer_alerts(counts: DataFrame, limit: int) -> DataFrame:

@@ -11,7 +11,7 @@ from farelake.operators.skew import Split
 from farelake.runs import side_by_side
 from farelake.sources import storage
 from farelake.sources.workspace import materialize
-from farelake.streaming.application import StreamApplication
+from farelake.streaming.application import Append, StreamApplication
 from farelake.streaming.payloads import (
     CUSTOMER,
     DRIVER,
@@ -119,10 +119,12 @@ def join_current_profiles(application: StreamApplication, topics: Topics) -> Non
         lambda: current(CUSTOMER, topics.customers, "email"),
         lambda: current(DRIVER, topics.drivers, "license_number", "rating"),
     )
+
+    def widen(batch: DataFrame, append: Append) -> None:
+        append(join_lookups(batch, lookups, unique=True), WITH_PROFILES)
+
     rides = RIDE.decode(topics.rides.stream(spark), *ID_FIELDS, "fare")
-    application.append_derived(
-        rides, WITH_PROFILES, lambda batch: {WITH_PROFILES: join_lookups(batch, lookups)}
-    )
+    application.append_derived(rides, WITH_PROFILES, widen)
 
 
 def _lasting_splits(

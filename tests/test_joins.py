@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.columns import row_scatter
 from farelake.operators import joins, skew
-from farelake.operators.inspection import join_strategies
+from farelake.operators.inspection import join_strategies, plan_cost
 from farelake.operators.joins import KINDS, STRATEGIES, join_lookups, join_tables
 from farelake.operators.layout import piece_sizes
 from farelake.session import session_settings
@@ -107,6 +107,16 @@ def test_the_order_of_lookups_changes_no_row(spark):
     assert one == other and len(one) == 6
 
 
+@pytest.mark.parametrize("kind, count", [("left", 3), ("inner", 2)])
+def test_a_large_lookup_is_not_shuffled_for_a_few_facts(spark, kind, count):
+    facts = inline_table(spark, [(5,), (5,), (-1,)], "id bigint")
+    lookup = spark.range(50_000).groupBy("id").count()
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        widened = join_lookups(facts, [(lookup, "id")], kind=kind, unique=True)
+        assert len(widened.collect()) == count
+    assert plan_cost(widened).shuffle_rows < 20
+
+
 @pytest.mark.parametrize("choice", [{"kind": "cross"}, {"strategy": "fastest"}])
 def test_unknown_choices_are_refused(sides, choice):
     with pytest.raises(ValueError, match="unknown join"):

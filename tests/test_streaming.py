@@ -285,7 +285,7 @@ def test_running_alerts_pick_up_profiles_that_arrive_meanwhile(spark, lake, topi
     with StreamApplication(spark, lake, Pace.every("1 second", until_caught_up=True)) as running:
         fraud.watch_customers(running, topics.rides, topics.customers)
         deliver(topics.customers, (0, {"customer_id": 1}))
-        wait_until(lambda: not running.read("customer_message_counts", "sent bigint").isEmpty())
+        wait_until(lambda: running.read("customer_message_counts", "row_count bigint").count())
         deliver(topics.rides, (120, None))
         wait_until(lambda: not fraud.read_alerts(running, "customer_alerts").isEmpty())
     assert rows(fraud.read_alerts(running, "customer_alerts")) == [(at(0), at(60), "1", 12, 6)]
