@@ -73,7 +73,7 @@ def watch_fraud(spark: SparkSession, args: Arguments) -> None:
 
 @command("--rides", "--customers", *INTO_LAKE)
 def watch_customers(spark: SparkSession, args: Arguments) -> None:
-    """Alert on customers with too many rides in a minute, without the driver topic."""
+    """Alert on customers with too many rides in a minute, from two topics only."""
     with _application(spark, args) as application:
         fraud.watch_customers(application, _topic(args, "rides"), _topic(args, "customers"))
 

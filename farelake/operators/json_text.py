@@ -14,9 +14,15 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, Stru
 from farelake.functions.columns import computed_once, named
 from farelake.functions.sql_text import literal, quoted, struct_of
 
-STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# No extensions of the standard, and no limit on the length of a text.
+STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+}
 
 JSON_NUMBER = r"^-?\d++(?:[.eE][\deE+-]++)?\z"
+BRACE_AFTER_QUOTE = r'"(?:\{|\\u007[bB])'
 
 
 def with_json_object(
@@ -52,14 +58,16 @@ def with_json_records(table: DataFrame, source: str, alias: str) -> DataFrame:
 
     The array is null for any other text in column ``source``, such as an empty or cut-off one.
     """
-    body, elements, as_array = quoted(source), quoted(alias), _as_array(source)
-    parsed = _with_elements(table, source, StringType(), alias)
-    # As text, an element that is a string starting with a brace looks like an object.
-    doubtful = " OR ".join(f"contains({body}, {literal(start)})" for start in ('"{', '"\\u007'))
-    objects = f"try_variant_get(try_parse_json({as_array}), '$', 'array<struct< >>')"
-    confirmed = f"zip_with({elements}, {objects}, (text, found) -> nvl2(found, text, NULL))"
-    candidates = f"coalesce(if({doubtful}, {confirmed}, NULL), {elements})"
-    return parsed.withColumn(alias, F.expr(f"filter({candidates}, text -> startswith(text, '{{'))"))
+    # As text, an element that is a string starting with a brace looks like an object. Where there
+    # may be one, a copy without such braces tells which elements are objects.
+    body = named(source)
+    copy = F.when(body.rlike(BRACE_AFTER_QUOTE), F.regexp_replace(body, BRACE_AFTER_QUOTE, '"_'))
+    with_copy = _with_elements(table.withColumn("_copy", copy), "_copy", StringType(), "_kinds")
+    parsed = _with_elements(with_copy, source, StringType(), alias)
+    objects = F.filter(
+        named(alias), lambda text, place: F.coalesce(F.get("_kinds", place), text).startswith("{")
+    )
+    return parsed.withColumn(alias, objects).drop("_copy", "_kinds")
 
 
 def with_typed_records(table: DataFrame, source: str, schema: StructType, alias: str) -> DataFrame:

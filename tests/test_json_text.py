@@ -66,7 +66,8 @@ def test_only_one_complete_object_is_decoded(spark):
 def test_records_are_the_objects_of_a_wholly_valid_body(spark):
     mixed = r'[1, {"a": [{}]}, null, "{\"b\": 2}", "{}", [{"c": 3}], {}]'
     bodies = [*MALFORMED, "[]", f"\n [{WHOLE},\n{WHOLE}] ", f"[{WHOLE}, {{", f"{WHOLE},{WHOLE}"]
-    table = inline_table(spark, enumerate([*bodies, mixed]), "n int, body string")
+    bodies += [mixed, r'[{"a": 1, "a": "\"{"}, "{", "\u007B}"]']
+    table = inline_table(spark, enumerate(bodies), "n int, body string")
     for _, body, records in rows(with_json_records(table, "body", "records")):
         expected = json_records(body)
         assert (records and [json.loads(record) for record in records]) == expected, body
@@ -88,6 +89,13 @@ def test_typed_records_skip_other_elements_and_cut_off_files(spark):
         assert records == (expected and [typed(record, schema) for record in expected]), body
 
 
+def test_a_very_long_text_is_kept_whole(spark):
+    body = """concat('{"name": "', repeat('x', 21000000 + int(id)), '"}') AS body"""
+    table = spark.range(1).selectExpr(body)
+    decoded = with_json_object(table, "body", as_struct("name string"), "record")
+    assert rows(decoded.selectExpr("length(record.name)")) == [(21_000_000,)]
+
+
 def test_text_is_parsed_once_however_often_it_is_used(spark, data_dir):
     messages = load_table(spark, data_dir, "ride_messages")
     decoded = with_json_object(messages, "value", as_struct(SCHEMA), "record").select("record.*")
