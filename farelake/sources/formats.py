@@ -33,9 +33,17 @@ _CSV_DIALECT = {
 }
 WRITE_OPTIONS = {"csv": _CSV_DIALECT | _MICROSECONDS, "json": _MICROSECONDS}
 
-# A bare empty cell is always null. Spark also nulls cells equal to nullValue, by default the
-# quoted empty text, so that option is given a value that no cell holds.
-READ_OPTIONS = {"csv": _CSV_DIALECT | {"multiLine": "true", "nullValue": uuid.uuid4().hex}}
+READ_OPTIONS = {
+    "csv": {
+        **_CSV_DIALECT,
+        "multiLine": "true",
+        # A bare empty cell is always null. Spark also nulls cells equal to nullValue, by default
+        # the quoted empty text, so that option is given a value that no cell holds.
+        "nullValue": uuid.uuid4().hex,
+        # By default this is the NUL character, which is then lost from quoted cells.
+        "charToEscapeQuoteEscaping": '"',
+    }
+}
 
 
 class FormatUnavailableError(RuntimeError):

@@ -75,6 +75,12 @@ def odd_records(count, **choices):
     return drawn + drawn[:3]
 
 
+def awkward_texts(count):
+    """Short random texts of the characters that text formats treat specially."""
+    chance, letters = random.Random(count), "\"\",,\\\n\r\t\0 #'aé\N{BYTE ORDER MARK}\N{NEL}"
+    return ["".join(chance.choices(letters, k=chance.randrange(5))) for _ in range(count)]
+
+
 def query_name(parameter):
     """The id of a test parameter that is a query function or its SQL."""
     return getattr(parameter, "__name__", "sql")

@@ -1,6 +1,7 @@
 """Avro decoding, compared with the Avro library for Java that ships with Spark."""
 
 import json
+import random
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.avro import decode_avro
 from farelake.functions.avro_schema import UnsupportedAvroTypeError, avro_to_struct
+from farelake.session import session_settings
 from farelake.sources import schemas
 from farelake.sources.inline import inline_table
 from farelake.streaming import avro_topics, queries
@@ -131,6 +133,17 @@ def test_impossible_values_break_only_their_message(spark):
     assert found == [None, None, None, None, {"id": 1, "text": "a"}]
 
 
+def test_random_bytes_stop_nothing_and_affect_no_neighbour(spark):
+    nested = {"type": "array", "items": ["null", "string", {"type": "array", "items": "long"}]}
+    schema_text = json.dumps(record("Noise", parts=nested, flag="boolean", text="string"))
+    chance, alphabet = random.Random(3), [0, 0, 0, 1, 2, 2, 3, 4, 0x41, 0x80, 0xFF]
+    payloads = [bytes(chance.choices(alphabet, k=count % 24)) for count in range(1_500)]
+    together = decoded(spark, payloads, schema_text)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        assert decoded(spark, payloads, schema_text) == together
+    assert 0 < together.count(None) < 1_450
+
+
 def test_older_versions_are_read_into_the_latest_columns(spark):
     old = json.dumps(record("Rider", name="string", retired="boolean", id="int"))
     new = json.dumps(record("Rider", id="long", name="string", tier="string"))

@@ -21,6 +21,7 @@ from tests.support import (
     NAN,
     SampleData,
     assert_same_rows,
+    awkward_texts,
     json_records,
     query_name,
     rows,
@@ -133,6 +134,16 @@ def test_payments(spark, landing):
     assert_same_rows(rows(queries.payments(spark, landing.folder)), expected)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_random_cells_are_read_as_python_wrote_them(spark, line_end):
+    texts, body = awkward_texts(3_000), io.StringIO()
+    lines = list(zip(texts, reversed(texts)))
+    csv.writer(body, lineterminator=line_end).writerows([("A", "B"), *lines])
+    files = table_of(spark, schemas.LANDING_FILES, {"body": body.getvalue()})
+    found = rows(loads.csv_table(files, ["a", "b"]).drop("path"))
+    assert_same_rows(found, [(a or None, b or None) for a, b in lines])
+
+
 def test_discovered_fields(spark, landing):
     seen = defaultdict(list)
     for store, object_name, _, _, record in all_records(landing):

@@ -13,7 +13,7 @@ from farelake.sources.formats import (
     write_table,
 )
 from farelake.sources.inline import inline_table
-from tests.support import NAN, assert_same_rows, rows
+from tests.support import NAN, assert_same_rows, awkward_texts, rows
 
 AWKWARD_TEXTS = [
     *(None, "", " ", " padded ", "NaN", "null", "\\N", '""', 'say "hi", then \\"', "ends in \\"),
@@ -33,6 +33,13 @@ def test_awkward_values_survive_every_format(spark, tmp_path, table_format):
     assert_same_rows(rows(write_table(table, str(tmp_path), table_format)), rows(table))
 
 
+@pytest.mark.parametrize("table_format", ["csv", "json"])
+def test_random_texts_survive_the_text_formats(spark, tmp_path, table_format):
+    texts = awkward_texts(6_000)
+    table = inline_table(spark, zip(texts, reversed(texts)), "first string, last string")
+    assert_same_rows(rows(write_table(table, str(tmp_path), table_format)), rows(table))
+
+
 def test_unknown_and_missing_formats_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="unknown format 'xlsx'"):
         read_table(spark, str(tmp_path), "xlsx")
