@@ -55,6 +55,8 @@ JSON_FOLDERS = [
     loads.SIGN_IN_FOLDER,
     "landing/too/deep/json/below/",
     "landing/a/b/xml/",
+    "landing/007/_a=b %41:é*/json/",
+    "landing/1.0/../json/",
     "",
 ]
 

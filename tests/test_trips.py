@@ -12,7 +12,18 @@ from farelake.sources import schemas
 from farelake.sources.formats import FormatUnavailableError
 from farelake.sources.inline import inline_table
 from farelake.sources.lake import Lake
-from tests.support import FailingLake, arrow_rows, assert_same_rows, query_name, rows, table_of
+from tests.support import (
+    INFINITY,
+    NAN,
+    FailingLake,
+    SampleData,
+    arrow_rows,
+    assert_same_rows,
+    odd_records,
+    query_name,
+    rows,
+    table_of,
+)
 
 MONDAY, TUESDAY = date(2024, 7, 1), date(2024, 7, 2)
 
@@ -38,7 +49,26 @@ def zones(spark):
     return inline_table(spark, listed, schemas.ZONES)
 
 
-@pytest.mark.parametrize(
+@pytest.fixture(scope="module")
+def odd_trips(spark, tmp_path_factory):
+    times = [None, datetime.min, datetime.max, datetime(2022, 1, 1), datetime(2022, 3, 13, 2, 30)]
+    times += [datetime(1969, 12, 31, 23, 59, 59, 1), datetime(2022, 1, 31, 23, 59, 59, 999_999)]
+    trips = odd_records(
+        150,
+        hvfhs_license_num=[None, "", "HV0002", "HV0003", "hv0003", "HV0003 ", "Uber", "Unknown"],
+        **dict.fromkeys(rides.ZONE_IDS, [None, -1, 1, 2, 3, 4, 99]),
+        **dict.fromkeys(["request_datetime", "pickup_datetime", "dropoff_datetime"], times),
+        **dict.fromkeys(["base_passenger_fare", "tolls", "bcf", "sales_tax"], [-2.5, 0.0, 8.25]),
+        **dict.fromkeys(["congestion_surcharge", "trip_miles"], [None, NAN, *[1.5] * 20]),
+        tips=[INFINITY, *[1.0] * 20],
+        trip_time=[None, -1, 2**40],
+    )
+    names = {-1: ("", None), 1: ("A", "x"), 2: ("A", "x"), 3: (None, None), 4: ("a", "x")}
+    zones = [{"locationid": n, "borough": b, "zone": zone} for n, (b, zone) in names.items()]
+    return SampleData.of(tmp_path_factory.mktemp("odd"), trips=trips, zones=zones)
+
+
+each_query = pytest.mark.parametrize(
     "query, expected",
     [
         (queries.loaded_rides, sql.LOADED_RIDES),
@@ -53,10 +83,18 @@ def zones(spark):
     ],
     ids=query_name,
 )
+
+
+@each_query
 def test_query_matches_sql(spark, sample, query, expected):
     sample.check(query(spark, sample.folder), expected)
 
 
+@each_query
+def test_query_matches_sql_on_odd_rows(spark, odd_trips, query, expected):
+    odd_trips.check(query(spark, odd_trips.folder), expected)
+
+
 @pytest.mark.parametrize(
     "pickup, dropoff, seconds",
     [
@@ -169,7 +207,7 @@ def test_gate_gives_the_first_reason_and_loses_nothing(spark, zones, lake):
         spark,
         {"trip_time": 1, "pulocationid": None, "dolocationid": 9},
         {"trip_time": 2, "dolocationid": 9, "tips": None},
-        {"trip_time": 3, "tolls": float("nan"), "pickup_datetime": None},
+        {"trip_time": 3, "tolls": NAN, "pickup_datetime": None},
         {"trip_time": 4, "dropoff_datetime": None},
         {"trip_time": 5, "dropoff_datetime": datetime(2021, 1, 1)},
         {"trip_time": 6, "dropoff_datetime": TRIP["pickup_datetime"], "tips": -1.0},
@@ -187,13 +225,23 @@ def test_gate_gives_the_first_reason_and_loses_nothing(spark, zones, lake):
 
 
 def test_gate_losses_show_the_money_of_incomplete_fares(spark, zones):
-    trips = trips_of(spark, {}, {}, {"tips": None}, {"tips": float("nan"), "tolls": None})
+    trips = trips_of(spark, {}, {}, {"tips": None}, {"tips": NAN, "tolls": None})
     assert rows(gate.losses_by_month(trips, zones)) == [
         (date(2022, 1, 1), "accepted", 2, 12.0, 0.5),
         (date(2022, 1, 1), "fare", 2, 9.0, 0.5),
     ]
 
 
+def test_odd_trips_are_exported_in_order_and_sampled_whole(spark, odd_trips):
+    columns = ", ".join(extracts.ROUTE_AND_TIME_COLUMNS)
+    newest_first = odd_trips.query(f"SELECT {columns} FROM trips ORDER BY 4 DESC NULLS LAST")
+    exported = rows(queries.sorted_export(spark, odd_trips.folder))
+    assert [row[4] for row in exported] == newest_first["request_datetime"].to_pylist()
+    assert_same_rows([row[1:] for row in exported], arrow_rows(newest_first))
+    everything = queries.random_sample(spark, odd_trips.folder, size=1_000)
+    assert_same_rows(rows(everything), arrow_rows(newest_first))
+
+
 def test_sorted_export_numbers_every_trip_newest_first(spark, sample):
     exported = rows(queries.sorted_export(spark, sample.folder))
     columns = ", ".join(extracts.ROUTE_AND_TIME_COLUMNS)
