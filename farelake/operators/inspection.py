@@ -37,6 +37,11 @@ def broadcast_threshold(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table is known to be within the session's broadcast threshold."""
+    return estimated_bytes(table) <= broadcast_threshold(table.sparkSession)
+
+
 def plan_text(table: DataFrame, mode: str = "formatted") -> str:
     """What ``table.explain(mode)`` prints."""
     helper = table.sparkSession._jvm.PythonSQLUtils

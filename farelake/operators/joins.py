@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from farelake.functions.columns import named
 from farelake.functions.sql_text import quoted
 from farelake.operators import skew
-from farelake.operators.inspection import broadcast_threshold, estimated_bytes
+from farelake.operators.inspection import broadcast_threshold, estimated_bytes, fits_broadcast
 
 logger = logging.getLogger(__name__)
 
@@ -102,7 +102,7 @@ def join_lookups(
 
 def _asked_for(lookup: DataFrame, keys: DataFrame) -> DataFrame:
     """Spare a large lookup the shuffle if the facts are few, as those of a micro-batch are."""
-    if estimated_bytes(keys) <= broadcast_threshold(keys.sparkSession) < estimated_bytes(lookup):
+    if fits_broadcast(keys) and not fits_broadcast(lookup):
         return lookup.join(F.broadcast(keys), keys.columns, "semi")
     return lookup
 

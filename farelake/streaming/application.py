@@ -91,12 +91,18 @@ class StreamApplication:
         self._start(rows.writeStream.foreachBatch(handle), name)
 
     def append_derived(
-        self, rows: DataFrame, name: str, derive: Callable[[DataFrame, Append], None]
+        self,
+        rows: DataFrame,
+        name: str,
+        derive: Callable[[DataFrame, Append], None],
+        *,
+        keep: bool = True,
     ) -> None:
         """Start handing micro-batches to batch code, with a function that appends to lake tables.
 
         Each batch has its own ``batch_id`` partition, so one that is repeated doubles nothing.
-        A table takes one append per batch, and from one stream only.
+        A table takes one append per batch, and from one stream only. Leave ``keep`` on unless the
+        stream has no state and ``derive`` reads each batch only once.
         """
 
         def handle(batch: DataFrame, batch_id: int) -> None:
@@ -104,6 +110,9 @@ class StreamApplication:
                 numbered = derived.withColumn("batch_id", F.lit(batch_id))
                 self.lake.add_partitions(table, numbered, ["batch_id"])
 
+            if not keep:
+                derive(batch, append)
+                return
             with kept(batch):
                 # Counting runs every task, which a stateful stream needs to save its state.
                 if batch.count():

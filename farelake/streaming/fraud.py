@@ -115,8 +115,12 @@ def _count_profile_messages(
 
     def start(on: StreamApplication, payload: Payload) -> None:
         key, table = payload.id_field, f"{payload.kind}_message_counts"
+
+        def count(batch: DataFrame, append: Append) -> None:
+            append(count_rows(batch, key), table)
+
         ids = payload.decode(topics[payload].stream(on.spark), key).select(key).dropna()
-        on.append_derived(ids, table, lambda batch, append: append(count_rows(batch, key), table))
+        on.append_derived(ids, table, count, keep=False)
 
     with StreamApplication(application.spark, application.lake, DRAIN) as catching_up:
         for payload in topics:

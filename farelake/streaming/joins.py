@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators import skew
+from farelake.operators.inspection import fits_broadcast
 from farelake.operators.joins import join_lookups
 from farelake.operators.skew import Split
 from farelake.runs import side_by_side
@@ -124,7 +125,8 @@ def join_current_profiles(application: StreamApplication, topics: Topics) -> Non
         append(join_lookups(batch, lookups, unique=True), WITH_PROFILES)
 
     rides = RIDE.decode(topics.rides.stream(spark), *ID_FIELDS, "fare")
-    application.append_derived(rides, WITH_PROFILES, widen)
+    counts_keys = not all(fits_broadcast(profiles) for profiles, _ in lookups)
+    application.append_derived(rides, WITH_PROFILES, widen, keep=counts_keys)
 
 
 def _lasting_splits(
