@@ -1,5 +1,6 @@
 """Commands for the batch jobs: trips, ratings, the landing folder and stage records."""
 
+import hashlib
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +22,13 @@ def _trips(spark: SparkSession, args: Arguments) -> DataFrame:
     return read_table(spark, args.trips, schema=schemas.TRIPS)
 
 
-@command("--trips", "--zones", "--run-date", "--output", "--format")
+@command("--trips", "--zones", "--run-date", "--delivery", "--output", "--format")
 def load_trips(spark: SparkSession, args: Arguments) -> None:
     """Append a delivery of trips to the ride table and its two roll-ups."""
     run_date = args.run_date or datetime.now(UTC).date()
-    load.load_trips(_trips(spark, args), read_zones(spark, args.zones), output_lake(args), run_date)
+    of_paths = hashlib.sha256("\n".join(sorted(args.trips)).encode()).hexdigest()[:12]
+    trips, zones = _trips(spark, args), read_zones(spark, args.zones)
+    load.load_trips(trips, zones, output_lake(args), run_date, args.delivery or f"paths-{of_paths}")
 
 
 @command("--trips", "--zones", "--output", "--format")

@@ -62,7 +62,8 @@ OPTIONS = {
     # Trips and ratings
     "--trips": {"required": True, "nargs": "+", "help": "Parquet files, folders or globs"},
     "--zones": {"required": True, "help": "Parquet, or a .csv file with header"},
-    "--run-date": {"type": date.fromisoformat, "help": "names the load; today (UTC) if absent"},
+    "--run-date": {"type": date.fromisoformat, "help": "today (UTC) if absent"},
+    "--delivery": {"help": "tells the loads of one run date apart; by default their paths do"},
     "--config": {"required": True, "help": "JSON file with the paths and the table format"},
     # Uploads
     "--size": {"type": int, "default": 100, "help": "the number of records"},

@@ -1,6 +1,7 @@
 """The daily trip load and the rebuild of the trip table with zone names."""
 
 import logging
+from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
@@ -17,60 +18,79 @@ from farelake.sources.tables import log_input_files
 
 logger = logging.getLogger(__name__)
 
+DEFAULT_DELIVERY = "daily"
+
 
 class TripTables(NamedTuple):
-    """The stored tables of the trip load, with the rows of all run dates."""
+    """The stored tables of the trip load, with the rows of all loads."""
 
     rides: DataFrame
     route_totals: DataFrame
     service_totals: DataFrame
 
 
-def load_trips(trips: DataFrame, zones: DataFrame, lake: Lake, run_date: date) -> TripTables:
-    """Append one day's delivery to the ride table and to both roll-ups.
+@dataclass(frozen=True)
+class Load:
+    """One load into a lake, identified by its run date and the name of its delivery.
+
+    Both are part of every table's partitioning. A load that stopped anywhere is simply run again:
+    it replaces its own partitions and no others.
+    """
+
+    lake: Lake
+    run_date: date
+    delivery: str = DEFAULT_DELIVERY
+
+    def append_rides(self, trips: DataFrame, zones: DataFrame) -> DataFrame:
+        """Append the load's rides, in a folder for its run date."""
+        return self._append("rides", rides.ride_table(trips, zones, self.run_date), RUN_DATE)
+
+    def append_route_totals(self, parts: DataFrame) -> DataFrame:
+        """Append the load's totals per route, in a folder for its run date."""
+        return self._append("route_totals", totals.route_totals(parts, self.run_date), RUN_DATE)
+
+    def append_service_totals(self, parts: DataFrame) -> DataFrame:
+        """Append the load's totals per service, in a folder per service and, below it, run date."""
+        by_service = totals.service_totals(parts, self.run_date)
+        return self._append("service_totals", by_service, SERVICE, RUN_DATE)
+
+    def _append(self, name: str, table: DataFrame, *folders: str) -> DataFrame:
+        marked = table.withColumn("delivery", F.lit(self.delivery))
+        return self.lake.add_partitions(name, marked, [*folders, "delivery"]).drop("delivery")
 
-    The run date identifies a load and is part of every table's partitioning. A load that
-    stopped anywhere is simply run again: it replaces its own partitions and no others.
+
+def load_trips(
+    trips: DataFrame, zones: DataFrame, lake: Lake, run_date: date, delivery: str = DEFAULT_DELIVERY
+) -> TripTables:
+    """Append a delivery to the ride table and to both roll-ups; repeating it doubles nothing.
+
+    Several deliveries of one run date need different names.
     """
-    spark = trips.sparkSession
+    spark, load = trips.sparkSession, Load(lake, run_date, delivery)
     with labelled_run(spark, "load-trips"), kept(totals.sums_by(trips, SERVICE, *ZONE_IDS)) as sums:
         log_input_files(trips, "trips")
         log_input_files(zones, "zones")
         stored, trip_count = side_by_side(
             spark,
-            lambda: append_rides(trips, zones, lake, run_date),
+            lambda: load.append_rides(trips, zones),
             lambda: sums.agg(F.sum("trip_count")).first()[0] or 0,
         )
-        logger.info("read %d trips for %s", trip_count, run_date)
+        logger.info("read %d trips for delivery %s of %s", trip_count, delivery, run_date)
         parts = rides.attach_zones(sums, zones)
         roll_ups = side_by_side(
             spark,
-            lambda: append_route_totals(parts, lake, run_date),
-            lambda: append_service_totals(parts, lake, run_date),
+            lambda: load.append_route_totals(parts),
+            lambda: load.append_service_totals(parts),
         )
         return TripTables(stored, *roll_ups)
 
 
-def append_rides(trips: DataFrame, zones: DataFrame, lake: Lake, run_date: date) -> DataFrame:
-    """Append one load's rides, in a folder for its run date."""
-    return lake.add_partitions("rides", rides.ride_table(trips, zones, run_date), [RUN_DATE])
-
-
-def append_route_totals(parts: DataFrame, lake: Lake, run_date: date) -> DataFrame:
-    """Append one load's totals per route, in a folder for its run date."""
-    return lake.add_partitions("route_totals", totals.route_totals(parts, run_date), [RUN_DATE])
-
-
-def append_service_totals(parts: DataFrame, lake: Lake, run_date: date) -> DataFrame:
-    """Append one load's totals per service, in a folder per service and, below it, run date."""
-    by_service = totals.service_totals(parts, run_date)
-    return lake.add_partitions("service_totals", by_service, [SERVICE, RUN_DATE])
-
-
 def loads_overview(tables: TripTables) -> DataFrame:
     """Per run date and service, the rides in the ride table and the miles in the service totals."""
     ride_counts = count_rows(tables.rides, RUN_DATE, SERVICE, alias="ride_count")
-    miles = tables.service_totals.select(RUN_DATE, SERVICE, "total_trip_miles")
+    miles = tables.service_totals.groupBy(RUN_DATE, SERVICE).agg(
+        F.sum("total_trip_miles").alias("total_trip_miles")
+    )
     return ride_counts.join(miles, [RUN_DATE, SERVICE], "outer")
 
 

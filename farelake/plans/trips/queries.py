@@ -33,7 +33,8 @@ def route_totals(
 ) -> DataFrame:
     """Write and return the load's totals per pickup and drop-off zone."""
     parts = totals.route_parts(*trips_and_zones(spark, data_dir))
-    return load.append_route_totals(parts, Lake(fresh_folder(spark, "route-totals")), run_date)
+    lake = Lake(fresh_folder(spark, "route-totals"))
+    return load.Load(lake, run_date).append_route_totals(parts)
 
 
 def service_totals(
@@ -41,7 +42,8 @@ def service_totals(
 ) -> DataFrame:
     """Write and return the load's totals per service."""
     parts = totals.service_parts(*trips_and_zones(spark, data_dir))
-    return load.append_service_totals(parts, Lake(fresh_folder(spark, "service-totals")), run_date)
+    lake = Lake(fresh_folder(spark, "service-totals"))
+    return load.Load(lake, run_date).append_service_totals(parts)
 
 
 def service_totals_keeping_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import json
+import shutil
 import subprocess
 import sys
 from pathlib import Path
@@ -7,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from farelake import cli
+from farelake.plans.trips.load import TripTables
 from farelake.sources.lake import Lake
 from farelake.sources.tables import table_path
 from farelake.streaming.fraud import ALERT_TABLES
@@ -81,6 +83,17 @@ def test_command_writes_its_tables(run, lake, line, tables):
     assert written_tables(lake) == tables
 
 
+def test_another_delivery_of_the_same_day_is_appended_and_a_repeat_is_not(
+    spark, run, lake, small_data, tmp_path
+):
+    second = shutil.copy(table_path(small_data, "trips"), tmp_path)
+    counts = []
+    for paths in ([], ["--trips", second], ["--trips", second]):
+        run("load-trips", "--run-date", "2024-07-02", *paths)
+        counts.append([lake.read(spark, table).count() for table in TripTables._fields])
+    assert counts[1] == counts[2] == [2 * count for count in counts[0]]
+
+
 def test_rides_go_to_the_chosen_sink(run, lake):
     run("deliver-rides", "--sink", "json", "--sink-option", f"path={lake.path('delivered')}")
     assert written_tables(lake, "json") == {"delivered"}

@@ -146,7 +146,7 @@ def test_zones_may_be_text_in_a_csv_file(spark, zones, tmp_path):
 @pytest.mark.parametrize("failing_table", ["rides", "route_totals", "service_totals"])
 def test_stopped_load_can_be_repeated(spark, zones, lake, failing_table):
     load.load_trips(trips_of(spark, {}, {rides.SERVICE: "HV0002"}), zones, lake, MONDAY)
-    first_files = sorted(Path(lake.root).glob(f"**/*={MONDAY}/*.parquet"))
+    first_files = sorted(Path(lake.root).glob(f"**/*={MONDAY}/**/*.parquet"))
     second = trips_of(spark, {}, {})
     failing = FailingLake(lake.root, failures=Counter([failing_table]))
     with pytest.raises(OSError):
@@ -161,7 +161,7 @@ def test_stopped_load_can_be_repeated(spark, zones, lake, failing_table):
         (MONDAY, "Uber", 6.0),
         (TUESDAY, "Uber", 12.0),
     ]
-    assert sorted(Path(lake.root).glob(f"**/*={MONDAY}/*.parquet")) == first_files != []
+    assert sorted(Path(lake.root).glob(f"**/*={MONDAY}/**/*.parquet")) == first_files != []
     assert Path(lake.path("service_totals"), "hvfhs_license_num=Uber").is_dir()
 
 
