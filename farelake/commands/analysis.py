@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.commands.options import Arguments, command
+from farelake.commands.options import Arguments, command, output_lake
 from farelake.plans.landing import queries as landing
 from farelake.plans.metrics import queries as metrics
 from farelake.plans.reviews import queries as reviews
@@ -83,7 +83,7 @@ def _parameters(function: Query, texts: Mapping[str, str]) -> dict[str, Any]:
 
 def _present(result: DataFrame, args: Arguments) -> None:
     if args.save_to:
-        write_table(result, args.save_to, args.format)
+        write_table(result, args.save_to, args.format, mode="errorifexists")
     else:
         result.show(truncate=40)
 
@@ -108,7 +108,7 @@ def sql(spark: SparkSession, args: Arguments) -> None:
 def profile(spark: SparkSession, args: Arguments) -> None:
     """Write the full exploratory profile of any table."""
     table = read_table(spark, args.input, args.input_format)
-    write_table(profile_report(table), args.output, args.format)
+    output_lake(args).overwrite("profile", profile_report(table))
 
 
 @command("--input", "--input-format", "--complete", "--unique", "--non-negative", "--satisfies")

@@ -46,7 +46,7 @@ def rebuild_zone_table(spark: SparkSession, args: Arguments) -> None:
 @command("--trips", "--output")
 def export_trips(spark: SparkSession, args: Arguments) -> None:
     """Write all trips in one order, newest request first."""
-    extracts.export_newest_first(_trips(spark, args), args.output)
+    extracts.export_newest_first(_trips(spark, args), Lake(args.output).path("sorted_trips"))
 
 
 @command("--config")
@@ -81,7 +81,8 @@ def load_landing(spark: SparkSession, args: Arguments) -> None:
 @command("--input", "--output")
 def compact_landing(spark: SparkSession, args: Arguments) -> None:
     """Bundle the small files of a landing folder; the originals stay."""
-    compaction.compact(read_landing_folder(spark, args.input), args.output).show(truncate=False)
+    files = read_landing_folder(spark, args.input)
+    compaction.compact(files, Lake(args.output).path("bundles")).show(truncate=False)
 
 
 @command("--input", "--input-format", "--size", "--store", "--object", "--output", "--format")

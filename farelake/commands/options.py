@@ -56,9 +56,9 @@ OPTIONS = {
     # Any table
     "--input": {"required": True, "help": "the file or folder to read"},
     "--input-format": {"default": "parquet", "help": "format of the tables read"},
-    "--output": {"required": True, "help": "the folder to write to"},
+    "--output": {"required": True, "help": "the lake, in which each table has its own folder"},
     "--format": {"default": "parquet", "help": "format of the written tables"},
-    "--save-to": {"help": "write the result there instead of showing its first rows"},
+    "--save-to": {"help": "a new folder for the result; without it the first rows are shown"},
     # Trips and ratings
     "--trips": {"required": True, "nargs": "+", "help": "Parquet files, folders or globs"},
     "--zones": {"required": True, "help": "Parquet, or a .csv file with header"},

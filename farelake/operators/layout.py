@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from farelake.operators.inspection import estimated_bytes
 from farelake.session import core_count
+from farelake.sources.storage import input_files
 
 PIECE_BYTES = 128 * 1024 * 1024
 LEAST_PIECE_BYTES = 256 * 1024
@@ -41,7 +42,7 @@ def on_all_cores(table: DataFrame) -> DataFrame:
     """
     cores = core_count(table.sparkSession)
     is_modest = SMALL_TABLE_BYTES < estimated_bytes(table) < cores * PIECE_BYTES
-    return table.repartition(cores) if is_modest and len(table.inputFiles()) < cores else table
+    return table.repartition(cores) if is_modest and len(input_files(table)) < cores else table
 
 
 def piece_sizes(table: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from farelake.runs import for_each, side_by_side
 from farelake.session import session_settings
 from farelake.sources.formats import require_format, write_partitioned, write_table
 from farelake.sources.inline import inline_table
+from farelake.sources.storage import input_files
 from farelake.sources.tables import rows_per_file
 
 SPLIT_FIGURES = """
@@ -76,7 +77,7 @@ def compare_layouts(table: DataFrame, key: str, folder: str) -> DataFrame:
         )
 
     def describe(stored: DataFrame) -> DataFrame:
-        files = stored.inputFiles()
+        files = input_files(stored)
         folders = {path.rpartition("/")[0] for path in files}
         sizes = {
             # Even an empty table leaves one file.

@@ -27,7 +27,7 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """
     root = re.sub(_SCHEME_AND_HOST, "", storage.qualified(spark, folder))
     found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    listed = (re.sub(_SCHEME_AND_HOST, "", unquote(uri)) for uri in found.inputFiles())
+    listed = (re.sub(_SCHEME_AND_HOST, "", unquote(uri)) for uri in storage.input_files(found))
     filled = found.select(
         F.regexp_replace("path", _SCHEME_AND_HOST, "").alias("path"),
         F.col("modificationTime").alias("modified_at"),

@@ -1,11 +1,11 @@
-"""Small bookkeeping files beside a table, on any file system that Spark can write to."""
+"""Paths, listings and small bookkeeping files, on any file system that Spark can write to."""
 
 import json
 import uuid
 from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -31,6 +31,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def input_files(table: DataFrame) -> list[str]:
+    """``table.inputFiles()``, fetched from the JVM in one call rather than one per file."""
+    return table.sparkSession._jvm.java.lang.String.join("\n", table._jdf.inputFiles()).splitlines()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farelake.sources import schemas
+from farelake.sources import schemas, storage
 from farelake.sources.formats import read_table
 from farelake.sources.inline import as_struct
 
@@ -54,7 +54,7 @@ def read_enforced(spark: SparkSession, path: str, schema: StructType | str) -> D
 
 def log_input_files(table: DataFrame, name: str) -> None:
     """Log the files behind a table: the first few at level INFO and the rest at DEBUG."""
-    files = sorted(table.inputFiles())
+    files = sorted(storage.input_files(table))
     logger.info("%s: %d input files", name, len(files))
     for place, path in enumerate(files):
         logger.log(logging.INFO if place < FILES_NAMED_IN_LOG else logging.DEBUG, "  %s", path)

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from farelake import cli
 from farelake.plans.trips.load import TripTables
@@ -104,10 +105,15 @@ def test_fraud_alerts_can_be_written_in_another_format(run, lake):
     assert set(ALERT_TABLES) - {"customer_alerts"} < written_tables(lake, "json")
 
 
-@pytest.mark.parametrize("name, column", [("export-trips", "tips"), ("profile", "section")])
-def test_command_writes_one_table(spark, run, lake, name, column):
+@pytest.mark.parametrize(
+    "name, table, column",
+    [("export-trips", "sorted_trips", "tips"), ("profile", "profile", "section")],
+)
+def test_command_writes_one_table_and_spares_the_others(spark, run, lake, name, table, column):
+    lake.overwrite("earlier", spark.range(1))
     run(name)
-    assert not spark.read.parquet(lake.root).select(column).isEmpty()
+    assert not lake.read(spark, table).select(column).isEmpty()
+    assert written_tables(lake) == {"earlier", table}
 
 
 def test_a_refreshed_lake_answers_sql(run, lake, ratings_file, small_data, capsys):
@@ -122,6 +128,8 @@ def test_a_refreshed_lake_answers_sql(run, lake, ratings_file, small_data, capsy
 def test_a_named_query_is_saved(spark, run, lake):
     run("query", "reviews.star_counts", "--save-to", lake.path("stars"), "--format", "csv")
     assert Lake(lake.root, "csv").read(spark, "stars").columns == ["stars", "row_count", "position"]
+    with pytest.raises(AnalysisException, match="already exists"):
+        run("query", "reviews.star_counts", "--save-to", lake.root)
 
 
 def test_a_query_takes_parameters_and_names_those_it_has(run, capsys):
@@ -146,7 +154,7 @@ def test_a_landing_folder_is_loaded_and_compacted(spark, run, lake, tmp_path):
     (folder / "1.json").write_text('[{"seats": 5}, {"seats": 2}]')
     run("load-landing", "--input", tmp_path / "incoming")
     assert rows(lake.read(spark, "vehicles").select("seats")) == [(2,), (5,)]
-    run("compact-landing", "--input", tmp_path / "incoming", "--output", lake.path("bundles"))
+    run("compact-landing", "--input", tmp_path / "incoming")
     assert lake.read(spark, "bundles").first().path == "landing/postgres/vehicle/json/1.json"
 
 
