@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.inspection import estimated_bytes
-from farelake.session import core_count
+from farelake.session import core_count, session_settings
 
 PIECE_BYTES = 128 * 1024 * 1024
 LEAST_PIECE_BYTES = 256 * 1024
@@ -79,7 +79,10 @@ def kept(table: DataFrame, where: str = "memory") -> Iterator[DataFrame]:
     """
     if where not in STORAGE_LEVELS:
         raise ValueError(f"unknown storage {where!r}; choose from {', '.join(STORAGE_LEVELS)}")
-    table.persist(STORAGE_LEVELS[where])
+    # Lets adaptive execution merge the small partitions and split the hot ones of a kept table.
+    adaptive = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with session_settings(table.sparkSession, adaptive):
+        table.persist(STORAGE_LEVELS[where])
     try:
         yield table
     finally:

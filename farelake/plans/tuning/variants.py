@@ -69,8 +69,6 @@ def _settings(variant: Variant, partitions: int, piece_bytes: int) -> dict[str,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(piece_bytes),
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(piece_bytes),
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
-        # Lets adaptive execution split the hot keys of a join that is being kept.
-        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     }
 
 

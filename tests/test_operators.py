@@ -165,3 +165,8 @@ def test_a_kept_table_is_released_even_after_an_error(spark, where):
         assert table.storageLevel.useMemory == (where == "memory")
         raise KeyError
     assert not table.storageLevel.useDisk
+
+
+def test_a_small_kept_aggregate_is_one_piece(spark):
+    with layout.kept(spark.range(99).groupBy(F.expr("id % 40")).count()) as counts:
+        assert rows(layout.piece_sizes(counts)) == [(0, 40)]
