@@ -6,6 +6,12 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farelake.functions.sql_text import quoted, value_bytes
+
+# What a row takes in a join's hash table, beyond its values.
+ROW_OVERHEAD_BYTES = 32
+CELL_OVERHEAD_BYTES = 8
+
 # Physical join operators by the strategy name this library uses for them.
 JOIN_NODES = {
     "BroadcastHashJoin": "broadcast",
@@ -22,6 +28,7 @@ class PlanCost(NamedTuple):
     shuffle_bytes: int
     shuffle_rows: int
     spilled_bytes: int
+    most_broadcast_rows: int
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -37,9 +44,21 @@ def broadcast_threshold(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table is known to be within the session's broadcast threshold."""
-    return estimated_bytes(table) <= broadcast_threshold(table.sparkSession)
+def measured_bytes(table: DataFrame) -> int:
+    """The size of a table's rows in memory, found by reading all of them."""
+    values = [value_bytes(quoted(field.name), field.dataType) for field in table.schema]
+    row = " + ".join([f"{ROW_OVERHEAD_BYTES + CELL_OVERHEAD_BYTES * len(values)}L", *values])
+    return table.selectExpr(f"zeroifnull(sum({row}))").first()[0]
+
+
+def fits_broadcast(table: DataFrame, limit: int | None = None) -> bool:
+    """Whether a table is within ``limit`` bytes, by default the session's broadcast threshold.
+
+    The estimate can only rule a table out, since files may be compressed many thousandfold.
+    A table that it lets through is measured.
+    """
+    limit = broadcast_threshold(table.sparkSession) if limit is None else limit
+    return estimated_bytes(table) <= limit and measured_bytes(table) <= limit
 
 
 def plan_text(table: DataFrame, mode: str = "formatted") -> str:
@@ -74,8 +93,10 @@ def join_strategies(table: DataFrame) -> list[str]:
 def plan_cost(table: DataFrame) -> PlanCost:
     """Shuffle and spill of a collected table, including that of filling the caches it read."""
     figures = ("shuffleBytesWritten", "shuffleRecordsWritten", "spillSize")
-    totals = Counter()
+    totals, broadcasts = Counter(), [0]
     for node in _physical_nodes(table):
         metrics = node.metrics()
         totals.update({key: metrics.apply(key).value() for key in figures if metrics.contains(key)})
-    return PlanCost(*(totals[key] for key in figures))
+        if node.nodeName() == "BroadcastExchange":
+            broadcasts.append(metrics.apply("numOutputRows").value())
+    return PlanCost(*(totals[key] for key in figures), max(broadcasts))

@@ -9,16 +9,21 @@ from pyspark.sql import functions as F
 from farelake.functions.columns import named
 from farelake.functions.sql_text import quoted
 from farelake.operators import skew
-from farelake.operators.inspection import broadcast_threshold, estimated_bytes, fits_broadcast
+from farelake.operators.inspection import (
+    broadcast_threshold,
+    estimated_bytes,
+    fits_broadcast,
+    measured_bytes,
+)
 
 logger = logging.getLogger(__name__)
 
 KINDS = ("inner", "left", "right", "outer")
 STRATEGIES = ("auto", "broadcast", "sort_merge", "shuffle_hash", "salted")
-SHUFFLE_HINTS = {"sort_merge": "merge", "shuffle_hash": "shuffle_hash"}
 
-# Even on request nothing larger is broadcast: compressed files grow about tenfold in memory.
-BROADCAST_CEILING_BYTES = 128 * 1024 * 1024
+# Uncompressed sizes up to which a table is broadcast on request, and as a small side table.
+REQUESTED_BROADCAST_BYTES = 1024 * 1024 * 1024
+SMALL_BROADCAST_BYTES = 32 * 1024 * 1024
 
 
 def join_tables(
@@ -32,13 +37,15 @@ def join_tables(
     spread: int | None = None,
     right_is_unique: bool = False,
     left_keys: DataFrame | None = None,
+    broadcast_bytes: int = REQUESTED_BROADCAST_BYTES,
 ) -> DataFrame:
     """Join on equal, non-null keys. A key with one name on both sides appears once, first.
 
     Strategies:
 
     * ``auto`` broadcasts a side within the session's threshold and is ``salted`` beyond it.
-    * ``broadcast`` does the same with ``BROADCAST_CEILING_BYTES`` as the limit.
+      The size is that of the rows in memory, and is measured first.
+    * ``broadcast`` does the same with ``broadcast_bytes`` as the limit, and warns beyond it.
     * ``salted`` first counts the keys, then divides each hot one up to ``spread`` ways.
     * ``sort_merge`` and ``shuffle_hash`` are ``salted`` with that kind of shuffle join, hashing
       the right side.
@@ -57,10 +64,10 @@ def join_tables(
 
     if strategy in ("auto", "broadcast"):
         requested = strategy == "broadcast"
-        limit = BROADCAST_CEILING_BYTES if requested else broadcast_threshold(left.sparkSession)
-        if kind in ("inner", "left") and estimated_bytes(right) <= limit:
+        limit = broadcast_bytes if requested else None
+        if kind in ("inner", "left") and fits_broadcast(right, limit):
             return _join(left, F.broadcast(right), keys, kind)
-        if kind in ("inner", "right") and estimated_bytes(left) <= limit:
+        if kind in ("inner", "right") and fits_broadcast(left, limit):
             return _join(F.broadcast(left), right, keys, kind)
         if requested:
             logger.warning("no side of the %s join on %s can be broadcast", kind, left_key)
@@ -71,7 +78,8 @@ def join_tables(
         spread,
     )
     logger.info("dividing %d hot values of %s", len(splits), left_key)
-    hint = SHUFFLE_HINTS.get(strategy)
+    # Without a hint Spark would go by file sizes, and broadcast what was just found too large.
+    hint = "shuffle_hash" if strategy == "shuffle_hash" else "merge"
     if kind == "inner" and not splits:
         return _join(left, right, keys, kind, hint)
     left, right = skew.salt_left(left, left_key, splits), skew.salt_right(right, right_key, splits)
@@ -102,11 +110,18 @@ def join_lookups(
 
 def _asked_for(lookup: DataFrame, keys: DataFrame) -> DataFrame:
     """Spare a large lookup the shuffle if the facts are few, as those of a micro-batch are."""
-    if fits_broadcast(keys) and not fits_broadcast(lookup):
-        return lookup.join(F.broadcast(keys), keys.columns, "semi")
+    limit = broadcast_threshold(lookup.sparkSession)
+    wanted = keys.distinct()
+    if estimated_bytes(keys) <= limit < estimated_bytes(lookup) and measured_bytes(wanted) <= limit:
+        return lookup.join(F.broadcast(wanted), keys.columns, "semi")
     return lookup
 
 
+def broadcast_if_small(table: DataFrame, limit: int = SMALL_BROADCAST_BYTES) -> DataFrame:
+    """Mark a stored table for broadcast if its measured size allows, else for a shuffle join."""
+    return F.broadcast(table) if fits_broadcast(table, limit) else table.hint("merge")
+
+
 def _join(
     left: DataFrame,
     right: DataFrame,

@@ -2,7 +2,8 @@
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -54,6 +55,18 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not create {path}")
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Make a new folder under ``parent`` for a block, and remove that folder after it."""
+    folder = f"{parent}/{label}-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def decide_once(spark: SparkSession, path: str, decide: Callable[[], Any]) -> Any:
     """A choice that every later run must share: made on first use and kept as JSON."""
     if not exists(spark, path):

@@ -1,14 +1,25 @@
 """Working folders on the storage that the whole cluster shares."""
 
+import itertools
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.session import is_local
+from farelake.session import is_local, session_settings
 from farelake.sources.formats import write_table
+from farelake.sources.storage import temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+RUN_FOLDER_SETTING = "farelake.runFolder"
+
+# Once a table is stored, nothing can need the shuffle files behind it again.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+# Stores a table and returns the stored copy.
+Keep = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,11 +34,38 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _working_root(spark: SparkSession) -> str:
+    return spark.conf.get(RUN_FOLDER_SETTING, None) or f"{shared_folder(spark)}/farelake"
+
+
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A path under the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/farelake/{label}-{uuid.uuid4().hex}"
+    return f"{_working_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(table: DataFrame, label: str) -> DataFrame:
     """Compute a table once and continue from the stored copy, which outlives any executor."""
-    return write_table(table, fresh_folder(table.sparkSession, label))
+    return _store(table, fresh_folder(table.sparkSession, label))
+
+
+def _store(table: DataFrame, path: str) -> DataFrame:
+    with session_settings(table.sparkSession, _RELEASE_SHUFFLES):
+        return write_table(table, path)
+
+
+@contextmanager
+def scratch(spark: SparkSession, label: str) -> Iterator[Keep]:
+    """Like ``materialize``, for tables that are needed inside a block only and go when it ends."""
+    numbers = itertools.count()
+    with temporary_folder(spark, _working_root(spark), label) as folder:
+        yield lambda table: _store(table, f"{folder}/{next(numbers)}")
+
+
+@contextmanager
+def run_folder(spark: SparkSession) -> Iterator[None]:
+    """Gather all working folders of a block in one, and remove it when the block ends."""
+    with (
+        temporary_folder(spark, _working_root(spark), "run") as folder,
+        session_settings(spark, {RUN_FOLDER_SETTING: folder}),
+    ):
+        yield

@@ -2,11 +2,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelake.functions.columns import row_scatter
-from farelake.operators import joins, skew
-from farelake.operators.inspection import join_strategies, plan_cost
+from farelake.operators import skew
+from farelake.operators.inspection import (
+    broadcast_threshold,
+    estimated_bytes,
+    fits_broadcast,
+    join_strategies,
+    plan_cost,
+)
 from farelake.operators.joins import KINDS, STRATEGIES, join_lookups, join_tables
 from farelake.operators.layout import piece_sizes
 from farelake.session import session_settings
+from farelake.sources.formats import write_table
 from farelake.sources.inline import inline_table
 from tests.support import assert_same_rows, rows
 
@@ -87,14 +94,21 @@ def test_the_chosen_strategy_is_planned(sides, strategy):
     assert join_strategies(join_tables(*sides, "key", "other", strategy=strategy))[0] == strategy
 
 
-def test_a_large_side_is_not_broadcast_even_on_request(spark, sides, monkeypatch, caplog):
-    monkeypatch.setattr(joins, "BROADCAST_CEILING_BYTES", 100)
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
-        joined = join_tables(*sides, "key", "other", strategy="broadcast")
-        assert join_strategies(joined)[0] == "sort_merge"
+def test_a_large_side_is_not_broadcast_even_on_request(sides, caplog):
+    joined = join_tables(*sides, "key", "other", strategy="broadcast", broadcast_bytes=100)
+    assert join_strategies(joined)[0] == "sort_merge"
     assert "can be broadcast" in caplog.text
 
 
+def test_well_compressed_facts_are_never_broadcast_whole(spark, tmp_path):
+    facts = write_table(spark.range(10_000_000).selectExpr("id % 100 AS key"), str(tmp_path))
+    lookup = spark.range(3_000_000).selectExpr("id AS key", "id AS value")
+    assert estimated_bytes(facts) < broadcast_threshold(spark) and not fits_broadcast(facts)
+    total = join_lookups(facts, [(lookup, "key")], kind="inner", unique=True).agg(F.sum("value"))
+    assert total.collect()[0][0] == 100_000 * sum(range(100))
+    assert plan_cost(total).most_broadcast_rows <= 100
+
+
 def test_the_order_of_lookups_changes_no_row(spark):
     facts = inline_table(spark, [(1, 1), (1, 9), (None, 2), (9, 9)], "store int, land int")
     stores = inline_table(spark, [(1, "a"), (1, "b"), (None, "c")], "store int, shop string")
