@@ -1,29 +1,37 @@
 """Strict decoding of JSON text, entirely in the JVM and for batches and streams alike.
 
 ``from_json`` alone is too forgiving in two ways. It ignores whatever follows the first value, so
-the text is put inside an envelope whose end must be reached. And it turns any value into text
-for a string field, so text that could have been something else gets a second look.
+the text is put in a list before an end mark that no payload can know. And it turns any value into
+text for a string field, so text that could have been something else gets a second look.
 """
 
-from collections.abc import Collection
+import json
+import uuid
+from collections.abc import Collection, Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from farelake.functions.columns import computed_once, named
 from farelake.functions.sql_text import literal, quoted, struct_of
 
-# No extensions of the standard, and no limit on the length of a text.
+# No extensions of the standard, and no limit on texts, numbers or nesting.
 STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxStringLen": str(2**31 - 1),
+    **dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1)),
 }
 
 JSON_NUMBER = r"^-?\d++(?:[.eE][\deE+-]++)?\z"
+BETWEEN_QUOTES = r'(?:[^"\\]++|\\.)*+'
 BRACE_AFTER_QUOTE = r'"(?:\{|\\u007[bB])'
 
+# Spark parses to any depth, but gives no value as text that is nested deeper than this.
+COPIED_DEPTH = 1000
+
+_SECRET = f"_{uuid.uuid4().hex[:16]}"
+
 
 def with_json_object(
     table: DataFrame, source: str, schema: StructType, alias: str, ids: Collection[str] = ()
@@ -35,22 +43,50 @@ def with_json_object(
     """
     text = f"string({quoted(source)})"
 
+    def at(*path: str) -> str:
+        return ".".join(map(quoted, path))
+
+    def doubtful(path: tuple[str, ...]) -> str:
+        value = at(alias, *path)
+        looks = f"ascii({value}) IN (ascii('['), ascii('{{')) OR {value} IN ('true', 'false')"
+        if len(path) > 1 or path[0] not in ids:
+            looks += f" OR {value} < 'A' AND {value} RLIKE {literal(JSON_NUMBER)}"
+        return f"({looks})"
+
     def checked(path: tuple[str, ...], data_type: DataType) -> str:
-        value = ".".join(map(quoted, (alias, *path)))
+        value = at(alias, *path)
         if isinstance(data_type, StructType):
             fields = {f.name: checked((*path, f.name), f.dataType) for f in data_type}
             return f"if(isnull({value}), NULL, {struct_of(fields)})"
         if not isinstance(data_type, StringType):
             return value
-        doubtful = f"ascii({value}) IN (ascii('['), ascii('{{')) OR {value} IN ('true', 'false')"
-        if len(path) > 1 or path[0] not in ids:
-            doubtful += f" OR {value} < 'A' AND {value} RLIKE {literal(JSON_NUMBER)}"
-        json_path = literal("$" + "".join(f"['{name}']" for name in path))
-        written = f"schema_of_variant(try_variant_get(try_parse_json({text}), {json_path}))"
-        return f"if(({doubtful}) AND {written} != 'STRING', NULL, {value})"
+        marked = at("_marked", *(f"_{name}" for name in path))
+        unmarked = f"isnotnull(_marked) AND NOT startswith({marked}, '_')"
+        return f"if({unmarked} AND {doubtful(path)}, NULL, {value})"
+
+    # In the second look every string, and so every name, begins with an underscore.
+    in_doubt = F.expr(" OR ".join(map(doubtful, _text_fields(schema))) or "false")
+    copy = F.when(in_doubt, F.regexp_replace(F.expr(text), f'"({BETWEEN_QUOTES})"', '"_$1"'))
+    return (
+        _with_value(table, text, schema, alias)
+        .withColumn("_marked", computed_once(F.from_json(copy, _marked(schema), STANDARD_JSON)))
+        .withColumn(alias, F.expr(checked((), schema)))
+        .drop("_marked")
+    )
+
 
-    parsed = _with_value(table, text, schema, alias)
-    return parsed.withColumn(alias, F.expr(checked((), schema)))
+def _text_fields(schema: StructType) -> Iterator[tuple[str, ...]]:
+    for field in schema:
+        if isinstance(field.dataType, StructType):
+            yield from ((field.name, *path) for path in _text_fields(field.dataType))
+        elif isinstance(field.dataType, StringType):
+            yield (field.name,)
+
+
+def _marked(data_type: DataType) -> DataType:
+    if not isinstance(data_type, StructType):
+        return data_type
+    return StructType([StructField(f"_{f.name}", _marked(f.dataType)) for f in data_type])
 
 
 def with_json_records(table: DataFrame, source: str, alias: str) -> DataFrame:
@@ -67,7 +103,34 @@ def with_json_records(table: DataFrame, source: str, alias: str) -> DataFrame:
     objects = F.filter(
         named(alias), lambda text, place: F.coalesce(F.get("_kinds", place), text).startswith("{")
     )
-    return parsed.withColumn(alias, objects).drop("_copy", "_kinds")
+    may_be_deep = F.isnull(quoted(alias)) & (F.octet_length(body) > COPIED_DEPTH)
+    unread = parsed.withColumn("_deep", F.when(may_be_deep, body))
+    skipped = _with_value(unread, """concat('{"":', _deep, '}')""", StructType(), "_valid")
+    records = F.coalesce(objects, F.when(F.isnotnull("_valid"), _cut_at_braces("_deep")))
+    return skipped.withColumn(alias, records).drop("_copy", "_kinds", "_deep", "_valid")
+
+
+def _cut_at_braces(source: str) -> Column:
+    """The records of a well-formed text by counting brackets, unless more follows its value."""
+    up_to_bracket = literal(rf'(?:"{BETWEEN_QUOTES}"|[^"\[\]{{}}]++)*+[\[\]{{}}]')
+    step = "if(right(piece, 1) IN ('[', '{'), 1, -1)"
+    on_record_level = f"least(at.depth, at.depth + {step}) = int(NOT {_is_object(source)})"
+    is_cut = f"right(piece, 1) IN ('{{', '}}') AND {on_record_level}"
+    return F.expr(f"""aggregate(
+        regexp_extract_all({source}, {up_to_bracket}, 0),
+        struct(0 AS depth, 0 AS place, 0 AS ends, cast(array() AS ARRAY<INT>) AS cuts),
+        (at, piece) -> struct(
+            at.depth + {step} AS depth,
+            at.place + length(piece) AS place,
+            if(at.ends = 0 AND at.depth + {step} = 0, at.place + length(piece), at.ends) AS ends,
+            if({is_cut}, array_append(at.cuts, at.place + length(piece)), at.cuts) AS cuts
+        ),
+        at -> if(substr({source}, at.ends + 1) RLIKE r'\\S', NULL, zip_with(
+            filter(at.cuts, (cut, n) -> n % 2 = 0),
+            filter(at.cuts, (cut, n) -> n % 2 = 1),
+            (first, last) -> substr({source}, first, last - first + 1)
+        ))
+    )""")
 
 
 def with_typed_records(table: DataFrame, source: str, schema: StructType, alias: str) -> DataFrame:
@@ -75,10 +138,14 @@ def with_typed_records(table: DataFrame, source: str, schema: StructType, alias:
 
     A text is parsed once, and again only if it is broken or has other elements among its objects.
     """
+
+    def unmarked(record: Column) -> Column:
+        return record.dropFields(_SECRET) if schema.fields else F.struct()
+
     parsed = _with_elements(table, source, schema, alias)
     unread = parsed.withColumn("_unread", F.when(F.isnull(quoted(alias)), named(source)))
     sifted = F.transform("_texts", lambda text: F.from_json(text, schema, STANDARD_JSON))
-    records = F.coalesce(F.array_compact(quoted(alias)), sifted)
+    records = F.coalesce(F.transform(F.array_compact(quoted(alias)), unmarked), sifted)
     second_try = with_json_records(unread, "_unread", "_texts")
     return second_try.withColumn(alias, records).drop("_unread", "_texts")
 
@@ -98,11 +165,27 @@ def _with_elements(table: DataFrame, source: str, element_type: DataType, alias:
     return parsed.withColumn(alias, F.when(F.expr(is_single_value), named(alias)))
 
 
+def _end_mark(data_type: DataType) -> tuple[DataType, object, str]:
+    """The type widened to hold the mark, the mark as such a value, and SQL to find it in one."""
+    if isinstance(data_type, StructType):
+        widened = StructType([*data_type, StructField(_SECRET, StringType())])
+        return widened, {_SECRET: _SECRET}, f"{{}}.{_SECRET}"
+    if isinstance(data_type, ArrayType):
+        widened, mark, finder = _end_mark(data_type.elementType)
+        return ArrayType(widened), [mark], finder.format("get({}, 0)")
+    return data_type, _SECRET, "{}"
+
+
 def _with_value(table: DataFrame, text: str, data_type: DataType, alias: str) -> DataFrame:
-    """Add the SQL expression ``text`` as ``data_type``: null unless one complete JSON value."""
-    envelope = StructType().add("values", ArrayType(data_type)).add("_reached_end", BooleanType())
-    wrapped = F.expr(f"""concat('{{"values":[', {text}, ',null],"_reached_end":true}}')""")
+    """Add the SQL expression ``text`` as ``data_type``: null unless one complete JSON value.
+
+    Its outermost structs have one more field, for the end mark.
+    """
+    widened, mark, finder = _end_mark(data_type)
+    opening, closing = literal(f'{{"{_SECRET}":['), literal(f",{json.dumps(mark)}]}}")
+    wrapped = F.expr(f"concat({opening}, {text}, {closing})")
+    envelope = StructType().add(_SECRET, ArrayType(widened))
     parsed = table.withColumn(alias, computed_once(F.from_json(wrapped, envelope, STANDARD_JSON)))
-    values = f"{quoted(alias)}.values"
-    whole = f"{quoted(alias)}._reached_end AND size({values}) = 2 AND isnull(get({values}, 1))"
+    values = f"{quoted(alias)}.{_SECRET}"
+    whole = f"{finder.format(f'get({values}, 1)')} = '{_SECRET}'"
     return parsed.withColumn(alias, F.expr(f"if({whole}, get({values}, 0), NULL)"))

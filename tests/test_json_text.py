@@ -3,6 +3,7 @@
 import json
 import random
 
+import pytest
 from pyspark.sql import types as T
 
 from farelake.operators.inspection import plan_text
@@ -25,6 +26,7 @@ MALFORMED = [
     *(WHOLE + tail for tail in (" x", "}", ",", "]", ",null", WHOLE, " \n")),
     *(None, "null", "7", '"text"', f"[{WHOLE}]", "{'id': 1}", "{id: 1}", '{"id": 1,}'),
     *('{"fare": NaN}', '{"seats": 01}', '{"name": "line\nbreak"}', r'{"name": "\x"}'),
+    *('{"id": 1}],"values":[{"id": 2}', '{"id": 1},null],"other":[1', '{"id": 1},{}]}'),
 ]
 
 
@@ -89,6 +91,21 @@ def test_typed_records_skip_other_elements_and_cut_off_files(spark):
         assert records == (expected and [typed(record, schema) for record in expected]), body
 
 
+def test_repeated_keys_do_not_let_a_mistyped_value_pass(spark):
+    texts = ['{"id": true, "x": 1, "x": 2}', '{"name": "a", "name": 5}', '{"name": 5, "name": "5"}']
+    assert_decoded_like_python(spark, texts)
+
+
+@pytest.mark.parametrize("extra", ["[" * 1100 + "]" * 1100, "9" * 1100], ids=["deep", "long"])
+def test_no_parser_limit_makes_a_valid_record_broken(spark, extra):
+    text = f'{{"id":"7","name":true,"extra":{extra},"seats":2}}'
+    assert_decoded_like_python(spark, [text])
+    table = inline_table(spark, [(f'[1, "]", {text}, [{{}}], {{}}]',)], "body string")
+    assert rows(with_json_records(table, "body", "records").select("records")) == [([text, "{}"],)]
+    typed_records = with_typed_records(table, "body", as_struct("seats bigint"), "records")
+    assert rows(typed_records.select("records.seats")) == [([2, None],)]
+
+
 def test_a_very_long_text_is_kept_whole(spark):
     body = """concat('{"name": "', repeat('x', 21000000 + int(id)), '"}') AS body"""
     table = spark.range(1).selectExpr(body)
@@ -100,5 +117,6 @@ def test_text_is_parsed_once_however_often_it_is_used(spark, data_dir):
     messages = load_table(spark, data_dir, "ride_messages")
     decoded = with_json_object(messages, "value", as_struct(SCHEMA), "record").select("record.*")
     plan = plan_text(decoded.where("id = '1' AND fare > 2"))
-    assert plan.count("from_json(") == 1
+    # The other parser takes the second look at the few texts that are in doubt.
+    assert plan.count("from_json(") == 2
     assert "ReadSchema: struct<value:binary>" in plan
