@@ -59,3 +59,24 @@ def row_scatter(schema: T.StructType) -> Column:
         if isinstance(field.dataType, T.AtomicType) and field.dataType != T.VariantType()
     ]
     return F.expr(f"xxhash64({', '.join(['spark_partition_id()', *columns])})")
+
+
+def uniform(*columns: Column | str) -> Column:
+    """A number strictly between 0 and 1 that looks random and depends on the columns alone."""
+    return (F.shiftrightunsigned(F.xxhash64(*columns), 12) + 0.5) / 2**52
+
+
+def long_array(numbers: Sequence[int]) -> Column:
+    """A constant array that reaches the JVM as one text, rather than in one call per number."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<bigint>")
+
+
+def count_below(ascending: Sequence[int], value: Column) -> Column:
+    """How many of some sorted numbers, at least one, are less than a value; a binary search."""
+    numbers = long_array(ascending)
+
+    def advance(passed: Column, step: Column) -> Column:
+        return passed + F.when(F.get(numbers, passed + step - 1) < value, step).otherwise(0)
+
+    steps = [1 << bit for bit in reversed(range(len(ascending).bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)

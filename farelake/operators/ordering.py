@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from farelake.functions.columns import named, row_scatter
 from farelake.operators.inspection import estimated_bytes
 from farelake.operators.layout import planned_pieces
+from farelake.session import shuffle_width
 from farelake.sources.formats import write_table
 from farelake.sources.inline import inline_table
 from farelake.sources.workspace import fresh_folder, materialize
@@ -31,13 +32,18 @@ def first_rows_per_group(
     """The first ``count`` rows of each group with their ``position``.
 
     Spark cuts each task's rows to that many per group before the shuffle, up to a count that
-    the session sets. A larger one would send whole groups to single tasks and is refused.
+    the session sets. For a larger one, the same cut is first made in scattered parts of each group.
     """
-    setting = "spark.sql.optimizer.windowGroupLimitThreshold"
-    if count > int(table.sparkSession.conf.get(setting)):
-        raise ValueError(f"raise {setting} to take {count} rows per group")
-    position = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
-    return table.withColumn("position", position).where(F.col("position") <= count)
+
+    def first_of(rows: DataFrame, *keys: str) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return rows.withColumn("position", position).where(F.col("position") <= count)
+
+    spark = table.sparkSession
+    if count > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        part = F.pmod(row_scatter(table.schema), F.lit(shuffle_width(spark)))
+        table = first_of(table.withColumn("_part", part), *groups, "_part").drop("_part")
+    return first_of(table, *groups)
 
 
 def filtered_preview(
@@ -91,3 +97,27 @@ def with_position(table: DataFrame, order: Sequence[Column]) -> DataFrame:
         return with_stored_position(write_sorted(table, folder, order))
     position = F.row_number().over(Window.orderBy(*order))
     return table.select(position.cast("bigint").alias("position"), "*")
+
+
+def with_line_numbers(lines: DataFrame, group: str, *file_order: str) -> DataFrame:
+    """Add to rows read from text files their ``line_no``, from 1, among those of their ``group``.
+
+    A group lies in one file, or in several that the columns ``file_order`` put in order. A long
+    file is read in many splits. Only one row per group and split passes through a window, and the
+    lines take their numbers from it wherever they are read.
+    """
+    as_read = lines.select(
+        "*",
+        F.struct(*file_order, "_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_line"),
+    )
+    # Stored, since a second reading might split the files differently.
+    stored = materialize(as_read, "lines")
+    so_far = Window.partitionBy(group).orderBy("_split")
+    splits = (
+        stored.groupBy(group, "_split")
+        .agg(F.count("*").alias("_lines"), F.max("_line").alias("_last"))
+        .select(group, "_split", (F.sum("_lines").over(so_far) - F.col("_last")).alias("_shift"))
+    )
+    line_no = (F.col("_line") + F.col("_shift")).alias("line_no")
+    return stored.join(splits, [group, "_split"]).select(line_no, *lines.columns)

@@ -5,72 +5,81 @@ Unlike taking the lowest hashes, this gives each copy of a repeated row a chance
 line is never built: counts lead from a place to its bucket, then to its cell, then to its row.
 """
 
-import random
-from bisect import bisect_right
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farelake.functions.columns import row_hash
+from farelake.functions.columns import count_below, long_array, row_hash, uniform
 from farelake.functions.sql_text import quoted
 from farelake.operators.aggregates import count_rows
-from farelake.sources.inline import inline_table
 from farelake.sources.workspace import materialize
 
 # Even a trillion different rows leave only about 15,000 in a cell.
 BUCKETS = 16_384
 CELLS_PER_BUCKET = 4_096
 
-# The drawn places are sent to every executor, which limits the sample but not the table.
-MAX_SAMPLE_SIZE = 1_000_000
-
 
 def sample_rows(table: DataFrame, size: int, seed: int = 0) -> DataFrame:
     """Draw ``size`` rows without replacement, or all if there are fewer.
 
     One pass counts the buckets; the second shuffles only those with a drawn place.
     """
-    if not 0 <= size <= MAX_SAMPLE_SIZE:
-        raise ValueError(f"sample size must be from 0 to {MAX_SAMPLE_SIZE}, not {size}")
+    if size < 0:
+        raise ValueError(f"a sample cannot have {size} rows")
     rows = table.withColumns(
         {
             "_bucket": F.pmod(row_hash(table.columns, seed=1), F.lit(BUCKETS)),
             "_cell": F.pmod(row_hash(table.columns, seed=2), F.lit(CELLS_PER_BUCKET)),
         }
     )
-    drawn = _draw_places(dict(sorted(count_rows(rows, "_bucket").collect())), size, seed)
-    in_buckets = inline_table(table.sparkSession, drawn, "_bucket bigint, _place bigint")
+    counts = dict(count_rows(rows, "_bucket").collect())
+    *starts, total = accumulate((counts.get(bucket, 0) for bucket in range(BUCKETS)), initial=0)
+    drawn = _draw_places(table.sparkSession, total, size, seed)
+    located = drawn.withColumn("_bucket", count_below(starts, F.col("id") + 1) - 1)
+    within = (F.col("id") - F.get(long_array(starts), "_bucket")).alias("_place")
+    in_buckets = materialize(located.select(F.col("_bucket").cast("long"), within), "sample-places")
 
-    wanted = rows.join(F.broadcast(in_buckets), "_bucket", "semi")
+    wanted = rows.join(F.broadcast(in_buckets.select("_bucket").distinct()), "_bucket", "semi")
     copies = materialize(count_rows(wanted, *rows.columns, alias="_rows"), "sample-candidates")
     cells = copies.groupBy("_bucket", "_cell").agg(F.sum("_rows").alias("_rows"))
-    in_cells = _narrow(in_buckets, cells, ["_cell"]).select("_bucket", "_cell", "_place")
     columns = [quoted(name) for name in table.columns]
-    return _narrow(in_cells, copies, columns).select(*columns)
+    return _narrow(_narrow(in_buckets, cells, ["_cell"]), copies, columns).select(*columns)
+
 
+def _draw_places(spark: SparkSession, total: int, size: int, seed: int) -> DataFrame:
+    """The ``size`` numbers below ``total`` with the lowest hashes, as ``id``.
 
-def _draw_places(bucket_sizes: dict[int, int], size: int, seed: int) -> Iterator[tuple[int, int]]:
-    """Distinct random places in the whole line, each as a bucket and a place within it."""
-    buckets = list(bucket_sizes)
-    *starts, total = accumulate(bucket_sizes.values(), initial=0)
-    for place in random.Random(seed).sample(range(total), min(size, total)):
-        index = bisect_right(starts, place) - 1
-        yield buckets[index], place - starts[index]
+    Those ten standard deviations below the expected cut are in for sure. Only the few near it
+    are ranked.
+    """
+    line = spark.range(total)
+    if size >= total:
+        return line
+    rank, margin = uniform(F.lit(seed), "id") * total, 10 * math.sqrt(size) + 50
+    sure = line.where(rank < size - margin)
+    near = line.where(rank.between(size - margin, size + margin))
+    return sure.union(near.orderBy(rank, "id").limit(size - sure.count()))
 
 
 def _narrow(places: DataFrame, parts: DataFrame, order: Sequence[str]) -> DataFrame:
     """For each ``_place`` in a group, the one of its ``parts`` that holds it, and the place there.
 
-    The other columns of ``places`` name the group. Its parts have ``_rows`` rows each.
+    The other columns of ``places`` name the group. Its parts have ``_rows`` rows each. Places and
+    the starts of parts are sorted together, and each place takes the last part before it.
     """
     group = [name for name in places.columns if name != "_place"]
     start = F.sum("_rows").over(Window.partitionBy(*group).orderBy(*order)) - F.col("_rows")
+    starts = parts.join(places, group, "semi").withColumn("_place", start)
+    marks = starts.select(*group, "_place", F.struct("_place", *order).alias("_part"))
+    so_far = Window.partitionBy(*group).orderBy("_place", F.isnull("_part"))
     return (
-        parts.join(F.broadcast(places), group, "semi")
-        .withColumn("_start", start)
-        .join(F.broadcast(places), group)
-        .withColumn("_place", F.expr("_place - _start"))
-        .where("_place >= 0 AND _place < _rows")
+        marks.unionByName(places, allowMissingColumns=True)
+        .withColumn("_holder", F.last("_part", ignorenulls=True).over(so_far))
+        .where(F.isnull("_part"))
+        .selectExpr(
+            *group, *(f"_holder.{name}" for name in order), "_place - _holder._place AS _place"
+        )
     )

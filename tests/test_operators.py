@@ -45,9 +45,11 @@ def test_top_values_are_cut_before_the_shuffle(spark):
     )
 
 
-def test_a_count_that_would_send_whole_groups_to_one_task_is_refused(spark):
-    with pytest.raises(ValueError, match="windowGroupLimitThreshold"):
-        ordering.first_rows_per_group(spark.range(1), ["id"], [F.col("id")], 10**6)
+def test_a_count_beyond_the_sessions_threshold_is_taken_in_two_steps(spark):
+    table = spark.range(60_000).selectExpr("id", "id < 100 AS small")
+    first = ordering.first_rows_per_group(table, ["small"], [F.desc("id")], 2_000)
+    expected = [(n, True, 100 - n) for n in range(100)]
+    assert rows(first) == expected + [(n, False, 60_000 - n) for n in range(58_000, 60_000)]
 
 
 def test_sorted_files_stay_even_when_one_value_dominates(spark, tmp_path):
@@ -77,6 +79,11 @@ def test_each_copy_of_a_row_has_its_own_chance(spark):
     assert set(drawn.values()) == {1}
 
 
+def test_a_sample_may_have_over_a_million_rows(spark):
+    drawn = sample_rows(spark.range(1_200_000), 1_000_001)
+    assert rows(drawn.selectExpr("count(*)", "count(DISTINCT id)")) == [(1_000_001, 1_000_001)]
+
+
 def test_a_small_table_is_sampled_whole(spark):
     table = column_of(spark, [1.0, 1.0, NAN, None], "v double")
     assert_same_rows(rows(sample_rows(table, 10)), rows(table))
