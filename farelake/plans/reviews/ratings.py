@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from farelake.operators.joins import join_tables
 from farelake.operators.reshape import stack_tables
 from farelake.runs import labelled_run, with_retries
-from farelake.sources.formats import read_table, require_format
+from farelake.sources.formats import read_stored, require_format
 from farelake.sources.lake import Lake
 
 # A business is active from this listed rating on, whether it is open or not.
@@ -45,8 +45,8 @@ class RatingsConfig:
     def read_inputs(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
         """The businesses and the reviews."""
         return (
-            read_table(spark, self.businesses_path, self.input_format),
-            read_table(spark, self.reviews_path, self.input_format),
+            read_stored(spark, self.businesses_path, self.input_format),
+            read_stored(spark, self.reviews_path, self.input_format),
         )
 
 

@@ -9,7 +9,7 @@ from farelake.functions.codes import map_codes
 from farelake.functions.times import seconds_between
 from farelake.operators.joins import join_lookups
 from farelake.operators.reshape import normalize_column_names
-from farelake.sources.formats import read_table
+from farelake.sources.formats import read_stored
 
 SERVICE = "hvfhs_license_num"
 RUN_DATE = "ingestion_timestamp"
@@ -28,7 +28,7 @@ FARE_PARTS = ("base_passenger_fare", "tolls", "bcf", "sales_tax", "congestion_su
 def read_zones(spark: SparkSession, path: str, zones_format: str | None = None) -> DataFrame:
     """Read the zone list, typed or as all-text CSV with header (the default for ``*.csv``)."""
     zones_format = zones_format or ("csv" if path.lower().endswith(".csv") else "parquet")
-    zones = normalize_column_names(read_table(spark, path, zones_format))
+    zones = normalize_column_names(read_stored(spark, path, zones_format))
     return zones.select(F.col("locationid").cast("bigint"), "borough", "zone")
 
 

@@ -1,7 +1,9 @@
 """Naming lake folders in the catalog, and keeping statistics with those names."""
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +14,7 @@ from farelake.sources import storage
 from farelake.sources.formats import require_format
 from farelake.sources.inline import inline_table
 from farelake.sources.lake import Lake
+from farelake.sources.workspace import fresh_folder
 
 INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 
@@ -35,6 +38,17 @@ def create_schema(spark: SparkSession, schema: str, location: str | None = None)
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)}{place}")
 
 
+@contextmanager
+def temporary_schema(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new catalog schema for a block. The files of tables registered in it outlast it."""
+    schema = f"{label}_{uuid.uuid4().hex[:12]}"
+    create_schema(spark, schema, fresh_folder(spark, "schema"))
+    try:
+        yield schema
+    finally:
+        spark.sql(f"DROP SCHEMA {quoted(schema)} CASCADE")
+
+
 def register_folder(
     spark: SparkSession, schema: str, table: str, path: str, table_format: str = "parquet"
 ) -> str:

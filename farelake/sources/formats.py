@@ -36,7 +36,6 @@ WRITE_OPTIONS = {"csv": _CSV_DIALECT | _MICROSECONDS, "json": _MICROSECONDS}
 READ_OPTIONS = {
     "csv": {
         **_CSV_DIALECT,
-        "multiLine": "true",
         # A bare empty cell is always null. Spark also nulls cells equal to nullValue, by default
         # the quoted empty text, so that option is given a value that no cell holds.
         "nullValue": uuid.uuid4().hex,
@@ -82,6 +81,9 @@ def read_table(
 
     With ``schema`` the result has exactly those columns, even for an empty list of paths.
     Without it, JSON types are inferred and CSV columns are text named by the header.
+
+    A CSV file is split among tasks at its line ends. If its cells may hold line breaks, pass
+    ``multiLine="true"``; one task then reads each file.
     """
     require_format(spark, table_format)
     if not paths:
@@ -99,6 +101,17 @@ def read_table(
     return table if table.columns == struct.names else table.select(*map(named, struct.names))
 
 
+def read_stored(
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    table_format: str = "parquet",
+    schema: StructType | str | None = None,
+) -> DataFrame:
+    """``read_table`` for tables that may hold any text, such as those of ``write_table``."""
+    options = {"multiLine": "true"} if table_format == "csv" else {}
+    return read_table(spark, paths, table_format, schema, **options)
+
+
 def write_table(
     table: DataFrame,
     path: str,
@@ -117,7 +130,7 @@ def write_table(
     settings = {"partitionOverwriteMode": "static"} | WRITE_OPTIONS.get(table_format, {}) | options
     writer.options(**settings).save(path)
     logger.info("wrote %s to %s", table_format, path)
-    return read_table(spark, path, table_format, table.schema)
+    return read_stored(spark, path, table_format, table.schema)
 
 
 def add_partitions(

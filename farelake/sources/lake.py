@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -31,7 +32,7 @@ class Lake:
         """Open a table. Given its schema, one that is not written yet reads as empty."""
         if schema is not None and not storage.exists(spark, self.path(name)):
             return empty_table(spark, schema)
-        return formats.read_table(spark, self.path(name), self.table_format, schema)
+        return formats.read_stored(spark, self.path(name), self.table_format, schema)
 
     def overwrite(self, name: str, table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table's whole content and return the stored table."""
@@ -41,3 +42,20 @@ class Lake:
     def add_partitions(self, name: str, table: DataFrame, partition_by: Sequence[str]) -> DataFrame:
         """Append whole partitions repeatably and return the stored table."""
         return formats.add_partitions(table, self.path(name), partition_by, self.table_format)
+
+    def replace_where(
+        self, name: str, table: DataFrame, partition_by: Sequence[str], condition: str
+    ) -> DataFrame:
+        """Replace the few partitions that meet a SQL condition, also those that get no new rows."""
+        spark, path = table.sparkSession, self.path(name)
+        if self.table_format == "delta":
+            options = {"partition_by": partition_by, "replaceWhere": condition}
+            return formats.write_table(table, path, self.table_format, **options)
+        is_plain = self.table_format not in formats.SELF_DESCRIBING_FORMATS
+        if is_plain and storage.exists(spark, path):
+            earlier = self.read(spark, name, table.schema).where(condition)
+            folders = earlier.selectExpr("regexp_replace(_metadata.file_path, '/[^/]*$', '')")
+            nothing = empty_table(spark, table.drop(*partition_by).schema)
+            for (folder,) in folders.distinct().collect():
+                formats.write_table(nothing, unquote(folder), self.table_format)
+        return formats.add_partitions(table, path, partition_by, self.table_format)

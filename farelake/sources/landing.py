@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.sources import storage
+from farelake.sources.files import arrow_reaches, empty_files
 from farelake.sources.inline import inline_table
 
 SOURCE_COLUMNS = ("store", "object_name", "file_format")
 LANDING_PATH = r"^landing/([^/]+)/([^/]+)/([^/]+)/[^/]+\z"
+PARQUET_PATH = r"/parquet/[^/]+\z|\.parquet\z"
 
 WILDCARDS = {"**": ".*", "*": "[^/]*", "?": "[^/]"}
 _SCHEME_AND_HOST = r"^[^:/]+:(?://[^/]*)?"
@@ -22,21 +24,27 @@ _SCHEME_AND_HOST = r"^[^:/]+:(?://[^/]*)?"
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every file under ``folder`` as one row whose path starts with ``landing/``.
 
-    Spark packs many small files into each task. It skips files without bytes, so those are added
-    from its listing, without a time.
+    A Parquet file is no text and has no body here; ``loads.load_parquet`` reads those.
+
+    Spark packs many small files into each task. It skips files without bytes, so the executors
+    list those, without a time. Only on a store that they cannot list is Spark's own list used.
     """
-    root = re.sub(_SCHEME_AND_HOST, "", storage.qualified(spark, folder))
+    location = storage.qualified(spark, folder).rstrip("/")
+    root = re.sub(_SCHEME_AND_HOST, "", location)
     found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    listed = (re.sub(_SCHEME_AND_HOST, "", unquote(uri)) for uri in found.inputFiles())
+    below_root = F.substr(F.regexp_replace("path", _SCHEME_AND_HOST, ""), F.lit(len(root) + 1))
     filled = found.select(
-        F.regexp_replace("path", _SCHEME_AND_HOST, "").alias("path"),
+        below_root.alias("path"),
         F.col("modificationTime").alias("modified_at"),
-        F.col("content").cast("string").alias("body"),
+        F.when(~F.col("path").rlike(PARQUET_PATH), F.col("content").cast("string")).alias("body"),
     )
-    empty = inline_table(spark, ((path, "") for path in listed), "path string, body string")
-    files = filled.unionByName(empty.join(filled, "path", "anti"), allowMissingColumns=True)
-    below_root = F.substr("path", F.lit(len(root.rstrip("/")) + 1))
-    return files.withColumn("path", F.concat(F.lit("landing"), below_root))
+    if arrow_reaches(location):
+        empty = empty_files(spark, location)
+    else:
+        listed = inline_table(spark, ([unquote(uri)] for uri in found.inputFiles()), "path string")
+        empty = listed.select(below_root.alias("path")).join(filled, "path", "anti")
+    files = filled.unionByName(empty.withColumn("body", F.lit("")), allowMissingColumns=True)
+    return files.withColumn("path", F.concat(F.lit("landing"), "path"))
 
 
 def files_at(files: DataFrame, paths: Sequence[str]) -> DataFrame:

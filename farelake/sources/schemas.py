@@ -80,6 +80,8 @@ STAGE_METRICS = f"""
     {", ".join(f"{figure} bigint" for figure in STAGE_FIGURES)}
 """
 
+EVENT_LOGS = "path string, line_no bigint, line string"
+
 BY_TABLE = {
     "trips": TRIPS,
     "zones": ZONES,
@@ -93,4 +95,5 @@ BY_TABLE = {
     "avro_schemas": AVRO_SCHEMAS,
     "landing_files": LANDING_FILES,
     "stage_metrics": STAGE_METRICS,
+    "event_logs": EVENT_LOGS,
 }

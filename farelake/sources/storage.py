@@ -26,6 +26,18 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def matches_anything(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder fits a glob."""
+    file_system, location = _locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` in its one absolute spelling, with scheme and authority."""
     file_system, location = _locate(spark, path)

@@ -1,19 +1,15 @@
 """Input tables in a data folder that holds one ``<name>.parquet`` file or folder for each."""
 
-import logging
+import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelake.sources import schemas
+from farelake.sources.files import list_files, one_file_per_schema
 from farelake.sources.formats import read_table
 from farelake.sources.inline import as_struct
 
-logger = logging.getLogger(__name__)
-
-FILES_NAMED_IN_LOG = 20
-
 
 class SchemaConflictError(ValueError):
     """Stored data does not have the declared columns."""
@@ -38,31 +34,17 @@ def read_enforced(spark: SparkSession, path: str, schema: StructType | str) -> D
     """Read Parquet under a declared schema, dropping undeclared columns.
 
     Spark would fill an absent column with nulls and meet a wrong type only inside a task.
-    Both are refused here, in one error that names every such column.
+    Both are refused here, in whichever file, by an error that names it and every such column.
     """
     declared = as_struct(schema)
-    stored = {name.lower(): kind for name, kind in read_table(spark, path).dtypes}
-    conflicts = [
-        f"{field.name} is declared {field.dataType.simpleString()} but is {found}"
-        for field in declared
-        if (found := stored.get(field.name.lower(), "absent")) != field.dataType.simpleString()
-    ]
-    if conflicts:
-        raise SchemaConflictError(f"{path}: {'; '.join(conflicts)}")
+    for (file,) in one_file_per_schema(list_files(spark, path)).toLocalIterator():
+        exactly_this = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file)
+        stored = {name.lower(): kind for name, kind in read_table(spark, exactly_this).dtypes}
+        conflicts = [
+            f"{field.name} is declared {field.dataType.simpleString()} but is {found}"
+            for field in declared
+            if (found := stored.get(field.name.lower(), "absent")) != field.dataType.simpleString()
+        ]
+        if conflicts:
+            raise SchemaConflictError(f"{file}: {'; '.join(conflicts)}")
     return read_table(spark, path, schema=declared)
-
-
-def log_input_files(table: DataFrame, name: str) -> None:
-    """Log the files behind a table: the first few at level INFO and the rest at DEBUG."""
-    files = sorted(table.inputFiles())
-    logger.info("%s: %d input files", name, len(files))
-    for place, path in enumerate(files):
-        logger.log(logging.INFO if place < FILES_NAMED_IN_LOG else logging.DEBUG, "  %s", path)
-
-
-def rows_per_file(table: DataFrame) -> DataFrame:
-    """Path, size and row count of each file that contributes rows to a file-backed table."""
-    return table.groupBy(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_size").alias("size_bytes"),
-    ).agg(F.count("*").alias("row_count"))

@@ -2,9 +2,13 @@ from datetime import UTC, date, datetime
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from farelake.sources import catalog, storage, tables, workspace
+from farelake.operators.layout import piece_sizes
+from farelake.session import session_settings
+from farelake.sources import catalog, files, storage, tables, workspace
 from farelake.sources.formats import (
     BUILT_IN_FORMATS,
     FormatUnavailableError,
@@ -53,7 +57,7 @@ def test_a_list_of_files_is_read_in_one_scan(spark, tmp_path):
         path.write_text(f'{{"n": {number}, "extra": true}}\n' * number)
     declared = read_table(spark, list(map(str, paths)), "json", "n int")
     assert rows(declared) == [(1,), (2,), (2,), (3,), (3,), (3,)]
-    assert [row[2] for row in rows(tables.rows_per_file(declared))] == [1, 2, 3]
+    assert [row[1] for row in rows(files.rows_per_file(declared))] == [1, 2, 3]
     inferred = read_table(spark, f"{tmp_path}/*.json", "json")
     assert inferred.dtypes == [("extra", "boolean"), ("n", "bigint")]
     assert read_table(spark, [], "json", "n int").isEmpty()
@@ -73,6 +77,35 @@ def test_an_enforced_schema_drops_extras_and_names_every_conflict(spark, tmp_pat
         tables.read_enforced(spark, str(tmp_path), "id bigint, stars float, city string")
 
 
+@pytest.mark.parametrize(
+    "last, found", [({"useful": pa.array([1], "int32")}, "int"), ({}, "absent")]
+)
+def test_an_enforced_schema_holds_for_the_last_of_many_files(spark, tmp_path, last, found):
+    for number in range(5):
+        pq.write_table(pa.table({"id": ["a"], "useful": [1]}), tmp_path / f"{number}.parquet")
+    assert files.one_file_per_schema(files.list_files(spark, str(tmp_path))).count() == 1
+    pq.write_table(pa.table({"id": ["a"], **last}), tmp_path / "last [é].parquet")
+    conflict = rf"last \[é\].parquet: useful is declared bigint but is {found}"
+    with pytest.raises(tables.SchemaConflictError, match=conflict):
+        tables.read_enforced(spark, str(tmp_path), "id string, useful bigint")
+
+
+def test_a_plain_csv_file_is_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "plain.csv").write_text("n\n" + "123456789\n" * 1000)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        sizes = dict(rows(piece_sizes(read_table(spark, str(tmp_path), "csv"))))
+    assert len(sizes) == 4 and sum(sizes.values()) == 1000
+
+
+def test_scratch_tables_go_when_their_block_ends_and_nothing_else_does(spark):
+    lasting = workspace.materialize(spark.range(3), "lasting")
+    with pytest.raises(KeyError), workspace.scratch(spark, "passing") as keep:
+        [path] = keep(spark.range(1, numPartitions=1)).inputFiles()
+        assert storage.exists(spark, path)
+        raise KeyError
+    assert not storage.exists(spark, path) and lasting.count() == 3
+
+
 def test_registering_again_copies_and_changes_nothing(spark, lake):
     lake.add_partitions("facts", spark.range(6).selectExpr("id", "id % 2 AS half"), ["half"])
     files = sorted(Path(lake.root).rglob("*"))
