@@ -1,25 +1,27 @@
 """The daily trip load and the rebuild of the trip table with zone names."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.functions.sql_text import literal
 from farelake.operators.aggregates import count_rows
 from farelake.operators.layout import kept
 from farelake.plans.trips import rides, totals
 from farelake.plans.trips.rides import RUN_DATE, SERVICE, ZONE_IDS
 from farelake.runs import labelled_run, side_by_side
+from farelake.sources import schemas
+from farelake.sources.files import list_files, log_files
+from farelake.sources.formats import read_table
 from farelake.sources.lake import Lake
-from farelake.sources.tables import log_input_files
 
 logger = logging.getLogger(__name__)
 
-DEFAULT_DELIVERY = "daily"
-
 
 class TripTables(NamedTuple):
     """The stored tables of the trip load, with the rows of all loads."""
@@ -34,12 +36,12 @@ class Load:
     """One load into a lake, identified by its run date and the name of its delivery.
 
     Both are part of every table's partitioning. A load that stopped anywhere is simply run again:
-    it replaces its own partitions and no others.
+    it replaces all that it wrote before, under every service, and nothing else.
     """
 
     lake: Lake
     run_date: date
-    delivery: str = DEFAULT_DELIVERY
+    delivery: str
 
     def append_rides(self, trips: DataFrame, zones: DataFrame) -> DataFrame:
         """Append the load's rides, in a folder for its run date."""
@@ -56,20 +58,45 @@ class Load:
 
     def _append(self, name: str, table: DataFrame, *folders: str) -> DataFrame:
         marked = table.withColumn("delivery", F.lit(self.delivery))
-        return self.lake.add_partitions(name, marked, [*folders, "delivery"]).drop("delivery")
+        own = f"{RUN_DATE} = DATE '{self.run_date}' AND delivery = {literal(self.delivery)}"
+        return self.lake.replace_where(name, marked, [*folders, "delivery"], own).drop("delivery")
+
+
+def load_files(
+    spark: SparkSession,
+    trip_paths: Sequence[str],
+    zones_path: str,
+    lake: Lake,
+    run_date: date,
+    delivery: str | None = None,
+) -> TripTables:
+    """List and load a delivery of Parquet files.
+
+    Unless it is given a name, the paths, sizes and times of its files identify it. The same files
+    are then a repeat, and a folder that has been filled anew is another delivery.
+    """
+    files = list_files(spark, trip_paths)
+    identity = F.hex(F.bit_xor(F.xxhash64("path", "size_bytes", "modified_at")))
+    delivery, zones, _ = side_by_side(
+        spark,
+        lambda: delivery or f"files-{files.agg(identity).first()[0]}",
+        lambda: rides.read_zones(spark, zones_path),
+        lambda: log_files(files, "trips"),
+    )
+    logger.info("zones: %s", zones_path)
+    trips = read_table(spark, trip_paths, schema=schemas.TRIPS)
+    return load_trips(trips, zones, lake, run_date, delivery)
 
 
 def load_trips(
-    trips: DataFrame, zones: DataFrame, lake: Lake, run_date: date, delivery: str = DEFAULT_DELIVERY
+    trips: DataFrame, zones: DataFrame, lake: Lake, run_date: date, delivery: str
 ) -> TripTables:
-    """Append a delivery to the ride table and to both roll-ups; repeating it doubles nothing.
+    """Append a delivery to the ride table and to both roll-ups.
 
-    Several deliveries of one run date need different names.
+    An earlier delivery of the same name and run date is replaced, so a repeat doubles nothing.
     """
     spark, load = trips.sparkSession, Load(lake, run_date, delivery)
     with labelled_run(spark, "load-trips"), kept(totals.sums_by(trips, SERVICE, *ZONE_IDS)) as sums:
-        log_input_files(trips, "trips")
-        log_input_files(zones, "zones")
         stored, trip_count = side_by_side(
             spark,
             lambda: load.append_rides(trips, zones),

@@ -9,7 +9,7 @@ from farelake.operators.ordering import with_stored_position
 from farelake.operators.sampling import sample_rows
 from farelake.plans.trips import extracts, gate, load, rides, totals
 from farelake.sources.lake import Lake
-from farelake.sources.tables import load_table
+from farelake.sources.tables import load_table, table_path
 from farelake.sources.workspace import fresh_folder
 
 DEFAULT_RUN_DATE = date(2024, 7, 2)
@@ -25,7 +25,8 @@ def loaded_rides(
 ) -> DataFrame:
     """Run the whole trip load and return the stored ride table."""
     lake = Lake(fresh_folder(spark, "trip-load"))
-    return load.load_trips(*trips_and_zones(spark, data_dir), lake, run_date).rides
+    trips, zones = (table_path(data_dir, name) for name in ("trips", "zones"))
+    return load.load_files(spark, [trips], zones, lake, run_date).rides
 
 
 def route_totals(
@@ -34,7 +35,7 @@ def route_totals(
     """Write and return the load's totals per pickup and drop-off zone."""
     parts = totals.route_parts(*trips_and_zones(spark, data_dir))
     lake = Lake(fresh_folder(spark, "route-totals"))
-    return load.Load(lake, run_date).append_route_totals(parts)
+    return load.Load(lake, run_date, "all").append_route_totals(parts)
 
 
 def service_totals(
@@ -43,7 +44,7 @@ def service_totals(
     """Write and return the load's totals per service."""
     parts = totals.service_parts(*trips_and_zones(spark, data_dir))
     lake = Lake(fresh_folder(spark, "service-totals"))
-    return load.Load(lake, run_date).append_service_totals(parts)
+    return load.Load(lake, run_date, "all").append_service_totals(parts)
 
 
 def service_totals_keeping_codes(spark: SparkSession, data_dir: str) -> DataFrame:

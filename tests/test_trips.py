@@ -145,14 +145,14 @@ def test_zones_may_be_text_in_a_csv_file(spark, zones, tmp_path):
 
 @pytest.mark.parametrize("failing_table", ["rides", "route_totals", "service_totals"])
 def test_stopped_load_can_be_repeated(spark, zones, lake, failing_table):
-    load.load_trips(trips_of(spark, {}, {rides.SERVICE: "HV0002"}), zones, lake, MONDAY)
+    load.load_trips(trips_of(spark, {}, {rides.SERVICE: "HV0002"}), zones, lake, MONDAY, "daily")
     first_files = sorted(Path(lake.root).glob(f"**/*={MONDAY}/**/*.parquet"))
     second = trips_of(spark, {}, {})
     failing = FailingLake(lake.root, failures=Counter([failing_table]))
     with pytest.raises(OSError):
-        load.load_trips(second, zones, failing, TUESDAY)
-    load.load_trips(second, zones, lake, TUESDAY)
-    stored = load.load_trips(second, zones, lake, TUESDAY)
+        load.load_trips(second, zones, failing, TUESDAY, "daily")
+    load.load_trips(second, zones, lake, TUESDAY, "daily")
+    stored = load.load_trips(second, zones, lake, TUESDAY, "daily")
 
     assert rows(stored.rides.groupBy(rides.RUN_DATE).count()) == [(MONDAY, 2), (TUESDAY, 2)]
     assert rows(stored.route_totals.select("total_fare")) == [(12.0,), (12.0,)]
@@ -165,6 +165,25 @@ def test_stopped_load_can_be_repeated(spark, zones, lake, failing_table):
     assert Path(lake.path("service_totals"), "hvfhs_license_num=Uber").is_dir()
 
 
+@pytest.mark.parametrize("corrected", [[{}], []], ids=["lacks_a_service", "empty"])
+def test_a_corrected_delivery_leaves_the_three_tables_in_agreement(spark, zones, lake, corrected):
+    name, lyft = "it's 50% a/b", {rides.SERVICE: "HV0005"}
+    load.load_trips(trips_of(spark, lyft), zones, lake, MONDAY, "other")
+    load.load_trips(trips_of(spark, lyft, lyft, {}), zones, lake, MONDAY, name)
+    stored = load.load_trips(trips_of(spark, *corrected), zones, lake, MONDAY, name)
+    services = ["Lyft", "Uber"][: 1 + len(corrected)]
+    assert rows(load.loads_overview(stored)) == [(MONDAY, service, 1, 2.0) for service in services]
+    assert rows(stored.route_totals.select("total_trip_miles")) == [(2.0,)] * len(services)
+
+
+def test_a_drop_folder_that_is_filled_anew_is_another_delivery(spark, zones, lake, tmp_path):
+    zones.write.parquet(zones_path := str(tmp_path / "zones"))
+    for count in (1, 2):
+        pq.write_table(trips_of(spark, *[{}] * count).toArrow(), drop := tmp_path / "drop.parquet")
+        stored = load.load_files(spark, [str(drop)], zones_path, lake, MONDAY)
+    assert stored.rides.count() == 3
+
+
 def test_load_reports_its_input(spark, data_dir, caplog):
     with caplog.at_level(logging.INFO, "farelake"):
         queries.loaded_rides(spark, data_dir)
