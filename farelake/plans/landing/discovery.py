@@ -1,6 +1,7 @@
 """Finding out what lies in the landing folder: its files and the fields of its sources."""
 
 import json
+import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -10,26 +11,32 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farelake.functions.csv_text import csv_records
-from farelake.operators.json_text import with_json_records
+from farelake.operators.json_text import BETWEEN_QUOTES, with_json_records
 from farelake.operators.layout import on_all_cores
 from farelake.session import ship_with_tasks
 from farelake.sources.landing import SOURCE_COLUMNS, files_matching, with_source
+from farelake.sources.workspace import materialize
 
 ship_with_tasks(__name__)
 
-# The column type that each kind of parsed JSON value stands for.
+# What is left of a record without its values: names, empty strings, the mark of a fraction or an
+# exponent, and all that this does not match.
+VALUES = rf'("{BETWEEN_QUOTES}")\s*+(:)|("){BETWEEN_QUOTES}(")|-?\d++(?:([.eE])[\deE+-]*+)?|\s++'
+
+# A name with the first character after it, or anything else that affects the nesting.
+LAYOUT_TOKENS = re.compile(rf'("{BETWEEN_QUOTES}"):(?=(.))|""|([\[\]{{}}])')
+
+# The column type that a field's first character in a layout stands for.
 VALUE_TYPES = {
-    int: "bigint",
-    float: "double",
-    bool: "boolean",
-    dict: "struct",
-    list: "array",
-    str: "string",
-    type(None): None,
+    **dict.fromkeys(",}", "bigint"),
+    **dict.fromkeys(".eE", "double"),
+    **dict.fromkeys("tf", "boolean"),
+    "{": "struct",
+    "[": "array",
+    '"': "string",
+    "n": None,
 }
 
-SIGHTING_KEYS = ("store", "object_name", "field_path", "data_type")
-
 # Arrays are not entered, so their items are kept as text.
 LEAF_TYPES = {
     "bigint": T.LongType(),
@@ -39,8 +46,9 @@ LEAF_TYPES = {
     "string": T.StringType(),
 }
 
-# A source with more fields uses its keys as data, and is no table.
-MAX_FIELDS = 2_000
+# Objects are opened into columns up to these limits. The others stay whole, as JSON text.
+MAX_COLUMNS = 2_000
+MAX_DEPTH = 20
 
 
 def file_inventory(files: DataFrame, pattern: str = "**") -> DataFrame:
@@ -62,18 +70,80 @@ def file_inventory(files: DataFrame, pattern: str = "**") -> DataFrame:
 def discover_fields(files: DataFrame) -> DataFrame:
     """Every field path of each JSON source, with the type of all its values and their number.
 
-    Integers mixed with other numbers are ``double``; any other mix is ``string``. No built-in
-    walks objects of unknown depth, so each task counts its own files in Python, and only those
-    counts are shuffled.
+    Integers mixed with other numbers are ``double``; any other mix is ``string``.
     """
-    bodies = (
-        with_source(files)
-        .where(F.col("file_format") == "json")
-        .select("store", "object_name", F.make_valid_utf8("body").alias("body"))
+    by_path = F.transform(
+        "fields", lambda field: field.withField("path", F.array_join(field["path"], "."))
     )
-    columns = ", ".join(f"{key} string" for key in SIGHTING_KEYS) + ", records bigint"
-    sightings = on_all_cores(bodies).mapInArrow(_count_fields, columns)
+    layouts = _layouts(files).withColumn("fields", F.array_distinct(by_path))
+    return _typed_fields(layouts).withColumnRenamed("path", "field_path")
+
 
+def inferred_schema(files: DataFrame, max_columns: int = MAX_COLUMNS) -> T.DataType:
+    """A type that fits every record in the files of one JSON source, its fields by name.
+
+    Objects are opened from the top, narrow ones first, while there are columns left. One whose
+    keys are data therefore stays a text, and that may be the record itself.
+    """
+    fields = _typed_fields(_layouts(files)).where(F.size("path") <= MAX_DEPTH)
+    parent = F.slice("path", 1, F.size("path") - 1)
+    fields = materialize(fields.withColumn("parent", parent), "fields")
+    widths = fields.groupBy(F.col("parent").alias("ancestor")).count()
+    ancestors = F.transform("path", lambda _, depth: F.slice("path", 1, depth))
+    taken = (
+        fields.withColumn("ancestor", F.explode(ancestors))
+        .join(widths, "ancestor")
+        .groupBy(*fields.columns)
+        .agg(F.max("count").alias("widest"), F.max_by("count", F.size("ancestor")).alias("width"))
+        .orderBy("widest", F.size("path"), "path")
+        .take(max_columns)
+    )
+    if len({(field.store, field.object_name) for field in taken}) > 1:
+        raise ValueError("the files belong to several sources")
+    counts = Counter(tuple(field.parent) for field in taken)
+    complete = [field for field in taken if counts[tuple(field.parent)] == field.width]
+    opened = {tuple(field.parent): T.StructType() for field in complete}
+    for field in complete:
+        inner = opened.get(tuple(field.path), T.StringType())
+        opened[tuple(field.parent)].add(field.path[-1], LEAF_TYPES.get(field.data_type, inner))
+    return opened.get((), T.StringType() if taken else T.StructType())
+
+
+def _layouts(files: DataFrame) -> DataFrame:
+    """The ``fields`` of each different layout of a source's records, and its ``records``.
+
+    Records are stripped of their values and counted in the JVM. No built-in walks objects of
+    unknown depth, so Python does that, but only once per layout.
+    """
+    json_files = with_source(files).where(F.col("file_format") == "json")
+    bodies = on_all_cores(json_files.select("store", "object_name", "body"))
+    records = with_json_records(bodies, "body", "texts").withColumn("text", F.explode("texts"))
+    layout = F.regexp_replace("text", VALUES, "$1$2$3$4$5").alias("layout")
+    layouts = records.groupBy("store", "object_name", layout).agg(F.count("*").alias("records"))
+
+    @F.arrow_udf("array<struct<path: array<string>, data_type: string>>")
+    def walk(texts: pa.Array) -> pa.Array:
+        field = pa.struct({"path": pa.list_(pa.string()), "data_type": pa.string()})
+        return pa.array([list(set(_fields(text))) for text in texts.to_pylist()], pa.list_(field))
+
+    return layouts.withColumn("fields", walk.asNondeterministic()("layout"))
+
+
+def _fields(layout: str) -> Iterator[tuple[tuple[str, ...], str | None]]:
+    """The path and type of each field outside arrays."""
+    # The path of every open object; None for an array and whatever lies within one.
+    enclosing, path = [], ()
+    for name, kind, bracket in LAYOUT_TOKENS.findall(layout):
+        if name and enclosing[-1] is not None:
+            path = (*enclosing[-1], json.loads(name).encode(errors="replace").decode())
+            yield path, VALUE_TYPES[kind]
+        elif bracket in ("{", "["):
+            enclosing.append(None if bracket == "[" or None in enclosing[-1:] else path)
+        elif bracket:
+            enclosing.pop()
+
+
+def _typed_fields(layouts: DataFrame) -> DataFrame:
     types = F.sort_array(F.collect_set("data_type"))
     data_type = (
         F.when(F.size(types) == 1, F.get(types, 0))
@@ -81,71 +151,7 @@ def discover_fields(files: DataFrame) -> DataFrame:
         .otherwise("string")
     )
     filled = F.when(F.isnotnull("data_type"), F.col("records")).otherwise(0)
-    return sightings.groupBy("store", "object_name", "field_path").agg(
+    sightings = layouts.select("store", "object_name", "records", F.inline("fields"))
+    return sightings.groupBy("store", "object_name", "path").agg(
         data_type.alias("data_type"), F.sum(filled).alias("value_count")
     )
-
-
-def inferred_schema(files: DataFrame) -> T.StructType:
-    """A schema that fits every record in the files of one JSON source, its fields by name."""
-    fields = discover_fields(files).orderBy("field_path").take(MAX_FIELDS + 1)
-    if len(fields) > MAX_FIELDS:
-        raise ValueError(f"the records have more than {MAX_FIELDS} different fields")
-    if len({(field.store, field.object_name) for field in fields}) > 1:
-        raise ValueError("the files belong to several sources")
-    structs = {"": T.StructType()}
-    for field in fields:
-        parent = max(filter(field.field_path.startswith, structs), key=len)
-        if field.data_type == "struct":
-            data_type = structs[f"{field.field_path}."] = T.StructType()
-        else:
-            data_type = LEAF_TYPES[field.data_type]
-        structs[parent].add(field.field_path.removeprefix(parent), data_type)
-    return structs[""]
-
-
-def _count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([*((key, pa.string()) for key in SIGHTING_KEYS), ("records", pa.int64())])
-    for batch in batches:
-        # Most records of a source are alike, so whole layouts are counted before single fields.
-        layouts = Counter(
-            (store, object_name, _layout(record))
-            for store, object_name, body in zip(*batch.to_pydict().values())
-            for record in _records(body)
-        )
-        sightings = Counter()
-        for (store, object_name, layout), count in layouts.items():
-            for path, data_type in set(_fields(layout)):
-                sightings[store, object_name, path, data_type] += count
-        rows = [dict(zip(schema.names, (*key, count))) for key, count in sightings.items()]
-        yield pa.RecordBatch.from_pylist(rows, schema)
-
-
-def _records(body: str) -> list[dict]:
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
-
-    try:
-        top = json.loads(body, parse_constant=refuse)
-    except (ValueError, RecursionError):
-        return []
-    return [item for item in (top if isinstance(top, list) else [top]) if isinstance(item, dict)]
-
-
-def _layout(record: dict) -> tuple:
-    """An object's names, the types of its values and the layouts of its nested objects."""
-    kinds = tuple(map(type, record.values()))
-    if dict not in kinds:
-        return tuple(record), kinds, ()
-    nested = tuple(_layout(value) for value in record.values() if isinstance(value, dict))
-    return tuple(record), kinds, nested
-
-
-def _fields(layout: tuple, prefix: str = "") -> Iterator[tuple[str, str | None]]:
-    names, kinds, nested = layout
-    children = iter(nested)
-    for name, kind in zip(names, kinds):
-        path = prefix + name.encode(errors="replace").decode()
-        yield path, VALUE_TYPES[kind]
-        if kind is dict:
-            yield from _fields(next(children), f"{path}.")

@@ -4,17 +4,21 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from farelake.functions.columns import named
 from farelake.functions.csv_text import csv_cells, csv_records, normalized_header, unquoted
 from farelake.operators.json_text import with_json_object, with_json_records, with_typed_records
-from farelake.operators.layout import on_all_cores
+from farelake.operators.layout import on_all_cores, piece_sizes
 from farelake.operators.reshape import flatten, with_load_time
-from farelake.plans.landing.discovery import inferred_schema
+from farelake.plans.landing.discovery import MAX_COLUMNS, inferred_schema
 from farelake.runs import side_by_side
-from farelake.sources.inline import as_struct
+from farelake.sources import storage
+from farelake.sources.files import list_files
+from farelake.sources.formats import read_table
+from farelake.sources.inline import as_struct, empty_table
 from farelake.sources.lake import Lake
 from farelake.sources.landing import files_at, with_source
 
@@ -28,12 +32,17 @@ VEHICLE_FOLDER = "landing/postgres/vehicle/json/"
 SUBSCRIPTION_FOLDER = "landing/postgres/subscription/json/"
 SIGN_IN_FOLDER = "landing/redis/auth/json/"
 
+# Below the landing folder. Parquet files are not text, and are read where they lie.
+PARQUET_RIDE_FOLDER = "mongodb/rides/parquet"
+
 RIDE = """
     id string, user_id bigint, vehicle_id bigint, time_stamp bigint, source string,
     destination string, distance double, price double, surge_multiplier double,
     product_id string, name string, cab_type string, dt_current_timestamp string
 """
 
+PARQUET_RIDE = f"upload_hour timestamp, {RIDE}, channel string"
+
 USER = """
     id bigint, user_id bigint, uid string, first_name string, last_name string, email string,
     date_of_birth string,
@@ -73,14 +82,19 @@ def json_table(files: DataFrame, schema: StructType | str) -> DataFrame:
     return parsed.select("path", F.explode("records").alias("record")).select("path", "record.*")
 
 
-def inferred_table(files: DataFrame, folder: str) -> DataFrame:
+def inferred_table(files: DataFrame, folder: str, max_columns: int = MAX_COLUMNS) -> DataFrame:
     """The records of a JSON source that declares no schema, with one column per leaf field.
 
     The schema comes from all records rather than a sample, so a rare field gets its column too.
-    A field of mixed types holds each value as text.
+    A field of mixed types holds each value as text, and an object with too many different keys
+    stays JSON text. If that is the record itself, the table has the one column ``record``.
     """
     source_files = files_at(files, [folder])
-    return flatten(json_table(source_files, inferred_schema(source_files)))
+    schema = inferred_schema(source_files, max_columns)
+    if isinstance(schema, StructType):
+        return flatten(json_table(source_files, schema))
+    split = with_json_records(on_all_cores(source_files), "body", "records")
+    return split.select("path", F.explode("records").alias("record"))
 
 
 def csv_table(files: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -135,6 +149,33 @@ def load_rides(files: DataFrame, lake: Lake) -> DataFrame:
     return stored
 
 
+def load_parquet(
+    spark: SparkSession,
+    pattern: str,
+    lake: Lake,
+    name: str = "landed_parquet_rides",
+    expected: StructType | str = PARQUET_RIDE,
+) -> DataFrame:
+    """Overwrite a table with all Parquet files that fit a glob, and log how much was read.
+
+    The columns and their types come from the footers of all files. A column that a file lacks is
+    null in its rows. The ``expected`` columns come first, and exist even if no file has them.
+    """
+    table, file_count = empty_table(spark, expected), 0
+    if storage.matches_anything(spark, pattern):
+        file_count = list_files(spark, pattern).count()
+    if file_count:
+        landed = read_table(spark, pattern, mergeSchema="true")
+        absent = table.drop(*landed.columns)
+        others = landed.drop(*table.columns).columns
+        whole = landed.unionByName(absent, allowMissingColumns=True)
+        table = whole.select(*map(named, table.columns + others))
+    stored = lake.overwrite(name, table)
+    pieces, records = piece_sizes(table).selectExpr("count(*)", "sum(row_count)").first()
+    logger.info("read %d records from %d files in %d partitions", records or 0, file_count, pieces)
+    return stored
+
+
 def store_by_source(files: DataFrame, lake: Lake, loaded_at: datetime) -> DataFrame:
     """Overwrite one table of all JSON records, in a folder per store and object.
 

@@ -37,13 +37,16 @@ SELECT user_id, count(user_id) AS total
 FROM (SELECT {_whole("user_id")} FROM {_records("landing/mongodb/stripe/json/")}) GROUP BY 1
 """
 
+RIDE_RECORDS = _records("landing/mongodb/rides/json/")
+
+RIDE_FIELDS = f"""
+    {_text("id")}, {_whole("user_id vehicle_id time_stamp")},
+    {_text("source destination")}, {_number("distance price surge_multiplier")},
+    {_text("product_id name cab_type dt_current_timestamp")}
+"""
+
 LANDED_RIDES = f"""
-SELECT * REPLACE (coalesce(price, 0) AS price) FROM (
-    SELECT path, {_text("id")}, {_whole("user_id vehicle_id time_stamp")},
-           {_text("source destination")}, {_number("distance price surge_multiplier")},
-           {_text("product_id name cab_type dt_current_timestamp")}
-    FROM {_records("landing/mongodb/rides/json/")}
-)
+SELECT * REPLACE (coalesce(price, 0) AS price) FROM (SELECT path, {RIDE_FIELDS} FROM {RIDE_RECORDS})
 """
 
 FLAT_USERS = f"""

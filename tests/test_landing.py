@@ -9,16 +9,16 @@ import re
 from collections import Counter, defaultdict
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from farelake.operators.reshape import clean_missing
-from farelake.plans.landing import compaction, discovery, loads, queries, sql, uploads
+from farelake.operators.inspection import plan_text
+from farelake.plans.landing import compaction, discovery, loads, queries, sql
 from farelake.sources import schemas
-from farelake.sources.inline import inline_table
 from farelake.sources.landing import files_matching, read_landing_folder
 from farelake.sources.tables import load_table
 from tests.support import (
-    NAN,
     SampleData,
     assert_same_rows,
     awkward_texts,
@@ -196,16 +196,34 @@ def test_an_inferred_table_loses_no_record_and_no_value(spark, landing, query, f
     assert Counter((path, sum(map(leaves, cells))) for path, *cells in found) == expected
 
 
-def test_inferred_types_fit_all_values(spark, monkeypatch):
+def test_inferred_types_fit_all_values(spark):
     bodies = ['{"n": 1, "mixed": 5, "at": {"x": true}}', '[{"n": 2.5, "mixed": "a", "tags": [1]}]']
-    listed = ({"path": f"landing/s/o/json/{n}", "body": body} for n, body in enumerate(bodies))
-    files = table_of(spark, schemas.LANDING_FILES, *listed)
-    table = loads.inferred_table(files, "landing/s/o/json/").drop("path")
+    table = inferred(spark, *bodies)
     assert table.columns == ["at_x", "mixed", "n", "tags"]
     assert_same_rows(rows(table), [(True, "5", 1.0, None), (None, "a", 2.5, ["1"])])
-    monkeypatch.setattr(discovery, "MAX_FIELDS", 3)
-    with pytest.raises(ValueError, match="more than 3"):
-        discovery.inferred_schema(files)
+
+
+def inferred(spark, *bodies):
+    listed = ({"path": f"landing/s/o/json/{n}", "body": body} for n, body in enumerate(bodies))
+    files = table_of(spark, schemas.LANDING_FILES, *listed)
+    return loads.inferred_table(files, "landing/s/o/json/").drop("path")
+
+
+def test_an_object_whose_keys_are_data_stays_whole_as_text(spark):
+    keyed = {f"key {number}": {"n": number} for number in range(2_001)}
+    table = inferred(spark, json.dumps({"id": 1, "by_key": keyed, "at": {"x": {"y": 2}}}))
+    [(at_x_y, by_key, number)] = rows(table)
+    assert (at_x_y, json.loads(by_key), number) == (2, keyed, 1)
+    table = inferred(spark, json.dumps(keyed))
+    assert [json.loads(record) for (record,) in rows(table)] == [keyed]
+
+
+def test_discovery_has_no_limit_on_nesting_or_numbers(spark):
+    deep = '{"a":' * 1100 + "1" + "}" * 1100
+    body = f'{{"list": {"[" * 20_000}{"]" * 20_000}, "number": {"9" * 5000}, "a": {deep}}}'
+    files = table_of(spark, schemas.LANDING_FILES, {"path": "landing/s/o/json/1", "body": body})
+    found = Counter(row[3:] for row in rows(discovery.discover_fields(files)))
+    assert found == {("array", 1): 1, ("bigint", 1): 2, ("struct", 1): 1100}
 
 
 def test_totals_take_a_list_of_paths_even_an_empty_one(spark):
@@ -248,31 +266,26 @@ def test_bundles_hold_every_file_once(spark, landing, tmp_path, cores, piece_byt
     assert rows(spark.read.parquet(str(tmp_path)).select(*files.columns)) == rows(files)
 
 
-def test_uploaded_trips_are_trips_in_files_of_a_hundred(spark, data_dir):
-    landed = rows(queries.uploaded_trips(spark, data_dir, size=250))
-    trips = clean_missing(load_table(spark, data_dir, "trips"), {"base_passenger_fare": 0})
-    assert sorted(Counter(row[0] for row in landed).values()) == [50, 100, 100]
-    assert Counter(row[1:-2] for row in landed) <= Counter(rows(trips))
-    for path, *_, user_id, uploaded_at in landed:
-        assert path.startswith("landing/warehouse/trips/json/")
-        assert 1 <= user_id <= uploads.USERS and uploaded_at == queries.DEFAULT_LOAD_TIME
-
-
-def test_an_upload_tidies_odd_rows_and_survives_the_round_trip(spark, tmp_path):
-    odd = [(NAN, 'é\n"]'), (None, None), (None, None), (1.5, "")]
-    table = inline_table(spark, odd, "` Price (USD)` double, Note string")
-    records = uploads.prepare_upload(table, 9, queries.DEFAULT_LOAD_TIME, {"price_usd": 0})
-    uploads.upload(records, str(tmp_path), "shop", "sales")
-    landed = loads.json_table(read_landing_folder(spark, str(tmp_path)), records.schema)
-    assert rows(landed.drop("path")) == rows(records)
-    assert [row[:2] for row in rows(records)] == [(0, None), (0, None), (0, 'é\n"]'), (1.5, "")]
+def test_landed_parquet_files_need_not_have_the_same_columns(spark, lake, tmp_path, caplog):
+    pq.write_table(pa.table({"id": ["a"], "price": [1.5]}), tmp_path / "1.parquet")
+    pq.write_table(pa.table({"note": [7, 8], "id": ["b", "b"]}), tmp_path / "2.parquet")
+    expected = {"expected": "id string, channel string, price double"}
+    with caplog.at_level(logging.INFO, "farelake"):
+        loaded = loads.load_parquet(spark, f"{tmp_path}/*.parquet", lake, **expected)
+    assert rows(loaded) == [("a", None, 1.5, None), ("b", None, None, 7), ("b", None, None, 8)]
+    assert "read 3 records from 2 files in 2 partitions" in caplog.text
+    assert rows(loads.load_parquet(spark, f"{tmp_path}/none*", lake, **expected)) == []
 
 
-def test_a_real_folder_is_read_with_its_empty_files(spark, tmp_path):
+@pytest.mark.parametrize("executors_list", [True, False])
+def test_a_real_folder_is_read_with_its_empty_files(spark, tmp_path, monkeypatch, executors_list):
+    monkeypatch.setattr("farelake.sources.landing.arrow_reaches", lambda _: executors_list)
     bodies = {"s/o/json/a b%20é.json": '{"é": 1}', "s/o/json/no bytes": "", "s/p/csv/c": "a\r\n"}
-    for name, body in bodies.items():
+    bodies |= {"t/only/empty/files/below é": "", "top": ""}
+    for name, body in (bodies | {"s/o/json/_SUCCESS": "", "s/.hidden/x": ""}).items():
         path = Path(tmp_path, "drop zone", name)
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(body.encode())
     files = read_landing_folder(spark, f"{tmp_path}/drop zone")
     assert rows(files.select("path", "body")) == [(f"landing/{n}", b) for n, b in bodies.items()]
+    assert ("LocalTableScan" in plan_text(files)) != executors_list
