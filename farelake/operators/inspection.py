@@ -39,6 +39,12 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def estimated_rows(table: DataFrame) -> int | None:
+    """The rows that cost-based planning expects, or ``None`` if it lacks the statistics."""
+    count = table._jdf.queryExecution().optimizedPlan().stats().rowCount()
+    return int(count.get()) if count.isDefined() else None
+
+
 def broadcast_threshold(spark: SparkSession) -> int:
     """The size in bytes up to which the session broadcasts; negative if it never does."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -1,30 +1,27 @@
-"""Weighing ways to store and read a table: split sizes, folder layouts and file formats."""
+"""Weighing ways to store and read a table: file sizes, folder layouts and file formats."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.columns import as_columns, named
 from farelake.functions.sql_text import Figures
 from farelake.operators.aggregates import count_rows
 from farelake.operators.compare import checksum, table_difference
-from farelake.operators.layout import PIECE_BYTES, fair_piece_bytes, piece_sizes
+from farelake.operators.layout import PIECE_BYTES, fair_piece_bytes
 from farelake.operators.reshape import stack_tables
 from farelake.runs import for_each, side_by_side
 from farelake.session import session_settings
-from farelake.sources.formats import require_format, write_partitioned, write_table
+from farelake.sources.files import list_files, rows_per_file
+from farelake.sources.formats import read_table, require_format, write_partitioned, write_table
 from farelake.sources.inline import inline_table
-from farelake.sources.tables import rows_per_file
 
-SPLIT_FIGURES = """
-    pieces_per_core int, split_bytes bigint, piece_count bigint, row_count bigint,
-    largest_piece_rows bigint
-"""
 
-
-def describe_files(table: DataFrame, small_bytes: int = PIECE_BYTES // 8) -> DataFrame:
-    """One row on the files that hold a table's rows, to tell whether it needs compacting."""
+def describe_files(
+    spark: SparkSession, path: str, small_bytes: int = PIECE_BYTES // 8
+) -> DataFrame:
+    """One row on a Parquet table's files, with or without rows, to tell if it needs compacting."""
     figures = {
         "file_count": "count(*)",
         "small_files": f"count_if(size_bytes < {small_bytes:d})",
@@ -33,24 +30,8 @@ def describe_files(table: DataFrame, small_bytes: int = PIECE_BYTES // 8) -> Dat
         "row_count": "sum(row_count)",
         "largest_file_rows": "max(row_count)",
     }
-    return rows_per_file(table).agg(*as_columns(figures)).fillna(0)
-
-
-def compare_split_sizes(table: DataFrame, pieces_per_core: Sequence[int]) -> DataFrame:
-    """How a scan divides a table's rows when splits are sized for so many pieces per core.
-
-    A Parquet row group is never split, so ``piece_count``, the pieces that hold rows, shows from
-    where on smaller splits only add empty tasks.
-    """
-    spark = table.sparkSession
-
-    def measured(per_core: int) -> tuple:
-        split_bytes = fair_piece_bytes(table, per_core)
-        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
-            figures = piece_sizes(table).selectExpr("count(*)", "sum(row_count)", "max(row_count)")
-            return per_core, split_bytes, *(figure or 0 for figure in figures.first())
-
-    return inline_table(spark, map(measured, pieces_per_core), SPLIT_FIGURES)
+    files = list_files(spark, path).join(rows_per_file(read_table(spark, path)), "uri", "left")
+    return files.agg(*as_columns(figures)).fillna(0)
 
 
 def compare_layouts(table: DataFrame, key: str, folder: str) -> DataFrame:
@@ -75,19 +56,19 @@ def compare_layouts(table: DataFrame, key: str, folder: str) -> DataFrame:
             commonest_key,
         )
 
-    def describe(stored: DataFrame) -> DataFrame:
-        files = stored.inputFiles()
-        folders = {path.rpartition("/")[0] for path in files}
-        sizes = {
+    def describe(layout: str, stored: DataFrame) -> DataFrame:
+        files = list_files(table.sparkSession, f"{folder}/{layout}")
+        folders = F.count_distinct(F.regexp_replace("path", "/[^/]*$", ""))
+        return (
+            files.agg(folders.alias("folder_count"), F.count("*").alias("file_count"))
+            .withColumn("row_count", count_rows(stored).scalar())
+            .withColumn("lookup_rows", count_rows(stored.where(named(key) == wanted)).scalar())
             # Even an empty table leaves one file.
-            "folder_count": f"least(count(*), {len(folders)})",
-            "file_count": f"bigint({len(files)})",
-            "row_count": "count(*)",
-        }
-        found = count_rows(stored.where(named(key) == wanted))
-        return stored.agg(*as_columns(sizes)).withColumn("lookup_rows", found.scalar())
-
-    return stack_tables({"partitioned": describe(partitioned), "flat": describe(flat)}, "layout")
+            .withColumn("folder_count", F.least("folder_count", "row_count"))
+        )
+
+    layouts = {"partitioned": partitioned, "flat": flat}
+    return stack_tables({name: describe(name, layouts[name]) for name in layouts}, "layout")
 
 
 def compare_formats(

@@ -1,7 +1,7 @@
 """The tuning jobs run on a data folder; those that write use a fresh folder."""
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +9,7 @@ from farelake.operators.aggregates import count_rows, top_values
 from farelake.operators.layout import rebalance_report
 from farelake.operators.reshape import stack_tables
 from farelake.plans.reviews.queries import BUSIEST_DATE, reviews_and_businesses
-from farelake.plans.tuning import forecast, layouts, synthetic, variants
+from farelake.plans.tuning import forecast, layouts, statistics, synthetic, variants
 from farelake.sources import catalog, storage
 from farelake.sources.formats import write_table
 from farelake.sources.lake import Lake
@@ -59,21 +59,38 @@ def input_schema_name(spark: SparkSession, data_dir: str) -> str:
     return "inputs_" + hashlib.sha256(storage.qualified(spark, data_dir).encode()).hexdigest()[:12]
 
 
-def join_key_statistics(spark: SparkSession, data_dir: str, schema: str | None = None) -> DataFrame:
-    """Register the joined tables in a catalog schema, and store and return their key statistics."""
+def _analyzed(
+    spark: SparkSession, data_dir: str, tables: Collection[str], schema: str | None
+) -> dict[str, str]:
+    """Register tables in a catalog schema and store their key statistics; return their names."""
     if schema is None:
         schema = input_schema_name(spark, data_dir)
         catalog.create_schema(spark, schema, fresh_folder(spark, "schema"))
     names = {
         table: catalog.register_folder(spark, schema, table, table_path(data_dir, table))
-        for table in JOIN_KEYS
+        for table in tables
     }
-    catalog.collect_statistics(spark, {names[table]: keys for table, keys in JOIN_KEYS.items()})
+    catalog.collect_statistics(spark, {names[table]: JOIN_KEYS[table] for table in tables})
+    return names
+
+
+def join_key_statistics(spark: SparkSession, data_dir: str, schema: str | None = None) -> DataFrame:
+    """Register the joined tables in a catalog schema, and store and return their key statistics."""
+    names = _analyzed(spark, data_dir, JOIN_KEYS, schema)
     return stack_tables(
         {table: catalog.stored_statistics(spark, names[table], JOIN_KEYS[table]) for table in names}
     )
 
 
+def trips_joined_by_statistics(
+    spark: SparkSession, data_dir: str, schema: str | None = None
+) -> DataFrame:
+    """Write and return every trip with its zones, joined as the stored statistics suggest."""
+    names = _analyzed(spark, data_dir, ("trips", "zones"), schema)
+    lake = Lake(fresh_folder(spark, "planned-join"))
+    return statistics.join_by_statistics(spark, names["trips"], names["zones"], lake).table
+
+
 def join_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each of the jobs' joins would give, lose and multiply."""
 
@@ -101,16 +118,10 @@ def table_files(
 ) -> DataFrame:
     """The number, bytes and rows of the files behind each table."""
     return stack_tables(
-        {name: layouts.describe_files(load_table(spark, data_dir, name)) for name in tables}
+        {name: layouts.describe_files(spark, table_path(data_dir, name)) for name in tables}
     )
 
 
-def trip_splits(spark: SparkSession, data_dir: str, most_per_core: int = 4) -> DataFrame:
-    """The pieces into which a scan divides the trips, with splits sized for 1 to 4 per core."""
-    trips = load_table(spark, data_dir, "trips")
-    return layouts.compare_split_sizes(trips, range(1, most_per_core + 1))
-
-
 def trip_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Folders, files, rows and a lookup of the trips, stored per pickup zone and stored flat."""
     trips = load_table(spark, data_dir, "trips")

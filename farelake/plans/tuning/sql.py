@@ -48,3 +48,13 @@ JOIN_FORECASTS = " UNION ALL ".join(
         ("trips_to_dropoff_zones", "trips", "dolocationid", "zones", "locationid"),
     ]
 )
+
+LOCATED_TRIPS = """
+SELECT hvfhs_license_num, pulocationid, dolocationid, pickup_datetime, dropoff_datetime,
+       trip_miles, base_passenger_fare,
+       (SELECT borough FROM zones WHERE locationid = pulocationid) AS pu_borough,
+       (SELECT zone FROM zones WHERE locationid = pulocationid) AS pu_zone,
+       (SELECT borough FROM zones WHERE locationid = dolocationid) AS do_borough,
+       (SELECT zone FROM zones WHERE locationid = dolocationid) AS do_zone
+FROM trips
+"""

@@ -7,8 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.inspection import join_strategies, plan_cost
-from farelake.operators.joins import join_tables
+from farelake.operators import skew
+from farelake.operators.inspection import PlanCost, fits_broadcast, join_strategies, plan_cost
+from farelake.operators.joins import REQUESTED_BROADCAST_BYTES, join_tables
 from farelake.operators.layout import fair_piece_bytes, kept
 from farelake.runs import labelled_run, timed
 from farelake.session import session_settings, shuffle_width
@@ -40,23 +41,30 @@ STANDARD_VARIANTS = (
 
 MEASUREMENTS = """
     variant string, strategy string, adaptive boolean, shuffle_partitions int, kept_in string,
-    join_used string, pair_count bigint, stars_sum bigint, first_seconds double,
+    join_used string, city_count bigint, pair_count bigint, stars_sum bigint, first_seconds double,
     repeat_seconds double, shuffle_bytes bigint, shuffle_rows bigint, spilled_bytes bigint
 """
+COST_FIGURES = ("shuffle_bytes", "shuffle_rows", "spilled_bytes")
 
 
 def measure_variants(
-    reviews: DataFrame, businesses: DataFrame, variants: Sequence[Variant] = STANDARD_VARIANTS
+    reviews: DataFrame,
+    businesses: DataFrame,
+    variants: Sequence[Variant] = STANDARD_VARIANTS,
+    broadcast_bytes: int = REQUESTED_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Join all reviews to their businesses under each variant, and total the result twice.
+    """Join all reviews to their businesses under each variant, and total them by city twice.
 
-    The repeat shows what keeping the join gains. Shuffle and spill are those of the first pass,
-    read from its executed plan. The totals are equal in all rows.
+    The repeat shows what keeping the join gains. Time, shuffle and spill of the first pass include
+    the search for hot keys. The first variant also runs once beforehand, to warm Spark up. The
+    totals are equal in all rows. If the businesses exceed ``broadcast_bytes``, a broadcast is not
+    run: its ``join_used`` is ``not_applicable``, and it has no figures.
     """
     facts = reviews.select("business_id", "stars")
     lookup = businesses.select("business_id", "city")
-    measured = [_measure(facts, lookup, variant) for variant in variants]
-    return inline_table(reviews.sparkSession, measured, MEASUREMENTS)
+    runs = [*variants[:1], *variants]
+    measured = [_measure(facts, lookup, variant, broadcast_bytes) for variant in runs]
+    return inline_table(reviews.sparkSession, measured[1:], MEASUREMENTS)
 
 
 def _settings(variant: Variant, partitions: int, piece_bytes: int) -> dict[str, str]:
@@ -72,17 +80,35 @@ def _settings(variant: Variant, partitions: int, piece_bytes: int) -> dict[str,
     }
 
 
-def _measure(facts: DataFrame, lookup: DataFrame, variant: Variant) -> tuple:
+def _totals(joined: DataFrame) -> DataFrame:
+    by_city = joined.groupBy("city").agg(F.count("*").alias("pairs"), F.sum("stars").alias("stars"))
+    return by_city.selectExpr("count(*)", "zeroifnull(sum(pairs))", "sum(stars)")
+
+
+def _cost_of_counting_keys(facts: DataFrame, lookup: DataFrame) -> PlanCost:
+    counts = skew.count_keys(facts.select("business_id"), lookup.select("business_id"))
+    total = counts.agg(F.expr("sum(lefts + rights)"))
+    total.collect()
+    return plan_cost(total)
+
+
+def _measure(facts: DataFrame, lookup: DataFrame, variant: Variant, broadcast_bytes: int) -> tuple:
     spark = facts.sparkSession
     partitions = shuffle_width(spark) * variant.width
+    chosen = variant.name, variant.strategy, variant.adaptive, partitions, variant.keep_in
+    if variant.strategy == "broadcast" and not fits_broadcast(lookup, broadcast_bytes):
+        return *chosen, "not_applicable", *[None] * 8
     settings = _settings(variant, partitions, fair_piece_bytes(facts))
-    how = {"strategy": variant.strategy, "spread": 1 if variant.adaptive else None}
+    spread = 1 if variant.adaptive else None
+    how = {"strategy": variant.strategy, "spread": spread, "broadcast_bytes": broadcast_bytes}
     with labelled_run(spark, f"variant {variant.name}"), session_settings(spark, settings):
         joined, planning = timed(lambda: join_tables(facts, lookup, "business_id", **how))
         with kept(joined, variant.keep_in) if variant.keep_in else nullcontext():
-            first, repeat = (joined.agg(F.count("*"), F.sum("stars")) for _ in range(2))
+            first = _totals(joined)
             [totals], first_seconds = timed(first.collect)
-            used, cost = next(iter(join_strategies(first)), None), plan_cost(first)
-            _, repeat_seconds = timed(repeat.collect)
-    chosen = variant.name, variant.strategy, variant.adaptive, partitions, variant.keep_in
-    return *chosen, used, *totals, planning + first_seconds, repeat_seconds, *cost
+            used, costs = next(iter(join_strategies(first)), None), [plan_cost(first)]
+            _, repeat_seconds = timed(_totals(joined).collect)
+        if spread is None and variant.strategy != "broadcast":
+            costs.append(_cost_of_counting_keys(facts, lookup))
+    moved = [sum(getattr(cost, figure) for cost in costs) for figure in COST_FIGURES]
+    return *chosen, used, *totals, planning + first_seconds, repeat_seconds, *moved

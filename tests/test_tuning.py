@@ -2,12 +2,13 @@ import logging
 from datetime import UTC, datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from farelake.operators import layout
-from farelake.plans.tuning import layouts, queries, sql, synthetic
-from farelake.sources import formats
+from farelake.plans.tuning import layouts, queries, sql, statistics, synthetic, variants
+from farelake.session import session_settings
+from farelake.sources import catalog, formats
 from farelake.sources.inline import inline_table
 from farelake.sources.tables import table_path
 from tests.support import SampleData, arrow_rows, query_name, rows
@@ -23,6 +24,7 @@ def sample(data_dir):
     [
         (queries.hot_keys, sql.HOT_KEYS),
         (queries.join_forecasts, sql.JOIN_FORECASTS),
+        (queries.trips_joined_by_statistics, sql.LOCATED_TRIPS),
         (queries.review_formats, sql.REVIEW_FORMATS),
         (queries.skewed_review_dates, sql.SKEWED_REVIEW_DATES),
     ],
@@ -57,13 +59,29 @@ def test_files_are_described_as_they_lie_on_disk(spark, tmp_path):
     assert found == [("trips", 3, 3, sum(sizes), max(sizes), 10, 4)]
 
 
-def test_smaller_splits_give_more_pieces_up_to_the_row_groups(spark, sample, tmp_path, monkeypatch):
-    monkeypatch.setattr(layout, "LEAST_PIECE_BYTES", 1)
-    monkeypatch.setattr(layout, "core_count", lambda _: 2)
-    trips = sample.query("FROM trips LIMIT 6000")
-    pq.write_table(trips, table_path(tmp_path, "trips"), row_group_size=1_000)
-    coarsest, *_, finest = rows(queries.trip_splits(spark, str(tmp_path)))
-    assert coarsest[2:] == (2, 6_000, 3_000) and finest[2:] == (6, 6_000, 1_000)
+def test_files_without_rows_are_counted_too(spark, tmp_path):
+    for number in range(10):
+        pq.write_table(pa.table({"id": [1]})[: number == 4], tmp_path / f"part {number}.parquet")
+    found = layouts.describe_files(spark, str(tmp_path))
+    assert rows(found.select("file_count", "small_files", "row_count")) == [(10, 10, 1)]
+
+
+def test_stored_statistics_choose_the_strategy_and_change_no_row(spark, sample, lake):
+    names = [
+        catalog.register_folder(spark, "planned", table, table_path(sample.folder, table))
+        for table in ("trips", "zones")
+    ]
+    # By the size of its file the zone list is just small enough to broadcast, but not by its rows.
+    file_bytes = Path(table_path(sample.folder, "zones")).stat().st_size
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(file_bytes)}):
+        blind = statistics.join_by_statistics(spark, *names, lake)
+        sample.check(blind.table, sql.LOCATED_TRIPS)
+        catalog.collect_statistics(spark, dict(zip(names, queries.JOIN_KEYS.values())))
+        informed = statistics.join_by_statistics(spark, *names, lake)
+    sample.check(informed.table, sql.LOCATED_TRIPS)
+    assert blind[1:] == (["broadcast"] * 2, None)
+    assert informed.strategies == ["sort_merge"] * 2
+    assert informed.expected_rows == pytest.approx(informed.table.count(), rel=0.1)
 
 
 def test_both_layouts_hold_all_trips_and_answer_the_lookup(spark, tmp_path):
@@ -89,9 +107,18 @@ def test_variants_agree_on_the_result_and_differ_in_cost(spark, sample):
         assert measured[strategy].join_used == strategy
     for shuffled in ("sort_merge", "kept_in_memory"):
         assert measured[shuffled].shuffle_bytes > 10 * measured["broadcast"].shuffle_bytes
+    plain, salted = measured["sort_merge"], measured["salted_fixed_partitions"]
+    assert measured["kept_on_disk"].shuffle_bytes == pytest.approx(plain.shuffle_bytes, rel=0.005)
+    assert salted.shuffle_rows > plain.shuffle_rows + len(sample.records("businesses")) / 2
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
 
 
+def test_a_broadcast_beyond_the_limit_is_not_timed_as_another_join(spark, sample):
+    tables = queries.reviews_and_businesses(spark, sample.folder)
+    measured = variants.measure_variants(*tables, variants.STANDARD_VARIANTS[:1], broadcast_bytes=9)
+    assert rows(measured.select("join_used", "first_seconds")) == [("not_applicable", None)]
+
+
 def test_the_star_shows_the_values_of_its_written_tables(spark, lake):
     details = rows(synthetic.build_transaction_star(spark, 250, lake))
     amounts = dict(rows(lake.read(spark, "transactions").select("id", "amount")))
