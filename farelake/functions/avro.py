@@ -30,17 +30,17 @@ def decode_avro_versions(
     """Read each payload by its own version's schema, into the columns of ``reader_schema``.
 
     A field that a version lacks is null, and so is the whole record for an unlisted version.
+    A version is looked at only once a payload names it.
     """
     reader = record_type(reader_schema).column_type
-    writers = {number: record_type(text) for number, text in writer_schemas.items()}
 
     @F.arrow_udf(from_arrow_type(reader))
     def decode(payloads: pa.Array, versions: pa.Array) -> pa.Array:
         decoded, places = [pa.nulls(1, reader)], np.zeros(len(payloads), np.int64)
-        for number in writers.keys() & set(pc.unique(versions).to_pylist()):
+        for number in writer_schemas.keys() & set(pc.unique(versions).to_pylist()):
             rows = np.flatnonzero(pc.equal(versions, number).fill_null(False))
             places[rows] = sum(map(len, decoded)) + np.arange(len(rows))
-            records = _Batch(payloads.take(rows)).read_all(writers[number])
+            records = _Batch(payloads.take(rows)).read_all(record_type(writer_schemas[number]))
             decoded.append(records.cast(reader))
         return pa.concat_arrays(decoded).take(places)
 

@@ -77,7 +77,10 @@ def _fit_grid(left_ways: int, right_ways: int, cells: int) -> tuple[int, int]:
     return min(left_ways, cells // right_ways), right_ways
 
 
-def _with_ways(table: DataFrame, key: str, splits: Sequence[Split]) -> DataFrame:
+def _with_ways(table: DataFrame, key: str, splits: Sequence[Split], base_ways: int) -> DataFrame:
+    ordinary = {"_left_ways": base_ways, "_right_ways": 1}
+    if not splits:
+        return table.withColumns({name: F.lit(ways) for name, ways in ordinary.items()})
     schema = (
         StructType()
         .add("_hot_key", table.schema[key].dataType)
@@ -85,36 +88,42 @@ def _with_ways(table: DataFrame, key: str, splits: Sequence[Split]) -> DataFrame
         .add("_right_ways", "long")
     )
     hot = F.broadcast(inline_table(table.sparkSession, splits, schema))
-    return table.join(hot, named(key) == F.col("_hot_key"), "left")
+    placed = table.join(hot, named(key) == F.col("_hot_key"), "left")
+    return placed.withColumns({name: F.nvl(name, F.lit(ways)) for name, ways in ordinary.items()})
 
 
 def _into_cells(
-    table: DataFrame, key: str, splits: Sequence[Split], hot_cells: Column, copied: Column
+    table: DataFrame, placed: DataFrame, key: str, grid_cells: Column, copied: Column
 ) -> DataFrame:
     # Null keys match nothing, but an outer join still carries them, so they may go anywhere.
     cells = (
         F.when(named(key).isNull(), F.array(row_scatter(table.schema)))
-        .when(F.col("_hot_key").isNotNull(), hot_cells)
+        .when(F.expr("_left_ways * _right_ways > 1"), grid_cells)
         .otherwise(F.array(F.lit(0)))
     )
     own = [named(name) for name in table.columns]
-    placed = _with_ways(table, key, splits).withColumn("_cells", cells)
-    return placed.select(*own, copied, F.explode("_cells").alias(CELL))
+    return placed.withColumn("_cells", cells).select(*own, copied, F.explode("_cells").alias(CELL))
 
 
-def salt_left(table: DataFrame, key: str, splits: Sequence[Split]) -> DataFrame:
-    """The left side of a join with ``CELL`` and ``LEFT_COPIED`` added."""
+def salt_left(table: DataFrame, key: str, splits: Sequence[Split], base_ways: int = 1) -> DataFrame:
+    """The left side of a join with ``CELL`` and ``LEFT_COPIED`` added.
+
+    The rows of every key without a split are divided ``base_ways`` ways.
+    """
     height, width = F.col("_left_ways"), F.col("_right_ways")
     first = F.pmod(row_scatter(table.schema), height) * width
-    cells = F.sequence(first, first + width - 1)
-    return _into_cells(table, key, splits, cells, (width > 1).eqNullSafe(True).alias(LEFT_COPIED))
+    cells, copied = F.sequence(first, first + width - 1), (width > 1).alias(LEFT_COPIED)
+    return _into_cells(table, _with_ways(table, key, splits, base_ways), key, cells, copied)
 
 
-def salt_right(table: DataFrame, key: str, splits: Sequence[Split]) -> DataFrame:
-    """The right side of a join with ``CELL`` and ``RIGHT_COPIED`` added."""
+def salt_right(
+    table: DataFrame, key: str, splits: Sequence[Split], base_ways: int = 1
+) -> DataFrame:
+    """The right side for a ``salt_left`` of the same splits, with ``CELL`` and ``RIGHT_COPIED``."""
     height, width = F.col("_left_ways"), F.col("_right_ways")
     cells = F.sequence(F.pmod(row_scatter(table.schema), width), height * width - 1, width)
-    return _into_cells(table, key, splits, cells, (height > 1).eqNullSafe(True).alias(RIGHT_COPIED))
+    copied = (height > 1).alias(RIGHT_COPIED)
+    return _into_cells(table, _with_ways(table, key, splits, base_ways), key, cells, copied)
 
 
 def unsalt(joined: DataFrame) -> DataFrame:

@@ -91,18 +91,12 @@ class StreamApplication:
         self._start(rows.writeStream.foreachBatch(handle), name)
 
     def append_derived(
-        self,
-        rows: DataFrame,
-        name: str,
-        derive: Callable[[DataFrame, Append], None],
-        *,
-        keep: bool = True,
+        self, rows: DataFrame, name: str, derive: Callable[[DataFrame, Append], None]
     ) -> None:
         """Start handing micro-batches to batch code, with a function that appends to lake tables.
 
         Each batch has its own ``batch_id`` partition, so one that is repeated doubles nothing.
-        A table takes one append per batch, and from one stream only. Leave ``keep`` on unless the
-        stream has no state and ``derive`` reads each batch only once.
+        A table takes one append per batch, and from one stream only.
         """
 
         def handle(batch: DataFrame, batch_id: int) -> None:
@@ -110,9 +104,6 @@ class StreamApplication:
                 numbered = derived.withColumn("batch_id", F.lit(batch_id))
                 self.lake.add_partitions(table, numbered, ["batch_id"])
 
-            if not keep:
-                derive(batch, append)
-                return
             with kept(batch):
                 # Counting runs every task, which a stateful stream needs to save its state.
                 if batch.count():
@@ -120,6 +111,16 @@ class StreamApplication:
 
         self.for_each_batch(rows, name, handle)
 
+    def run_ahead(self, start: Callable[["StreamApplication"], None]) -> None:
+        """Work off what waits for the streams that ``start`` begins, and then keep them running.
+
+        Streams that are started afterwards thus find the tables of these up to date.
+        """
+        with StreamApplication(self.spark, self.lake, DRAIN) as catching_up:
+            start(catching_up)
+        if self.pace != DRAIN:
+            start(self)
+
     def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
         """What a lake table holds now. Tables of ``append`` need no schema."""
         return self.lake.read(self.spark, table, schema or self._schemas.get(table))

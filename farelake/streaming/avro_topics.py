@@ -3,28 +3,26 @@
 ``registry`` is a table of ``schema_id``, ``subject``, ``version_no`` and ``schema_text``.
 """
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.avro import decode_avro, decode_avro_versions
+from farelake.operators.inspection import fits_broadcast
 from farelake.streaming.payloads import PLACE
 
 HEADER_BYTES = 5
 
-# A subject's schemas travel with every task.
-MAX_VERSIONS = 10_000
 
+def _versions(registry: DataFrame, topic: str) -> DataFrame:
+    return registry.where(F.col("subject") == f"{topic}-value")
 
-def registered_versions(registry: DataFrame, topic: str) -> list[Row]:
-    """The schemas of a topic's values, oldest first."""
-    subject = f"{topic}-value"
-    versions = registry.where(F.col("subject") == subject).orderBy("version_no")
-    found = versions.take(MAX_VERSIONS + 1)
-    if not found:
-        raise LookupError(f"no schema is registered for {subject!r}")
-    if len(found) > MAX_VERSIONS:
-        raise ValueError(f"{subject!r} has more than {MAX_VERSIONS} versions")
-    return found
+
+def latest_schema(registry: DataFrame, topic: str) -> str:
+    """The text of the highest version that is registered for a topic's values."""
+    latest = _versions(registry, topic).orderBy(F.desc("version_no")).first()
+    if latest is None:
+        raise LookupError(f"no schema is registered for '{topic}-value'")
+    return latest.schema_text
 
 
 def _unframe(value: Column) -> tuple[Column, Column]:
@@ -37,7 +35,7 @@ def _unframe(value: Column) -> tuple[Column, Column]:
 def decode_by_latest(messages: DataFrame, registry: DataFrame, topic: str) -> DataFrame:
     """A topic's messages read by its latest schema; ``decoded`` is false for broken ones."""
     _, payload = _unframe(F.col("value"))
-    record = decode_avro(payload, registered_versions(registry, topic)[-1].schema_text)
+    record = decode_avro(payload, latest_schema(registry, topic))
     rows = messages.where(F.col("topic") == topic).select(*PLACE, record.alias("record"))
     return rows.select(*PLACE, F.isnotnull("record").alias("decoded"), "record.*")
 
@@ -45,15 +43,19 @@ def decode_by_latest(messages: DataFrame, registry: DataFrame, topic: str) -> Da
 def decode_by_version(messages: DataFrame, registry: DataFrame, topic: str) -> DataFrame:
     """A topic's messages, each read by the schema it names, in the latest schema's columns.
 
-    ``status`` is ``ok``, ``unknown_schema`` or ``broken``. All versions share one scan.
+    ``status`` is ``ok``, ``unknown_schema`` or ``broken``. All versions are decoded in one scan.
+    Of a large registry only the schemas that the messages name are fetched. A stream, which may
+    yet name any, needs all of its subject.
     """
-    versions = registered_versions(registry, topic)
-    writers = {version.schema_id: version.schema_text for version in versions}
     schema_id, payload = _unframe(F.col("value"))
-    record = decode_avro_versions(payload, schema_id, writers, versions[-1].schema_text)
-    rows = messages.where(F.col("topic") == topic).select(
-        *PLACE, schema_id.alias("schema_id"), record.alias("record")
-    )
+    own, versions = messages.where(F.col("topic") == topic), _versions(registry, topic)
+    if not own.isStreaming and not fits_broadcast(versions):
+        in_use = own.select(schema_id.alias("schema_id")).distinct()
+        versions = versions.join(in_use, "schema_id", "semi")
+    texts = versions.groupBy("schema_id").agg(F.max_by("schema_text", "version_no"))
+    writers = dict(texts.collect())
+    record = decode_avro_versions(payload, schema_id, writers, latest_schema(registry, topic))
+    rows = own.select(*PLACE, schema_id.alias("schema_id"), record.alias("record"))
     status = (
         F.when(F.isnotnull("record"), "ok")
         .when(~F.col("schema_id").isin(list(writers)), "unknown_schema")

@@ -11,10 +11,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.aggregates import count_rows
 from farelake.operators.joins import join_lookups
 from farelake.operators.layout import kept
-from farelake.streaming.application import DRAIN, Append, StreamApplication
+from farelake.sources.lake import Lake
+from farelake.streaming.application import Append, StreamApplication
+from farelake.streaming.increments import IncrementalTable
 from farelake.streaming.payloads import CUSTOMER, DRIVER, EVENT_TIME, ID_FIELDS, RIDE, Payload
 from farelake.streaming.topics import Topic, Topics
 from farelake.streaming.windows import LATENESS, MINUTE, WINDOW, per_window
@@ -105,29 +106,29 @@ def _ride_minutes(messages: DataFrame, *ids: str) -> DataFrame:
     return per_window(rides, F.window(EVENT_TIME, MINUTE), [*ids], **figures)
 
 
-def _count_profile_messages(
-    application: StreamApplication, topics: Mapping[Payload, Topic]
-) -> None:
-    """Keep tables of profile messages per id and batch.
+def message_counts(lake: Lake, payload: Payload) -> IncrementalTable:
+    """The table of each id's number of profile messages, as ``row_count``."""
+    key = payload.id_field
 
-    What is waiting is counted first, so that no minute closes ahead of profiles already sent.
-    """
+    def add_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(key).agg(F.sum("row_count").alias("row_count"))
 
-    def start(on: StreamApplication, payload: Payload) -> None:
-        key, table = payload.id_field, f"{payload.kind}_message_counts"
+    schema = f"{key} string, row_count bigint"
+    return IncrementalTable(lake, f"{payload.kind}_message_counts", schema, add_up)
 
-        def count(batch: DataFrame, append: Append) -> None:
-            append(count_rows(batch, key), table)
 
-        ids = payload.decode(topics[payload].stream(on.spark), key).select(key).dropna()
-        on.append_derived(ids, table, count, keep=False)
+def _count_profile_messages(
+    application: StreamApplication, topics: Mapping[Payload, Topic]
+) -> None:
+    """What is waiting is counted first, so that no minute closes ahead of profiles already sent."""
+
+    def follow(on: StreamApplication) -> None:
+        for payload, topic in topics.items():
+            key, counts = payload.id_field, message_counts(on.lake, payload)
+            ids = payload.decode(topic.stream(on.spark), key).select(key).dropna()
+            on.for_each_batch(ids.withColumn("row_count", F.lit(1)), counts.name, counts.add)
 
-    with StreamApplication(application.spark, application.lake, DRAIN) as catching_up:
-        for payload in topics:
-            start(catching_up, payload)
-    if application.pace != DRAIN:
-        for payload in topics:
-            start(application, payload)
+    application.run_ahead(follow)
 
 
 def _times_profile_messages(
@@ -136,9 +137,8 @@ def _times_profile_messages(
     """The counts as they would be after inner joins with all messages of these topics so far."""
 
     def messages_per_id(payload: Payload) -> tuple[DataFrame, str]:
-        key, table = payload.id_field, f"{payload.kind}_message_counts"
-        per_batch = application.read(table, f"{key} string, row_count bigint")
-        return per_batch.groupBy(key).agg(F.sum("row_count").alias(f"{payload.kind}_messages")), key
+        per_id = message_counts(application.lake, payload).read(counts.sparkSession)
+        return per_id.withColumnRenamed("row_count", f"{payload.kind}_messages"), payload.id_field
 
     lookups = [messages_per_id(payload) for payload in payloads]
     copies = F.expr(" * ".join(f"{payload.kind}_messages" for payload in payloads))

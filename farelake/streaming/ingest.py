@@ -17,6 +17,7 @@ from farelake.streaming.payloads import (
 from farelake.streaming.topics import KafkaTopic, Topic, Topics
 
 QUARANTINE = "quarantined_messages"
+DECODED_RIDES = "decoded_rides"
 RIDE_LOG = "ride_log"
 
 LOW_LATENCY_INTERVAL = "100 milliseconds"
@@ -70,6 +71,11 @@ def deliver_rides(application: StreamApplication, rides: Topic, sink: str, **opt
     application.deliver(rows, f"rides_to_{sink}", sink, **options)
 
 
+def ingest_rides(application: StreamApplication, rides: Topic) -> None:
+    """Append each ride message to the lake as a typed row; see ``lowest_latency`` for the pace."""
+    application.append(flat_rides(rides.stream(application.spark)), DECODED_RIDES)
+
+
 def log_rides(application: StreamApplication, rides: Topic, run_no: int) -> None:
     """Append the ride messages not yet stored, each marked with the run that wrote it."""
     rows = RIDE.decode(rides.stream(application.spark), *ID_FIELDS, "fare")

@@ -6,26 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators import skew
-from farelake.operators.inspection import fits_broadcast
 from farelake.operators.joins import join_lookups
 from farelake.operators.skew import Split
-from farelake.runs import side_by_side
 from farelake.sources import storage
-from farelake.sources.workspace import materialize
 from farelake.streaming.application import Append, StreamApplication
-from farelake.streaming.payloads import (
-    CUSTOMER,
-    DRIVER,
-    EVENT_TIME,
-    ID_FIELDS,
-    PLACE,
-    RIDE,
-    Payload,
-)
-from farelake.streaming.profiles import latest_per_id
+from farelake.streaming.payloads import CUSTOMER, DRIVER, EVENT_TIME, ID_FIELDS, PLACE, RIDE
+from farelake.streaming.profiles import ProfileTable
 from farelake.streaming.topics import Topic, Topics
 from farelake.streaming.windows import LATENESS
 
+# Over how many cells of a join's state the rides of any one id are spread.
+DEFAULT_SPREAD = 8
+
 RIDE_COLUMNS = (*ID_FIELDS, "fare", EVENT_TIME)
 
 WITH_CUSTOMERS = "rides_with_customers"
@@ -43,19 +35,21 @@ def join_customers(
     application: StreamApplication,
     rides: Topic,
     customers: Topic,
-    splits: Sequence[Split] | None = None,
+    splits: Sequence[Split] = (),
+    spread: int = DEFAULT_SPREAD,
 ) -> None:
     """Pair every ride with every message of its customer, whichever comes first.
 
-    With no limit in time, both topics stay in state for ever. ``splits`` names hot customers;
-    by default they are found in the messages waiting at the first start.
+    With no limit in time, both topics stay in state for ever. Any customer may turn hot later,
+    so the rides of each are divided ``spread`` ways, and each profile message is kept so many
+    times. ``splits`` divides named customers further.
     """
     spark, key = application.spark, CUSTOMER.id_field
-    splits = _lasting_splits(application, WITH_CUSTOMERS, rides, customers, CUSTOMER, splits)
+    layout = _lasting_layout(application, WITH_CUSTOMERS, splits, spread)
     times = ("start_time", "end_time")
     left = RIDE.decode(rides.stream(spark), *ID_FIELDS, "fare", *times).drop(*PLACE)
     right = CUSTOMER.decode(customers.stream(spark)).drop(*PLACE, EVENT_TIME)
-    left, right = skew.salt_left(left, key, splits), skew.salt_right(right, key, splits)
+    left, right = skew.salt_left(left, key, *layout), skew.salt_right(right, key, *layout)
     pairs = left.join(right, [key, skew.CELL])
     contact = (F.col("name").alias("customer_name"), "email", "phone_number", "address")
     application.append(pairs.select(*RIDE_COLUMNS, *times, *contact), WITH_CUSTOMERS)
@@ -67,16 +61,18 @@ def join_recent_drivers(
     drivers: Topic,
     span_minutes: int = 60,
     lateness: str = LATENESS,
-    splits: Sequence[Split] | None = None,
+    splits: Sequence[Split] = (),
+    spread: int = DEFAULT_SPREAD,
 ) -> None:
     """Pair every ride with its driver's messages of the ``span_minutes`` up to it.
 
     The watermarks and the time bounds let Spark forget what can no longer match. Time is also cut
     into periods of one span, and a driver message is offered to its own period and the next, so a
-    ride is compared with two spans of messages however long the backlog is.
+    ride is compared with two spans of messages however long the backlog is. Hot drivers are
+    divided as in ``join_customers``.
     """
     spark, key = application.spark, DRIVER.id_field
-    splits = _lasting_splits(application, WITH_RECENT_DRIVERS, rides, drivers, DRIVER, splits)
+    layout = _lasting_layout(application, WITH_RECENT_DRIVERS, splits, spread)
 
     def period(moment: str) -> Column:
         return F.floor(F.unix_seconds(moment) / (60 * max(span_minutes, 1)))
@@ -92,7 +88,7 @@ def join_recent_drivers(
         .withColumnsRenamed({EVENT_TIME: "driver_time", "name": "driver_name"})
         .withColumn("period", F.explode(F.array(period("driver_time"), period("driver_time") + 1)))
     )
-    left, right = skew.salt_left(left, key, splits), skew.salt_right(right, key, splits)
+    left, right = skew.salt_left(left, key, *layout), skew.salt_right(right, key, *layout)
     earliest = F.col(EVENT_TIME) - F.expr(f"INTERVAL {span_minutes:d} MINUTES")
     matches = [left[name] == right[name] for name in (key, "period", skew.CELL)]
     pairs = left.join(right, [*matches, F.col("driver_time").between(earliest, F.col(EVENT_TIME))])
@@ -102,51 +98,39 @@ def join_recent_drivers(
 
 
 def join_current_profiles(application: StreamApplication, topics: Topics) -> None:
-    """Give every ride, once, its customer's and driver's latest profile as of the start.
+    """Give every ride, once, the latest profile of its customer and its driver that has arrived.
 
-    The profiles are reduced to one row per id and stored, and each micro-batch looks them up
-    like a batch job: by broadcast while they are small, else with its hot ids divided.
+    The profiles are kept in tables of one row per id, and each micro-batch looks them up like a
+    batch job: by broadcast while they are small, else with its hot ids divided.
     """
-    spark = application.spark
-
-    def current(payload: Payload, topic: Topic, *fields: str) -> tuple[DataFrame, str]:
-        key = payload.id_field
-        latest = latest_per_id(payload.decode(topic.backlog(spark), key, "name", *fields), key)
-        profiles = latest.select(key, F.col("name").alias(f"{payload.kind}_name"), *fields)
-        return materialize(profiles, f"{payload.kind}-profiles"), key
-
-    lookups = side_by_side(
-        spark,
-        lambda: current(CUSTOMER, topics.customers, "email"),
-        lambda: current(DRIVER, topics.drivers, "license_number", "rating"),
-    )
+    customers, drivers = (ProfileTable(application.lake, kind) for kind in (CUSTOMER, DRIVER))
 
-    def widen(batch: DataFrame, append: Append) -> None:
-        append(join_lookups(batch, lookups, unique=True), WITH_PROFILES)
+    def follow(on: StreamApplication) -> None:
+        customers.follow(on, topics.customers)
+        drivers.follow(on, topics.drivers)
 
-    rides = RIDE.decode(topics.rides.stream(spark), *ID_FIELDS, "fare")
-    counts_keys = not all(fits_broadcast(profiles) for profiles, _ in lookups)
-    application.append_derived(rides, WITH_PROFILES, widen, keep=counts_keys)
+    def widen(batch: DataFrame, append: Append) -> None:
+        def lookup(table: ProfileTable, *fields: str) -> tuple[DataFrame, str]:
+            key, name = table.payload.id_field, F.col("name").alias(f"{table.payload.kind}_name")
+            return table.read(batch.sparkSession).select(key, name, *fields), key
 
+        lookups = [lookup(customers, "email"), lookup(drivers, "license_number", "rating")]
+        append(join_lookups(batch, lookups, unique=True), WITH_PROFILES)
 
-def _lasting_splits(
-    application: StreamApplication,
-    name: str,
-    rides: Topic,
-    profiles: Topic,
-    payload: Payload,
-    chosen: Sequence[Split] | None,
-) -> list[Split]:
-    """The hot ids of a join. Its state is laid out by them, so the first choice is kept."""
-    spark, key = application.spark, payload.id_field
-
-    def choose() -> Sequence[Split]:
-        if chosen is not None:
-            return chosen
-        return skew.find_splits(
-            RIDE.decode(rides.backlog(spark), key).select(key),
-            payload.decode(profiles.backlog(spark), key).select(key),
-        )
-
-    kept_at = application.lake.progress_path(f"{name}.splits.json")
-    return [Split(*split) for split in storage.decide_once(spark, kept_at, choose)]
+    application.run_ahead(follow)
+    rides = RIDE.decode(topics.rides.stream(application.spark), *ID_FIELDS, "fare")
+    application.append_derived(rides, WITH_PROFILES, widen)
+
+
+def _lasting_layout(
+    application: StreamApplication, name: str, splits: Sequence[Split], spread: int
+) -> tuple[list[Split], int]:
+    """A join's state is laid out by its splits and spread, so the first choice is kept."""
+    if spread < 1:
+        raise ValueError(f"spread must be at least 1, not {spread}")
+    spark, stem = application.spark, application.lake.progress_path(name)
+    # State that has splits but no recorded spread was laid out without one.
+    first_spread = 1 if storage.exists(spark, f"{stem}.splits.json") else spread
+    spread = storage.decide_once(spark, f"{stem}.spread.json", lambda: first_spread)
+    stored = storage.decide_once(spark, f"{stem}.splits.json", lambda: splits)
+    return [Split(*split) for split in stored], spread

@@ -4,13 +4,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from farelake.operators.layout import kept
-from farelake.sources import storage
-from farelake.sources.formats import read_table, write_table
 from farelake.sources.lake import Lake
 from farelake.streaming.application import StreamApplication
+from farelake.streaming.increments import IncrementalTable
 from farelake.streaming.payloads import EVENT_TIME, PLACE, Payload
 from farelake.streaming.topics import Topic
 
@@ -25,24 +22,12 @@ def latest_per_id(rows: DataFrame, key: str) -> DataFrame:
     return rows.dropna(subset=key).groupBy(key).agg(newest.alias("_row")).select(key, "_row.*")
 
 
-def _merged(stored: DataFrame, updates: DataFrame, key: str) -> DataFrame:
-    """Both tables hold each id once. With few updates, the other stored rows are not shuffled."""
-    ids = updates.select(key)
-    updated = latest_per_id(stored.join(ids, key, "semi").unionByName(updates), key)
-    return stored.join(ids, key, "anti").unionByName(updated.hint("rebalance", "bucket"))
-
-
 @dataclass(frozen=True)
 class ProfileTable:
-    """A plain lake table in folders by a hash of the id, of which a merge rewrites only some.
-
-    Merged folders are written to a staging folder in full before they replace the table's. A
-    merge that stops while replacing them is finished from there by the next one.
-    """
+    """The newest message of each id. A merge writes about as much as its delivery holds."""
 
     lake: Lake
     payload: Payload
-    buckets: int = 16
 
     @property
     def name(self) -> str:
@@ -56,34 +41,15 @@ class ProfileTable:
 
     def merge(self, updates: DataFrame) -> None:
         """Merge decoded messages. Their order and any repeats make no difference."""
-        spark, key = updates.sparkSession, self.payload.id_field
-        layout = self.lake.progress_path(f"{self.name}.buckets.json")
-        buckets = storage.decide_once(spark, layout, lambda: self.buckets)
-        bucket = F.pmod(F.hash(key), F.lit(buckets))
-        newest = latest_per_id(updates, key).withColumn("bucket", bucket)
-        self._publish_staged(spark, newest.schema)
-        with kept(newest):
-            touched = [row.bucket for row in newest.select("bucket").distinct().collect()]
-            if not touched:
-                return
-            stored = self.lake.read(spark, self.name, newest.schema)
-            merged = _merged(stored.where(F.col("bucket").isin(touched)), newest, key)
-            write_table(merged, self._staging, partition_by=["bucket"])
-        storage.create_text(spark, f"{self._staging}/_STAGED", "")
-        self._publish_staged(spark, newest.schema)
+        self._stored.add(updates)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Each id's profile, with the time of its message as ``updated_at``."""
-        stored = self.lake.read(spark, self.name, f"{self.payload.schema}, {EVENT_TIME} timestamp")
-        return stored.withColumnRenamed(EVENT_TIME, "updated_at")
+        return self._stored.read(spark).drop(*PLACE).withColumnRenamed(EVENT_TIME, "updated_at")
 
     @property
-    def _staging(self) -> str:
-        return self.lake.progress_path(f"{self.name}.staging")
-
-    def _publish_staged(self, spark: SparkSession, schema: StructType) -> None:
-        staged, published = f"{self._staging}/_STAGED", f"{self._staging}/_PUBLISHED"
-        if storage.exists(spark, staged) and not storage.exists(spark, published):
-            merged = read_table(spark, self._staging, schema=schema)
-            self.lake.add_partitions(self.name, merged, ["bucket"])
-            storage.create_text(spark, published, "")
+    def _stored(self) -> IncrementalTable:
+        place = ", ".join(f"{name} bigint" for name in PLACE)
+        schema = f"{self.payload.schema}, {EVENT_TIME} timestamp, {place}"
+        key = self.payload.id_field
+        return IncrementalTable(self.lake, self.name, schema, lambda rows: latest_per_id(rows, key))

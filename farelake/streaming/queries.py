@@ -3,19 +3,18 @@
 Each drains its streams into a fresh lake and returns what they have written.
 """
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.operators.reshape import flatten, stack_tables, union_all
 from farelake.runs import for_each
 from farelake.sources import catalog
+from farelake.sources.inline import inline_table
 from farelake.sources.lake import Lake
 from farelake.sources.tables import load_as_stored, load_table, table_path
 from farelake.sources.workspace import fresh_folder
 from farelake.streaming import avro_topics, fraud, ingest, joins, lateness, payloads, windows
-from farelake.streaming.application import DRAIN, Pace, StreamApplication
+from farelake.streaming.application import StreamApplication
 from farelake.streaming.payloads import PAYLOADS
 from farelake.streaming.topics import ArchivedTopic, Topics
 
@@ -25,25 +24,21 @@ def archived_topics(data_dir: str) -> Topics:
     return Topics(*(ArchivedTopic(table_path(data_dir, f"{p.kind}_messages")) for p in PAYLOADS))
 
 
-def _application(spark: SparkSession, pace: Pace = DRAIN) -> StreamApplication:
-    return StreamApplication(spark, Lake(fresh_folder(spark, "streams")), pace)
+def _application(spark: SparkSession) -> StreamApplication:
+    return StreamApplication(spark, Lake(fresh_folder(spark, "streams")))
 
 
-def _drained(rows: DataFrame, table: str, pace: Pace = DRAIN) -> DataFrame:
-    with _application(rows.sparkSession, pace) as application:
+def _drained(rows: DataFrame, table: str) -> DataFrame:
+    with _application(rows.sparkSession) as application:
         application.append(rows, table)
     return application.read(table)
 
 
 def decoded_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ride message as a typed row."""
-    return _drained(payloads.flat_rides(archived_topics(data_dir).rides.stream(spark)), "rides")
-
-
-def decoded_rides_at_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``decoded_rides`` at the lowest latency that the topic allows."""
-    rides = archived_topics(data_dir).rides
-    return _drained(payloads.flat_rides(rides.stream(spark)), "rides", ingest.lowest_latency(rides))
+    with _application(spark) as application:
+        ingest.ingest_rides(application, archived_topics(data_dir).rides)
+    return application.read(ingest.DECODED_RIDES)
 
 
 def decoded_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,22 +81,21 @@ def registered_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     tables["business"] = load_as_stored(spark, data_dir, "businesses")
     for_each(spark, tables, lambda table: lake.overwrite(table, tables[table]))
 
-    names = {}
-    for subject, members in by_subject.items():
-        # Like the lake, its schemas are new on every call.
-        schema = f"{subject}_{uuid.uuid4().hex[:12]}"
-        catalog.create_schema(spark, schema, fresh_folder(spark, "schema"))
-        names |= catalog.register_lake(spark, schema, lake, members)
-
-    def counted(name: str) -> DataFrame:
+    def counted(name: str) -> tuple[int, int, int]:
         columns = spark.table(name).columns
-        return spark.sql(f"""
-            SELECT count(*) AS row_count, {len(columns)} AS column_count,
-                   count({columns[0]}) AS id_count
-            FROM {name}
-        """)
+        figures = f"count(*), {len(columns)}, count({columns[0]})"
+        return spark.sql(f"SELECT {figures} FROM {name}").first()
 
-    return stack_tables({table: counted(name) for table, name in names.items()})
+    counts = []
+    for subject, members in by_subject.items():
+        # Like the lake, its schemas are new on every call.
+        with catalog.temporary_schema(spark, subject) as schema:
+            first = catalog.register_lake(spark, schema, lake, members)
+            # A scheduled job registers on every run, which must change nothing.
+            again = catalog.register_lake(spark, schema, lake, first)
+            counts += [(table, *counted(name)) for table, name in again.items()]
+    columns = "table_name string, row_count bigint, column_count int, id_count bigint"
+    return inline_table(spark, counts, columns)
 
 
 def message_lateness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -144,16 +144,21 @@ def test_random_bytes_stop_nothing_and_affect_no_neighbour(spark):
     assert 0 < together.count(None) < 1_450
 
 
-def test_older_versions_are_read_into_the_latest_columns(spark):
+@pytest.mark.parametrize("unused_versions", [1, 10_001])
+def test_older_versions_are_read_into_the_latest_columns(spark, unused_versions):
     old = json.dumps(record("Rider", name="string", retired="boolean", id="int"))
     new = json.dumps(record("Rider", id="long", name="string", tier="string"))
-    registry = inline_table(
-        spark, [(300, "t-value", 2, new), (9, "t-value", 1, old)], schemas.AVRO_SCHEMAS
-    )
+    # No message names any of these, so neither their number nor their unsupported type matters.
+    unused = json.dumps(record("Rider", tags={"type": "map", "values": "int"}))
+    versions = [(1000 + number, "t-value", -number, unused) for number in range(unused_versions)]
+    versions += [(300, "t-value", 2, new), (9, "t-value", 1, old)]
+    registry = inline_table(spark, versions, schemas.AVRO_SCHEMAS)
     values = [b"\0\0\0\0\x09\2a\1\2", b"\0\0\0\1\x2c\4\2b\2c"]
     values += [b"\0\xff\0\0\0", b"\0\0\0\0\x09", b"\1"]
     sent = ({"topic": "t", "offset_no": n, "value": value} for n, value in enumerate(values))
-    found = avro_topics.decode_by_version(table_of(spark, schemas.MESSAGES, *sent), registry, "t")
+    messages = table_of(spark, schemas.MESSAGES, *sent)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        found = avro_topics.decode_by_version(messages, registry, "t")
     assert rows(found.drop("partition_no")) == [
         (0, 9, "ok", 1, "a", None),
         (1, 300, "ok", 2, "b", "c"),
@@ -162,7 +167,7 @@ def test_older_versions_are_read_into_the_latest_columns(spark):
         (4, None, "broken", None, None, None),
     ]
     with pytest.raises(LookupError, match="other-value"):
-        avro_topics.registered_versions(registry, "other")
+        avro_topics.latest_schema(registry, "other")
 
 
 @pytest.mark.parametrize(

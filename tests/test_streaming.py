@@ -14,7 +14,17 @@ from farelake.operators.skew import Split
 from farelake.sources import schemas
 from farelake.sources.formats import FormatUnavailableError, write_table
 from farelake.sources.lake import Lake
-from farelake.streaming import fraud, ingest, joins, lateness, payloads, queries, sql, windows
+from farelake.streaming import (
+    fraud,
+    increments,
+    ingest,
+    joins,
+    lateness,
+    payloads,
+    queries,
+    sql,
+    windows,
+)
 from farelake.streaming.application import Pace, StreamApplication
 from farelake.streaming.payloads import CUSTOMER
 from farelake.streaming.profiles import ProfileTable
@@ -125,7 +135,6 @@ def drain(spark, lake):
     "query, expected",
     [
         (queries.decoded_rides, sql.DECODED_RIDES),
-        (queries.decoded_rides_at_once, sql.DECODED_RIDES),
         (queries.decoded_profiles, sql.DECODED_PROFILES),
         (queries.ingested_topics, sql.INGESTED_TOPICS),
         (queries.quarantined_messages, sql.QUARANTINED_MESSAGES),
@@ -235,15 +244,49 @@ def test_hot_rides_match_a_customer_who_arrives_in_a_later_run(topics, deliver,
     deliver(topics.rides, *((0, ride(number)) for number in range(30)))
     drain(joins.join_customers, topics.rides, topics.customers)
     deliver(topics.customers, (86_400, {"customer_id": "1", "name": "Ann"}))
-    # The state is laid out by the first run's hot ids, so another choice must have no effect.
+    # The state is laid out by the first run's choice, so another one must have no effect.
     application = drain(joins.join_customers, topics.rides, topics.customers, [Split("1", 2)])
     assert rows(application.read(joins.WITH_CUSTOMERS).select("customer_name")) == [("Ann",)] * 30
 
 
+def test_a_customer_who_turns_hot_later_is_spread_over_the_state(
+    spark, lake, topics, deliver, drain
+):
+    drain(joins.join_customers, topics.rides, topics.customers)
+    sent = [ride(number, customer_id=number if number % 3 else "hot") for number in range(600)]
+    deliver(topics.rides, *((0, message) for message in sent))
+    deliver(topics.customers, *((0, {"customer_id": name}) for name in ("hot", "hot", 1)))
+    pairs = drain(joins.join_customers, topics.rides, topics.customers).read(joins.WITH_CUSTOMERS)
+    assert rows(pairs.groupBy("customer_id").count()) == [("1", 1), ("hot", 400)]
+    reader = spark.read.format("statestore").option("joinSide", "left")
+    state = reader.load(lake.progress_path(joins.WITH_CUSTOMERS)).where("value.customer_id = 'hot'")
+    assert max(count for _, count in rows(state.groupBy("partition_id").count())) <= 100
+
+
+def test_a_running_stream_commits_each_delivery_as_it_arrives(spark, lake, topics, deliver):
+    with StreamApplication(spark, lake, ingest.lowest_latency(topics.rides)) as running:
+        ingest.ingest_rides(running, topics.rides)
+        for number in range(1, 4):
+            deliver(topics.rides, (0, ride(number)))
+            wait_until(lambda: running.read(ingest.DECODED_RIDES).count() == number)
+    assert len(list(Path(lake.progress_path(ingest.DECODED_RIDES)).glob("commits/[0-9]*"))) == 3
+
+
+def test_running_enrichment_picks_up_a_newer_profile(spark, lake, topics, deliver):
+    deliver(topics.customers, (0, {"customer_id": 1, "name": "old"}))
+    with StreamApplication(spark, lake, Pace.every("1 second", until_caught_up=True)) as running:
+        joins.join_current_profiles(running, topics)
+        deliver(topics.customers, (1, {"customer_id": 1, "name": "new"}))
+        wait_until(lambda: ProfileTable(lake, CUSTOMER).read(spark).first().name == "new")
+        deliver(topics.rides, (2, ride(1)))
+    widened = running.read(joins.WITH_PROFILES, joins.WITH_PROFILES_COLUMNS)
+    assert rows(widened.select("customer_name")) == [("new",)]
+
+
 def test_the_recent_driver_join_forgets_what_cannot_match(topics, deliver, drain):
     deliver(topics.drivers, (0, {"driver_id": 1}), (9000, {"driver_id": 1}))
     deliver(topics.rides, (3600, ride("a")), (9500, ride("b")))
-    first = drain(joins.join_recent_drivers, topics.rides, topics.drivers, splits=[])
+    first = drain(joins.join_recent_drivers, topics.rides, topics.drivers, spread=1)
     # The early ride, and the early driver message from both of its periods.
     [state] = first.queries[joins.WITH_RECENT_DRIVERS].lastProgress.stateOperators
     assert state.numRowsRemoved == 3
@@ -285,7 +328,7 @@ def test_running_alerts_pick_up_profiles_that_arrive_meanwhile(spark, lake, topi
     with StreamApplication(spark, lake, Pace.every("1 second", until_caught_up=True)) as running:
         fraud.watch_customers(running, topics.rides, topics.customers)
         deliver(topics.customers, (0, {"customer_id": 1}))
-        wait_until(lambda: running.read("customer_message_counts", "row_count bigint").count())
+        wait_until(lambda: fraud.message_counts(lake, CUSTOMER).read(spark).count())
         deliver(topics.rides, (120, None))
         wait_until(lambda: not fraud.read_alerts(running, "customer_alerts").isEmpty())
     assert rows(fraud.read_alerts(running, "customer_alerts")) == [(at(0), at(60), "1", 12, 6)]
@@ -314,23 +357,42 @@ def test_late_and_repeated_updates_replace_no_newer_profile(spark, lake, topics,
     ]
 
 
-def test_a_merge_that_stopped_while_publishing_is_finished_by_the_next(spark, lake):
-    class LakeLosingPartitions(Lake):
-        def add_partitions(self, name, table, partition_by):
-            super().add_partitions(name, table.where("customer_id = '2'"), partition_by)
+def test_a_merge_that_stopped_halfway_changes_nothing_until_it_is_repeated(spark, lake):
+    class LakeStoppingHalfway(Lake):
+        def overwrite(self, name, table, partition_by=()):
+            super().overwrite(name, table, partition_by)
             raise OSError("stopped halfway")
 
     def merge(into, customer_id):
         sent = table_of(spark, schemas.MESSAGES, *messages([(0, {"customer_id": customer_id})]))
-        ProfileTable(into, CUSTOMER, buckets=1).merge(CUSTOMER.decode(sent))
+        ProfileTable(into, CUSTOMER).merge(CUSTOMER.decode(sent))
 
     merge(lake, 1)
     with pytest.raises(OSError):
-        merge(LakeLosingPartitions(lake.root), 2)
+        merge(LakeStoppingHalfway(lake.root), 2)
+    assert ProfileTable(lake, CUSTOMER).read(spark).count() == 1
     merge(lake, 2)
     assert rows(ProfileTable(lake, CUSTOMER).read(spark).select("customer_id")) == [("1",), ("2",)]
 
 
+def test_small_batches_neither_rewrite_nor_pile_up_in_a_large_table(spark, lake, monkeypatch):
+    monkeypatch.setattr(increments, "RETIRED_PARTS", 2)
+    counts = fraud.message_counts(lake, CUSTOMER)
+
+    def add(ids, batch_id):
+        batch = spark.range(ids).selectExpr("string(id) AS customer_id", "1 AS row_count")
+        counts.add(batch, batch_id)
+
+    add(50_000, 0)
+    base = set(counts.read(spark).inputFiles())
+    for batch_id in (*range(1, 17), 16):
+        add(2, batch_id)
+        files = set(counts.read(spark).inputFiles())
+        assert base < files and len(files - base) <= 4
+    assert rows(counts.read(spark).groupBy("row_count").count()) == [(1, 49_998), (17, 2)]
+    assert len(list(Path(lake.path(counts.name)).glob("part-*"))) <= 8
+
+
 def test_rides_are_decoded_under_continuous_processing(spark, lake):
     ticks = spark.readStream.format("rate").load(rowsPerSecond=20, numPartitions=1)
     records = ticks.selectExpr(
