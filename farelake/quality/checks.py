@@ -18,6 +18,11 @@ logger = logging.getLogger(__name__)
 # Standard error of distinct-count estimates.
 DISTINCT_ERROR = 0.025
 
+VERDICTS = """
+    constraint_name string, column_name string, value double, constraint_status string,
+    check_status string
+"""
+
 
 @dataclass(frozen=True)
 class Constraint:

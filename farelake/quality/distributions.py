@@ -1,6 +1,6 @@
-"""Quantiles, histograms and joint distributions of numeric columns. NaN counts as missing."""
+"""Quantiles and histograms of numeric columns. NaN counts as missing."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,47 +49,36 @@ def histograms(table: DataFrame, bins: int = 50) -> DataFrame:
 
     One pass finds the extremes, which enter the counting pass as constants.
     """
-    if bins < 1:
-        raise ValueError(f"a histogram needs at least one bin, not {bins}")
     fields = numeric_fields(table.schema)
     if not fields:
         return empty_table(table.sparkSession, HISTOGRAMS)
     numbers = [finite(quoted(field.name)) for field in fields]
-    ends = [array_of(f"{end}({number})" for number in numbers) for end in ("min", "max")]
-    extremes = table.selectExpr(*ends).first()
-    low, high = (F.get(F.lit(found).cast("array<double>"), "place") for found in extremes)
-
-    scaled = F.floor((F.col("number") - low) * bins / (high - low))
-    bin_no = F.when(high > low, F.least(scaled, F.lit(bins - 1))).otherwise(0)
-    binned = (
-        table.selectExpr(f"posexplode({array_of(numbers)}) AS (place, number)")
-        .where(F.isnotnull("number"))
-        .withColumn("bin", bin_no.cast("int"))
-    )
-    return count_rows(binned, "place", "bin").select(
-        F.get(F.lit([field.name for field in fields]), "place").alias("column_name"),
-        "bin",
-        (low + F.col("bin") * (high - low) / bins).alias("lower_edge"),
-        (low + (F.col("bin") + 1) * (high - low) / bins).alias("upper_edge"),
-        "row_count",
-    )
+    extremes = table.selectExpr(*(f"array(min({x}), max({x}))" for x in numbers)).first()
+    cells = rows_of(bin_of(field.name, *ends, bins) for field, ends in zip(fields, extremes))
+    binned = table.selectExpr(f"inline({cells})").where(F.isnotnull("bin"))
+    edges = [f"{edge} AS {name}" for name, edge in bin_edges(bins).items()]
+    return count_rows(binned, *binned.columns).selectExpr("column_name", "bin", *edges, "row_count")
 
 
-def joint_counts(
-    table: DataFrame, pairs: Sequence[tuple[str, str]], cuts: Mapping[str, Sequence[float]]
-) -> DataFrame:
-    """For each pair of numeric columns, the rows in every combination of their parts.
+def bin_of(name: str, low: float | None, high: float | None, bins: int) -> Figures:
+    """A row's ``bin`` between a column's extremes ``low`` and ``high``; null without a number."""
+    if bins < 1:
+        raise ValueError(f"a histogram needs at least one bin, not {bins}")
+    number, ends = finite(quoted(name)), {"low": f"{low or 0}D", "high": f"{high or 0}D"}
+    scaled = "floor(({number} - {low}) * {bins} / ({high} - {low}))" if low != high else "0"
+    place = f"least({scaled.format(number=number, bins=bins, **ends)}, {bins - 1})"
+    return {"column_name": literal(name), "bin": f"int(nvl2({number}, {place}, NULL))", **ends}
 
-    A column is divided at its ascending ``cuts`` into parts 1, 2 and so on; a value equal to a cut
-    belongs to the part below it. Rows without a finite value in both columns are not counted.
-    """
 
-    def part(name: str) -> str:
-        return " + ".join(["1", *(f"int({finite(quoted(name))} > {cut}D)" for cut in cuts[name])])
+def bin_edges(bins: int) -> Figures:
+    """The edges of a ``bin_of``."""
+    steps = {"lower_edge": "bin", "upper_edge": "(bin + 1)"}
+    return {name: f"low + {step} * (high - low) / {bins}" for name, step in steps.items()}
 
-    places = rows_of(
-        {"column_a": literal(a), "column_b": literal(b), "part_a": part(a), "part_b": part(b)}
-        for a, b in pairs
-    )
-    placed = table.selectExpr(f"inline({places})").dropna()
-    return count_rows(placed, *placed.columns)
+
+def part_of(name: str, cuts: Sequence[float]) -> str:
+    """In which part, from 1, a row's finite number lies between the ascending ``cuts``.
+
+    A value equal to a cut belongs to the part below it.
+    """
+    return " + ".join(["1", *(f"int({finite(quoted(name))} > {cut}D)" for cut in cuts)])

@@ -1,6 +1,6 @@
 """The quality reports on the tables of a data folder."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 
 from farelake.operators.aggregates import top_values
 from farelake.operators.reshape import stack_tables
-from farelake.quality import checks, distributions, profile, rules, suggestions
+from farelake.quality import analyzers, checks, distributions, profile, rules, suggestions
+from farelake.quality.analyzers import Metric
 from farelake.quality.correlations import correlations
 from farelake.quality.enforcement import audit_enforced_load
 from farelake.quality.report import profile_report
 from farelake.quality.rules import REVIEW_TABLE_RULES
 from farelake.runs import for_each
 from farelake.sources import schemas
+from farelake.sources.formats import write_table
 from farelake.sources.tables import load_as_stored, table_path
+from farelake.sources.workspace import fresh_folder
 
 DECLARED_SCHEMAS = {
     "businesses": schemas.BUSINESSES,
@@ -25,6 +28,27 @@ DECLARED_SCHEMAS = {
 
 DESCRIPTIVE_BUSINESS_COLUMNS = ("name", "city", "state", "postal_code", "category")
 
+# For each table, its size and the usual metrics of one label and one measure.
+STANDING_METRICS = {
+    table: [
+        Metric("Size"),
+        *(Metric(name, label) for name in ("Completeness", "ApproxCountDistinct")),
+        *(Metric(name, measure) for name in ("Completeness", "Mean", "Minimum", "Maximum")),
+        Metric("StandardDeviation", measure),
+    ]
+    for table, label, measure in [
+        ("businesses", "business_id", "stars"),
+        ("reviews", "user_id", "useful"),
+        ("reviewers", "name", "average_stars"),
+    ]
+}
+
+TRUSTED_ROWS = {
+    "businesses": "city = 'Las Vegas'",
+    "reviewers": "member_since < '2015'",
+    "zones": "true",
+}
+
 
 def _for_each_table(
     spark: SparkSession,
@@ -85,6 +109,15 @@ def business_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.analyze(load_as_stored(spark, data_dir, "businesses"), "business_id", "stars")
 
 
+def chosen_metrics(
+    spark: SparkSession, data_dir: str, metrics: Mapping[str, Sequence[Metric]] = STANDING_METRICS
+) -> DataFrame:
+    """The caller's metrics of any tables and columns, as one long table."""
+    return _for_each_table(
+        spark, data_dir, metrics, lambda name, table: analyzers.measure(table, metrics[name])
+    )
+
+
 def enforced_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and values of the three review tables when read under their declared schemas."""
 
@@ -129,6 +162,19 @@ def suggested_constraints(
     )
 
 
+def verified_suggestions(
+    spark: SparkSession, data_dir: str, baselines: Mapping[str, str] = TRUSTED_ROWS
+) -> DataFrame:
+    """Store the constraints that each table's trusted rows meet, and check all its rows by them."""
+
+    def report(name: str, table: DataFrame) -> DataFrame:
+        suggested = suggestions.suggest_constraints(table.where(baselines[name]))
+        suite = write_table(suggested, fresh_folder(spark, f"{name}-constraints"), "json")
+        return suggestions.verify_suggestions(table, suite)
+
+    return _for_each_table(spark, data_dir, baselines, report)
+
+
 def trip_violations_by_month(
     spark: SparkSession, data_dir: str, baseline_end: date = date(2022, 7, 1)
 ) -> DataFrame:

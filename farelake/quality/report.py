@@ -20,24 +20,25 @@ alert        what deserves a look           the share or figure  the other colum
 
 from collections.abc import Iterable, Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
-from farelake.functions.columns import as_columns
+from farelake.functions.columns import as_columns, row_hash
 from farelake.functions.sql_text import Figures, finite, literal, quoted, rows_of
-from farelake.operators.aggregates import per_column
+from farelake.operators.aggregates import count_rows, per_column
 from farelake.operators.layout import on_all_cores
 from farelake.operators.ordering import first_rows_per_group
 from farelake.operators.reshape import union_all
-from farelake.quality import distributions
 from farelake.quality.correlations import correlations
-from farelake.quality.distributions import PERCENTS
+from farelake.quality.distributions import PERCENTS, bin_edges, bin_of, part_of, quantile_sketch
 from farelake.quality.frequencies import value_frequencies
-from farelake.quality.profile import table_overview
 from farelake.runs import side_by_side
 from farelake.sources.workspace import materialize
 
+# A 128-bit fingerprint of each row is counted like one more column, under this name.
+WHOLE_ROW = "_whole_row_fingerprint"
+
 NEARLY_ALL = 0.9
 HARDLY_ANY = 0.1
 MOST_CATEGORIES = 20
@@ -93,7 +94,7 @@ NUMBER_STATISTICS = {
     "skewness": "if(min({x}) < max({x}), skewness({x}), NULL)",
     "minimum": "min({x})",
     **{
-        f"percent_{percent}": distributions.quantile_sketch("{x}", PERCENTS) + f"[{place}]"
+        f"percent_{percent}": quantile_sketch("{x}", PERCENTS) + f"[{place}]"
         for place, percent in enumerate(PERCENTS)
     },
     "maximum": "max({x})",
@@ -140,31 +141,47 @@ def profile_report(
 
     ``interactions`` is the number of column pairs, most strongly correlated first, whose joint
     distribution is shown. Every summary behind the report has a few rows per column or pair.
+
+    The table is scanned four times: for extremes, moments and sketches; for the frequencies of
+    values and of whole rows; for correlations; and for the bins and interactions that follow.
     """
     if top_values < 1:
         raise ValueError(f"a report shows at least one top value, not {top_values}")
-    overview, statistics, commonest, binned, paired = side_by_side(
+    statistics, counted, paired = side_by_side(
         table.sparkSession,
-        lambda: materialize(table_overview(table), "overview"),
         lambda: materialize(_number_statistics(table), "statistics"),
         lambda: materialize(_commonest_values(table, top_values), "top-values"),
-        lambda: materialize(distributions.histograms(table, bins), "histograms"),
         lambda: materialize(correlations(table), "correlations"),
     )
+    overview = _overview(counted, len(table.columns))
+    commonest = counted.where(F.col("column_name") != WHOLE_ROW)
     top_value = _finding("top_value", "position", "row_count", "value", when="isnotnull(value)")
-    edges = "format_string('%s to %s', lower_edge, upper_edge)"
     sections = [
         _findings(overview, _of_table(overview)),
         _findings(_column_facts(statistics, commonest), _of_columns()),
         _findings(commonest, [top_value]),
-        _findings(binned, [_finding("histogram", "bin", "row_count", edges)]),
         _findings(paired, _of_pairs()),
     ]
-    if pairs := _strongest_pairs(paired, interactions):
-        sections.append(_interactions(table, pairs, statistics))
+    if numeric := statistics.where(F.isnotnull("minimum")).collect():
+        pairs = _strongest_pairs(paired, interactions)
+        sections.append(_distributions(table, numeric, pairs, bins))
     return union_all(sections)
 
 
+def _overview(counted: DataFrame, column_count: int) -> DataFrame:
+    def of_rows(figure: str) -> str:
+        return f"zeroifnull(sum({figure}) FILTER (WHERE column_name = '{WHOLE_ROW}'))"
+
+    cells = f"{of_rows('value_count')} * {column_count + 1}"
+    figures = {
+        "row_count": of_rows("value_count"),
+        "column_count": str(column_count),
+        "missing_cells": f"{cells} - zeroifnull(sum(value_count))",
+        "duplicate_rows": of_rows("value_count - distinct_count"),
+    }
+    return counted.where("position = 1").agg(*as_columns(figures))
+
+
 def _number_statistics(table: DataFrame) -> DataFrame:
     """Each column's type and ``NUMBER_STATISTICS``, which are null unless it holds numbers."""
 
@@ -178,9 +195,11 @@ def _number_statistics(table: DataFrame) -> DataFrame:
 
 def _commonest_values(table: DataFrame, count: int) -> DataFrame:
     """Each column's most frequent values, every one with the statistics of all its values."""
-    frequencies = value_frequencies(table)
+    fingerprint = F.concat_ws(" ", *(F.hex(row_hash(table.columns, seed)) for seed in (1, 2)))
+    frequencies = value_frequencies(on_all_cores(table).withColumn(WHOLE_ROW, fingerprint))
+    is_text = F.isnull("number") & (F.col("column_name") != WHOLE_ROW)
     statistics = (
-        frequencies.withColumn("text", F.expr("if(isnull(number), value, NULL)"))
+        frequencies.withColumn("text", F.when(is_text, F.col("value")))
         .groupBy("column_name")
         .agg(*as_columns(VALUE_STATISTICS | TEXT_STATISTICS))
     )
@@ -205,14 +224,27 @@ def _strongest_pairs(paired: DataFrame, count: int) -> list[tuple[str, str]]:
     return [(pair.column_a, pair.column_b) for pair in ranked.take(count)]
 
 
-def _interactions(
-    table: DataFrame, pairs: list[tuple[str, str]], statistics: DataFrame
+def _distributions(
+    table: DataFrame, numeric: list[Row], pairs: list[tuple[str, str]], bins: int
 ) -> DataFrame:
-    cuts = F.array("percent_25", "percent_50", "percent_75")
-    quartiles = dict(statistics.select("column_name", cuts).collect())
-    quarters = "format_string('quarter %d with quarter %d', part_a, part_b)"
-    finding = _finding("interaction", "column_b", "row_count", quarters, column="column_a")
-    return _findings(distributions.joint_counts(table, pairs, quartiles), [finding])
+    """The histograms of the ``numeric`` columns and the interactions of ``pairs``, in one pass."""
+    quarter = {
+        c.column_name: part_of(c.column_name, [c.percent_25, c.percent_50, c.percent_75])
+        for c in numeric
+    }
+    alone = {"other": "NULL", "other_bin": "0"}
+    cells = [bin_of(c.column_name, c.minimum, c.maximum, bins) | alone for c in numeric]
+    for a, b in pairs:
+        both = {"column_name": literal(a), "other": literal(b)}
+        cells.append(cells[0] | both | {"bin": quarter[a], "other_bin": quarter[b]})
+    placed = table.selectExpr(f"inline({rows_of(cells)})").dropna(subset=["bin", "other_bin"])
+    edges = f"format_string('%s to %s', {', '.join(bin_edges(bins).values())})"
+    quarters = "format_string('quarter %d with quarter %d', bin, other_bin)"
+    findings = [
+        _finding("histogram", "bin", "row_count", edges, when="isnull(other)"),
+        _finding("interaction", "other", "row_count", quarters, when="isnotnull(other)"),
+    ]
+    return _findings(materialize(count_rows(placed, *placed.columns), "bins"), findings)
 
 
 def _of_table(overview: DataFrame) -> Iterator[Figures]:

@@ -116,17 +116,43 @@ SELECT table_name, count(*) // count(DISTINCT column_name) AS row_count,
 FROM ({_REVIEW_TABLE_CELLS}) JOIN distinct_rows USING (table_name) GROUP BY table_name, kept
 """
 
-SUGGESTED_CONSTRAINTS = f"""
-WITH facts AS (
-    SELECT table_name, column_name, data_type, count(*) AS row_count, count(value) AS filled,
-           min(number) AS least, list_sort(list_distinct(list(value))) AS listed
-    FROM ({_all_cells("businesses", "reviewers", "zones")}) GROUP BY 1, 2, 3 HAVING filled > 0
+
+def _suggestions(cells: str) -> str:
+    return f"""
+    WITH facts AS (
+        SELECT table_name, column_name, data_type, count(*) AS row_count, count(value) AS filled,
+               min(number) AS least, list_sort(list_distinct(list(value))) AS listed
+        FROM ({cells}) GROUP BY 1, 2, 3 HAVING filled > 0
+    )
+    SELECT table_name, column_name, 'contained_in' AS constraint_name, listed AS allowed_values
+    FROM facts WHERE data_type != 'float' AND len(listed) <= 10
+    UNION ALL SELECT table_name, column_name, 'complete', NULL FROM facts WHERE filled = row_count
+    UNION ALL SELECT table_name, column_name, 'unique', NULL FROM facts
+    WHERE len(listed) = row_count
+    UNION ALL SELECT table_name, column_name, 'non_negative', NULL FROM facts WHERE least >= 0
+    """
+
+
+SUGGESTED_CONSTRAINTS = _suggestions(_all_cells("businesses", "reviewers", "zones"))
+
+VERIFIED_SUGGESTIONS = f"""
+WITH cells AS (
+    SELECT *, count(*) OVER (PARTITION BY table_name, column_name, value) AS repeats FROM (
+        {_cells("businesses", "city = 'Las Vegas'")}
+        UNION ALL {_cells("reviewers", "member_since < '2015'")} UNION ALL {_cells("zones", "true")}
+    )
+), measured AS (
+    SELECT table_name, column_name, constraint_name, allowed_values, avg(CASE constraint_name
+        WHEN 'complete' THEN value IS NOT NULL
+        WHEN 'non_negative' THEN value IS NULL OR number >= 0
+        WHEN 'contained_in' THEN value IS NULL OR list_contains(allowed_values, value)
+        ELSE if(value IS NULL, NULL, repeats = 1) END::INT) AS value
+    FROM ({_suggestions("FROM cells WHERE carried")}) JOIN cells USING (table_name, column_name)
+    GROUP BY 1, 2, 3, 4
 )
-SELECT table_name, column_name, 'contained_in' AS constraint_name, listed AS allowed_values
-FROM facts WHERE data_type != 'float' AND len(listed) <= 10
-UNION ALL SELECT table_name, column_name, 'complete', NULL FROM facts WHERE filled = row_count
-UNION ALL SELECT table_name, column_name, 'unique', NULL FROM facts WHERE len(listed) = row_count
-UNION ALL SELECT table_name, column_name, 'non_negative', NULL FROM facts WHERE least >= 0
+SELECT *, if(value = 1, 'Success', 'Failure') AS constraint_status,
+       if(min(value) OVER (PARTITION BY table_name) = 1, 'Success', 'Error') AS check_status
+FROM measured
 """
 
 TRIP_VIOLATIONS_BY_MONTH = f"""

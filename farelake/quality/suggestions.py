@@ -9,49 +9,94 @@ from pyspark.sql import types as T
 from farelake.functions.columns import named, numeric_fields
 from farelake.functions.sql_text import Figures, literal, missing, present, quoted
 from farelake.functions.times import clock_time
-from farelake.operators.aggregates import aggregate_rows
-from farelake.operators.ordering import first_rows_per_group
+from farelake.operators.aggregates import aggregate_rows, per_column
+from farelake.operators.reshape import clean_missing
+from farelake.quality import checks
 from farelake.quality.frequencies import value_frequencies
+from farelake.sources.inline import empty_table, inline_table
 
 LISTABLE_TYPES = (T.StringType, T.IntegralType)
 
+SUGGESTIONS = "column_name string, constraint_name string, allowed_values array<string>"
+
+PLAIN_CONSTRAINTS = {
+    "complete": checks.complete,
+    "unique": checks.unique,
+    "non_negative": checks.non_negative,
+}
+
+# An estimate rules a column out only if it is off by this factor: ten standard errors or more.
+ESTIMATE_MARGIN = 2
+
 
 def suggest_constraints(table: DataFrame, most_allowed_values: int = 10) -> DataFrame:
     """One row per column and constraint that holds; a column without values gets none.
 
     ``contained_in`` is proposed for text and integer columns of few values, and lists them.
+
+    One plain aggregate settles ``complete`` and ``non_negative``. Values are then counted exactly,
+    but only in the columns that its distinct-count estimates cannot rule out.
     """
-    frequencies = value_frequencies(table)
-    facts = frequencies.groupBy("column_name").agg(
-        F.count("value").alias("distinct_values"),
-        F.every(F.isnotnull("value")).alias("filled"),
-        F.max("row_count").alias("most_repeats"),
-        F.min("number").alias("least"),
-    )
-    # Using the counts on this branch too lets both branches share one shuffle.
-    order = [F.asc_nulls_last("value"), F.col("row_count")]
-    listed = (
-        first_rows_per_group(frequencies, ["column_name"], order, most_allowed_values)
-        .groupBy("column_name")
-        .agg(F.sort_array(F.collect_list("value")).alias("values"))
-    )
 
-    listable = [f.name for f in table.schema if isinstance(f.dataType, LISTABLE_TYPES)]
-    few_values = F.col("distinct_values") <= most_allowed_values
+    def figures(field: T.StructField) -> Figures:
+        number = present(field) if isinstance(field.dataType, T.NumericType) else "NULL"
+        return {
+            "filled": f"count({present(field)})",
+            "estimate": f"approx_count_distinct({present(field)})",
+            "complete": f"count({present(field)}) = count(*)",
+            "non_negative": f"min({number}) >= 0",
+            "listable": str(isinstance(field.dataType, LISTABLE_TYPES)),
+        }
+
+    columns = [column for column in per_column(table, figures).collect() if column.filled]
+    names = ("complete", "non_negative")
+    holding = [(c.column_name, name, None) for c in columns for name in names if c[name]]
+    settled = inline_table(table.sparkSession, holding, SUGGESTIONS)
+    few = ESTIMATE_MARGIN * most_allowed_values
+    maybe_listed = [c.column_name for c in columns if c.listable and c.estimate <= few]
+    maybe_unique = [
+        c.column_name for c in columns if c.complete and ESTIMATE_MARGIN * c.estimate >= c.filled
+    ]
+    if not maybe_listed + maybe_unique:
+        return settled
+
+    candidates = table.select(*map(named, sorted({*maybe_listed, *maybe_unique})))
+    column, values = F.col("column_name"), F.col("values")
+    listed = F.sort_array(F.collect_list(F.when(column.isin(maybe_listed), F.col("value"))))
+    by_column = value_frequencies(candidates).groupBy("column_name")
+    facts = by_column.agg(F.max("row_count").alias("most_repeats"), listed.alias("values"))
     holds = {
-        "complete": F.col("filled"),
-        "unique": F.col("filled") & (F.col("most_repeats") == 1),
-        "non_negative": F.col("least") >= 0,
-        "contained_in": F.col("column_name").isin(listable) & few_values,
+        "unique": column.isin(maybe_unique) & (F.col("most_repeats") == 1),
+        "contained_in": F.size(values).between(1, most_allowed_values),
     }
-    has_values = F.col("distinct_values") > 0
-    names = F.array_compact(F.array(*(F.when(has_values & ok, name) for name, ok in holds.items())))
-    allowed = F.when(F.col("constraint_name") == "contained_in", F.col("values"))
-    return (
-        facts.join(F.broadcast(listed), "column_name", "left")
-        .select("column_name", F.explode(names).alias("constraint_name"), "values")
-        .select("column_name", "constraint_name", allowed.alias("allowed_values"))
-    )
+    met = F.array_compact(F.array(*(F.when(condition, name) for name, condition in holds.items())))
+    counted = facts.select("column_name", F.explode(met).alias("name"), values)
+    allowed = F.when(F.col("name") == "contained_in", values)
+    return settled.union(counted.withColumn("values", allowed))
+
+
+def as_constraints(suggested: DataFrame) -> list[checks.Constraint]:
+    """The rows of ``suggest_constraints``, at most four per column, for ``checks.run_checks``."""
+
+    def constraint(column: str, name: str, allowed: list[str] | None) -> checks.Constraint:
+        if name == "contained_in":
+            return checks.satisfies(name, column, named(column).cast("string").isin(allowed))
+        return PLAIN_CONSTRAINTS[name](column)
+
+    rows = suggested.select("column_name", "constraint_name", "allowed_values").collect()
+    return [constraint(*row) for row in rows]
+
+
+def verify_suggestions(table: DataFrame, suite: DataFrame) -> DataFrame:
+    """Each row of a stored ``suggest_constraints`` result with its verdict on a table.
+
+    NaN counts as missing, as it did when the constraints were suggested.
+    """
+    if constraints := as_constraints(suite):
+        verdicts = checks.run_checks(clean_missing(table), constraints)
+    else:
+        verdicts = empty_table(table.sparkSession, checks.VERDICTS)
+    return suite.join(verdicts, ["column_name", "constraint_name"])
 
 
 def violations_by_month(table: DataFrame, time_column: str, baseline_end: date) -> DataFrame:

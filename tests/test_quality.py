@@ -7,8 +7,8 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from farelake.operators.inspection import plan_text
-from farelake.quality import checks, distributions, profile, queries, sql, suggestions
+from farelake.operators.inspection import plan_cost
+from farelake.quality import analyzers, checks, distributions, profile, queries, sql, suggestions
 from farelake.quality.correlations import correlations
 from farelake.quality.report import profile_report
 from farelake.session import session_settings
@@ -172,10 +172,58 @@ def test_nested_values_are_sized_by_their_leaves(spark):
     assert_same_rows(rows(sizes), [("a", 4), ("m", 9), ("s", 4)])
 
 
-def test_suggestions_shuffle_the_cells_once(spark):
-    suggested = suggestions.suggest_constraints(spark.range(3))
-    assert len(suggested.collect()) == 4
-    assert "ReusedExchange" in plan_text(suggested)
+def test_suggestions_count_no_values_of_columns_already_ruled_out(spark):
+    columns = ["id % 3 AS few", "id % 2000 AS many", "nullif(id, 5) AS gap"]
+    table = spark.range(9_000).selectExpr(*columns)
+    suggested = suggestions.suggest_constraints(table)
+    assert len(suggested.collect()) == 6
+    assert plan_cost(suggested).shuffle_rows < 100
+
+
+def test_stored_suggestions_are_verified_like_sql_does(spark, sample):
+    sample.check(queries.verified_suggestions(spark, sample.folder), sql.VERIFIED_SUGGESTIONS)
+
+
+def test_stored_suggestions_are_verified_on_odd_rows(spark, odd_reviews):
+    verified = queries.verified_suggestions(spark, odd_reviews.folder)
+    odd_reviews.check(verified, sql.VERIFIED_SUGGESTIONS)
+
+
+def test_chosen_metrics_match_plain_python(spark, sample):
+    formulas = {"Mean": statistics.fmean, "Minimum": min, "Maximum": max}
+    formulas["StandardDeviation"] = statistics.pstdev
+    found = rows(queries.chosen_metrics(spark, sample.folder))
+    assert len(found) == 24
+    for table, entity, column, name, value, estimate in found:
+        cells = [record.get(column) for record in sample.records(table)]
+        values = [cell for cell in cells if cell is not None and cell == cell]
+        assert (entity == "Dataset") == (column == "*") == (name == "Size")
+        if name == "ApproxCountDistinct":
+            assert value is None and estimate == pytest.approx(len(set(values)), rel=0.1)
+        else:
+            plain = {"Size": len(cells), "Completeness": len(values) / len(cells)}
+            expected = plain[name] if name in plain else formulas[name](values)
+            assert estimate is None and value == pytest.approx(expected)
+
+
+@pytest.mark.parametrize(
+    "metric, named",
+    [(("Median", "id"), "Median"), (("Mean", "text"), "text"), (("Completeness", "no"), "'no'")],
+)
+def test_an_unknown_metric_or_unsuitable_column_is_refused_by_name(spark, metric, named):
+    with pytest.raises(ValueError, match=named):
+        analyzers.measure(empty_table(spark, "id int, text string"), [analyzers.Metric(*metric)])
+
+
+def test_the_report_reads_the_table_four_times(spark):
+    tasks = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        tasks.add(1)
+        return batches
+
+    table = spark.range(50, numPartitions=2).selectExpr("id", "id * id AS square")
+    assert rows(profile_report(table.mapInArrow(counted, table.schema))) and tasks.value == 4 * 2
 
 
 def test_the_report_finds_what_was_planted(spark):
