@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.plans.metrics import stages
+from farelake.operators.ordering import with_line_numbers
+from farelake.plans.metrics import logged_queries, logged_stages, stages
 from farelake.sources.formats import write_table
 from farelake.sources.tables import load_table
 from farelake.sources.workspace import fresh_folder
@@ -29,5 +30,21 @@ def exported_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     records = load_table(spark, data_dir, "stage_metrics")
     exported = stages.export_stages(records, fresh_folder(spark, "stages"))
     shown = ("jobid", "stageid", "name", "stageduration")
-    lines = stages.with_line_numbers(exported.select("run_id", *shown))
+    lines = with_line_numbers(exported.select("run_id", *shown), "run_id")
     return lines.select("run_id", "line_no", *shown)
+
+
+def logged_stage_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return the stage records of all event logs."""
+    records = logged_stages.stage_records(load_table(spark, data_dir, "event_logs"))
+    return write_table(records, fresh_folder(spark, "stage-records"))
+
+
+def task_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unevenly the time and the records of each logged stage fell on its tasks."""
+    return logged_stages.task_skew(load_table(spark, data_dir, "event_logs"))
+
+
+def query_operators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The operators that each logged SQL query began with and finally ran."""
+    return logged_queries.query_operators(load_table(spark, data_dir, "event_logs"))

@@ -1,110 +1,45 @@
-"""Stage records from the event logs that Spark writes with ``spark.eventLog.enabled``."""
+"""The event logs that Spark writes, as a table of ``path``, ``line_no`` and ``line``.
 
-from functools import reduce
-from operator import add
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from farelake.operators.joins import join_tables
-from farelake.sources.formats import read_table
-from farelake.sources.schemas import STAGE_FIGURES
-
-EVENTS = """
-    Event string, `App Name` string, `Job ID` bigint, `Stage IDs` array<bigint>,
-    `Stage Info` struct<
-        `Stage ID`: bigint, `Stage Name`: string, `Number of Tasks`: bigint,
-        `Submission Time`: bigint, `Completion Time`: bigint,
-        Accumulables: array<struct<Name: string, Value: string>>
-    >
+A path is the log of one run, and its lines are numbered from 1.
 """
 
-# Each figure and the task metrics, under "internal.metrics.", that add up to it.
-TASK_METRICS = {
-    "executorruntime": ["executorRunTime"],
-    "executorcputime": ["executorCpuTime"],
-    "executordeserializetime": ["executorDeserializeTime"],
-    "executordeserializecputime": ["executorDeserializeCpuTime"],
-    "resultserializationtime": ["resultSerializationTime"],
-    "jvmgctime": ["jvmGCTime"],
-    "shufflefetchwaittime": ["shuffle.read.fetchWaitTime"],
-    "shufflewritetime": ["shuffle.write.writeTime"],
-    "resultsize": ["resultSize"],
-    "diskbytesspilled": ["diskBytesSpilled"],
-    "memorybytesspilled": ["memoryBytesSpilled"],
-    "peakexecutionmemory": ["peakExecutionMemory"],
-    "recordsread": ["input.recordsRead"],
-    "bytesread": ["input.bytesRead"],
-    "recordswritten": ["output.recordsWritten"],
-    "byteswritten": ["output.bytesWritten"],
-    "shufflerecordsread": ["shuffle.read.recordsRead"],
-    "shuffletotalblocksfetched": [
-        "shuffle.read.localBlocksFetched",
-        "shuffle.read.remoteBlocksFetched",
-    ],
-    "shufflelocalblocksfetched": ["shuffle.read.localBlocksFetched"],
-    "shuffleremoteblocksfetched": ["shuffle.read.remoteBlocksFetched"],
-    "shuffletotalbytesread": ["shuffle.read.localBytesRead", "shuffle.read.remoteBytesRead"],
-    "shufflelocalbytesread": ["shuffle.read.localBytesRead"],
-    "shuffleremotebytesread": ["shuffle.read.remoteBytesRead"],
-    "shuffleremotebytesreadtodisk": ["shuffle.read.remoteBytesReadToDisk"],
-    "shufflebyteswritten": ["shuffle.write.bytesWritten"],
-    "shufflerecordswritten": ["shuffle.write.recordsWritten"],
-}
+from collections.abc import Sequence
 
-LOGGED_IN_NANOSECONDS = ("executorcputime", "executordeserializecputime", "shufflewritetime")
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-# A log file is named for its application id; the parts of a rolling log add "events_<n>_".
-RUN_ID_IN_FILE_NAME = r"^(?:events_\d+_)?([^.]+)"
+from farelake.operators.json_text import with_json_object
+from farelake.operators.layout import on_all_cores
+from farelake.operators.ordering import with_line_numbers
+from farelake.sources.inline import as_struct
 
+# The parts of a rolling log are named "events_<n>_<application id>", plus that of their codec.
+ROLLING_PART = r"/events_(\d+)_(?=[^/]*$)"
+CODEC_SUFFIX = r"\.zstd(?=(\.inprogress)?$)"
 
-def read_stage_records(spark: SparkSession, log_folder: str) -> DataFrame:
-    """One row per finished stage attempt of all plain or Zstandard logs under a folder.
+EVENT_NAME = r"^(?:org\.apache\.spark\.sql\.execution\.ui\.)?SparkListener(\w+)\z"
 
-    A stage that several jobs share belongs to the first of them.
-    """
-    logs = read_table(spark, log_folder, "json", EVENTS, recursiveFileLookup="true")
-    run_id = F.regexp_extract("_metadata.file_name", RUN_ID_IN_FILE_NAME, 1)
 
-    def events(kind: str, *columns: Column) -> DataFrame:
-        wanted = logs.where(F.col("Event") == f"SparkListener{kind}")
-        return wanted.select(run_id.alias("run_id"), *columns)
-
-    info = F.col("`Stage Info`")
-    figures = {
-        "numtasks": info["Number of Tasks"],
-        "stageduration": info["Completion Time"] - info["Submission Time"],
-        **{figure: _task_figure(info["Accumulables"], figure) for figure in TASK_METRICS},
-    }
-    stages = events(
-        "StageCompleted",
-        info["Stage ID"].alias("stageid"),
-        info["Stage Name"].alias("name"),
-        info["Submission Time"].alias("submissiontime"),
-        info["Completion Time"].alias("completiontime"),
-        *(figures[figure].alias(figure) for figure in STAGE_FIGURES),
-    )
-    jobs = (
-        events("JobStart", F.col("`Job ID`"), F.explode("`Stage IDs`").alias("stageid"))
-        .groupBy("run_id", "stageid")
-        .agg(F.min("`Job ID`").alias("jobid"))
-    )
-    applications = (
-        events("ApplicationStart", F.col("`App Name`").alias("app_name"))
-        .groupBy("run_id")
-        .agg(F.min("app_name").alias("app_name"))
+def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all plain or Zstandard logs under a folder; a rolling log counts as one."""
+    files = spark.read.option("recursiveFileLookup", "true").text(folder)
+    file = F.col("_metadata.file_path")
+    lines = files.select(
+        F.regexp_replace(F.regexp_replace(file, ROLLING_PART, "/"), CODEC_SUFFIX, "").alias("path"),
+        F.regexp_extract(file, ROLLING_PART, 1).try_cast("bigint").alias("part"),
+        F.col("value").alias("line"),
     )
-    in_jobs = stages.join(jobs, ["run_id", "stageid"], "left")
-    records = join_tables(in_jobs, applications, "run_id", kind="left", right_is_unique=True)
-    return records.select("run_id", "app_name", "jobid", *stages.columns[1:])
+    return with_line_numbers(lines, "path", "part").select("path", "line_no", "line")
 
 
-def _task_figure(accumulators: Column, figure: str) -> Column:
-    """A stage's total of a task metric; Spark leaves out those that stayed at 0."""
+def events(lines: DataFrame, kinds: Sequence[str], fields: str) -> DataFrame:
+    """``path``, ``line_no``, ``line``, ``kind`` and the declared ``fields`` of some kinds of event.
 
-    def value_of(metric: str) -> Column:
-        found = F.filter(accumulators, lambda entry: entry["Name"] == f"internal.metrics.{metric}")
-        return F.zeroifnull(F.get(found, 0)["Value"].cast("bigint"))
-
-    total = reduce(add, map(value_of, TASK_METRICS[figure]))
-    return F.floor(total / 1_000_000) if figure in LOGGED_IN_NANOSECONDS else total
+    A kind is an event's name after ``SparkListener``. Lines that are no complete JSON object are
+    skipped, and only those that may name a wanted kind are parsed at all.
+    """
+    plausible = on_all_cores(lines.where(F.col("line").rlike("|".join([*kinds, r"\\u00[4-7]"]))))
+    parsed = with_json_object(plausible, "line", as_struct(f"Event string, {fields}"), "event")
+    kind = F.regexp_extract("event.Event", EVENT_NAME, 1).alias("kind")
+    typed = parsed.select("path", "line_no", "line", kind, "event.*")
+    return typed.where(F.col("kind").isin(kinds))

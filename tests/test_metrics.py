@@ -63,7 +63,7 @@ def test_each_run_lies_in_order_in_one_file_however_that_is_read(spark, sample,
     assert set(places.values()) == {1}
     assert_same_rows([line[1:] for line in numbered], rows(records))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "9000"}):
-        assert_same_rows(rows(stages.with_line_numbers(exported)), numbered)
+        assert_same_rows(rows(ordering.with_line_numbers(exported, "run_id")), numbered)
 
 
 def test_odd_lines_are_numbered_in_job_and_stage_order(spark, odd_stages):
