@@ -4,10 +4,13 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from farelake.commands import analysis, batch, streams
 from farelake.commands.options import OPTIONS, Arguments, Command
 from farelake.plans.reviews.ratings import RatingsConfig
 from farelake.session import create_session
+from farelake.sources.workspace import run_folder
 
 COMMANDS = {
     member.name: member
@@ -55,4 +58,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         with_delta="delta" in _formats_used(args),
         settings=dict(args.conf),
     ) as spark:
+        run_command(spark, args)
+
+
+def run_command(spark: SparkSession, args: Arguments) -> None:
+    """Run a parsed command, and remove the intermediate tables that it has made."""
+    with run_folder(spark):
         args.job(spark, args)

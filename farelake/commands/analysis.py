@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.commands.options import Arguments, command, output_lake
+from farelake.operators.reshape import clean_missing
 from farelake.plans.landing import queries as landing
 from farelake.plans.metrics import queries as metrics
 from farelake.plans.reviews import queries as reviews
 from farelake.plans.trips import queries as trips
 from farelake.plans.tuning import queries as tuning
-from farelake.quality import checks
+from farelake.quality import analyzers, checks, suggestions
 from farelake.quality import queries as quality
 from farelake.quality.report import profile_report
 from farelake.sources import catalog
@@ -25,6 +26,8 @@ from farelake.streaming import queries as streaming
 
 Query = Callable[..., DataFrame]
 
+ANY_TABLE = ("--input", "--input-format", "--input-option")
+
 QUERY_MODULES = {
     "trips": trips,
     "reviews": reviews,
@@ -104,14 +107,31 @@ def sql(spark: SparkSession, args: Arguments) -> None:
     _present(spark.sql(args.statement), args)
 
 
-@command("--input", "--input-format", "--output", "--format")
+def _input_table(spark: SparkSession, args: Arguments) -> DataFrame:
+    return read_table(spark, args.input, args.input_format, **dict(args.input_option))
+
+
+@command(*ANY_TABLE, "--output", "--format")
 def profile(spark: SparkSession, args: Arguments) -> None:
     """Write the full exploratory profile of any table."""
-    table = read_table(spark, args.input, args.input_format)
-    output_lake(args).overwrite("profile", profile_report(table))
+    output_lake(args).overwrite("profile", profile_report(_input_table(spark, args)))
+
+
+@command(*ANY_TABLE, "--metric", "--save-to", "--format")
+def measure(spark: SparkSession, args: Arguments) -> None:
+    """Measure the chosen metrics of any table."""
+    metrics = [analyzers.Metric(name, column or None) for name, column in args.metric]
+    _present(analyzers.measure(_input_table(spark, args), metrics), args)
+
+
+@command(*ANY_TABLE, "--where", "--output")
+def suggest(spark: SparkSession, args: Arguments) -> None:
+    """Store the constraints that trusted rows meet, as the table 'constraints' for --suite."""
+    suggested = suggestions.suggest_constraints(_input_table(spark, args).where(args.where))
+    Lake(args.output, "json").overwrite("constraints", suggested)
 
 
-@command("--input", "--input-format", "--complete", "--unique", "--non-negative", "--satisfies")
+@command(*ANY_TABLE, "--complete", "--unique", "--non-negative", "--satisfies", "--suite")
 def check(spark: SparkSession, args: Arguments) -> None:
     """Show the verdicts of constraints on any table, and end with status 1 if one fails."""
     constraints = [
@@ -120,7 +140,10 @@ def check(spark: SparkSession, args: Arguments) -> None:
         *map(checks.non_negative, args.non_negative),
         *(checks.satisfies(text, column, F.expr(text)) for column, text in args.satisfies),
     ]
-    table = read_table(spark, args.input, args.input_format)
+    table = _input_table(spark, args)
+    if args.suite:
+        suite = read_table(spark, args.suite, "json", suggestions.SUGGESTIONS)
+        table, constraints = clean_missing(table), constraints + suggestions.as_constraints(suite)
     verdicts = materialize(checks.run_checks(table, constraints), "verdicts")
     verdicts.show(len(constraints), truncate=False)
     if verdicts.first().check_status != "Success":

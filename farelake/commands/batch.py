@@ -1,18 +1,17 @@
 """Commands for the batch jobs: trips, ratings, the landing folder and stage records."""
 
-import hashlib
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.commands.options import Arguments, command, output_lake
-from farelake.plans.landing import compaction, discovery, loads, uploads
-from farelake.plans.metrics import stages
+from farelake.plans.landing import compaction, discovery, loads
+from farelake.plans.metrics import logged_queries, logged_stages, stages
 from farelake.plans.reviews import ratings
 from farelake.plans.trips import extracts, gate, load
 from farelake.plans.trips.rides import read_zones
 from farelake.sources import schemas
-from farelake.sources.event_log import read_stage_records
+from farelake.sources.event_log import read_log_folder
 from farelake.sources.formats import read_table
 from farelake.sources.lake import Lake
 from farelake.sources.landing import read_landing_folder
@@ -26,9 +25,7 @@ def _trips(spark: SparkSession, args: Arguments) -> DataFrame:
 def load_trips(spark: SparkSession, args: Arguments) -> None:
     """Append a delivery of trips to the ride table and its two roll-ups."""
     run_date = args.run_date or datetime.now(UTC).date()
-    of_paths = hashlib.sha256("\n".join(sorted(args.trips)).encode()).hexdigest()[:12]
-    trips, zones = _trips(spark, args), read_zones(spark, args.zones)
-    load.load_trips(trips, zones, output_lake(args), run_date, args.delivery or f"paths-{of_paths}")
+    load.load_files(spark, args.trips, args.zones, output_lake(args), run_date, args.delivery)
 
 
 @command("--trips", "--zones", "--output", "--format")
@@ -75,6 +72,7 @@ def load_landing(spark: SparkSession, args: Arguments) -> None:
     lake.overwrite("sign_ins", loads.inferred_table(files, loads.SIGN_IN_FOLDER))
     lake.overwrite("card_tokens_per_user", loads.user_totals(files))
     loads.load_rides(files, lake)
+    loads.load_parquet(spark, f"{args.input}/{loads.PARQUET_RIDE_FOLDER}", lake)
     loads.store_by_source(files, lake, datetime.now(UTC))
 
 
@@ -85,19 +83,23 @@ def compact_landing(spark: SparkSession, args: Arguments) -> None:
     compaction.compact(files, Lake(args.output).path("bundles")).show(truncate=False)
 
 
-@command("--input", "--input-format", "--size", "--store", "--object", "--output", "--format")
-def upload_sample(spark: SparkSession, args: Arguments) -> None:
-    """Add a new random sample of any table to a landing folder, as small files of one source."""
-    table, now = read_table(spark, args.input, args.input_format), datetime.now(UTC)
-    records = uploads.prepare_upload(table, args.size, now, seed=int(now.timestamp()))
-    uploads.upload(records, args.output, args.store, args.object, args.format)
+@command("--input", "--output", "--format")
+def load_landed_parquet(spark: SparkSession, args: Arguments) -> None:
+    """Load the landed Parquet ride files that fit a pattern, whichever columns each has."""
+    loads.load_parquet(spark, args.input, output_lake(args))
 
 
-@command("--input", "--output")
+@command("--input", "--as-table", "--output")
 def report_stages(spark: SparkSession, args: Arguments) -> None:
-    """Turn a folder of Spark event logs into stage records and the reports on them."""
+    """Turn Spark event logs into stage records, and report on runs, tasks and SQL operators."""
     lake = Lake(args.output, "json")
-    records = stages.export_stages(read_stage_records(spark, args.input), lake.path("stages"))
+    if args.as_table:
+        lines = read_table(spark, args.input, schema=schemas.EVENT_LOGS)
+    else:
+        lines = read_log_folder(spark, args.input)
+    records = stages.export_stages(logged_stages.stage_records(lines), lake.path("stages"))
     lake.overwrite("run_summaries", stages.summarize_runs(records))
     lake.overwrite("run_comparison", stages.compare_runs(records))
     lake.overwrite("costliest_stages", stages.costliest_stages(records))
+    lake.overwrite("task_skew", logged_stages.task_skew(lines))
+    lake.overwrite("query_operators", logged_queries.query_operators(lines))

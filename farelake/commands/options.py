@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from farelake.sources.lake import Lake
 from farelake.streaming.application import DRAIN, Pace
+from farelake.streaming.joins import DEFAULT_SPREAD
 
 Arguments = argparse.Namespace
 Job = Callable[[SparkSession, Arguments], None]
@@ -56,6 +57,7 @@ OPTIONS = {
     # Any table
     "--input": {"required": True, "help": "the file or folder to read"},
     "--input-format": {"default": "parquet", "help": "format of the tables read"},
+    "--input-option": _pairs("for the reader; CSV with line breaks in cells needs multiLine=true"),
     "--output": {"required": True, "help": "the lake, in which each table has its own folder"},
     "--format": {"default": "parquet", "help": "format of the written tables"},
     "--save-to": {"help": "a new folder for the result; without it the first rows are shown"},
@@ -63,12 +65,10 @@ OPTIONS = {
     "--trips": {"required": True, "nargs": "+", "help": "Parquet files, folders or globs"},
     "--zones": {"required": True, "help": "Parquet, or a .csv file with header"},
     "--run-date": {"type": date.fromisoformat, "help": "today (UTC) if absent"},
-    "--delivery": {"help": "tells the loads of one run date apart; by default their paths do"},
+    "--delivery": {"help": "tells the loads of one run date apart; by default their files do"},
     "--config": {"required": True, "help": "JSON file with the paths and the table format"},
-    # Uploads
-    "--size": {"type": int, "default": 100, "help": "the number of records"},
-    "--store": {"required": True, "help": "the system that the records stand for"},
-    "--object": {"required": True, "help": "their collection or table in that system"},
+    # Event logs
+    "--as-table": {"action": "store_true", "help": "the input is a Parquet table of log lines"},
     # Streams
     "--rides": _TOPIC,
     "--customers": _TOPIC,
@@ -83,7 +83,12 @@ OPTIONS = {
     "--sink-option": _pairs("for the sink, such as truncate=false"),
     "--low-latency": {"action": "store_true", "help": "continuous processing where possible"},
     "--span-minutes": {"type": int, "default": 60, "help": "how old a driver message may be"},
-    # Constraints
+    "--spread": {"type": int, "default": DEFAULT_SPREAD, "help": "ways to divide each id's rides"},
+    "--split": _pairs("divide the rides of a very busy id further", "ID=WAYS"),
+    # Constraints and metrics
+    "--metric": _pairs("a metric and its column, such as Mean=stars or Size=", "NAME=COLUMN"),
+    "--where": {"default": "true", "help": "a SQL condition for the rows to learn from"},
+    "--suite": {"help": "the constraints that the command 'suggest' has stored"},
     "--complete": _columns("columns without nulls"),
     "--unique": _columns("columns without repeats"),
     "--non-negative": _columns("columns without values below 0"),

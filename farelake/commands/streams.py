@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 
 from farelake.commands.options import Arguments, command, output_lake
+from farelake.operators.skew import Split
 from farelake.sources.formats import read_table
 from farelake.sources.lake import Lake
 from farelake.streaming import avro_topics, fraud, ingest, joins, windows
@@ -23,6 +24,10 @@ def _topics(args: Arguments) -> Topics:
     return Topics(*(_topic(args, name) for name in Topics._fields))
 
 
+def _layout(args: Arguments) -> dict:
+    return {"splits": [Split(key, int(ways)) for key, ways in args.split], "spread": args.spread}
+
+
 def _application(spark: SparkSession, args: Arguments) -> StreamApplication:
     return StreamApplication(spark, output_lake(args), args.every)
 
@@ -78,19 +83,20 @@ def watch_customers(spark: SparkSession, args: Arguments) -> None:
         fraud.watch_customers(application, _topic(args, "rides"), _topic(args, "customers"))
 
 
-@command("--rides", "--customers", *INTO_LAKE)
+@command("--rides", "--customers", "--spread", "--split", *INTO_LAKE)
 def join_customers(spark: SparkSession, args: Arguments) -> None:
     """Append every pair of a ride and a message of its customer, whichever arrives first."""
+    rides, customers = _topic(args, "rides"), _topic(args, "customers")
     with _application(spark, args) as application:
-        joins.join_customers(application, _topic(args, "rides"), _topic(args, "customers"))
+        joins.join_customers(application, rides, customers, **_layout(args))
 
 
-@command("--rides", "--drivers", "--span-minutes", *INTO_LAKE)
+@command("--rides", "--drivers", "--span-minutes", "--spread", "--split", *INTO_LAKE)
 def join_drivers(spark: SparkSession, args: Arguments) -> None:
     """Append every pair of a ride and a recent message of its driver, in bounded state."""
     rides, drivers = _topic(args, "rides"), _topic(args, "drivers")
     with _application(spark, args) as application:
-        joins.join_recent_drivers(application, rides, drivers, args.span_minutes)
+        joins.join_recent_drivers(application, rides, drivers, args.span_minutes, **_layout(args))
 
 
 @command(*ALL_TOPICS, *INTO_LAKE)

@@ -43,7 +43,7 @@ def run(spark, small_data, lake):
         options = cli.COMMANDS[name].options
         given = [f"{option}={known[option]}" for option in options if option in known]
         parsed = cli.build_parser().parse_args([name, *given, *map(str, arguments)])
-        parsed.job(spark, parsed)
+        cli.run_command(spark, parsed)
 
     return run_command
 
@@ -67,15 +67,15 @@ def written_tables(lake, suffix="parquet"):
         ("load-trips --run-date 2024-07-02", {"rides", "route_totals", "service_totals"}),
         ("gate-trips", {"accepted_trips", "quarantined_trips"}),
         ("rebuild-zone-table", {"trips_with_zones"}),
-        ("upload-sample --store atlas --object zones", {"atlas"}),
+        ("load-landed-parquet", {"landed_parquet_rides"}),
         ("ingest-topics", {"rides", "customers", "drivers"}),
         ("ingest-avro --topic rides-avro", {"rides_avro"}),
         ("deliver-rides --low-latency", set()),
         ("watch-customers", {"customer_alerts", "customer_message_counts"}),
-        ("join-customers", {"rides_with_customers"}),
+        ("join-customers --spread 2 --split 7=16", {"rides_with_customers"}),
         ("join-drivers --span-minutes 600", {"rides_with_recent_drivers"}),
         ("window-topics", {"tumbling", "sliding", "session"}),
-        ("enrich-rides", {"rides_with_profiles"}),
+        ("enrich-rides", {"rides_with_profiles", "current_customers", "current_drivers"}),
         ("track-customers", {"current_customers"}),
     ],
 )
@@ -148,14 +148,38 @@ def test_a_broken_constraint_fails_the_check_command(run):
         run("check", "--complete", "locationid", "--satisfies", "locationid=locationid = 1")
 
 
+def test_stored_suggestions_run_unedited_in_the_check_command(run, lake):
+    run("suggest")
+    run("check", "--suite", lake.path("constraints"))
+    run("suggest", "--where", "locationid < 3")
+    with pytest.raises(SystemExit, match="breaks its constraints"):
+        run("check", "--suite", lake.path("constraints"))
+
+
+def test_chosen_metrics_are_shown(run, capsys):
+    run("measure", "--metric", "Size=", "--metric", "Minimum=locationid")
+    assert "265.0" in capsys.readouterr().out
+
+
+def test_a_command_leaves_no_working_tables_behind(spark, run):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("farelake/*"))
+    run("query", "metrics.exported_stages")
+    assert set(shared.glob("farelake/*")) == before
+
+
 def test_a_landing_folder_is_loaded_and_compacted(spark, run, lake, tmp_path):
     folder = tmp_path / "incoming" / "postgres" / "vehicle" / "json"
     folder.mkdir(parents=True)
     (folder / "1.json").write_text('[{"seats": 5}, {"seats": 2}]')
+    spark.range(3).selectExpr("string(id) AS id").write.parquet(
+        f"{tmp_path}/incoming/mongodb/rides/parquet"
+    )
     run("load-landing", "--input", tmp_path / "incoming")
+    assert rows(lake.read(spark, "landed_parquet_rides").select("id")) == [("0",), ("1",), ("2",)]
     assert rows(lake.read(spark, "vehicles").select("seats")) == [(2,), (5,)]
     run("compact-landing", "--input", tmp_path / "incoming")
-    assert lake.read(spark, "bundles").first().path == "landing/postgres/vehicle/json/1.json"
+    assert ("landing/postgres/vehicle/json/1.json",) in rows(lake.read(spark, "bundles")[["path"]])
 
 
 def test_a_run_in_its_own_process_is_reported_from_its_event_log(
@@ -174,3 +198,6 @@ def test_a_run_in_its_own_process_is_reported_from_its_event_log(
     assert summary.recordswritten == spark.read.orc(lake.path("business_ratings")).count() > 0
     assert 0 < summary.executorcputime <= 2 * summary.elapsedtime
     assert reports.read(spark, "run_comparison").first().app_name == "farelake build-ratings"
+    written = reports.read(spark, "query_operators").where("files_written > 0").first()
+    assert written.output_rows == summary.recordswritten
+    assert reports.read(spark, "task_skew").count() == summary.numstages
