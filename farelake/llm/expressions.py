@@ -23,8 +23,3 @@ def group_name(value: Column) -> Column:
 def spare_name(label: str) -> str:
     """A name for a working column that no column of the caller's has."""
     return f"{label}_{uuid.uuid4().hex[:12]}"
-
-
-def uniform(*columns: Column | str) -> Column:
-    """A number strictly between 0 and 1 that looks random and depends on the columns alone."""
-    return (F.shiftrightunsigned(F.xxhash64(*columns), 12) + 0.5) / 2**52

@@ -81,7 +81,7 @@ def add_fingerprints(
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
-    """The share of equal digests in two fingerprints, leaving out subsets that neither text meets."""
+    """The share of equal digests in two fingerprints, among the subsets that either text meets."""
 
     def agree(a: Column, b: Column) -> Column:
         return F.when(F.greatest(a, b) != "0" * DIGEST_DIGITS, a == b)

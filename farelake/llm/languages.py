@@ -162,7 +162,7 @@ def _train_machine(examples: pa.Table) -> pa.Table:
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """For every row: ``doc_id``, the ``family`` and ``language`` of its whole text, and a ``score``.
+    """For every row: ``doc_id``, ``family`` and ``language`` of its whole text, and a ``score``.
 
     The score, from 0 to 1, is the product of the confidences of both steps. A text that is null or
     has no letter is ``und`` with score 0, as is every text if the model has learnt no language.

@@ -11,8 +11,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.columns import computed_once, named, row_hash
-from farelake.llm.expressions import group_name, uniform
+from farelake.functions.columns import computed_once, named, row_hash, uniform
+from farelake.llm.expressions import group_name
 from farelake.operators.joins import broadcast_if_small
 from farelake.session import shuffle_width
 from farelake.sources.inline import inline_table

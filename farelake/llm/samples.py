@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.llm.expressions import uniform
+from farelake.functions.columns import uniform
 from farelake.sources.inline import inline_table
 
 

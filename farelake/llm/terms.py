@@ -8,17 +8,24 @@ from pyspark.sql import Column
 from farelake.llm import texts as tx
 
 
-def term_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The terms of all texts in order, and their bounds by text."""
+def term_hashes(texts: pa.Array, stem_bytes: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """The terms of all texts in order, and their bounds by text.
+
+    With ``stem_bytes``, each term is followed by its beginning of that length.
+    """
     block = tx.Texts(pc.utf8_lower(texts))
     terms = block.terms()
-    return block.hashes(terms).view(np.int64), terms.bounds
+    forms = [terms]
+    if stem_bytes:
+        forms.append(terms._replace(ends=np.minimum(terms.ends, terms.starts + stem_bytes)))
+    hashes = np.column_stack([block.hashes(form) for form in forms])
+    return hashes.ravel().view(np.int64), len(forms) * terms.bounds
 
 
-def distinct_terms(text: Column | str) -> Column:
-    """The different terms of a text as a sorted array, which is empty for null."""
-    return tx.text_function(_distinct_terms, "array<long>")(text)
+def distinct_terms(text: Column | str, stem_bytes: int = 0) -> Column:
+    """The different ``term_hashes`` of a text as a sorted array, which is empty for null."""
 
+    def listed(texts: pa.Array) -> pa.Array:
+        return tx.as_lists(*tx.distinct(*term_hashes(texts, stem_bytes)))
 
-def _distinct_terms(texts: pa.Array) -> pa.Array:
-    return tx.as_lists(*tx.distinct(*term_hashes(texts)))
+    return tx.text_function(listed, "array<long>")(text)

@@ -23,13 +23,19 @@ from farelake.sources.workspace import scratch
 
 SENTENCE_ENDS = b".!?\n"
 
+# A term's beginning is a cue of its own, which the forms of an inflected word share.
+STEM_BYTES = 5
+
 # The log-odds of a sentence before its cues are added.
 BIAS = -8.0
 
-# A cue must be this much more likely (in log-likelihood) to be tied to toxicity than not.
+# A cue must multiply the odds that its document is toxic by so much, and chance must explain that
+# this much worse, in log-likelihood.
+LEAST_ODDS_RATIO = 4.0
 LEAST_EVIDENCE = 4.0
 
-SPARSITY = 0.3
+SPARSITY = 0.2
+HIDDEN_SHARE = 0.5
 LEARNING_RATE = 0.1
 STEPS = 400
 
@@ -49,7 +55,7 @@ class ToxicityModel:
 
     def find_cues(self, sentences: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of the distinct cues of each sentence, and their bounds."""
-        hashes, bounds = term_hashes(sentences)
+        hashes, bounds = term_hashes(sentences, STEM_BYTES)
         numbers = self._index.get_indexer(hashes)
         found = np.flatnonzero(numbers >= 0)
         pairs = np.unique([tx.owners(bounds)[found], numbers[found]], axis=1)
@@ -64,8 +70,11 @@ def fit_toxicity(
     The ``max_cues`` terms most tied to toxic documents are the possible cues. Fitting then
     removes those that others explain. Without examples of both labels there are no cues.
     """
+    sample = labelled_texts(docs, labels.where(F.col("label").isin(0, 1)), per_label)
+    # Copies of a toxic text would make all its rare words look like cues.
+    distinct = sample.groupBy("text", "label", "weight").agg(F.min("doc_id").alias("doc_id"))
     with scratch(docs.sparkSession, "toxicity") as keep:
-        examples = keep(labelled_texts(docs, labels.where(F.col("label").isin(0, 1)), per_label))
+        examples = keep(distinct)
         cues = _likely_cues(examples, max_cues)
         unfitted = ToxicityModel(cues, np.zeros(len(cues)))
 
@@ -87,7 +96,7 @@ def _likely_cues(examples: DataFrame, limit: int) -> np.ndarray:
     overall = examples.agg(F.avg("label")).first()[0]
     if overall in (None, 0, 1):
         return np.empty(0, np.int64)
-    terms = examples.select("label", distinct_terms("text").alias("terms"))
+    terms = examples.select("label", distinct_terms("text", STEM_BYTES).alias("terms"))
     counts = terms.select("label", F.explode("terms").alias("term")).groupBy("term")
     share = F.col("share")
     divergence = share * F.log(share / overall) + F.zeroifnull(
@@ -96,7 +105,8 @@ def _likely_cues(examples: DataFrame, limit: int) -> np.ndarray:
     likely = (
         counts.agg(F.count("*").alias("holders"), F.avg("label").alias("share"))
         .withColumn("evidence", F.col("holders") * divergence)
-        .where((share > overall) & (F.col("evidence") >= LEAST_EVIDENCE))
+        .where(share * (1 - overall) >= LEAST_ODDS_RATIO * overall * (1 - share))
+        .where(F.col("evidence") >= LEAST_EVIDENCE)
     )
     return likely.orderBy(F.desc("evidence"), "term").limit(limit).toArrow()["term"].to_numpy()
 
@@ -104,6 +114,8 @@ def _likely_cues(examples: DataFrame, limit: int) -> np.ndarray:
 def _fit_weights(bags: pa.Table, n_cues: int) -> np.ndarray:
     """Maximize the noisy-or likelihood less an L1 penalty, by Adam with weights kept positive.
 
+    Each step hides some sentences of the toxic documents. Otherwise one cue would be enough to
+    explain a document, and the cues that it has beside that one would never be learnt.
     The last parameter is the log of a *leak*: toxicity that no sentence accounts for.
     """
     sentences = bags["bag"].combine_chunks()
@@ -115,10 +127,12 @@ def _fit_weights(bags: pa.Table, n_cues: int) -> np.ndarray:
 
     parameters = np.append(np.full(n_cues, -BIAS / 2), -4.0)
     momentum, scale = np.zeros((2, n_cues + 1))
+    chance = np.random.default_rng(0)
     for step in range(1, STEPS + 1):
         odds = BIAS + np.bincount(sentence, parameters[cue], len(document))
         # Minus the log of the chance of being harmless, which adds up over sentences.
         hazards, leak = np.logaddexp(0, odds), np.exp(parameters[-1])
+        hazards[is_toxic[document] & (chance.random(len(document)) < HIDDEN_SHARE)] = 0
         totals = leak + np.bincount(document, hazards, len(bags))
         pull = importance * np.where(is_toxic, np.exp(-totals) / -np.expm1(-totals), -1)
         by_sentence = pull[document] * -np.expm1(-hazards)

@@ -22,7 +22,8 @@ SYLLABLES = {
 
 def speech(language, seed, length=40):
     chance = random.Random(f"{language} {seed}")
-    return " ".join("".join(chance.choices(SYLLABLES[language].split(), k=2)) for _ in range(length))
+    syllables = SYLLABLES[language].split()
+    return " ".join("".join(chance.choices(syllables, k=2)) for _ in range(length))
 
 
 @pytest.fixture(scope="module")

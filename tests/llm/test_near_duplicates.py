@@ -67,7 +67,8 @@ def test_odd_rows_ties_chains_and_long_texts_match_brute_force(spark):
         (None, prose(40, "a")),
         *[(100 - step, " ".join(chain[10 * step :][:150])) for step in range(20)],
     ]
-    assert_same_rows(rows(near_duplicate_groups(documents(spark, corpus))), brute_force(corpus, 0.8))
+    found = near_duplicate_groups(documents(spark, corpus))
+    assert_same_rows(rows(found), brute_force(corpus, 0.8))
 
 
 def test_dividing_a_crowd_around_the_threshold_loses_no_link(spark):

@@ -12,7 +12,8 @@ from tests.support import rows
 def test_the_query_is_accurate_on_held_out_documents(spark, data_dir):
     scored = queries.quality_scores(spark, data_dir)
     assert scored.where("predicted != int(score >= 0.3) OR score NOT BETWEEN 0 AND 1").isEmpty()
-    judged = scored.where("held_out").join(queries.load_labels(spark, data_dir, "quality"), "doc_id")
+    labels = queries.load_labels(spark, data_dir, "quality")
+    judged = scored.where("held_out").join(labels, "doc_id")
     passed = dict(rows(judged.groupBy("label").avg("predicted")))
     assert passed[1] >= 0.97 and passed[0] <= 0.1
 

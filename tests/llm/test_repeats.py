@@ -71,7 +71,8 @@ def test_cutting_leaves_valid_text_and_all_columns(spark):
     docs = documents(spark, [f"{passage}é", f"<{passage}è>", f" {passage}\n", "", None])
     cut = cut_repeats(docs)
     assert cut.columns == docs.columns
-    assert rows(cut.select("doc_id", "text")) == [(0, f"{passage}é"), (1, "<è>"), (3, ""), (4, None)]
+    expected = [(0, f"{passage}é"), (1, "<è>"), (3, ""), (4, None)]
+    assert rows(cut.select("doc_id", "text")) == expected
 
 
 def test_an_empty_table_has_no_repeats(spark):
