@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelake.functions.sql_text import quoted, value_bytes
 
+# Below this, one task is done with a table before a shuffle would be.
+SMALL_TABLE_BYTES = 1024 * 1024
+
 # What a row takes in a join's hash table, beyond its values.
 ROW_OVERHEAD_BYTES = 32
 CELL_OVERHEAD_BYTES = 8
@@ -54,6 +57,8 @@ def measured_bytes(table: DataFrame) -> int:
     """The size of a table's rows in memory, found by reading all of them."""
     values = [value_bytes(quoted(field.name), field.dataType) for field in table.schema]
     row = " + ".join([f"{ROW_OVERHEAD_BYTES + CELL_OVERHEAD_BYTES * len(values)}L", *values])
+    if estimated_bytes(table) <= SMALL_TABLE_BYTES:
+        table = table.coalesce(1)
     return table.selectExpr(f"zeroifnull(sum({row}))").first()[0]
 
 

@@ -20,6 +20,7 @@ logger = logging.getLogger(__name__)
 
 KINDS = ("inner", "left", "right", "outer")
 STRATEGIES = ("auto", "broadcast", "sort_merge", "shuffle_hash", "salted")
+SHUFFLE_HINTS = {"sort_merge": "merge", "salted": "merge", "shuffle_hash": "shuffle_hash"}
 
 # Uncompressed sizes up to which a table is broadcast on request, and as a small side table.
 REQUESTED_BROADCAST_BYTES = 1024 * 1024 * 1024
@@ -62,15 +63,19 @@ def join_tables(
     right_key = right_key or left_key
     keys = [(left_key, right_key)]
 
-    if strategy in ("auto", "broadcast"):
-        requested = strategy == "broadcast"
-        limit = broadcast_bytes if requested else None
+    hint = SHUFFLE_HINTS.get(strategy)
+    if hint is None:
+        limit = broadcast_bytes if strategy == "broadcast" else None
         if kind in ("inner", "left") and fits_broadcast(right, limit):
             return _join(left, F.broadcast(right), keys, kind)
         if kind in ("inner", "right") and fits_broadcast(left, limit):
             return _join(F.broadcast(left), right, keys, kind)
-        if requested:
+        if strategy == "broadcast":
             logger.warning("no side of the %s join on %s can be broadcast", kind, left_key)
+        # Spark goes by file sizes, and must not broadcast what was just found too large.
+        sides = {"left": [right], "right": [left]}.get(kind, [left, right])
+        if min(map(estimated_bytes, sides)) <= broadcast_threshold(left.sparkSession):
+            hint = "merge"
 
     splits = skew.find_splits(
         left.select(named(left_key)) if left_keys is None else left_keys,
@@ -78,8 +83,6 @@ def join_tables(
         spread,
     )
     logger.info("dividing %d hot values of %s", len(splits), left_key)
-    # Without a hint Spark would go by file sizes, and broadcast what was just found too large.
-    hint = "shuffle_hash" if strategy == "shuffle_hash" else "merge"
     if kind == "inner" and not splits:
         return _join(left, right, keys, kind, hint)
     left, right = skew.salt_left(left, left_key, splits), skew.salt_right(right, right_key, splits)

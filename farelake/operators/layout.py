@@ -8,15 +8,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.inspection import estimated_bytes
+from farelake.operators.inspection import SMALL_TABLE_BYTES, estimated_bytes
 from farelake.session import core_count, session_settings
 
 PIECE_BYTES = 128 * 1024 * 1024
 LEAST_PIECE_BYTES = 256 * 1024
 
-# Below this, one task is done with a table before a shuffle would be.
-SMALL_TABLE_BYTES = 1024 * 1024
-
 STORAGE_LEVELS = {"memory": StorageLevel.MEMORY_AND_DISK_DESER, "disk": StorageLevel.DISK_ONLY}
 
 

@@ -1,15 +1,18 @@
 """Reading and writing tables in a caller-chosen format."""
 
 import logging
+import re
 import uuid
 from collections.abc import Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelake.functions.columns import named
+from farelake.functions.sql_text import literal, quoted
 from farelake.sources.inline import as_struct, empty_table
 
 logger = logging.getLogger(__name__)
@@ -145,6 +148,33 @@ def add_partitions(
     )
 
 
+def replace_partitions(
+    table: DataFrame,
+    path: str,
+    partition_by: Sequence[str],
+    condition: str,
+    table_format: str = "parquet",
+) -> DataFrame:
+    """Make ``table`` the whole content of the few partitions that meet a SQL condition.
+
+    ``add_partitions`` alone would leave the old rows in a partition that gets no new ones.
+    """
+    if table_format == "delta":
+        return write_table(table, path, "delta", partition_by=partition_by, replaceWhere=condition)
+    if table_format in SELF_DESCRIBING_FORMATS:
+        return add_partitions(table, path, partition_by, table_format)
+    spark = table.sparkSession
+    options = WRITE_OPTIONS.get(table_format, {}) | {"partitionOverwriteMode": "static"}
+    stored = spark.read.load(path, table_format, table.schema, **options)
+    for values in stored.where(condition).select(*partition_by).distinct().collect():
+        terms = [f"{quoted(key)} = {literal(str(values[key]))}" for key in partition_by]
+        own, spec = F.expr(" AND ".join(terms)), re.sub("[{}]", r"\g<0>\g<0>", ", ".join(terms))
+        tables = {"stored": stored, "rows": table.where(own).drop(*partition_by)}
+        spark.sql(f"INSERT OVERWRITE {{stored}} PARTITION ({spec}) TABLE {{rows}}", **tables)
+        table = table.where(~own)
+    return add_partitions(table, path, partition_by, table_format)
+
+
 def write_partitioned(
     table: DataFrame,
     path: str,

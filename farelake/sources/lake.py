@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -47,15 +46,7 @@ class Lake:
         self, name: str, table: DataFrame, partition_by: Sequence[str], condition: str
     ) -> DataFrame:
         """Replace the few partitions that meet a SQL condition, also those that get no new rows."""
-        spark, path = table.sparkSession, self.path(name)
-        if self.table_format == "delta":
-            options = {"partition_by": partition_by, "replaceWhere": condition}
-            return formats.write_table(table, path, self.table_format, **options)
-        is_plain = self.table_format not in formats.SELF_DESCRIBING_FORMATS
-        if is_plain and storage.exists(spark, path):
-            earlier = self.read(spark, name, table.schema).where(condition)
-            folders = earlier.selectExpr("regexp_replace(_metadata.file_path, '/[^/]*$', '')")
-            nothing = empty_table(spark, table.drop(*partition_by).schema)
-            for (folder,) in folders.distinct().collect():
-                formats.write_table(nothing, unquote(folder), self.table_format)
-        return formats.add_partitions(table, path, partition_by, self.table_format)
+        path = self.path(name)
+        if not storage.exists(table.sparkSession, path):
+            return formats.add_partitions(table, path, partition_by, self.table_format)
+        return formats.replace_partitions(table, path, partition_by, condition, self.table_format)

@@ -167,7 +167,7 @@ def test_stopped_load_can_be_repeated(spark, zones, lake, failing_table):
 
 @pytest.mark.parametrize("corrected", [[{}], []], ids=["lacks_a_service", "empty"])
 def test_a_corrected_delivery_leaves_the_three_tables_in_agreement(spark, zones, lake, corrected):
-    name, lyft = "it's 50% a/b", {rides.SERVICE: "HV0005"}
+    name, lyft = "it's {50%} a/b", {rides.SERVICE: "HV0005"}
     load.load_trips(trips_of(spark, lyft), zones, lake, MONDAY, "other")
     load.load_trips(trips_of(spark, lyft, lyft, {}), zones, lake, MONDAY, name)
     stored = load.load_trips(trips_of(spark, *corrected), zones, lake, MONDAY, name)
