@@ -10,11 +10,16 @@ from dataclasses import dataclass, field
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+# Spark sends Python up to 64 MB at a time. With long texts, the copies of such batches add up to
+# hundreds of megabytes outside an executor's heap.
+SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "3m"}
+
 # Applied only where neither the cluster nor the caller has chosen a value.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.autoBroadcastJoinThreshold": "32m",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    **SMALL_ARROW_BATCHES,
 }
 
 # A shuffle on a cluster starts this finely divided, and Spark merges what turns out small.
@@ -79,11 +84,16 @@ def create_session(
         **(settings or {}),
     }
     spark = SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
-    for key, value in unset_settings(spark, SQL_DEFAULTS | shuffle_defaults(spark)).items():
-        spark.conf.set(key, value)
+    apply_defaults(spark, SQL_DEFAULTS | shuffle_defaults(spark))
     return spark
 
 
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    """Set those of the SQL settings for which the session has no explicit value."""
+    for key, value in unset_settings(spark, defaults).items():
+        spark.conf.set(key, value)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs in a single process rather than on a cluster."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
