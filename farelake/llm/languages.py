@@ -12,7 +12,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm import texts as tx
@@ -126,11 +126,9 @@ def fit_languages(
             for language in team
         ]
         schema = "contest string, one string, other string, is_one boolean, label string, quota int"
-        place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id")))
         machines = (
-            examples.withColumn("place", place)
-            .join(F.broadcast(inline_table(spark, entries, schema)), "label")
-            .where("place <= quota")
+            examples.join(F.broadcast(inline_table(spark, entries, schema)), "label")
+            .where("place < quota")
             .groupBy("contest", "one", "other")
             .applyInArrow(_train_machine, _MACHINES)
             .toArrow()

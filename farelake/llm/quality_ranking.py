@@ -6,13 +6,15 @@ learnt from preferences alone. Those fix no zero point, so the cut is a quantile
 """
 
 import math
+import random
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.functions.columns import uniform
 from farelake.llm import texts as tx
 from farelake.llm.samples import sample_labels
 from farelake.operators.joins import broadcast_if_small
@@ -75,26 +77,12 @@ def preferences_from_labels(
     Of at most ``per_label`` documents per label, each meets ``opponents`` of the other label.
     """
     chosen = sample_labels(labels.where(F.col("label").isin(0, 1)), per_label)
-    side = Window.partitionBy("label")
-    numbered = chosen.select(
-        "doc_id",
-        "label",
-        (F.row_number().over(side.orderBy("doc_id")) - 1).alias("place"),
-        F.count("*").over(side).alias("size"),
-    )
-    other_side = numbered.select((1 - F.col("label")).alias("label"), "size").distinct()
-    draw = F.xxhash64("doc_id", F.col("match"))
-    matches = (
-        numbered.select("doc_id", "label")
-        .join(other_side, "label")
-        .withColumn("match", F.explode(F.sequence(F.lit(1), F.lit(opponents))))
-        .select(F.col("doc_id").alias("own"), 1 - F.col("label"), F.pmod(draw, F.col("size")))
-        .toDF("own", "label", "place")
-        .join(numbered, ["label", "place"])
-    )
-    return matches.selectExpr(
-        "if(label = 1, doc_id, own) AS winner", "if(label = 1, own, doc_id) AS loser"
-    )
+    good, poor = (chosen.loc[chosen["label"] == label, "doc_id"].tolist() for label in (1, 0))
+    chance, pairs = random.Random(0), []
+    if good and poor:
+        pairs += [(own, other) for own in good for other in chance.choices(poor, k=opponents)]
+        pairs += [(other, own) for own in poor for other in chance.choices(good, k=opponents)]
+    return inline_table(labels.sparkSession, pairs, "winner long, loser long")
 
 
 def fit_ranking(docs: DataFrame, preferences: DataFrame, max_pairs: int = 200_000) -> np.ndarray:
@@ -104,7 +92,8 @@ def fit_ranking(docs: DataFrame, preferences: DataFrame, max_pairs: int = 200_00
     """
     spark = docs.sparkSession
     pairs = preferences.select("winner", "loser").dropna()
-    pairs = pairs.orderBy(F.xxhash64("winner", "loser")).limit(max_pairs).toArrow()
+    draw = uniform("winner", "loser") * pairs.count()
+    pairs = pairs.where(draw < 2 * max_pairs + 50).orderBy(draw).limit(max_pairs).toArrow()
     ends = np.array([pairs["winner"], pairs["loser"]], np.int64)
     named = inline_table(spark, np.unique(ends)[:, None].tolist(), "doc_id long")
     measure = tx.text_function(lambda texts: pa.array(list(text_features(texts))), "array<double>")

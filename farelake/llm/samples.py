@@ -1,33 +1,33 @@
 """Bounded, repeatable samples of labelled documents, on which the classifiers are fitted."""
 
-from pyspark.sql import DataFrame, Window
+import math
+
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.columns import uniform
 from farelake.sources.inline import inline_table
 
 
-def sample_labels(labels: DataFrame, per_label: int) -> DataFrame:
-    """At most ``per_label`` rows of each label: ``doc_id``, ``label`` and ``weight``.
+def sample_labels(labels: DataFrame, per_label: int) -> pd.DataFrame:
+    """At most ``per_label`` rows of each label: ``doc_id``, ``label``, ``weight`` and ``place``.
 
-    The weight is the number of labelled documents that an example stands for. Rows with a null
-    are ignored, and a repeated id counts once, with its greatest label.
+    The weight is the number of labelled documents that an example stands for, and the place its
+    rank from 0 in the draw. Rows with a null are ignored, and a repeated id counts once, with its
+    greatest label.
     """
-    spark = labels.sparkSession
     known = labels.select("doc_id", "label").dropna()
     known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
     counts = known.groupBy("label").count()
-    draw = uniform("doc_id")
-    chosen = (
-        known.join(F.broadcast(inline_table(spark, counts.collect(), counts.schema)), "label")
-        # Leaves about twice what is needed, so that no task ranks all rows of a common label.
-        .where(draw * F.col("count") < 2 * per_label + 50)
-        .withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy(draw)))
-        .where(F.col("place") <= per_label)
-        .select("doc_id", "label", F.greatest(F.col("count") / per_label, F.lit(1.0)))
-        .toDF("doc_id", "label", "weight")
-    )
-    return spark.createDataFrame(chosen.toArrow(), chosen.schema)
+    counts = F.broadcast(inline_table(labels.sparkSession, counts.collect(), counts.schema))
+    # Executors pass on ten standard deviations more than is needed, and the cut is made here.
+    enough = per_label + 10 * math.sqrt(per_label) + 50
+    drawn = known.join(counts, "label").withColumn("draw", uniform("doc_id") * F.col("count"))
+    near = drawn.where(F.col("draw") < enough).toArrow().sort_by("draw").to_pandas()
+    near["weight"] = (near["count"] / per_label).clip(lower=1.0)
+    near["place"] = near.groupby("label").cumcount()
+    return near.loc[near["place"] < per_label, ["doc_id", "label", "weight", "place"]]
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
@@ -35,10 +35,13 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFr
 
     The choice is made on the ids alone, so only the chosen texts are ever shuffled.
     """
-    chosen = sample_labels(labels.join(docs.select("doc_id"), "doc_id", "semi"), per_label)
+    sample = sample_labels(labels.join(docs.select("doc_id"), "doc_id", "semi"), per_label)
+    kind = labels.schema["label"].dataType.simpleString()
+    schema = f"doc_id long, label {kind}, weight double, place long"
+    chosen = inline_table(docs.sparkSession, sample.itertuples(index=False), schema)
     return (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
-        .groupBy("doc_id", "label", "weight")
-        .agg(F.coalesce(F.max("text"), F.lit("")).alias("text"))
+        .groupBy(*chosen.columns)
+        .agg(F.make_valid_utf8(F.coalesce(F.max("text"), F.lit(""))).alias("text"))
     )
