@@ -114,8 +114,8 @@ def _likely_cues(examples: DataFrame, limit: int) -> np.ndarray:
 def _fit_weights(bags: pa.Table, n_cues: int) -> np.ndarray:
     """Maximize the noisy-or likelihood less an L1 penalty, by Adam with weights kept positive.
 
-    Each step hides some sentences of the toxic documents. Otherwise one cue would be enough to
-    explain a document, and the cues that it has beside that one would never be learnt.
+    Each step hides some sentences of the toxic documents, and lets the others count for them.
+    Otherwise one cue would explain a document, and those beside it would never be learnt.
     The last parameter is the log of a *leak*: toxicity that no sentence accounts for.
     """
     sentences = bags["bag"].combine_chunks()
@@ -132,10 +132,11 @@ def _fit_weights(bags: pa.Table, n_cues: int) -> np.ndarray:
         odds = BIAS + np.bincount(sentence, parameters[cue], len(document))
         # Minus the log of the chance of being harmless, which adds up over sentences.
         hazards, leak = np.logaddexp(0, odds), np.exp(parameters[-1])
-        hazards[is_toxic[document] & (chance.random(len(document)) < HIDDEN_SHARE)] = 0
-        totals = leak + np.bincount(document, hazards, len(bags))
+        shown = (chance.random(len(document)) >= HIDDEN_SHARE) / (1 - HIDDEN_SHARE)
+        shown[~is_toxic[document]] = 1
+        totals = leak + np.bincount(document, shown * hazards, len(bags))
         pull = importance * np.where(is_toxic, np.exp(-totals) / -np.expm1(-totals), -1)
-        by_sentence = pull[document] * -np.expm1(-hazards)
+        by_sentence = pull[document] * shown * -np.expm1(-hazards)
         by_cue = np.bincount(cue, by_sentence[sentence], n_cues) - SPARSITY
         gradient = np.append(by_cue, leak * pull.sum())
         momentum += 0.1 * (gradient - momentum)

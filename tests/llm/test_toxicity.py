@@ -1,10 +1,12 @@
 import math
+from pathlib import Path
 
 import pytest
 
 from farelake.llm import queries
 from farelake.llm.samples import labelled_texts
 from farelake.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from farelake.sources.tables import load_as_stored
 from tests.llm.corpora import documents, labels_of, odd_rows, prose, words
 from tests.support import rows
 
@@ -27,11 +29,16 @@ def model(spark):
 
 
 def test_the_query_finds_toxic_documents_and_spares_clean_ones(spark, data_dir):
-    scored = queries.toxicity_scores(spark, data_dir.replace("sf0.01", "sf0.1"))
-    labels = queries.load_labels(spark, data_dir.replace("sf0.01", "sf0.1"), "toxic")
-    judged = scored.where("held_out").join(labels, "doc_id")
-    flagged = dict(rows(judged.groupBy("label").avg("predicted")))
-    assert flagged[1] >= 0.95 and flagged[0] <= 0.005
+    largest = str(Path(data_dir).with_name("sf0.1"))
+    scored = queries.toxicity_scores(spark, largest).where("held_out")
+    judged = scored.join(load_as_stored(spark, largest, "labels"), "doc_id")
+    # Some junk texts of the sample are labelled toxic although no offending word is left in them.
+    recall, recall_in_prose, false_alarms = judged.selectExpr(
+        "avg(predicted) FILTER (WHERE toxic = 1)",
+        "avg(predicted) FILTER (WHERE toxic = 1 AND quality = 1)",
+        "avg(predicted) FILTER (WHERE toxic = 0)",
+    ).first()
+    assert recall >= 0.9 and recall_in_prose >= 0.95 and false_alarms <= 0.005
 
 
 def test_sentences_are_located_although_only_documents_were_labelled(spark, model):
