@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 # Spark sends Python up to 64 MB at a time. With long texts, the copies of such batches add up to
 # hundreds of megabytes outside an executor's heap.
-SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "3m"}
+SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 
 # Applied only where neither the cluster nor the caller has chosen a value.
 SQL_DEFAULTS = {

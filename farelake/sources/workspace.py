@@ -18,8 +18,8 @@ RUN_FOLDER_SETTING = "farelake.runFolder"
 # Once a table is stored, nothing can need the shuffle files behind it again.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-# Stores a table and returns the stored copy.
-Keep = Callable[[DataFrame], DataFrame]
+# Stores a table, with any options for the Parquet writer, and returns the stored copy.
+Keep = Callable[..., DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,9 +48,9 @@ def materialize(table: DataFrame, label: str) -> DataFrame:
     return _store(table, fresh_folder(table.sparkSession, label))
 
 
-def _store(table: DataFrame, path: str) -> DataFrame:
+def _store(table: DataFrame, path: str, **options: str) -> DataFrame:
     with session_settings(table.sparkSession, _RELEASE_SHUFFLES):
-        return write_table(table, path)
+        return write_table(table, path, **options)
 
 
 @contextmanager
@@ -58,7 +58,7 @@ def scratch(spark: SparkSession, label: str) -> Iterator[Keep]:
     """Like ``materialize``, for tables that are needed inside a block only and go when it ends."""
     numbers = itertools.count()
     with temporary_folder(spark, _working_root(spark), label) as folder:
-        yield lambda table: _store(table, f"{folder}/{next(numbers)}")
+        yield lambda table, **options: _store(table, f"{folder}/{next(numbers)}", **options)
 
 
 @contextmanager
