@@ -9,6 +9,10 @@ for a duplicate, and rows that repeat an id share one fate. Long texts are proce
 Further columns are carried up to the last stage, and an empty table gives an empty one.
 """
 
+import argparse
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,21 +23,42 @@ from farelake.llm.near_duplicates import drop_near_duplicates
 from farelake.llm.queries import held_out, load_labels
 from farelake.llm.repeats import cut_repeats
 from farelake.llm.toxicity import drop_toxic, fit_toxicity
+from farelake.session import SMALL_ARROW_BATCHES, apply_defaults, create_session
+from farelake.sources.formats import write_table
 from farelake.sources.tables import load_as_stored
-from farelake.sources.workspace import materialize, scratch
+from farelake.sources.workspace import materialize, run_folder, scratch
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """Limit the Arrow batches of a session that has no limit of its own.
+
+    A stage's result is computed only after it returns, so the setting has to outlast the call.
+    """
+
+    @wraps(stage)
+    def limited(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        apply_defaults(spark, SMALL_ARROW_BATCHES)
+        return stage(spark, docs, sf_dir)
 
+    return limited
 
+
+@in_small_batches
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents found toxic by a model learnt from the labelled ones of the folder."""
     labels = load_labels(spark, sf_dir, "toxic").where(~held_out())
     return drop_toxic(docs, fit_toxicity(load_as_stored(spark, sf_dir, "documents"), labels))
 
 
+@in_small_batches
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of documents that share 80 % of their five-word shingles."""
     return drop_near_duplicates(docs, similarity=0.8, width=5)
 
 
+@in_small_batches
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every passage of 50 bytes or more that an earlier document has."""
     cut = cut_repeats(docs, depth=50)
@@ -45,17 +70,12 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return mix_sources(docs, source_rates(docs, temperature=2.0)).select(*map(named, docs.columns))
 
 
+@in_small_batches
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its piece ids, and note whether they decode to it."""
-    encoded = docs.select("doc_id", "lang", "source", "text")
-    return encoded.withColumn("token_ids", pieces.encode("text")).select(
-        "doc_id",
-        "lang",
-        "source",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (pieces.decode("token_ids") == F.coalesce("text", F.lit(""))).alias("round_trip"),
-    )
+    about = ("doc_id", "lang", "source")
+    encoded = docs.select(*about, pieces.encode_and_verify("text").alias("encoded"))
+    return encoded.select(*about, "encoded.*")
 
 
 STAGES = [
@@ -75,3 +95,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = keep(stage(spark, docs, sf_dir))
         name, last_stage = STAGES[-1]
         return materialize(last_stage(spark, docs, sf_dir), name)
+
+
+def main() -> None:
+    """Run the pipeline as a Spark application."""
+    parser = argparse.ArgumentParser(description="Turn documents into a tokenized training set.")
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the result")
+    args = parser.parse_args()
+    with create_session("corpus pipeline") as spark, run_folder(spark):
+        write_table(run(spark, args.data), args.output, mode="errorifexists")
+
+
+if __name__ == "__main__":
+    main()

@@ -1,40 +1,26 @@
 """SentencePiece encoding and decoding of text columns.
 
-An Aho-Corasick automaton over the pieces reads a text once. At each byte its output links list
-the pieces that end there, and each relaxes the best score of that position (Viterbi).
-
-For a unigram model that is the whole method. The scores of a BPE model are merge ranks, and the
-best sum of ranks is not what its merges give. There a piece may follow another only if merging
-would leave the two apart, which admits exactly the model's own segmentation.
+Every function here treats each row by itself, so repeated rows, other columns and empty tables
+need no care. Time is linear in the length of a text. See ``piece_model`` for the method.
 """
 
-import math
-from array import array
-from collections.abc import Callable
-from functools import cache, cached_property, lru_cache
-from itertools import pairwise
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
 
 from farelake.llm import texts as tx
-from farelake.llm.vocabulary import (
-    ROOT,
-    SPACE_MARK,
-    build_trie,
-    default_piece_model,
-    ordinary_pieces,
-)
+from farelake.llm.piece_model import PieceModel, load_piece_model
+from farelake.llm.vocabulary import default_piece_model
 
-# How much worse than the worst piece SentencePiece scores a character that has none.
-UNKNOWN_PENALTY = 10.0
+# The more text is encoded at a time, the more of its segments are repeats.
+PART_BYTES = 4 << 20
 
-# How many segmentations, and how many verdicts on pairs of pieces, a task remembers.
-REMEMBERED = 1 << 18
+VERIFIED = "token_ids array<int>, n_tokens long, round_trip boolean"
 
 
 def encode(text: Column | str, model_path: str | None = None) -> Column:
@@ -42,152 +28,71 @@ def encode(text: Column | str, model_path: str | None = None) -> Column:
 
     A character that no piece covers becomes its bytes. So does the space mark itself, which
     keeps the round trip exact. Bytes that are not UTF-8 are read as the replacement character.
-    Time is linear in the length of the text. Each row is encoded by itself, so repeated rows,
-    other columns and empty tables need no care.
+    Of equally good segmentations, the one with the longest last piece wins.
     """
-    return tx.text_function(_load(model_path or default_piece_model()).encode, "array<int>")(text)
+    return tx.text_function(_codec(model_path).encode, "array<int>", PART_BYTES)(text)
 
 
 def decode(ids: Column | str, model_path: str | None = None) -> Column:
     """The text of an array of piece ids, or null for null. Ids without a text give nothing."""
-    spellings = _load(model_path or default_piece_model()).spellings
-    table, nothing = pa.array([*spellings, b""], pa.binary()), len(spellings)
-    prefix = _load(model_path or default_piece_model()).prefix
+    codec = _codec(model_path)
 
     def spell(lists: pa.Array) -> pa.Array:
-        pieces = lists.flatten().fill_null(nothing).to_numpy()
-        spelled = table.take(np.where((pieces < 0) | (pieces > nothing), nothing, pieces))
-        bounds = tx.bounds_of(lists.value_lengths().fill_null(0).to_numpy())
-        joined = pc.binary_join(tx.as_lists(spelled, bounds), b"")
-        bare = pc.binary_replace_slice(joined, 0, len(prefix), b"")
-        texts = pc.if_else(pc.starts_with(joined, prefix), bare, joined)
-        return pc.if_else(lists.is_valid(), texts, None)
+        return codec.decode(lists)
 
     return F.make_valid_utf8(F.arrow_udf(spell, "binary")(ids).cast("string"))
 
 
-@cache
-def _load(path: str) -> "_Encoder":
-    model = SentencePieceProcessor(model_file=path)
-    probe = " \N{FULLWIDTH LATIN CAPITAL LETTER A}  B\t"
-    prefix, found, rest = model.normalize(probe).replace(SPACE_MARK, " ").partition(probe)
-    if not found or rest or not model.is_byte(model.piece_to_id("<0x00>")):
-        raise ValueError(f"{path} loses text: it normalizes it, or has no byte fallback")
-    return _Encoder(model, prefix)
-
-
-class _Encoder:
-    """A model's pieces as an automaton. ``prefix`` is what the model puts before every text."""
-
-    def __init__(self, model: SentencePieceProcessor, prefix: str):
-        self.prefix = prefix
-        self.scores = [model.get_score(piece) for piece in range(len(model))]
-        ordinary = ordinary_pieces(model)
-        self.texts = {piece: text for text, piece in ordinary.items()}
-        self.ranks = {text: self.scores[piece] for text, piece in ordinary.items()}
-        self.by_merges = not _ranks_segmentations(model)
-        self.spellings = [self.texts.get(piece, "").encode() for piece in range(len(model))]
-        usable = {
-            text.encode(): piece
-            for text, piece in ordinary.items()
-            if not self.by_merges or self._merge(text) == [text]
-        }
-        unknown = min(self.ranks.values()) - UNKNOWN_PENALTY
-        for byte in range(256):
-            piece = model.piece_to_id(f"<0x{byte:02X}>")
-            self.spellings[piece] = bytes([byte])
-            # A character pays the penalty once, with its first byte.
-            self.scores[piece] = 0.0 if 0x80 <= byte < 0xC0 else unknown
-            usable.setdefault(bytes([byte]), piece)
-        self._link(usable)
-        self.inner_pairs = np.zeros(1 << 16, bool)
-        self.inner_pairs[[a << 8 | b for spelling in usable for a, b in pairwise(spelling)]] = True
-
-    def _link(self, pieces: dict[bytes, int]) -> None:
-        """Give each state its failure link and longest piece, and each piece its output link."""
-        states, self.edges = build_trie(pieces)
-        self.failure, self.longest = [ROOT] * len(states), [None] * len(states)
-        self.shorter = [None] * len(self.scores)
-        for path, state in states.items():
-            if len(path) > 1:
-                back = self.failure[states[path[:-1]]]
-                while back << 8 | path[-1] not in self.edges:
-                    back = self.failure[back]
-                self.failure[state] = self.edges[back << 8 | path[-1]]
-            inherited = self.longest[self.failure[state]]
-            self.longest[state] = pieces.get(path, inherited)
-            if path in pieces:
-                self.shorter[pieces[path]] = inherited
-
-    def encode(self, texts: pa.Array) -> pa.Array:
+def encode_and_verify(text: Column | str, model_path: str | None = None) -> Column:
+    """A struct of the ``token_ids``, ``n_tokens``, and whether they decode to the same text."""
+    codec = _codec(model_path)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = codec.encode(texts)
+        same = pc.equal(codec.decode(ids), texts.fill_null("").cast(pa.binary()))
+        counts = ids.value_lengths().cast(pa.int64())
+        return tx.as_struct(token_ids=ids, n_tokens=counts, round_trip=same)
+
+    return tx.text_function(there_and_back, VERIFIED, PART_BYTES)(text)
+
+
+@dataclass(frozen=True)
+class _Codec:
+    """A model applied to Arrow arrays."""
+
+    model: PieceModel
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
         """Cut texts wherever no piece could span the cut, and encode each distinct segment once."""
-        prefixed = pc.binary_join_element_wise(self.prefix, texts.cast(pa.string()), "")
+        prefixed = pc.binary_join_element_wise(self.model.prefix, texts.cast(pa.string()), "")
         block = tx.Texts(pc.if_else(pc.equal(texts, ""), None, prefixed))
+        pairs = block.data[:-1].astype(np.uint16) << 8 | block.data[1:]
         is_cut = np.ones(len(block.data) + 1, bool)
-        is_cut[1:-1] = ~self.inner_pairs[block.data[:-1].astype(np.uint16) << 8 | block.data[1:]]
+        is_cut[1:-1] = ~self.model.inner_pairs[pairs]
         is_cut[block.offsets] = True
         cuts = np.flatnonzero(is_cut)
         segments = tx.as_binaries(block.data, cuts).dictionary_encode()
-        encoded = list(map(self._remembering, segments.dictionary.to_pylist()))
-        bounds = tx.bounds_of([len(ids) // 4 for ids in encoded])
-        which = segments.indices.to_numpy()
-        counts = np.diff(bounds)[which]
-        ids = np.frombuffer(b"".join(encoded), np.int32)[tx.ranges(bounds[which], counts)]
-        return tx.as_lists(ids, tx.bounds_of(counts)[np.searchsorted(cuts, block.offsets)])
+        order = pc.sort_indices(segments.dictionary).to_numpy()
+        paths = self.model.best_paths(tx.as_objects(segments.dictionary.take(order)))
+        encoded = pa.array(paths, pa.binary()).take(np.argsort(order)).take(segments.indices)
+        by_text = tx.as_lists(encoded, np.searchsorted(cuts, block.offsets))
+        packed = tx.Texts(pc.binary_join(by_text, b""))
+        return tx.as_lists(packed.data.view(np.int32), packed.offsets // 4)
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """The bytes that lists of ids spell, less what the model puts before every text."""
+        ids, nothing = lists.flatten().fill_null(-1).to_numpy(), len(self.model.spellings)
+        spelled = self._spellings.take(np.where((ids < 0) | (ids > nothing), nothing, ids))
+        bounds = tx.bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+        joined = pc.binary_join(tx.as_lists(spelled, bounds), b"")
+        bare = pc.binary_replace_slice(joined, 0, len(self.model.prefix), b"")
+        texts = pc.if_else(pc.starts_with(joined, self.model.prefix), bare, joined)
+        return pc.if_else(lists.is_valid(), texts, None)
 
     @cached_property
-    def _remembering(self) -> Callable[[bytes], bytes]:
-        return lru_cache(REMEMBERED)(self._best_path)
+    def _spellings(self) -> pa.Array:
+        return pa.array([*self.model.spellings, b""], pa.binary())
 
-    @cached_property
-    def _may_follow(self) -> Callable[[int, int], bool]:
-        return lru_cache(REMEMBERED)(self._stay_apart) if self.by_merges else lambda *_: True
-
-    def _best_path(self, segment: bytes) -> bytes:
-        """The ids, packed as 32-bit numbers, of the segmentation with the best score."""
-        edges, failure, shorter = self.edges, self.failure, self.shorter
-        scores, spellings, may_follow = self.scores, self.spellings, self._may_follow
-        best, last, state = [0.0], [None], ROOT
-        for byte in segment:
-            while state << 8 | byte not in edges:
-                state = failure[state]
-            state = edges[state << 8 | byte]
-            piece, top, winner = self.longest[state], -math.inf, None
-            while piece is not None:
-                start = -len(spellings[piece])
-                score = best[start] + scores[piece]
-                if score > top and may_follow(last[start], piece):
-                    top, winner = score, piece
-                piece = shorter[piece]
-            best.append(top)
-            last.append(winner)
-        path, end = [], len(segment)
-        while end:
-            path.append(last[end])
-            end -= len(spellings[last[end]])
-        return array("i", reversed(path)).tobytes()
-
-    def _stay_apart(self, left: int | None, right: int) -> bool:
-        if left not in self.texts or right not in self.texts:
-            return True
-        pair = [self.texts[left], self.texts[right]]
-        return self._merge("".join(pair)) == pair
-
-    def _merge(self, text: str) -> list[str]:
-        """What a BPE model makes of a short text: the best-ranked, leftmost pair joins first."""
-        symbols = list(text)
-        while len(symbols) > 1:
-            ranks = [self.ranks.get(a + b, -math.inf) for a, b in pairwise(symbols)]
-            if max(ranks) == -math.inf:
-                break
-            place = ranks.index(max(ranks))
-            symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
-        return symbols
-
-
-def _ranks_segmentations(model: SentencePieceProcessor) -> bool:
-    """Whether this is a unigram model, the only kind that knows a second-best segmentation."""
-    try:
-        return bool(model.nbest_encode_as_ids("a", 2))
-    except RuntimeError:
-        return False
+
+def _codec(model_path: str | None) -> _Codec:
+    return _Codec(load_piece_model(model_path or default_piece_model()))

@@ -35,12 +35,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
     docs = load_as_stored(spark, data_dir, "documents")
-    return docs.select("doc_id", "text", pieces.encode("text").alias("token_ids")).select(
-        "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (pieces.decode("token_ids") == F.coalesce("text", F.lit(""))).alias("round_trip"),
-    )
+    encoded = pieces.encode_and_verify("text").alias("encoded")
+    return docs.select("doc_id", encoded).select("doc_id", "encoded.*")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

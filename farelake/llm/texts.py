@@ -1,8 +1,8 @@
 """Working on many texts at once inside a task, as one array of UTF-8 bytes."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from itertools import pairwise
-from typing import NamedTuple
+from typing import Iterator, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,7 @@ class Texts:
     """Texts laid end to end: text ``i`` is ``data[offsets[i]:offsets[i + 1]]``. Null is empty."""
 
     def __init__(self, texts: pa.Array):
-        values = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+        values = as_objects(texts.cast(pa.large_binary()).fill_null(b""))
         self.offsets = bounds_of([len(value) for value in values])
         self.data = np.frombuffer(b"".join(values), np.uint8)
 
@@ -134,6 +134,11 @@ def distinct(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return ordered[firsts], np.searchsorted(firsts, bounds)
 
 
+def as_objects(values: pa.Array) -> list:
+    """Arrow values without nulls as Python objects; several times quicker than ``to_pylist``."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     """One Arrow list for each group."""
     return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
@@ -150,21 +155,26 @@ def as_struct(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def parts(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive slices of about ``PART_BYTES``; a longer text ends its slice."""
+def parts(texts: pa.Array, part_bytes: int = PART_BYTES) -> Iterator[pa.Array]:
+    """Consecutive slices of about ``part_bytes``; a longer text ends its slice."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES
-    for start, end in pairwise(run_bounds(bounds_of(sizes)[:-1] // PART_BYTES).tolist()):
+    for start, end in pairwise(run_bounds(bounds_of(sizes)[:-1] // part_bytes).tolist()):
         yield texts[start:end]
 
 
-def text_function(work: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
+def text_function(
+    work: Callable[[pa.Array], pa.Array], returns: str, part_bytes: int = PART_BYTES
+) -> Callable[..., Column]:
     """A column function from one that maps an Arrow array of valid UTF-8 texts to as many values.
 
     It is marked non-deterministic only so that Spark does not run it once for every use.
     """
 
-    def in_parts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([work(part) for part in parts(texts)])
+    def in_parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from map(work, parts(texts, part_bytes))
+            # The worker outlives the task, and would hold on to all that Arrow ever allocated.
+            pa.default_memory_pool().release_unused()
 
     function = F.arrow_udf(in_parts, returns).asNondeterministic()
     return lambda text: function(F.make_valid_utf8(text))

@@ -97,7 +97,7 @@ def count_tokens(docs: DataFrame, vocabulary: WordPieces | None = None) -> DataF
         begins[block.offsets] = True
         starts = np.flatnonzero(np.append(begins[:-1][~is_space], True))
         words = tx.as_binaries(block.data[~is_space], starts).dictionary_encode()
-        pieces = np.fromiter(map(vocabulary.count, words.dictionary.to_pylist()), np.int64)
+        pieces = np.fromiter(map(vocabulary.count, tx.as_objects(words.dictionary)), np.int64)
         pieces = pieces[words.indices.to_numpy()]
         bounds = np.searchsorted(np.flatnonzero(begins[:-1] & ~is_space), block.offsets)
         return tx.as_struct(
