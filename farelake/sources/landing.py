@@ -24,7 +24,7 @@ _SCHEME_AND_HOST = r"^[^:/]+:(?://[^/]*)?"
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every file under ``folder`` as one row whose path starts with ``landing/``.
 
-    A Parquet file is no text and has no body here; ``loads.load_parquet`` reads those.
+    Parquet files are no text and are left out; ``loads.load_parquet`` gathers those.
 
     Spark packs many small files into each task. It skips files without bytes, so the executors
     list those, without a time. Only on a store that they cannot list is Spark's own list used.
@@ -36,7 +36,7 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     filled = found.select(
         below_root.alias("path"),
         F.col("modificationTime").alias("modified_at"),
-        F.when(~F.col("path").rlike(PARQUET_PATH), F.col("content").cast("string")).alias("body"),
+        F.col("content").cast("string").alias("body"),
     )
     if arrow_reaches(location):
         empty = empty_files(spark, location)
@@ -44,7 +44,8 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
         listed = inline_table(spark, ([unquote(uri)] for uri in found.inputFiles()), "path string")
         empty = listed.select(below_root.alias("path")).join(filled, "path", "anti")
     files = filled.unionByName(empty.withColumn("body", F.lit("")), allowMissingColumns=True)
-    return files.withColumn("path", F.concat(F.lit("landing"), "path"))
+    texts = files.where(~F.col("path").rlike(PARQUET_PATH))
+    return texts.withColumn("path", F.concat(F.lit("landing"), "path"))
 
 
 def files_at(files: DataFrame, paths: Sequence[str]) -> DataFrame:
