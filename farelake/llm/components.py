@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.operators.joins import broadcast_if_small
 from farelake.sources.workspace import Keep
 
 LINKS = "node long, root long"
@@ -38,6 +39,11 @@ def components(links: DataFrame, keep: Keep, links_per_task: int = LINKS_PER_TAS
         deal_by = ["node"]
 
 
+def with_root(table: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add the ``root`` of each ``doc_id`` from ``components``; null for roots and the unlinked."""
+    return table.join(broadcast_if_small(roots.toDF("doc_id", "root")), "doc_id", "left")
+
+
 def _contract_share(links: pa.Table) -> pa.Table:
     return contract(links["node"].to_numpy(), links["root"].to_numpy())
 

@@ -15,8 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm import texts as tx
+from farelake.session import shuffle_width
 
-ENTRIES_PER_TASK = 250_000
+# Neighbours on either side of a cut between tasks lose the chance of that one tree, so a task
+# never gets few entries.
+LEAST_TASK_ENTRIES = 100_000
+MOST_TASK_ENTRIES = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -47,31 +51,15 @@ class Forest:
         """The number of MinHash values that the trees need."""
         return self.trees * self.depth
 
-    def candidates(self, signed: DataFrame, similarity: float) -> DataFrame:
-        """Pairs (``one``, ``other``) of neighbours that may reach ``similarity``.
-
-        ``signed`` is a stored table of ``doc_id`` and ``signature``. A pair is dismissed only if
-        its whole signatures agree less than expected by five standard deviations.
-        """
-        size = 2 * self.depth
-        paths = [F.substring("signature", 1 + tree * size, size) for tree in range(self.trees)]
-        entries = signed.select(F.posexplode(F.array(*paths)).alias("tree", "path"), "doc_id")
-        tasks = max(1, math.ceil(signed.count() * self.trees / ENTRIES_PER_TASK))
-        # Equal paths follow each other in another order in each tree.
-        order = ["tree", "path", F.xxhash64("tree", "doc_id")]
-        ordered = entries.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-        pairs = ordered.mapInArrow(self._neighbours, "one long, other long").distinct()
-        for end in ("one", "other"):
-            pairs = pairs.join(signed.toDF(end, f"{end}_signature"), end)
-        deviation = math.sqrt(similarity * (1 - similarity) / self.signature_length)
-        agreement = F.arrow_udf(_agreement, "double")("one_signature", "other_signature")
-        return pairs.where(agreement >= similarity - 5 * deviation).select("one", "other")
-
-    def _neighbours(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        entries = pa.concat_batches(batches)
+    def neighbours(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The pairs in a sorted stretch of the trees. Consecutive batches overlap by a region."""
+        before = []
+        for batch in batches:
+            entries = pa.concat_batches([*before, batch])
+            before = [entries[-self.region_size :]]
+            yield from self._pairs_among(entries)
+
+    def _pairs_among(self, entries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         ids, trees = entries["doc_id"].to_numpy(), entries["tree"].to_numpy()
         paths = _digits(entries["path"])
         # The length of the prefix that each entry has in common with the next.
@@ -95,6 +83,29 @@ class Forest:
         return depths
 
 
+def candidates(forest: Forest, signed: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (``one``, ``other``) of neighbours that may reach ``similarity``.
+
+    ``signed`` is a stored table of ``doc_id`` and ``signature``. A pair is dismissed only if
+    its whole signatures agree less than expected by five standard deviations.
+    """
+    size = 2 * forest.depth
+    paths = [F.substring("signature", 1 + tree * size, size) for tree in range(forest.trees)]
+    entries = signed.select(F.posexplode(F.array(*paths)).alias("tree", "path"), "doc_id")
+    count = signed.count() * forest.trees
+    tasks = min(count // LEAST_TASK_ENTRIES, shuffle_width(signed.sparkSession))
+    tasks = max(tasks, 1 + count // MOST_TASK_ENTRIES)
+    # Equal paths follow each other in another order in each tree.
+    order = ["tree", "path", F.xxhash64("tree", "doc_id")]
+    ordered = entries.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    pairs = ordered.mapInArrow(forest.neighbours, "one long, other long").distinct()
+    for end in ("one", "other"):
+        pairs = pairs.join(signed.toDF(end, f"{end}_signature"), end)
+    deviation = math.sqrt(similarity * (1 - similarity) / forest.signature_length)
+    agreement = F.arrow_udf(_agreement, "double")("one_signature", "other_signature")
+    return pairs.where(agreement >= similarity - 5 * deviation).select("one", "other")
+
+
 def _digits(signatures: pa.Array) -> np.ndarray:
     return tx.Texts(signatures).data.view(np.uint16).reshape(len(signatures), -1)
 

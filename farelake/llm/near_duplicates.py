@@ -1,38 +1,24 @@
 """Groups of near-duplicate documents, found by MinHash and confirmed on whole shingle sets.
 
 1. Documents with equal sets are replaced by the first of them, however many they are.
-2. An LSH forest proposes similar neighbours. Chains of them form *neighbourhoods*.
-3. Each text travels once to its neighbourhood, where the links are confirmed exactly. A task
-   returns no pairs, only one link per document.
-4. A neighbourhood too large for a task is confirmed in blocks that all share a few members,
-   which normally unites most of it in one group. Whatever is left outside that group is then
-   compared with every block, so dividing a neighbourhood loses no link. This last step costs the
-   number left outside times the size of the neighbourhood, spread evenly over tasks.
+2. An LSH ``forest`` proposes similar neighbours. Chains of them form *neighbourhoods*.
+3. The texts of each neighbourhood meet, and their links are decided exactly; see ``confirmation``.
+4. The links and the equal sets are joined up into ``components``.
 """
 
-from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm import shingles
-from farelake.llm.components import LINKS, components, contract
-from farelake.llm.forest import Forest
+from farelake.llm.components import components, with_root
+from farelake.llm.confirmation import BLOCK_SHINGLES, ExactCheck
+from farelake.llm.forest import Forest, candidates
 from farelake.llm.texts import text_function
-from farelake.operators.joins import broadcast_if_small
-from farelake.sources.workspace import Keep, materialize, scratch
-
-BLOCK_SHINGLES = 500_000
-
-# What a document weighs beyond its shingles, for its row and column in a table of overlaps.
-DOCUMENT_SHINGLES = 500
-
-# The members that all blocks of a neighbourhood share weigh one such part of a block.
-SHARED_PART = 8
+from farelake.operators.joins import broadcast_if_small, join_tables
+from farelake.sources.workspace import materialize, scratch
 
 
 def near_duplicate_groups(
@@ -65,17 +51,19 @@ def near_duplicate_groups(
         signed = keep(signed.select("doc_id", F.xxhash64("text").alias("text_key"), "set.*"))
         first = F.min(F.struct("doc_id", "text_key", "n_shingles", "signature")).alias("first")
         linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
-        sets = keep(linkable.groupBy("set_key").agg(first).select("set_key", "first.*"))
+        sets = linkable.groupBy("set_key").agg(first, F.count("*").alias("copies"))
+        sets = keep(sets.select("set_key", "copies", "first.*"))
 
-        candidates = keep(forest.candidates(sets.select("doc_id", "signature"), similarity))
-        check = _ExactCheck(width, Fraction(similarity).limit_denominator(10**6), block_shingles)
-        links = check.links(texts, sets, components(candidates, keep), keep)
+        pairs = keep(candidates(forest, sets.select("doc_id", "signature"), similarity))
+        check = ExactCheck(width, Fraction(similarity).limit_denominator(10**6), block_shingles)
+        links = check.links(texts, sets, components(pairs, keep), keep)
 
-        originals = broadcast_if_small(sets.select("set_key", F.col("doc_id").alias("root")))
-        copies = linkable.join(originals, "set_key").select(F.col("doc_id").alias("node"), "root")
+        originals = sets.where("copies > 1").select("set_key", F.col("doc_id").alias("root"))
+        nodes = linkable.select("set_key", F.col("doc_id").alias("node"))
+        copies = join_tables(nodes, originals, "set_key", right_is_unique=True).drop("set_key")
         roots = components(keep(links.union(copies.where("node != root"))), keep)
         component = F.coalesce("root", "doc_id")
-        groups = _with_root(signed, roots).select(
+        groups = with_root(signed, roots).select(
             "doc_id",
             "n_shingles",
             component.alias("component_id"),
@@ -88,86 +76,3 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """The rows, with all their columns, that ``near_duplicate_groups`` keeps."""
     dropped = near_duplicate_groups(docs, **options).where(~F.col("kept")).select("doc_id")
     return docs.join(broadcast_if_small(dropped), docs["doc_id"] == dropped["doc_id"], "anti")
-
-
-def _with_root(table: DataFrame, roots: DataFrame) -> DataFrame:
-    return table.join(broadcast_if_small(roots.toDF("doc_id", "root")), "doc_id", "left")
-
-
-def _scatter(ways: Column) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), ways)
-
-
-@dataclass(frozen=True)
-class _ExactCheck:
-    """Compares whole sets in *tiles*: one block of a neighbourhood with itself or with another."""
-
-    width: int
-    similarity: Fraction
-    block_shingles: int
-
-    def links(self, texts: DataFrame, sets: DataFrame, chains: DataFrame, keep: Keep) -> DataFrame:
-        """Links that connect what the similar pairs within each neighbourhood connect."""
-        homes = chains.union(chains.select("root", "root").distinct()).toDF("doc_id", "home")
-        weight = (F.col("n_shingles") + DOCUMENT_SHINGLES).alias("weight")
-        members = keep(sets.select("doc_id", "text_key", weight).join(homes, "doc_id"))
-        keyed = texts.withColumn("text_key", F.xxhash64("text"))
-        found = keyed.join(broadcast_if_small(members), ["doc_id", "text_key"])
-        members = keep(found.dropDuplicates(["doc_id", "text_key"]))
-
-        sizes = keep(members.groupBy("home").agg(self._blocks(F.col("weight")).alias("blocks")))
-        blocks = F.col("blocks")
-        is_shared = _scatter(SHARED_PART * blocks) == 0
-        own = F.when(is_shared, F.sequence(F.lit(0), blocks - 1))
-        tiles = F.transform(own.otherwise(F.array(_scatter(blocks))), lambda b: F.array(b, b))
-        placed = members.join(broadcast_if_small(sizes), "home")
-        within = keep(self._confirm(placed.withColumn("node", F.col("doc_id")), tiles))
-
-        divided = sizes.where(blocks > 1).select("home")
-        if divided.isEmpty():
-            return within
-        members = members.join(broadcast_if_small(divided), "home")
-        members = _with_root(members, components(within, keep))
-        across = self._across_blocks(members.withColumn("node", F.coalesce("root", "doc_id")), keep)
-        return within.union(across.distinct())
-
-    def _across_blocks(self, members: DataFrame, keep: Keep) -> DataFrame:
-        groups = members.groupBy("home", "node").agg(F.sum("weight").alias("weight"))
-        totals = groups.groupBy("home").agg(
-            F.max(F.struct("weight", "node")).alias("main"), F.sum("weight").alias("weight")
-        )
-        outside = F.ceil((F.col("weight") - F.col("main.weight")) / self.block_shingles)
-        plan = totals.select(
-            "home",
-            F.col("main.node").alias("main"),
-            outside.alias("outside"),
-            F.ceil(F.col("main.weight") / self.block_shingles).alias("inside"),
-        )
-        # Blocks outside the main group come first. They meet all blocks; the others only them.
-        outside, inside = F.col("outside"), F.col("inside")
-        in_main = F.col("node") == F.col("main")
-        own = F.when(in_main, outside + _scatter(inside)).otherwise(_scatter(outside))
-        met = F.sequence(F.lit(0), F.when(in_main, outside).otherwise(outside + inside) - 1)
-        tiles = F.transform(met, lambda other: F.sort_array(F.array(own, other)))
-        plan = broadcast_if_small(keep(plan.where(outside > 0)))
-        return self._confirm(members.join(plan, "home"), tiles)
-
-    def _blocks(self, weight: Column) -> Column:
-        return F.ceil(F.sum(weight) / self.block_shingles)
-
-    def _confirm(self, members: DataFrame, tiles: Column) -> DataFrame:
-        dealt = members.select("home", F.explode(tiles).alias("tile"), "node", "text")
-        width, similarity = self.width, self.similarity
-        return dealt.groupBy("home", "tile").applyInArrow(
-            lambda tile: _links_in(tile, width, similarity), LINKS
-        )
-
-
-def _links_in(tile: pa.Table, width: int, similarity: Fraction) -> pa.Table:
-    values, bounds = shingles.shingle_sets(tile["text"].combine_chunks(), width)
-    common, sizes = shingles.overlaps(values, bounds), np.diff(bounds)
-    above, below = similarity.as_integer_ratio()
-    similar = common * np.int64(above + below) >= above * (sizes[:, None] + sizes)
-    nodes = tile["node"].to_numpy()
-    ones, others = np.nonzero(similar & (nodes[:, None] != nodes))
-    return contract(nodes[ones], nodes[others])

@@ -33,6 +33,12 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return tx.distinct(tx.scramble(combined), tx.bounds_of(shingles))
 
 
+def shingle_lists(texts: pa.Array, width: int) -> pa.ListArray:
+    """``shingle_sets`` as one list of signed numbers per text."""
+    values, bounds = shingle_sets(texts, width)
+    return tx.as_lists(values.view(np.int64), bounds)
+
+
 def signatures(texts: pa.Array, width: int, length: int, seed: int) -> pa.StructArray:
     """The ``SIGNATURE`` of each text; equal sets, and only those, have an equal ``set_key``.
 

@@ -5,10 +5,12 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from farelake.llm import queries, shingles, sql
 from farelake.llm.components import components
-from farelake.llm.forest import Forest
+from farelake.llm.confirmation import ExactCheck
+from farelake.llm.forest import Forest, candidates
 from farelake.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from farelake.sources.inline import inline_table
 from farelake.sources.workspace import scratch
@@ -82,6 +84,23 @@ def test_dividing_a_crowd_around_the_threshold_loses_no_link(spark):
     assert_same_rows(rows(found), expected)
 
 
+def test_pages_of_one_template_are_not_compared_block_by_block(spark, monkeypatch):
+    template = prose(100, "template")
+    texts = [f"{template} {prose(12, seed)}" for seed in range(400)]
+    # Pages are too unlike each other, but each of the shorter ones is linked with all of them.
+    corpus = list(enumerate([*texts, template, prose(101, "template")]))
+    compared, confirm = [], ExactCheck._confirm
+
+    def counting(check, members, tiles):
+        compared.append(members.select(F.sum(F.size(tiles))).first()[0])
+        return confirm(check, members, tiles)
+
+    monkeypatch.setattr(ExactCheck, "_confirm", counting)
+    found = near_duplicate_groups(documents(spark, corpus), similarity=0.85, block_shingles=10_000)
+    assert_same_rows(rows(found), brute_force(corpus, 0.85))
+    assert sum(compared) < 3 * len(corpus)
+
+
 def test_dropping_keeps_the_first_of_a_group_with_all_columns(spark):
     docs = documents(spark, [prose(50, 1), prose(50, 2), prose(51, 1), None])
     assert rows(drop_near_duplicates(docs)) == rows(docs.where("doc_id != 2"))
@@ -102,7 +121,7 @@ def test_candidates_grow_with_a_crowd_and_not_with_its_square(spark):
     texts = pa.array([edited(original, 2, seed) for seed in range(2000)])
     signatures = shingles.signatures(texts, 5, forest.signature_length, 1).field("signature")
     signed = inline_table(spark, enumerate(signatures.to_pylist()), "doc_id long, signature binary")
-    assert 2000 <= forest.candidates(signed, 0.8).count() <= 2000 * 2 * forest.trees
+    assert 2000 <= candidates(forest, signed, 0.8).count() <= 2000 * 2 * forest.trees
 
 
 def test_overlaps_are_exact_for_rare_and_frequent_shingles():
