@@ -17,6 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelake.functions.columns import named
 from farelake.llm import texts as tx
 from farelake.llm.expressions import let, spare_name
 from farelake.llm.terms import distinct_terms, term_hashes
@@ -63,21 +64,23 @@ def add_fingerprints(
     and repeated rows stay. Other columns are kept, unless one has the name of a fingerprint.
     An empty table gives an empty one.
     """
-    known = None
+    targets = {spare_name("digests"): pair for pair in (columns or {"text": "fingerprint"}).items()}
+    texts = {name: F.coalesce(named(source), F.lit("")) for name, (source, _) in targets.items()}
     if lexicon.count() <= broadcast_terms:
         terms = lexicon.select("term").toArrow()["term"].to_numpy()
-        known = docs.sparkSession.sparkContext.broadcast(terms)
-    digester = _Digester(shares, seed, known)
-    for source, target in (columns or {"text": "fingerprint"}).items():
-        text, name = F.coalesce(docs[source], F.lit("")), spare_name("digests")
-        if known is None:
-            docs = _join_digests(docs, text, lexicon, digester, name)
-        else:
-            docs = docs.withColumn(name, tx.text_function(digester.of_texts, "string")(text))
-        is_bare = F.col(name).startswith("0" * DIGEST_DIGITS)
-        whole = F.overlay(name, F.sha2(text, 256).substr(1, DIGEST_DIGITS), 1)
-        docs = docs.withColumn(target, F.when(is_bare, whole).otherwise(F.col(name))).drop(name)
-    return docs
+        digester = _Digester(shares, seed, docs.sparkSession.sparkContext.broadcast(terms))
+        digests = tx.text_function(digester.of_texts, "string")
+        docs = docs.withColumns({name: digests(text) for name, text in texts.items()})
+    else:
+        for name, text in texts.items():
+            docs = _join_digests(docs, text, lexicon, _Digester(shares, seed, None), name)
+
+    def fingerprint(name: str) -> Column:
+        whole = F.overlay(name, F.sha2(texts[name], 256).substr(1, DIGEST_DIGITS), 1)
+        return F.when(F.col(name).startswith("0" * DIGEST_DIGITS), whole).otherwise(F.col(name))
+
+    added = {target: fingerprint(name) for name, (_, target) in targets.items()}
+    return docs.withColumns(added).drop(*targets)
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
