@@ -88,12 +88,15 @@ def trigram_features(texts: pa.Array) -> np.ndarray:
     """
     padded = pc.binary_join_element_wise(" ", pc.utf8_lower(texts).cast(pa.string()), "   ", "")
     block = tx.Texts(padded)
-    letters = (block.data * (block.between("a", "z") | (block.data >= 0x80))).astype(np.uint32)
-    trigrams = letters[:-2] << 16 | letters[1:-1] << 8 | letters[2:]
-    slots = trigrams * np.uint32(tx.GOLDEN_RATIO >> 32) >> 32 - FEATURE_BITS
-    cells = (tx.owners(block.offsets)[:-2] * FEATURES + slots)[letters[1:-1] > 0]
-    counts = np.bincount(cells, minlength=len(texts) * FEATURES).reshape(-1, FEATURES)
-    counts = counts.astype(np.float32)
+    kept = block.data * (block.between("a", "z") | (block.data >= 0x80))
+    counts = np.zeros((len(texts), FEATURES), np.float32)
+    for start in range(0, len(kept), tx.PART_BYTES):
+        letters = kept[start : start + tx.PART_BYTES + 2].astype(np.uint32)
+        trigrams = letters[:-2] << 16 | letters[1:-1] << 8 | letters[2:]
+        slots = (trigrams * np.uint32(tx.GOLDEN_RATIO >> 32)) >> (32 - FEATURE_BITS)
+        rows = tx.owners(block.offsets.clip(start, start + len(slots)))
+        cells = (rows * FEATURES + slots)[letters[1:-1] > 0]
+        counts += np.bincount(cells, minlength=counts.size).reshape(counts.shape)
     return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
 
 
