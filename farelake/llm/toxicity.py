@@ -34,7 +34,9 @@ BIAS = -8.0
 LEAST_ODDS_RATIO = 4.0
 LEAST_EVIDENCE = 4.0
 
-SPARSITY = 0.2
+# The L1 penalty is this times the log of the number of possible cues.
+SPARSITY = 0.03
+
 HIDDEN_SHARE = 0.5
 LEARNING_RATE = 0.1
 STEPS = 400
@@ -137,7 +139,7 @@ def _fit_weights(bags: pa.Table, n_cues: int) -> np.ndarray:
         totals = leak + np.bincount(document, shown * hazards, len(bags))
         pull = importance * np.where(is_toxic, np.exp(-totals) / -np.expm1(-totals), -1)
         by_sentence = pull[document] * shown * -np.expm1(-hazards)
-        by_cue = np.bincount(cue, by_sentence[sentence], n_cues) - SPARSITY
+        by_cue = np.bincount(cue, by_sentence[sentence], n_cues) - SPARSITY * np.log(n_cues)
         gradient = np.append(by_cue, leak * pull.sum())
         momentum += 0.1 * (gradient - momentum)
         scale += 0.01 * (gradient**2 - scale)
