@@ -73,13 +73,13 @@ PAYMENT_COLUMNS = (
 )
 
 
-def json_table(files: DataFrame, schema: StructType | str) -> DataFrame:
-    """The records of JSON files under a schema, each with its file's path.
+def json_table(files: DataFrame, schema: StructType | str, of_file: str = "path") -> DataFrame:
+    """The records of JSON files under a schema, each with one column ``of_file``.
 
     A missing field is null, and so is text in a numeric one.
     """
     parsed = with_typed_records(on_all_cores(files), "body", as_struct(schema), "records")
-    return parsed.select("path", F.explode("records").alias("record")).select("path", "record.*")
+    return parsed.select(of_file, F.explode("records").alias("record")).select(of_file, "record.*")
 
 
 def inferred_table(files: DataFrame, folder: str, max_columns: int = MAX_COLUMNS) -> DataFrame:
