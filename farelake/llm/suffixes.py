@@ -12,29 +12,47 @@ def equal_groups(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.n
     """Sort suffixes by their first ``depth`` bytes, most significant digit first.
 
     Returns the places in ``starts`` of those that equal another so far, in sorted order, and the
-    bounds of the equal groups. Each pass orders every group by the next digit, which is as many
-    bytes as fit beside the group's number in 64 bits. A suffix left alone in its group drops out.
+    bounds of the equal groups. A digit is eight bytes. Each pass sorts just the groups whose
+    members differ in the next one, and a suffix that is left alone in its group drops out.
     """
-    wide = tx.eight_bytes(data, ">")
-    places, sizes, done = np.arange(len(starts)), np.array([len(starts)]), 0
-    while done < depth and len(places):
-        digit = min(depth - done, (64 - (len(sizes) - 1).bit_length()) // 8)
-        keys = wide[starts[places] + done] >> (64 - 8 * digit)
-        keys |= np.repeat(np.arange(len(sizes), dtype=np.uint64) << 8 * digit, sizes)
-        # After the first passes few groups split, and the stable sort is linear on such input.
-        order = np.argsort(keys, kind="stable" if done > 8 else "quicksort")
-        sizes = np.diff(tx.run_bounds(keys[order]))
-        places, sizes = places[order[np.repeat(sizes > 1, sizes)]], sizes[sizes > 1]
-        done += digit
-    return places, tx.bounds_of(sizes[sizes > 1])
-
-
-def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
-    """A hash of the ``width`` bytes from each position at which so many are left."""
-    wide, count = tx.eight_bytes(data).copy(), len(data) - width + 1
-    hashes = np.zeros(count, np.uint64)
+    wide = tx.eight_bytes(data, ">").astype(np.uint64)
+    places, starts = np.arange(len(starts)), starts.copy()
+    # Marks the first suffix of each group, and the end.
+    opens = np.zeros(len(starts) + 1, bool)
+    opens[[0, -1]] = True
+    for done in range(0, depth, 8):
+        digits = wide[done:].take(starts) >> 8 * max(done + 8 - depth, 0)
+        bounds = np.flatnonzero(opens)
+        differing = np.flatnonzero((digits[1:] != digits[:-1]) & ~opens[1:-1])
+        mixed = np.flatnonzero(np.diff(np.searchsorted(differing, bounds)))
+        sizes = np.diff(bounds)[mixed]
+        members = tx.ranges(bounds[mixed], sizes)
+        ordered = members[_sort_within(digits[members], sizes)]
+        places[members], starts[members] = places[ordered], starts[ordered]
+        opens[members[tx.run_bounds(digits[ordered])[:-1]]] = True
+
+        alone = opens[:-1] & opens[1:]
+        # Closing the gaps costs a pass of its own, so a few may wait for the last one.
+        if alone.sum() * 4 > len(alone) or done + 8 >= depth:
+            places, starts, opens = places[~alone], starts[~alone], opens[np.append(~alone, True)]
+    return places, np.flatnonzero(opens)
+
+
+def _sort_within(digits: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The order that sorts each of consecutive groups: by digit, then stably by group."""
+    order = np.argsort(digits)
+    if len(sizes) < 2:
+        return order
+    ranks = np.repeat(np.arange(len(sizes)) << 32, sizes)[order] + np.arange(len(order))
+    return order[np.sort(ranks) & 0xFFFFFFFF]
+
+
+def window_hashes(data: np.ndarray, width: int, starts: np.ndarray | None = None) -> np.ndarray:
+    """A hash of the ``width`` bytes from the given positions, or from all that have so many."""
+    wide, hashes = tx.eight_bytes(data).copy(), np.uint64(0)
+    chosen = slice(len(data) - width + 1) if starts is None else starts
     for done in range(0, width, 8):
-        hashes += wide[done : done + count] << 8 * max(done + 8 - width, 0)
+        hashes += wide[done:][chosen] << 8 * max(done + 8 - width, 0)
         hashes ^= hashes >> 29
         hashes *= tx.GOLDEN_RATIO
     return hashes
