@@ -17,7 +17,7 @@ Hashes only choose where suffixes meet. Equality is always decided on the bytes.
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 from typing import Iterator
 
@@ -31,12 +31,22 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from farelake.llm import suffixes
 from farelake.llm import texts as tx
-from farelake.session import session_settings, shuffle_width
+from farelake.session import shuffle_width
 from farelake.sources.workspace import Keep
 
 BLOCK_BYTES = 2 << 20
 BUCKETS_PER_TASK = 4
 
+# What fills a bucket, in blocks: the anchors of so many, or the suffixes of so much of one.
+ANCHOR_BUCKET_BLOCKS = 8
+SUFFIX_BUCKET_BLOCKS = 1 / 3
+
+# A bucket is handled in steps of this size, which leaves an ordinary one whole.
+GATHERED_BYTES = 16 << 20
+
+# Fewer bytes are not worth compressing.
+LEAST_PACKED_BYTES = 256
+
 _Batches = Iterator[pa.RecordBatch]
 
 _INTS, _LONGS = pa.list_(pa.int32()), pa.list_(pa.int64())
@@ -49,14 +59,16 @@ _BLOCKS = pa.schema(_PIECES | _PACKED)
 _ANCHORS = pa.schema(
     {"bucket": pa.int64(), "block": pa.int64(), "first": pa.int64(), "tags": _INTS, "loads": _INTS}
 )
-_SHARED = pa.schema({"block": pa.int64(), "places": _INTS, "crowded": pa.bool_()})
+_SHARED = pa.schema(
+    {"block": pa.int64(), "places": _INTS, "load": pa.int64(), "crowded": pa.bool_()}
+)
 # Twins are later occurrences in one document, and share the fate of their leader.
 _LOSSES = pa.schema(_RUNS | {"twins": _INTS, "leaders": _INTS})
 _SUFFIXES = pa.schema([("bucket", pa.int64()), *_LOSSES, ("doc_ids", _LONGS), *_PACKED.items()])
 _RANGES = pa.schema(dict.fromkeys(["doc_id", "text_key", "start", "end"], pa.int64()))
 
-# An ordinary bucket should arrive as one batch. Batches stay bounded by their size in bytes.
-_LARGE_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "500000"}
+# Blocks are compressed already, and each fills a page by itself.
+_ONE_BLOCK_A_PAGE = {"compression": "none", "parquet.page.size.row.check.min": "1"}
 
 
 def repeated_ranges(texts: DataFrame, depth: int, keep: Keep, block_bytes: int) -> DataFrame:
@@ -70,27 +82,41 @@ def repeated_ranges(texts: DataFrame, depth: int, keep: Keep, block_bytes: int)
     packed = pieces.select("doc_id", "text_key", "text").mapInArrow(
         lambda batches: _pack(batches, depth, block_bytes), from_arrow_schema(_BLOCKS)
     )
-    blocks = keep(packed.withColumn("block", F.monotonically_increasing_id()))
+    blocks = keep(packed.withColumn("block", F.monotonically_increasing_id()), **_ONE_BLOCK_A_PAGE)
     total = blocks.agg(F.zeroifnull(F.sum("size"))).first()[0]
-    buckets = max(math.ceil(total / block_bytes), BUCKETS_PER_TASK * shuffle_width(spark))
-    search = _Search(depth, buckets, crowd=max(total // buckets // depth, 2))
-
-    with session_settings(spark, _LARGE_BATCHES):
-        anchors = blocks.mapInArrow(search.list_anchors, from_arrow_schema(_ANCHORS))
-        shared = keep(_per_bucket(anchors, search.find_shared, _SHARED))
-        sent = _per_block(blocks, shared, search.sort_block, _SUFFIXES)
-        losses = keep(_per_bucket(sent, search.sort_bucket, _LOSSES))
+    least = BUCKETS_PER_TASK * shuffle_width(spark)
+    buckets = max(math.ceil(total / block_bytes / ANCHOR_BUCKET_BLOCKS), least)
+    bucket_suffixes = block_bytes * SUFFIX_BUCKET_BLOCKS
+    search = _Search(depth, buckets, crowd=max(min(total / least, bucket_suffixes) / depth, 2))
+
+    anchors = blocks.mapInArrow(search.list_anchors, from_arrow_schema(_ANCHORS))
+    shared = keep(_per_bucket(anchors, search.find_shared, _SHARED))
+    to_sort = shared.agg(F.zeroifnull(F.sum("load"))).first()[0] * max(depth / 4, 1)
+    search = replace(search, buckets=max(math.ceil(to_sort / bucket_suffixes), least))
+    sent = _per_block(blocks, shared, search.sort_block, _SUFFIXES)
+    losses = keep(_per_bucket(sent, search.sort_bucket, _LOSSES))
     return _per_block(blocks.drop("packed"), losses, search.list_ranges, _RANGES)
 
 
 def _per_bucket(rows: DataFrame, work: Callable, schema: pa.Schema) -> DataFrame:
     # Spark streams a group only to a function with exactly these annotations.
     def apply(key: tuple[pa.Scalar, ...], batches: _Batches) -> _Batches:
-        return work(key[0].as_py(), batches)
+        return work(key[0].as_py(), _gathered(batches))
 
     return rows.groupBy("bucket").applyInArrow(apply, from_arrow_schema(schema))
 
 
+def _gathered(batches: _Batches) -> _Batches:
+    pending, size = [], 0
+    for batch in batches:
+        if size >= GATHERED_BYTES:
+            yield pa.concat_batches(pending)
+            pending, size = [], 0
+        pending.append(batch)
+        size += batch.nbytes
+    yield pa.concat_batches(pending)
+
+
 def _per_block(blocks: DataFrame, rows: DataFrame, work: Callable, schema: pa.Schema) -> DataFrame:
     paired = blocks.groupBy("block").cogroup(rows.groupBy("block"))
     return paired.applyInArrow(lambda block, own: work(block, own), from_arrow_schema(schema))
@@ -148,7 +174,7 @@ class _Search:
 
     depth: int
     buckets: int
-    crowd: int
+    crowd: float
 
     def _bucket(self, hashes: np.ndarray) -> np.ndarray:
         return ((hashes >> 32) * np.uint64(self.buckets) >> 32).astype(np.int32)
@@ -173,11 +199,15 @@ class _Search:
         """Tell blocks which of their anchors others have. Crowded ones are not held in memory."""
 
         def answer(chosen: np.ndarray, crowded: bool) -> pa.RecordBatch:
-            blocks, places = waiting[:2, chosen]
+            blocks, places, _, loads = waiting[:, chosen]
             bounds = tx.run_bounds(blocks)
-            flags = np.full(len(bounds) - 1, crowded)
-            lists = tx.as_lists(places, bounds)
-            return _batch(_SHARED, block=blocks[bounds[:-1]], places=lists, crowded=flags)
+            return _batch(
+                _SHARED,
+                block=blocks[bounds[:-1]],
+                places=tx.as_lists(places, bounds),
+                load=tx.sums(loads, bounds),
+                crowded=np.full(len(bounds) - 1, crowded),
+            )
 
         waiting, crowded_tags = np.empty((4, 0), np.int64), np.empty(0, np.int64)
         for batch in batches:
@@ -196,17 +226,17 @@ class _Search:
     def sort_block(self, row: pa.Table, answers: pa.Table) -> pa.Table:
         """Settle what a block can settle alone, and send the other suffixes to their buckets."""
         block = _Block(row, self.depth)
-        shared, crowded = block.in_several_pieces(), np.zeros(len(block.keys), bool)
+        shared, crowded = np.zeros((2, len(block.keys)), bool)
         shared[_flat(answers, "places")] = True
         crowded[_flat(answers.filter(answers["crowded"]), "places")] = True
-        runs = np.flatnonzero(shared[block.places])
+        runs = np.flatnonzero((shared | block.in_several_pieces())[block.places])
         counts, places = block.counts[runs], block.places[runs]
         starts = tx.ranges(block.starts[runs], counts)
         doc_ids = np.repeat(block.doc_ids[block.pieces[runs]], counts)
         bucket = np.repeat(self._bucket(block.keys[places]), counts)
         if crowded.any():
             alone = np.repeat(crowded[places], counts)
-            whole = suffixes.window_hashes(block.data, self.depth)[starts[alone]]
+            whole = suffixes.window_hashes(block.data, self.depth, starts[alone])
             bucket[alone] = self._bucket(whole)
 
         lost, twins, leaders = _rank(block.data, starts, doc_ids, self.depth)
@@ -221,7 +251,8 @@ class _Search:
             twins=[starts[twins]],
             leaders=[starts[leaders]],
         )
-        left = np.delete(np.arange(len(starts)), np.concatenate([lost, twins]))
+        left = np.repeat(shared[places], counts)
+        left[lost] = left[twins] = False
         sent = self._send(block, starts[left], doc_ids[left], bucket[left])
         return pa.Table.from_batches([settled, sent])
 
@@ -233,7 +264,8 @@ class _Search:
         heads, counts = runs[order], np.diff(runs)[order]
         bounds = tx.run_bounds(bucket[heads])
         firsts, lengths = starts[heads], counts + self.depth - 1
-        stretches = (tx.ranges(firsts[a:b], lengths[a:b]) for a, b in pairwise(bounds.tolist()))
+        data = block.data.tobytes()
+        stretches = [data[a:b] for a, b in zip(firsts.tolist(), (firsts + lengths).tolist())]
         return _batch(
             _SUFFIXES,
             bucket=bucket[heads[bounds[:-1]]],
@@ -242,7 +274,7 @@ class _Search:
             counts=tx.as_lists(counts, bounds),
             doc_ids=tx.as_lists(doc_ids[heads], bounds),
             size=tx.sums(lengths, bounds),
-            packed=[_compress(block.data[stretch]) for stretch in stretches],
+            packed=[_compress(b"".join(stretches[a:b])) for a, b in pairwise(bounds.tolist())],
         )
 
     def sort_bucket(self, bucket: int, batches: _Batches) -> _Batches:
@@ -316,10 +348,16 @@ def _batch(schema: pa.Schema, **columns) -> pa.RecordBatch:
     return pa.record_batch({name: columns.get(name, absent) for name in schema.names}, schema)
 
 
-def _compress(data: bytes | np.ndarray) -> bytes:
-    return pa.compress(data, "zstd", asbytes=True)
+def _compress(data: bytes) -> bytes:
+    """The data as it is, unless compression makes it shorter."""
+    if len(data) < LEAST_PACKED_BYTES:
+        return data
+    return min(data, pa.compress(data, "zstd", asbytes=True), key=len)
 
 
 def _unpack(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    parts = zip(rows["packed"].to_pylist(), rows["size"].to_pylist())
-    return np.frombuffer(b"".join(pa.decompress(*part, "zstd", True) for part in parts), np.uint8)
+    parts = (
+        packed if len(packed) == size else pa.decompress(packed, size, "zstd", asbytes=True)
+        for packed, size in zip(tx.as_objects(rows["packed"]), tx.as_objects(rows["size"]))
+    )
+    return np.frombuffer(b"".join(parts), np.uint8)

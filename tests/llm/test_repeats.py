@@ -7,6 +7,7 @@ import pytest
 
 from farelake.llm import queries, sql, suffixes
 from farelake.llm.repeats import cut_repeats, find_repeats
+from farelake.session import session_settings
 from tests.llm.corpora import corpus_database, documents, odd_rows, prose
 from tests.support import assert_same_rows, rows
 
@@ -52,9 +53,10 @@ def test_spans_match_brute_force_however_the_texts_are_divided(spark, depth, blo
 
 def test_a_bucket_that_arrives_in_many_batches_gives_the_same(spark, monkeypatch):
     few_rows = {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
-    monkeypatch.setattr("farelake.llm.repeat_search._LARGE_BATCHES", few_rows)
+    monkeypatch.setattr("farelake.llm.repeat_search.GATHERED_BYTES", 1)
     corpus = tangled_corpus()
-    found = find_repeats(documents(spark, corpus), block_bytes=400)
+    with session_settings(spark, few_rows):
+        found = find_repeats(documents(spark, corpus), block_bytes=400)
     assert_same_rows(rows(found), list(brute_force(corpus, 50)))
 
 
