@@ -34,6 +34,9 @@ BIAS = -8.0
 LEAST_ODDS_RATIO = 4.0
 LEAST_EVIDENCE = 4.0
 
+# Hardly any of a vocabulary's terms gathers this much evidence by chance.
+STRONG_EVIDENCE = 8.0
+
 # The L1 penalty is this times the log of the number of possible cues.
 SPARSITY = 0.03
 
@@ -56,12 +59,13 @@ class ToxicityModel:
         return pd.Index(self.cues)
 
     def find_cues(self, sentences: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of the distinct cues of each sentence, and their bounds."""
+        """The numbers of the cues of each sentence's distinct terms, and their bounds."""
         hashes, bounds = term_hashes(sentences, STEM_BYTES)
         numbers = self._index.get_indexer(hashes)
         found = np.flatnonzero(numbers >= 0)
-        pairs = np.unique([tx.owners(bounds)[found], numbers[found]], axis=1)
-        return pairs[1], np.searchsorted(pairs[0], np.arange(len(bounds)))
+        terms = np.repeat(hashes[::2], 2)[found]
+        sentence, _, cue = np.unique([tx.owners(bounds)[found], terms, numbers[found]], axis=1)
+        return cue, np.searchsorted(sentence, np.arange(len(bounds)))
 
 
 def fit_toxicity(
@@ -77,7 +81,7 @@ def fit_toxicity(
     distinct = sample.groupBy("text", "label", "weight").agg(F.min("doc_id").alias("doc_id"))
     with scratch(docs.sparkSession, "toxicity") as keep:
         examples = keep(distinct)
-        cues = _likely_cues(examples, max_cues)
+        cues, evidence = _likely_cues(examples, max_cues)
         unfitted = ToxicityModel(cues, np.zeros(len(cues)))
 
         def cued_sentences(texts: pa.Array) -> pa.Array:
@@ -89,15 +93,15 @@ def fit_toxicity(
 
         bag = tx.text_function(cued_sentences, "array<array<long>>")("text").alias("bag")
         bags = examples.select("doc_id", "label", "weight", bag).toArrow().sort_by("doc_id")
-    weights = _fit_weights(bags, len(cues)) if len(cues) else unfitted.weights
+    weights = _fit_weights(bags, evidence >= STRONG_EVIDENCE) if len(cues) else unfitted.weights
     return ToxicityModel(cues[weights > 0], weights[weights > 0])
 
 
-def _likely_cues(examples: DataFrame, limit: int) -> np.ndarray:
-    """Rank terms by how unlikely their share of toxic documents is under the overall share."""
+def _likely_cues(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """Terms and their evidence: how unlikely their share of toxic documents is by chance."""
     overall = examples.agg(F.avg("label")).first()[0]
     if overall in (None, 0, 1):
-        return np.empty(0, np.int64)
+        return np.empty(0, np.int64), np.empty(0)
     terms = examples.select("label", distinct_terms("text", STEM_BYTES).alias("terms"))
     counts = terms.select("label", F.explode("terms").alias("term")).groupBy("term")
     share = F.col("share")
@@ -110,14 +114,16 @@ def _likely_cues(examples: DataFrame, limit: int) -> np.ndarray:
         .where(share * (1 - overall) >= LEAST_ODDS_RATIO * overall * (1 - share))
         .where(F.col("evidence") >= LEAST_EVIDENCE)
     )
-    return likely.orderBy(F.desc("evidence"), "term").limit(limit).toArrow()["term"].to_numpy()
+    best = likely.orderBy(F.desc("evidence"), "term").limit(limit).toArrow()
+    return best["term"].to_numpy(), best["evidence"].to_numpy()
 
 
-def _fit_weights(bags: pa.Table, n_cues: int) -> np.ndarray:
+def _fit_weights(bags: pa.Table, is_strong: np.ndarray) -> np.ndarray:
     """Maximize the noisy-or likelihood less an L1 penalty, by Adam with weights kept positive.
 
-    Each step hides some sentences of the toxic documents, and lets the others count for them.
-    Otherwise one cue would explain a document, and those beside it would never be learnt.
+    One cue is enough to explain a document, so those beside it would never be learnt. Cues with
+    strong evidence therefore see the toxic documents with some sentences hidden at each step.
+    The others must earn their weight on documents that nothing else explains.
     The last parameter is the log of a *leak*: toxicity that no sentence accounts for.
     """
     sentences = bags["bag"].combine_chunks()
@@ -126,25 +132,29 @@ def _fit_weights(bags: pa.Table, n_cues: int) -> np.ndarray:
     cue = sentences.flatten().flatten().to_numpy()
     is_toxic, importance = bags["label"].to_numpy() == 1, bags["weight"].to_numpy()
     importance = importance / importance.min()
+    n_cues, chance = len(is_strong), np.random.default_rng(0)
 
-    parameters = np.append(np.full(n_cues, -BIAS / 2), -4.0)
-    momentum, scale = np.zeros((2, n_cues + 1))
-    chance = np.random.default_rng(0)
-    for step in range(1, STEPS + 1):
+    def slope(parameters: np.ndarray, shown: np.ndarray | float) -> np.ndarray:
         odds = BIAS + np.bincount(sentence, parameters[cue], len(document))
         # Minus the log of the chance of being harmless, which adds up over sentences.
         hazards, leak = np.logaddexp(0, odds), np.exp(parameters[-1])
-        shown = (chance.random(len(document)) >= HIDDEN_SHARE) / (1 - HIDDEN_SHARE)
-        shown[~is_toxic[document]] = 1
         totals = leak + np.bincount(document, shown * hazards, len(bags))
         pull = importance * np.where(is_toxic, np.exp(-totals) / -np.expm1(-totals), -1)
         by_sentence = pull[document] * shown * -np.expm1(-hazards)
         by_cue = np.bincount(cue, by_sentence[sentence], n_cues) - SPARSITY * np.log(n_cues)
-        gradient = np.append(by_cue, leak * pull.sum())
+        return np.append(by_cue, leak * pull.sum())
+
+    parameters = np.append(np.full(n_cues, -BIAS / 2), -4.0)
+    momentum, scale = np.zeros((2, n_cues + 1))
+    for step in range(1, STEPS + 1):
+        # The sentences that are shown count for the hidden ones too.
+        thinned = (chance.random(len(document)) >= HIDDEN_SHARE) / (1 - HIDDEN_SHARE)
+        in_part = slope(parameters, np.where(is_toxic[document], thinned, 1))
+        gradient = np.where(np.append(is_strong, False), in_part, slope(parameters, 1))
         momentum += 0.1 * (gradient - momentum)
         scale += 0.01 * (gradient**2 - scale)
         stride = momentum / (1 - 0.9**step) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-9)
-        parameters += LEARNING_RATE * stride
+        parameters += LEARNING_RATE * min(1, 2 * (1 - step / STEPS)) * stride
         parameters[:-1] = np.maximum(parameters[:-1], 0)
     return parameters[:-1]
 
