@@ -3,8 +3,9 @@
 import os
 import re
 import sys
+import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 
 from pyspark import cloudpickle
@@ -33,6 +34,10 @@ DELTA_SETTINGS = {
     "spark.sql.catalog.spark_catalog": "org.apache.spark.sql.delta.catalog.DeltaCatalog",
 }
 
+# For each session and setting: its own value, then that of every open ``session_settings`` block.
+_OVERRIDES: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_OVERRIDES_LOCK = threading.Lock()
+
 
 @dataclass(frozen=True)
 class ObjectStore:
@@ -127,18 +132,36 @@ def unset_settings(spark: SparkSession, settings: Mapping[str, str]) -> dict[str
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside a block and restore the earlier ones after it."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    try:
+    """Apply SQL settings inside a block and restore the earlier ones after it.
+
+    Blocks of several threads may overlap. A setting returns to its old value when the last ends.
+    """
+    with ExitStack() as stack:
         for key, value in settings.items():
-            spark.conf.set(key, value)
+            stack.enter_context(_overridden(spark, key, value))
+        yield
+
+
+@contextmanager
+def _overridden(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    block = object()
+    with _OVERRIDES_LOCK:
+        earlier = spark.conf.get(key, None)
+        spark.conf.set(key, value)
+        values = _OVERRIDES.setdefault((spark, key), {None: earlier})
+        values[block] = value
+    try:
         yield
     finally:
-        for key, value in earlier.items():
-            if value is None:
+        with _OVERRIDES_LOCK:
+            del values[block]
+            *older, latest = values.values()
+            if not older:
+                del _OVERRIDES[spark, key]
+            if latest is None:
                 spark.conf.unset(key)
             else:
-                spark.conf.set(key, value)
+                spark.conf.set(key, latest)
 
 
 def shuffle_width(spark: SparkSession) -> int:

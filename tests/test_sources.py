@@ -145,3 +145,13 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(cluster)
+
+
+def test_overlapping_blocks_leave_a_setting_as_it_was(spark):
+    key = "spark.sql.files.maxRecordsPerFile"
+    first, second = (session_settings(spark, {key: value}) for value in "12")
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(key) == "2"
+    assert spark.conf.get(key, None) is None
