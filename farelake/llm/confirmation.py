@@ -1,12 +1,14 @@
 """Deciding exactly which documents of a neighbourhood of candidates are near duplicates.
 
-A task gets the texts of a neighbourhood, its ``home``, and returns no pairs, only one link per
-document. A neighbourhood too large for a task is confirmed in blocks that all share a few
-members, which normally unites most of it in one group.
-
-Dividing must lose no link. Members are ruled out by the shingles that they alone have, as the
-pages of one template are. Those that are neither ruled out nor in the main group are compared
-with every block. That costs their number times the size of the neighbourhood, spread evenly.
+A neighbourhood, the ``home`` of its members, consists of chains of similar candidates and of
+crowds. The chains come first: a task gets the texts of one and returns no pairs, only one link per
+document. A chain too large for a task is confirmed in blocks that all share a few members, which
+normally unites most of it in one group.
+
+Dividing a neighbourhood must lose no link. Members are ruled out by the shingles that their group
+alone has, as the pages of one template are. Those that are neither ruled out nor in the main group
+are compared with every block. That costs their number times the size of the neighbourhood, spread
+evenly.
 """
 
 from dataclasses import dataclass
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from farelake.llm import shingles
 from farelake.llm.components import LINKS, components, contract, with_root
 from farelake.llm.texts import text_function
-from farelake.operators.joins import broadcast_if_small
+from farelake.operators.joins import broadcast_if_small, join_tables
 from farelake.sources.workspace import Keep
 
 BLOCK_SHINGLES = 500_000
@@ -44,46 +46,61 @@ class ExactCheck:
     similarity: Fraction
     block_shingles: int
 
-    def links(self, texts: DataFrame, sets: DataFrame, chains: DataFrame, keep: Keep) -> DataFrame:
-        """Links that connect what the similar pairs within each neighbourhood connect."""
-        homes = chains.union(chains.select("root", "root").distinct()).toDF("doc_id", "home")
+    def links(
+        self, texts: DataFrame, sets: DataFrame, chains: DataFrame, homes: DataFrame, keep: Keep
+    ) -> DataFrame:
+        """Links that connect what the similar pairs within each neighbourhood connect.
+
+        ``chains`` and ``homes`` come from ``components``, and each chain lies within one home.
+        """
+        homes = _members_of(homes, "home").join(_members_of(chains, "chain"), "doc_id", "left")
         weight = (F.col("n_shingles") + DOCUMENT_SHINGLES).alias("weight")
         members = keep(homes.join(sets.select(*MEMBER, "n_shingles", weight), "doc_id"))
         keyed = texts.withColumn("text_key", F.xxhash64("text"))
         found = keyed.join(broadcast_if_small(members), MEMBER)
         members = keep(found.dropDuplicates(MEMBER))
 
+        chained = members.where("chain IS NOT NULL").withColumn("home", F.col("chain"))
+        within = keep(self._within_blocks(chained, keep))
+        is_one_chain = F.every(F.col("chain").eqNullSafe(F.col("home")))
+        all_met = (is_one_chain & (self._blocks(F.sum("weight")) == 1)).alias("all_met")
+        divided = keep(members.groupBy("home").agg(all_met).where("NOT all_met").select("home"))
+        if divided.isEmpty():
+            return within
+
+        members = members.join(broadcast_if_small(divided), "home")
+        members = with_root(members, components(within, keep))
+        members = members.withColumn("node", F.coalesce("root", "doc_id"))
+        return within.union(self._across_blocks(self._in_camps(members, keep), keep).distinct())
+
+    def _within_blocks(self, members: DataFrame, keep: Keep) -> DataFrame:
         sizes = members.groupBy("home").agg(self._blocks(F.sum("weight")).alias("blocks"))
         divided, blocks = keep(sizes.where("blocks > 1")), F.nvl("blocks", F.lit(1))
         is_shared = _scatter(SHARED_PART * blocks) == 0
         own = F.when(is_shared, F.sequence(F.lit(0), blocks - 1))
         tiles = F.transform(own.otherwise(F.array(_scatter(blocks))), lambda b: F.array(b, b))
         placed = members.join(broadcast_if_small(divided), "home", "left")
-        within = keep(self._confirm(placed.withColumn("node", F.col("doc_id")), tiles))
-        if divided.isEmpty():
-            return within
-
-        members = with_root(placed.where(blocks > 1), components(within, keep))
-        members = members.withColumn("node", F.coalesce("root", "doc_id"))
-        return within.union(self._across_blocks(self._in_camps(members, keep), keep).distinct())
+        return self._confirm(placed.withColumn("node", F.col("doc_id")), tiles)
 
     def _in_camps(self, members: DataFrame, keep: Keep) -> DataFrame:
-        """The members that can have a link, each in a ``camp`` within which no new one is to find.
+        """The members that can have a new link, each in a ``camp`` within which none is to find.
 
-        Shingles that no other member has limit the size of a member's partners. A *loner* can only
-        be linked with smaller sets, and so never with another loner. The loners form the null
-        camp, and every group found so far forms one.
+        Shingles that no other group has limit the size of a member's new partners. A *loner* can
+        only be linked with smaller sets, and so never with another loner. The loners form the null
+        camp, and the rest of every group found so far forms one.
         """
         above, below = self.similarity.as_integer_ratio()
         listing = text_function(partial(shingles.shingle_lists, width=self.width), "array<long>")
-        listed = members.select(*MEMBER, listing("text").alias("set"))
-        holders = listed.withColumn("shingle", F.explode("set")).groupBy("shingle")
-        holders = holders.agg(F.count("*").alias("n"), *(F.min(key).alias(key) for key in MEMBER))
-        private = holders.where("n = 1").groupBy(*MEMBER).agg(F.count("*").alias("private"))
+        listed = members.select(*MEMBER, "node", listing("text").alias("set"))
+        held = listed.select(*MEMBER, "node", F.explode("set").alias("shingle"))
+        holders = held.groupBy("shingle").agg((F.min("node") < F.max("node")).alias("several"))
+        public = keep(holders.where("several").select("shingle"))
+        public = join_tables(held, public, "shingle", right_is_unique=True)
+        public = public.groupBy(*MEMBER).agg(F.count("*").alias("public"))
 
         size = F.col("n_shingles")
-        reach = (size - F.zeroifnull("private")) * (above + below) / above - size
-        members = keep(members.join(private, MEMBER, "left").withColumn("reach", reach))
+        reach = F.zeroifnull("public") * (above + below) / above - size
+        members = keep(members.join(public, MEMBER, "left").withColumn("reach", reach))
         is_loner = F.col("reach") < size
         smallest = members.where(~is_loner).groupBy("home").agg(F.min(size).alias("smallest"))
         members = members.join(broadcast_if_small(smallest), "home").where("reach >= smallest")
@@ -120,6 +137,10 @@ class ExactCheck:
         )
 
 
+def _members_of(roots: DataFrame, name: str) -> DataFrame:
+    return roots.union(roots.select("root", "root").distinct()).toDF("doc_id", name)
+
+
 def _scatter(ways: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id"), ways)
 

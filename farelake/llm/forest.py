@@ -2,7 +2,8 @@
 
 Each tree is the corpus sorted by its own stretch of the MinHash signature, so that documents
 with a long common prefix lie side by side. The sort is by range, which divides a crowd of equal
-prefixes over as many tasks as it needs.
+prefixes over as many tasks as it needs. Within a crowd the ``candidates`` are only some of the
+similar pairs, so ``crowds`` names all its members for the exact check.
 """
 
 import math
@@ -15,7 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm import texts as tx
+from farelake.operators.joins import join_tables
 from farelake.session import shuffle_width
+from farelake.sources.workspace import Keep
 
 # Neighbours on either side of a cut between tasks lose the chance of that one tree, so a task
 # never gets few entries.
@@ -89,9 +92,7 @@ def candidates(forest: Forest, signed: DataFrame, similarity: float) -> DataFram
     ``signed`` is a stored table of ``doc_id`` and ``signature``. A pair is dismissed only if
     its whole signatures agree less than expected by five standard deviations.
     """
-    size = 2 * forest.depth
-    paths = [F.substring("signature", 1 + tree * size, size) for tree in range(forest.trees)]
-    entries = signed.select(F.posexplode(F.array(*paths)).alias("tree", "path"), "doc_id")
+    entries = _entries(forest, signed, forest.depth)
     count = signed.count() * forest.trees
     tasks = min(count // LEAST_TASK_ENTRIES, shuffle_width(signed.sparkSession))
     tasks = max(tasks, 1 + count // MOST_TASK_ENTRIES)
@@ -106,6 +107,27 @@ def candidates(forest: Forest, signed: DataFrame, similarity: float) -> DataFram
     return pairs.where(agreement >= similarity - 5 * deviation).select("one", "other")
 
 
+def crowds(forest: Forest, signed: DataFrame, keep: Keep) -> DataFrame:
+    """Pairs (``one``, ``other``) that tie each member of a crowd to its first, however unlike.
+
+    A crowd is more than ``region_size`` documents with one prefix of ``least_depth`` values.
+    A longer prefix would not do, since a similar pair may part anywhere below that depth.
+    """
+    region = F.xxhash64("tree", "path").alias("region")
+    entries = _entries(forest, signed, forest.least_depth)
+    entries = entries.select(region, F.col("doc_id").alias("other"))
+    sizes = entries.groupBy("region").agg(F.min("other").alias("one"), F.count("*").alias("size"))
+    firsts = keep(sizes.where(F.col("size") > forest.region_size).drop("size"))
+    members = join_tables(entries, firsts, "region", right_is_unique=True)
+    return members.where("one != other").select("one", "other").distinct()
+
+
+def _entries(forest: Forest, signed: DataFrame, depth: int) -> DataFrame:
+    size = 2 * forest.depth
+    paths = [F.substring("signature", 1 + tree * size, 2 * depth) for tree in range(forest.trees)]
+    return signed.select(F.posexplode(F.array(*paths)).alias("tree", "path"), "doc_id")
+
+
 def _digits(signatures: pa.Array) -> np.ndarray:
     return tx.Texts(signatures).data.view(np.uint16).reshape(len(signatures), -1)
 

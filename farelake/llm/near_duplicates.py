@@ -1,7 +1,7 @@
 """Groups of near-duplicate documents, found by MinHash and confirmed on whole shingle sets.
 
 1. Documents with equal sets are replaced by the first of them, however many they are.
-2. An LSH ``forest`` proposes similar neighbours. Chains of them form *neighbourhoods*.
+2. An LSH ``forest`` proposes neighbours. Their chains and its crowds form *neighbourhoods*.
 3. The texts of each neighbourhood meet, and their links are decided exactly; see ``confirmation``.
 4. The links and the equal sets are joined up into ``components``.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from farelake.llm import shingles
 from farelake.llm.components import components, with_root
 from farelake.llm.confirmation import BLOCK_SHINGLES, ExactCheck
-from farelake.llm.forest import Forest, candidates
+from farelake.llm.forest import Forest, candidates, crowds
 from farelake.llm.texts import text_function
 from farelake.operators.joins import broadcast_if_small, join_tables
 from farelake.sources.workspace import materialize, scratch
@@ -54,9 +54,11 @@ def near_duplicate_groups(
         sets = linkable.groupBy("set_key").agg(first, F.count("*").alias("copies"))
         sets = keep(sets.select("set_key", "copies", "first.*"))
 
-        pairs = keep(candidates(forest, sets.select("doc_id", "signature"), similarity))
+        signatures = sets.select("doc_id", "signature")
+        chains = components(keep(candidates(forest, signatures, similarity)), keep)
+        homes = components(keep(chains.union(crowds(forest, signatures, keep))), keep)
         check = ExactCheck(width, Fraction(similarity).limit_denominator(10**6), block_shingles)
-        links = check.links(texts, sets, components(pairs, keep), keep)
+        links = check.links(texts, sets, chains, homes, keep)
 
         originals = sets.where("copies > 1").select("set_key", F.col("doc_id").alias("root"))
         nodes = linkable.select("set_key", F.col("doc_id").alias("node"))

@@ -51,6 +51,10 @@ def edited(original, edits, seed):
     return " ".join(copy)
 
 
+def extended(text, count, owner):
+    return " ".join([text, *(f"own{owner}x{place}" for place in range(count))])
+
+
 def test_the_query_matches_its_sql(spark, data_dir):
     corpus_database(data_dir).check(
         queries.near_duplicates(spark, data_dir), sql.NEAR_DUPLICATE_GROUPS
@@ -101,6 +105,40 @@ def test_pages_of_one_template_are_not_compared_block_by_block(spark, monkeypatc
     assert sum(compared) < 3 * len(corpus)
 
 
+def test_a_pair_is_found_among_thousands_of_pages_of_its_template(spark):
+    template = prose(200, "template")
+    pages = [extended(template, 100, page) for page in range(20_000)]
+    # The two share 196 of 226 shingles, and each common prefix with hundreds of pages.
+    pair = [(page, extended(template, 15, page)) for page in (20_018, 20_019)]
+    found = near_duplicate_groups(documents(spark, pages + pair), similarity=0.85)
+    assert found.count() == 20_002
+    assert rows(found.where("NOT kept")) == [(20_019, 211, 20_018, False)]
+
+
+def test_a_pair_is_found_in_a_crowd_that_thins_out_before_full_depth(spark):
+    template, forest = prose(200, 6), Forest(trees=4, depth=64, least_depth=1)
+    corpus = [(page, extended(template, 15 if page < 2 else 100, page)) for page in range(300)]
+    expected = brute_force(corpus, 0.85)
+    assert [row[0] for row in expected if not row[3]] == [1]
+    found = near_duplicate_groups(documents(spark, corpus), similarity=0.85, forest=forest)
+    assert_same_rows(rows(found), expected)
+
+
+def test_copied_pages_of_one_template_are_not_compared_block_by_block(spark, monkeypatch):
+    template = prose(100, "template")
+    texts = [extended(template, count, page) for page in range(200) for count in (80, 81)]
+    compared, confirm = [], ExactCheck._confirm
+
+    def counting(check, members, tiles):
+        compared.append(members.select(F.explode(tiles)).count())
+        return confirm(check, members, tiles)
+
+    monkeypatch.setattr(ExactCheck, "_confirm", counting)
+    found = near_duplicate_groups(documents(spark, texts), similarity=0.85, block_shingles=10_000)
+    assert_same_rows(rows(found), brute_force(enumerate(texts), 0.85))
+    assert sum(compared) < 2 * len(texts)
+
+
 def test_dropping_keeps_the_first_of_a_group_with_all_columns(spark):
     docs = documents(spark, [prose(50, 1), prose(50, 2), prose(51, 1), None])
     assert rows(drop_near_duplicates(docs)) == rows(docs.where("doc_id != 2"))
