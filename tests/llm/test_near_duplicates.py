@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -139,6 +140,21 @@ def test_copied_pages_of_one_template_are_not_compared_block_by_block(spark, mon
     assert sum(compared) < 2 * len(texts)
 
 
+def test_copies_that_resemble_only_their_original_form_one_group(spark):
+    # With this text, many copies have no neighbour in any tree whose signature agrees enough.
+    original = prose(200, 13)
+    texts = [original, *(extended(original, 34, copy) for copy in range(5000))]
+    sets = [shingle_set(text) for text in texts]
+    shared = [shingle for shingle, n in Counter(s for own in sets for s in own).items() if n > 1]
+    holds = np.array([[shingle in own for shingle in shared] for own in sets], np.float32)
+    common, sizes = holds @ holds.T, np.array([len(own) for own in sets], np.float32)
+    links = np.argwhere(np.triu(20 * common >= 17 * (sizes[:, None] + sizes - common), 1))
+    assert links.tolist() == [[0, copy] for copy in range(1, len(texts))]
+    found = near_duplicate_groups(documents(spark, texts), similarity=0.85)
+    assert found.where("kept").count() == 1
+    assert_same_rows(rows(found), [(i, len(own), 0, i == 0) for i, own in enumerate(sets)])
+
+
 def test_dropping_keeps_the_first_of_a_group_with_all_columns(spark):
     docs = documents(spark, [prose(50, 1), prose(50, 2), prose(51, 1), None])
     assert rows(drop_near_duplicates(docs)) == rows(docs.where("doc_id != 2"))
